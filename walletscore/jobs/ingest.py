@@ -64,7 +64,7 @@ def ingest_requests(requests: DataFrame, output_path: str) -> tuple[DataFrame, D
 
     Requests that were delivered again are exact copies, and count once.
     """
-    with cached(validate_bodies(requests).distinct()) as validated:
+    with cached(validate_bodies(requests.distinct())) as validated:
         tables = {
             "accepted_requests": accepted_requests(validated),
             "rejected_requests": rejected_requests(validated),

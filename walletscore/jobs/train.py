@@ -2,6 +2,7 @@
 
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,18 @@ def label_and_split(accounts: DataFrame, labeler: Labeler, seed: int) -> DataFra
     return used.unionByName(labelled.where(~complete).withColumn("split", F.lit("unused")))
 
 
+def _read_transactions(
+    spark: SparkSession, log_path: str | None, deliveries_path: str | None, output_path: str
+) -> DataFrame:
+    """The stored log, the accepted lines of CSV deliveries, or both together."""
+    parts = [read_as(spark, "txn_log", log_path)] if log_path else []
+    if deliveries_path:
+        parts.append(ingest_deliveries(spark, deliveries_path, f"{output_path}/deliveries"))
+    if not parts:
+        raise ValueError("training needs a log, deliveries or both")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def _prepare(
     log: DataFrame, output_path: str, as_of: datetime, seed: int
 ) -> tuple[Labeler, DataFrame]:
@@ -64,7 +77,7 @@ def _publish(
 
 def train(
     spark: SparkSession,
-    log_path: str,
+    log_path: str | None,
     registry_path: str,
     output_path: str,
     as_of: datetime,
@@ -72,15 +85,12 @@ def train(
     seed: int = DEFAULT_SEED,
     params: ForestParams = ForestParams(),
 ) -> DataFrame:
-    """Train on the log, plus any CSV deliveries not loaded yet, and register the result.
+    """Train on the log, on CSV deliveries not loaded yet, or on both, and register the result.
 
     The forest, the labeler and the holdout AUC go to the registry; the champion does not change.
     Returns every account with its features, label, split and probability, and the holdout AUC.
     """
-    log = read_as(spark, "txn_log", log_path)
-    if deliveries_path:
-        delivered = ingest_deliveries(spark, deliveries_path, f"{output_path}/deliveries")
-        log = log.unionByName(delivered, allowMissingColumns=True)
+    log = _read_transactions(spark, log_path, deliveries_path, output_path)
     labeler, split = _prepare(log, output_path, as_of, seed)
     fitted = fit_forest(bundle_accounts(train_rows(split)), params, seed)
     _, auc = _publish(Registry(spark, registry_path), "train", fitted, labeler, split)
@@ -92,10 +102,11 @@ def train(
 
 def tune(
     spark: SparkSession,
-    log_path: str,
+    log_path: str | None,
     registry_path: str,
     output_path: str,
     as_of: datetime,
+    deliveries_path: str | None = None,
     seed: int = DEFAULT_SEED,
     random_trials: int = N_TRIALS,
     guided_trials: int = 0,
@@ -105,7 +116,8 @@ def tune(
     Promotion is unconditional. The best trial is chosen on the holdout that reports its AUC, so
     that figure is slightly optimistic. Returns the ``trials`` table.
     """
-    labeler, split = _prepare(read_as(spark, "txn_log", log_path), output_path, as_of, seed)
+    log = _read_transactions(spark, log_path, deliveries_path, output_path)
+    labeler, split = _prepare(log, output_path, as_of, seed)
     search = Search(split, seed).explore(random_trials).refine(guided_trials)
     best = search.refit_best()
     summary = contribution_summary(holdout_rows(split), best.forest)

@@ -12,9 +12,9 @@ from walletscore.operators.running import running_totals
 from walletscore.operators.skew import find_hot_keys
 from walletscore.operators.windows import (
     TrailingWindow,
+    in_micros,
     windows_across_tasks,
     windows_per_task,
-    with_epoch_micros,
     with_trailing_windows,
 )
 from walletscore.sources.storage import materialize
@@ -230,11 +230,11 @@ def predictors_as_of(applications: DataFrame, log: DataFrame, days: int = WINDOW
         return steps(windows_per_task(rows, windows)).withColumns(totals)
 
     def across_tasks(rows: DataFrame) -> DataFrame:
-        stored = materialize(steps(windows_across_tasks(rows, windows, hot.rows)))
+        stored = materialize(steps(windows_across_tasks(rows, windows, hot)))
         order = ["micros", "asks"]
         return running_totals(stored, [ACCOUNT], order, [*increments], ["max_velocity"], hot.rows)
 
-    answered = hot.route(with_epoch_micros(timeline), per_task, across_tasks).where("asks")
+    answered = hot.route(in_micros(timeline), per_task, across_tasks).where("asks")
     unplaced = unusable_rows(asked).selectExpr("applicant_id", "0L AS history_rows")
     predictors = _with_means(answered).select("applicant_id", "history_rows", *PREDICTORS)
     return predictors.unionByName(unplaced, allowMissingColumns=True)

@@ -20,6 +20,7 @@ from walletscore.operators.skew import lookup_join
 from walletscore.operators.windows import TrailingWindow, with_trailing_windows
 from walletscore.session import run_concurrently
 from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
+from walletscore.sources.storage import materialize
 from walletscore.sources.tables import SCHEMAS
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
@@ -75,7 +76,7 @@ class LoadHistory:
             .where(f"unix_micros(ts) < last_new + {self._width}L")
             .selectExpr("*", "false AS is_new", "unix_micros(ts) >= first_new AS is_affected")
         )
-        return new.unionByName(nearby.select(*new.columns))
+        return new.unionByName(materialize(nearby.select(*new.columns)))
 
 
 class WindowStore:

@@ -8,7 +8,7 @@ before it. The cuts come from a sample, but they only spread the work: every res
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,16 +20,30 @@ MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 60
 
 
-def _with_place(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_place``, a struct that sorts as the columns do, ascending with nulls last."""
-    fields = ", ".join(f"isnull({name}) AS no_{name}, {name}" for name in columns)
-    return frame.withColumn("_place", F.expr(f"struct({fields})"))
+def with_cuts_passed(frame: DataFrame, value: str, cuts: Column, count: int, name: str) -> DataFrame:
+    """Add how many of ``count`` ascending cuts are at most a column's value, by binary search."""
+    searched = frame.withColumns({"_cuts": cuts, name: F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        passed = f"get(_cuts, {name} + {2**bit - 1}) <= {value}"
+        searched = searched.withColumn(name, F.expr(f"{name} + if({passed}, {2**bit}, 0)"))
+    # A filter pushed through the steps would double in size at each. The generator stops it.
+    return searched.withColumn(name, F.explode(F.array(name))).drop("_cuts")
 
 
-def _cut_points(placed: DataFrame, rows: int) -> list[str]:
+def _with_place(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_place``, a struct that sorts as the columns do, ascending with nulls last.
+
+    Its fields are all nullable, as those of the cuts are, or every comparison would cast it.
+    """
+    fields = (
+        f"if({name} IS NULL, true, NULL) AS no_{name}, if(true, {name}, NULL) AS {name}"
+        for name in order
+    )
+    return frame.withColumn("_place", F.expr(f"struct({', '.join(fields)})"))
+
+
+def _cut_points(placed: DataFrame, rows: int, slices: int) -> list[str]:
     """Evenly spaced places in a bounded sample of the rows, as JSON."""
-    wanted = max(parallelism(placed.sparkSession), ceil(rows / ROWS_PER_SLICE))
-    slices = min(wanted, MAX_SLICES)
     size = slices * _SAMPLED_ROWS_PER_SLICE
     sample = placed.sample(min(1.0, size / max(rows, 1)), seed=0).select("_place")
     as_json = F.to_json("_place", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"})
@@ -38,15 +52,25 @@ def _cut_points(placed: DataFrame, rows: int) -> list[str]:
     return [places[pick] for pick in sorted(picks)]
 
 
-def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Replace ``_place`` by ``_slice``, the number of cuts up to it, found by binary search."""
+def with_slices(
+    frame: DataFrame, order: Sequence[str], rows: int, per_task: int = 1
+) -> tuple[DataFrame, int]:
+    """Cut about ``rows`` rows along an order; add each one's ``_slice`` and give the slice count.
+
+    There are at least ``per_task`` slices for each task.
+    """
+    wanted = max(per_task * parallelism(frame.sparkSession), ceil(rows / ROWS_PER_SLICE))
+    placed = _with_place(frame, order)
+    cuts = _cut_points(placed, rows, min(wanted, MAX_SLICES))
+    if len(set(cuts)) < len(cuts):
+        # Equal rows fill a whole slice. A stored serial number lets cuts fall between them.
+        numbered = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
+        placed = _with_place(numbered, [*order, "_serial"])
+        cuts = _cut_points(placed, rows, min(wanted, MAX_SLICES))
     cut_type = ArrayType(placed.schema["_place"].dataType)
     cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    sliced = placed.withColumns({"_cuts": cut_array, "_slice": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        passed = f"get(_cuts, _slice + {2**bit - 1}) <= _place"
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {2**bit}, 0)"))
-    return sliced.drop("_cuts", "_place")
+    sliced = with_cuts_passed(placed, "_place", cut_array, len(cuts), "_slice")
+    return sliced.select(*frame.columns, "_slice"), len(cuts) + 1
 
 
 def _carried_totals(
@@ -86,17 +110,7 @@ def running_totals(
     follow the sort order. ``rows`` is a rough row count, which saves a pass. The frame is read
     three times, so store it first if it is costly.
     """
-    rows = frame.count() if rows is None else rows
-    placed = _with_place(frame, [*keys, *order])
-    cuts = _cut_points(placed, rows)
-    if len(set(cuts)) < len(cuts):
-        # Equal rows fill a whole slice. A stored serial number lets cuts fall between them.
-        order = [*order, "_serial"]
-        numbered = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
-        placed = _with_place(numbered, [*keys, *order])
-        cuts = _cut_points(placed, rows)
-    sliced = _with_slice(placed, cuts)
-
+    sliced, slices = with_slices(frame, [*keys, *order], frame.count() if rows is None else rows)
     so_far = (
         Window.partitionBy("_slice", *keys)
         .orderBy(*map(F.asc_nulls_last, order))
@@ -110,7 +124,7 @@ def running_totals(
     }
     overall |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
     return (
-        sliced.repartitionById(len(cuts) + 1, "_slice")
+        sliced.repartitionById(slices, "_slice")
         .withColumns(within)
         .join(F.broadcast(_carried_totals(sliced, keys, sums, maxima)), ["_slice", *keys], "left")
         .withColumns(overall)

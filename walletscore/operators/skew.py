@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from walletscore.session import parallelism
 
 # Session settings. They choose between plans and never change a result.
-MIN_HOT_ROWS = ("spark.walletscore.minHotKeyRows", "50000")
+MIN_HOT_ROWS = ("spark.walletscore.minHotKeyRows", "75000")
 MAX_BROADCAST_ROWS = ("spark.walletscore.maxBroadcastRows", "1000000")
 
 # A key just large enough to be hot shows up about this often in the sample.
@@ -57,6 +57,15 @@ def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
     return HotKeys(key, tuple(hot), round(sum(hot.values()) / fraction))
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(*MAX_BROADCAST_ROWS))
+
+
+def broadcast_if_small(frame: DataFrame, at_most_rows: int) -> DataFrame:
+    """Mark a narrow frame for broadcast if its bound allows that; otherwise its join shuffles."""
+    return F.broadcast(frame) if at_most_rows <= _broadcast_limit(frame) else frame
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join rows, whose keys may be skewed, to a narrow stored table with one row per key.
 
@@ -64,7 +73,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     shuffle, while rows with a hot or null key stay where they are and are sent the few lookup rows
     they need. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if lookup.count() <= int(rows.sparkSession.conf.get(*MAX_BROADCAST_ROWS)):
+    if lookup.count() <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     hot = find_hot_keys(rows, key)
     crowded = F.col(key).isNull() | hot.matches

@@ -6,20 +6,35 @@ out, and so are later rows of the same instant.
 
 Spark would add up a sliding frame afresh for every row. The sums here are differences of running
 totals instead, which takes linear time and, on decimal amounts, is exact.
+
+An account too large for one task is dealt into lanes by the phase of its rows: their time modulo
+the width. Both ends of a window have the same phase, so they fall into the row's own lane, and the
+lane can work out its part alone. Of every other lane the window holds whole cells only, a cell
+being the lane's rows of one period. Their totals are small enough to be looked up.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletscore.functions.constants import constant
 from walletscore.functions.temporal import DAY_MICROS
-from walletscore.operators.running import running_totals
-from walletscore.operators.skew import find_hot_keys
+from walletscore.operators.running import with_cuts_passed, with_slices
+from walletscore.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
+from walletscore.session import parallelism
+from walletscore.sources.storage import materialize
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
+MAX_LANES = 65_536
+_LANES_PER_TASK = 16
+_SAMPLED_ROWS_PER_LANE = 30
+
 _TIE_ORDER = ("transaction_id", "amount")
+_LANE = ("_lane", "_slice", ACCOUNT)
 
 
 @dataclass(frozen=True)
@@ -36,9 +51,30 @@ class TrailingWindow:
             raise ValueError(f"a window must span at least one day, not {self.days}")
 
 
-def with_epoch_micros(rows: DataFrame) -> DataFrame:
-    """Add ``micros``, the integer time that the windows of this module are ordered by."""
-    return rows.withColumn("micros", F.unix_micros("ts"))
+# By the name of a result: the window's width in days and the SQL aggregate to take over it.
+_Measures = Mapping[str, tuple[int, str]]
+
+
+def _measures(windows: Sequence[TrailingWindow]) -> _Measures:
+    measures = {}
+    for w in windows:
+        measures[w.momentum] = (w.days, f"sum({w.column})")
+        measures[w.velocity] = (w.days, f"count({w.column})")
+    return measures
+
+
+def _with_trailing(
+    rows: DataFrame, measures: _Measures, groups: Sequence[str], ties: Sequence[str]
+) -> DataFrame:
+    """Add each measure over all rows so far, less the expired ones, in one shuffle and one sort."""
+    by_time = f"PARTITION BY {', '.join(groups)} ORDER BY micros"
+    in_order = ", ".join([by_time, *(f"{name} NULLS LAST" for name in ties)])
+    so_far, in_window = {}, {}
+    for name, (days, aggregate) in measures.items():
+        expired = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days * DAY_MICROS}L PRECEDING"
+        so_far[name] = F.expr(f"{aggregate} OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
+        in_window[name] = F.expr(f"{name} - zeroifnull({aggregate} OVER ({by_time} {expired}))")
+    return rows.withColumns(so_far).withColumns(in_window)
 
 
 def _null_when_empty(rows: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
@@ -47,53 +83,90 @@ def _null_when_empty(rows: DataFrame, windows: Sequence[TrailingWindow]) -> Data
     )
 
 
+def in_micros(rows: DataFrame) -> DataFrame:
+    """Replace ``ts`` by ``micros``, the integer time that the windows are ordered by."""
+    return rows.withColumn("micros", F.unix_micros("ts")).drop("ts")
+
+
 def windows_per_task(rows: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
-    """Windows for accounts that fit a task: all rows so far, less those that have expired.
+    """Windows for accounts that each fit a task. The rows must be ``in_micros``."""
+    windowed = _with_trailing(rows, _measures(windows), [ACCOUNT], _TIE_ORDER)
+    return _null_when_empty(windowed, windows)
 
-    Any number of windows share one shuffle and one sort. The rows must have ``micros``.
+
+def _with_lanes(rows: DataFrame, period: int, row_estimate: int) -> tuple[DataFrame, int]:
+    """Add each row's ``_lane`` and ``_slice``; also give the most cells that an account can have.
+
+    A lane is named by the phase at which it starts, and lanes hold about equally many rows. A single
+    phase that would fill several gets a lane of its own, which is sliced along the order of ties.
+    Other lanes have only slice 0.
     """
-    account = Window.partitionBy(ACCOUNT)
-    so_far = account.orderBy("micros", *map(F.asc_nulls_last, _TIE_ORDER)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    wanted = min(_LANES_PER_TASK * parallelism(rows.sparkSession), MAX_LANES)
+    lanes = max(4, min(wanted, row_estimate // _SAMPLED_ROWS_PER_LANE))
+    phased = rows.withColumn("_phase", F.expr(f"pmod(micros, {period}L)"))
+    sampled = F.expr(f"if(rand(0) < {lanes * _SAMPLED_ROWS_PER_LANE / row_estimate}D, _phase, NULL)")
+    shares = constant([lane / lanes for lane in range(1, lanes)], "array<double>")
+    spanned = F.expr(f"(max(micros) - min(micros)) DIV {period}L + 2")
+    quantiles, periods = (
+        phased.withColumn("_sampled", sampled)
+        .agg(F.percentile_approx("_sampled", shares, 4 * lanes), spanned)
+        .first()
     )
-    totals, in_window = {}, {}
-    for w in windows:
-        width = w.days * DAY_MICROS
-        expired = account.orderBy("micros").rangeBetween(Window.unboundedPreceding, -width)
-        totals[w.momentum] = F.sum(w.column).over(so_far)
-        totals[w.velocity] = F.count(w.column).over(so_far)
-        in_window[w.momentum] = F.col(w.momentum) - F.zeroifnull(F.sum(w.column).over(expired))
-        in_window[w.velocity] = F.col(w.velocity) - F.count(w.column).over(expired)
-    return _null_when_empty(rows.withColumns(totals).withColumns(in_window), windows)
+    cuts = Counter(quantiles)
+    crowded = [phase for phase, repeats in cuts.items() if repeats > 1]
+
+    starts = sorted({0, *cuts, *(phase + 1 for phase in crowded)})
+    start_array = constant(starts, "array<bigint>")
+    laned = (
+        with_cuts_passed(phased, "_phase", start_array, len(starts), "_lane")
+        .withColumn("_lane", F.element_at(start_array, F.col("_lane")))
+        .select(*rows.columns, "_lane")
+    )
+    if not crowded:
+        return laned.withColumn("_slice", F.lit(0)), periods * len(starts)
+    is_crowded = F.col("_lane").isin(crowded)
+    crowd_size = row_estimate * sum(cuts[phase] for phase in crowded) // lanes
+    crowd = laned.where(is_crowded)
+    sliced, slices = with_slices(crowd, ["_lane", *_TIE_ORDER], crowd_size, per_task=4)
+    spread = sliced.unionByName(laned.where(~is_crowded).withColumn("_slice", F.lit(0)))
+    return spread, periods * (len(starts) + slices)
 
 
-def windows_across_tasks(
-    rows: DataFrame, windows: Sequence[TrailingWindow], row_estimate: int
-) -> DataFrame:
-    """Windows for accounts of any size. The rows must have ``micros``.
+def _other_lanes(in_cells: DataFrame, measures: _Measures) -> DataFrame:
+    """For each cell, what other lanes add to the windows of its rows.
 
-    Each row enters at its own time and leaves one width later. The running total of these events
-    is the window's content, and a running total can be cut anywhere.
+    A cell enters and expires like one transaction at its start, so the same windows apply to cells.
     """
-    delays = sorted({0, *(w.days for w in windows)})
-    changes = {}
-    for w in windows:
-        changes[w.momentum] = F.expr(
-            f"CASE _delay WHEN 0 THEN {w.column} WHEN {w.days} THEN -{w.column} END"
-        )
-        changes[w.velocity] = F.expr(
-            f"if({w.column} IS NULL, 0, CASE _delay WHEN 0 THEN 1 WHEN {w.days} THEN -1 ELSE 0 END)"
-        )
-    events = (
-        rows.withColumn("_delay", F.explode(F.lit(delays)))
-        .withColumns(changes)
-        .withColumn("micros", F.expr(f"micros + _delay * {DAY_MICROS}L"))
-        .withColumn("_enters", F.expr("_delay = 0"))
-        .drop("_delay")
+    cells = in_cells.groupBy(*_LANE, F.expr("_cell AS micros")).agg(
+        *(F.expr(f"{aggregate} AS _cell_{name}") for name, (_, aggregate) in measures.items())
+    )
+
+    def over_cells(prefix: str) -> _Measures:
+        return {prefix + name: (days, f"sum(_cell_{name})") for name, (days, _) in measures.items()}
+
+    own = _with_trailing(cells, over_cells("_own_"), _LANE, [])
+    others = (f"zeroifnull(_all_{x}) - zeroifnull(_own_{x}) AS _other_{x}" for x in measures)
+    everything = _with_trailing(own, over_cells("_all_"), [ACCOUNT], ["_slice"])
+    return everything.selectExpr(*_LANE, "micros AS _cell", *others)
+
+
+def windows_across_tasks(
+    rows: DataFrame, windows: Sequence[TrailingWindow], hot: HotKeys
+) -> DataFrame:
+    """Windows for the rows of hot accounts, however large. The rows must be ``in_micros``."""
+    measures = _measures(windows)
+    period = gcd(*(w.days for w in windows)) * DAY_MICROS
+    cell_start = F.expr(f"micros - pmod(micros, {period}L) + _lane")
+    laned, cells_per_account = _with_lanes(rows, period, hot.rows)
+    others = _other_lanes(laned.withColumn("_cell", cell_start), measures)
+    others = broadcast_if_small(others, at_most_rows=cells_per_account * len(hot.values))
+    windowed = (
+        _with_trailing(laned, measures, _LANE, _TIE_ORDER)
+        .withColumn("_cell", cell_start)
+        .join(others, [*_LANE, "_cell"], "left")
+        .selectExpr(*rows.columns, *(f"zeroifnull({x}) + _other_{x} AS {x}" for x in measures))
     )
-    order = ["micros", "_enters", *_TIE_ORDER]
-    totals = running_totals(events, [ACCOUNT], order, [*changes], rows=row_estimate * len(delays))
-    return _null_when_empty(totals.where("_enters").drop("_enters"), windows)
+    return _null_when_empty(windowed, windows)
 
 
 def with_trailing_windows(
@@ -101,11 +174,14 @@ def with_trailing_windows(
 ) -> DataFrame:
     """Add each window's momentum and velocity to rows that all have an account and a time.
 
-    Velocity counts the window's non-null amounts. Momentum is their signed sum, null if none.
+    Velocity counts the window's non-null amounts. Momentum is their signed sum, null if none. The
+    rows are read several times, so store them first if they are costly.
     """
     hot = find_hot_keys(rows, ACCOUNT)
-    return hot.route(
-        with_epoch_micros(rows),
+    windowed = hot.route(
+        in_micros(rows),
         ordinary=lambda part: windows_per_task(part, windows),
-        hot=lambda part: windows_across_tasks(part, windows, hot.rows),
-    ).drop("micros")
+        hot=lambda part: windows_across_tasks(part, windows, hot),
+    )
+    timed = windowed.withColumn("ts", F.timestamp_micros("micros"))
+    return timed.select(*rows.columns, *_measures(windows))

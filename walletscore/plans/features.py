@@ -1,5 +1,6 @@
 """Trailing-window and per-account features of the transaction log."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from walletscore.functions.temporal import period_number
 from walletscore.operators import features
 from walletscore.operators.incremental import FeatureStore
 from walletscore.plans.book import AS_OF, CUTOFFS, read_log
+from walletscore.session import run_concurrently
 from walletscore.sources.snapshots import SnapshotTable
 from walletscore.sources.storage import new_run_folder, write_table
 from walletscore.sources.tables import read_table
@@ -18,18 +20,24 @@ COMPARED_WIDTHS = (7, 30, 90)
 LOAD_STARTS = (date(2025, 6, 1), date(2025, 6, 16))
 
 
+def _setting_aside(rows: DataFrame, plan: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that a result has to leave out, while that result is being planned."""
+    path = new_run_folder(rows.sparkSession, "set-aside")
+    return run_concurrently(rows.sparkSession, [plan, lambda: write_table(rows, path)])[0]
+
+
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its account's trailing 30-day signed sum and count."""
     log = read_log(spark, data_dir)
-    write_table(log.where("ts IS NULL"), new_run_folder(spark, "set-aside"))
-    return features.transaction_windows(log.select(*features.ACTIVITY_COLUMNS))
+    activity = log.select(*features.ACTIVITY_COLUMNS)
+    return _setting_aside(log.where("ts IS NULL"), lambda: features.transaction_windows(activity))
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's count, sum, mean, mean momentum, peak velocity and recency."""
     log = read_log(spark, data_dir)
-    write_table(features.unusable_rows(log), new_run_folder(spark, "set-aside"))
-    return features.account_feature_rows(log, AS_OF)
+    unusable = features.unusable_rows(log)
+    return _setting_aside(unusable, lambda: features.account_feature_rows(log, AS_OF))
 
 
 def account_features_by_width(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service's audit trail: each accepted request once, across a restart."""
     service = ScoringService(spark, data_dir, new_run_folder(spark, "scoring-service"))
     replay_with_restart(read_table(spark, data_dir, "score_requests"), "received_at", service.start)
-    trail = service.audit.read()
-    return trail.select("request_id", "logged_at", *REQUEST_FIELDS, LABEL, "probability")
+    return service.read().select("request_id", "logged_at", *REQUEST_FIELDS, LABEL, "probability")
 
 
 def stream_champion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def stream_champion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         deliver(1)
     with replay.running(service.start) as deliver:
         deliver(2)
-    return service.audit.read().select("request_id", "model_version", "probability", LABEL)
+    return service.read().select("request_id", "model_version", "probability", LABEL)
 
 
 def stream_decision_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

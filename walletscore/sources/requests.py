@@ -55,8 +55,7 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     A field may be a JSON number or a string holding one. The predictors are required; an absent
     threshold takes the default, but an explicit null is an error. ``errors`` names every failing
     field, or is ``body`` for anything but one strict JSON object. Only accepted requests have
-    values, and only rejected ones keep their body, so that long notes are never shuffled. Works on
-    streams too.
+    values, and only rejected ones keep their body. Works on streams too.
     """
     carried = [name for name in requests.columns if name != "body"]
     texts = [f"{_last_text(field)} AS {field}" for field in REQUEST_FIELDS]

@@ -31,8 +31,8 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
             _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
             yield batch if len(firsts) == batch.num_rows else batch.take(firsts)
 
-    validated = validate_bodies(requests)
-    return validated.mapInArrow(drop_nearby_copies, validated.schema).dropDuplicates(["request_id"])
+    thinned = requests.mapInArrow(drop_nearby_copies, requests.schema)
+    return validate_bodies(thinned.dropDuplicates(["request_id"]))
 
 
 class ScoringService:
@@ -68,6 +68,10 @@ class ScoringService:
         decisions = as_served(with_explanation(first_deliveries(requests), forest))
         return start_batches(decisions, write, self._output_path, stateful=True)
 
+    def read(self) -> DataFrame:
+        """The audit rows so far."""
+        return self.audit.read()
+
 
 class DecisionMonitor:
     """Keeps an hourly table of request volume, rejections, denials and mean risk."""
