@@ -46,7 +46,7 @@ _OPTIONS = {
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD},
     "random-trials": {"type": int, "default": N_TRIALS},
     "guided-trials": {"help": "further trials, chosen from earlier AUCs", "type": int, "default": 0},
-    "batch-size": {"help": "most input per batch", "default": "64g"},
+    "batch-bytes": {"help": "most input per batch", "type": int, "default": 64 * 2**30},
     "csv": {"help": "the log is a headed CSV whose types are inferred", "action": "store_true"},
     "drain": {"help": "stop once the inbox is worked off", "action": "store_true"},
 }
@@ -136,7 +136,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     if None in settings:
         raise SystemExit(f"the {args.job} stream needs --registry")
     job = job_type(*settings)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=args.batch_size)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=args.batch_bytes)
     query = job.start(reader.schema(SCHEMAS[table]).parquet(args.inbox))
     try:
         if args.drain:
@@ -162,7 +162,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], str,
     "score-applicants": (_score_applicants, "applicants registry output audit", "as-of"),
     "score-accounts": (_score_accounts, "log registry output audit", "as-of threshold"),
     "replay-audit": (_replay_audit, "audit registry output", ""),
-    "stream": (_stream, "job inbox output", "registry as-of batch-size drain"),
+    "stream": (_stream, "job inbox output", "registry as-of batch-bytes drain"),
 }
 
 

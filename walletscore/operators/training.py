@@ -23,7 +23,7 @@ from walletscore.operators.labeling import refuse_leaks
 from walletscore.operators.quantiles import equal_count_edges
 from walletscore.operators.splitting import balanced_weights, per_class
 from walletscore.session import run_concurrently
-from walletscore.sources.storage import materialize, scratch_path
+from walletscore.sources.storage import checkpoint, scratch_path
 from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS
 
 BINS = 32
@@ -47,22 +47,20 @@ _SAVED_NODES = (
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Stored bundles of accounts, and for each predictor the edges between its bins."""
+    """Checkpointed bundles (``features``, label, ``weight``) and each predictor's bin edges."""
 
     bundles: DataFrame
     edges: dict[str, list[float]]
 
-    def bins(self) -> list[Column]:
-        """Each predictor's bin number, under the predictor's own name."""
-        return _bins(self.edges)
 
-    def with_vectors(self, binned: DataFrame) -> DataFrame:
-        """Add the ``features`` vector of bin numbers, in model order."""
-        return VectorAssembler(inputCols=list(self.edges), outputCol="features").transform(binned)
+def bin_numbers(edges: dict[str, list[float]]) -> list[Column]:
+    """Each predictor's bin number, under the predictor's own name."""
+    return [edges_below(name, own).alias(name) for name, own in edges.items()]
 
 
-def _bins(edges: dict[str, list[float]]) -> list[Column]:
-    return [edges_below(name, own).alias(name) for name, own in edges.items()]
+def with_vectors(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Add the ``features`` vector, in model order."""
+    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)
 
 
 def _summable(weight: float, rows: int) -> float:
@@ -80,7 +78,7 @@ def bundle_accounts(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) ->
     edges = equal_count_edges(rows, predictors, BINS)
     edges = {name: sorted(set(own)) for name, own in edges.items()}
     bundle = F.expr(f"pmod(hash({ACCOUNT}), {BUNDLES_PER_CELL}) AS bundle")
-    counted = materialize(rows.groupBy(*_bins(edges), LABEL, bundle).count())
+    counted = checkpoint(rows.groupBy(*bin_numbers(edges), LABEL, bundle).count())
     classes = counted.groupBy(LABEL).agg(F.sum("count"), F.count("*")).collect()
     sizes = {label: accounts for label, accounts, _ in classes}
     if not sizes:
@@ -90,11 +88,15 @@ def bundle_accounts(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) ->
         for label, weight in balanced_weights(sizes).items()
     }
     # The bootstrap depends on the layout, so the layout depends on nothing but the bundles.
-    tasks = 1 + ceil(sum(bundles for _, _, bundles in classes) / _BUNDLES_PER_TASK)
+    tasks = 1 + ceil(sum(n_bundles for _, _, n_bundles in classes) / _BUNDLES_PER_TASK)
     identity = [*predictors, LABEL, "bundle"]
     laid_out = counted.repartition(tasks, *identity).sortWithinPartitions(*identity)
-    weight = F.col("count") * per_class(weights, "double")
-    return TrainingSet(laid_out.select(*predictors, LABEL, weight.alias("weight")), edges)
+    bundles = with_vectors(laid_out, predictors).select(
+        "features",
+        F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES),
+        (F.col("count") * per_class(weights, "double")).alias("weight"),
+    )
+    return TrainingSet(checkpoint(bundles), edges)
 
 
 def fit_grove(
@@ -112,7 +114,7 @@ def fit_grove(
         cacheNodeIds=True,
         seed=seed,
     )
-    return estimator.fit(training.with_vectors(training.bundles).withMetadata(LABEL, _TWO_CLASSES))
+    return estimator.fit(training.bundles)
 
 
 def grove_nodes(
@@ -138,6 +140,12 @@ def grove_nodes(
     return saved.select(F.expr(f"treeID + {first_tree} AS tree_no"), "id", node.alias("node"))
 
 
+def as_trees(groves: Sequence[DataFrame]) -> DataFrame:
+    """Gather ``grove_nodes`` into a row per tree. The bins bound the size of a tree."""
+    in_order = F.expr("sort_array(collect_list(struct(id, node))).node AS nodes")
+    return reduce(DataFrame.unionByName, groves).groupBy("tree_no").agg(in_order)
+
+
 def fit_forest(
     training: TrainingSet, params: ForestParams, seed: int = DEFAULT_SEED
 ) -> FittedForest:
@@ -151,6 +159,5 @@ def fit_forest(
 
     starts = range(0, params.n_estimators, _TREES_PER_GROVE)
     groves = run_concurrently(training.bundles.sparkSession, [partial(grow, at) for at in starts])
-    in_order = F.expr("sort_array(collect_list(struct(id, node))).node AS nodes")
-    trees = reduce(DataFrame.unionByName, groves).groupBy("tree_no").agg(in_order)
+    trees = as_trees(groves)
     return FittedForest(params, trees, Forest.from_nodes(collect_nodes(trees), [*training.edges]))

@@ -60,7 +60,9 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     if FileSystem(spark, path).glob(f"{path}/delivery=*"):
         restored = spark.read.schema("line string, delivery string").text(path, lineSep="\n")
         return restored.selectExpr("url_decode(coalesce(delivery, '')) AS file_name", "line")
-    return spark.read.schema("line string").text(path).select("_metadata.file_name", "line")
+    # Spark gives the name as part of a URI, where a plus sign stands for itself.
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return spark.read.schema("line string").text(path).selectExpr(file_name, "line")
 
 
 def read_unfamiliar_csv(spark: SparkSession, path: str) -> DataFrame:

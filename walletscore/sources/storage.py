@@ -94,3 +94,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, the result is columnar, so later passes read only what they use.
     """
     return write_table(frame, scratch_path(frame.sparkSession))
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the frame's partitions and the order of their rows."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
