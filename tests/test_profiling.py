@@ -72,7 +72,7 @@ def test_the_profile_job_writes_every_table(spark, odd_book, tmp_path):
     assert {folder.name for folder in tmp_path.iterdir()} == {
         *("overview", "preview", "missing_values", "summary_statistics", "skew_kurtosis"),
         *("histograms", "log_histograms", "top_values", "correlations", "top_correlations"),
-        *("box_plots", "customer_summary", "digest"),
+        *("box_plots", "customer_summary", "customer_preview", "digest"),
     }
 
 

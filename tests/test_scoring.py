@@ -33,9 +33,10 @@ from walletscore.vocabulary import PREDICTORS, REQUEST_FIELDS
 REQUEST_SCHEMA = "name string, " + ", ".join(f"{name} double" for name in REQUEST_FIELDS)
 
 
-def forest_of(spark, trees, predictors=PREDICTORS):
-    stored = frame(spark, f"tree_no int, nodes {NODES_TYPE}", enumerate(trees))
-    return Forest.from_nodes(collect_nodes(stored), predictors)
+def forest_of(spark, trees, predictors=None):
+    schema = f"tree_no int, nodes {NODES_TYPE}, predictors array<string>"
+    stored = frame(spark, schema, [(no, tree, predictors) for no, tree in enumerate(trees)])
+    return Forest.from_nodes(collect_nodes(stored))
 
 
 def test_decisions_worked_out_by_hand(spark):

@@ -107,11 +107,12 @@ def test_trees_left_by_a_crash_are_neither_served_nor_mixed_in(spark, registry):
     orphan = frame(spark, "forest_trees", [(500, 6, SIMPLE_TREE)])
     append_table(orphan, table_path(registry.path, "forest_trees"))
     with pytest.raises(MissingModelError, match="version 6"):
-        registry.load_forest(6)
+        registry.set_alias(6)
     forest = registry.load_forest(5)
     assert registry.register(FittedForest(ForestParams(6, 6, 1), registry.trees_of(5), forest)) == 7
     assert registry.load_forest(7).scores_like(forest)
-    assert list(registry.load_forests()) == [1, 2, 5, 7]
+    registered = registry.table("model_versions").collect()
+    assert sorted(row.model_version for row in registered) == [1, 2, 5, 7]
 
 
 def test_an_alias_without_a_stored_model_fails(spark, tmp_path):

@@ -18,7 +18,8 @@ from walletscore.jobs.train import train
 from walletscore.models import search_space
 from walletscore.models.forest import Forest, ForestParams, collect_nodes
 from walletscore.operators import training
-from walletscore.operators.features import FEATURES
+from walletscore.operators.features import FEATURES, feature_snapshots
+from walletscore.operators.labeling import fit_labeler, training_table, with_labels
 from walletscore.operators.scoring import CONTRIBUTIONS, with_probabilities, with_probability
 from walletscore.operators.splitting import with_split
 from walletscore.operators.validation import fit_and_score
@@ -75,8 +76,8 @@ def test_stored_trees_score_as_spark_ml_does(spark, odd_book):
     rows = read_labelled(spark, odd_book)
     bundled = training.bundle_accounts(rows)
     model = training.fit_grove(bundled, ForestParams(), n_trees=20, seed=1)
-    trees = training.as_trees([training.grove_nodes(bundled, model)])
-    ours = with_probabilities(rows, {"ours": Forest.from_nodes(collect_nodes(trees), PREDICTORS)})
+    trees = training.as_trees(bundled, [training.grove_nodes(bundled, model)])
+    ours = with_probabilities(rows, {"ours": Forest.from_nodes(collect_nodes(trees))})
     binned = ours.select("ours", *training.bin_numbers(bundled.edges))
     both = model.transform(training.with_vectors(binned, PREDICTORS))
     pairs = np.array(both.select("ours", vector_to_array("probability")[1]).collect())
@@ -257,10 +258,10 @@ def test_retraining_promotes_only_on_a_higher_auc(spark, small_book):
         assert month.serving_version == serving
 
 
-def test_retraining_from_nothing_resumes_after_a_crash(spark, odd_book, tmp_path, monkeypatch):
+def test_retraining_from_nothing_resumes_after_a_crash(spark, small_book, tmp_path, monkeypatch):
     registry = Registry(spark, str(tmp_path / "registry"))
     retraining = Retraining(spark, registry.path, str(tmp_path / "state"), FEW_TREES)
-    log, cutoffs = read_log(spark, odd_book), [date(2020, 1, 1), date(2025, 7, 1)]
+    log, cutoffs = read_log(spark, small_book), [date(2020, 1, 1), date(2025, 7, 1)]
 
     def crash(*_):
         raise ConnectionError
@@ -273,3 +274,13 @@ def test_retraining_from_nothing_resumes_after_a_crash(spark, odd_book, tmp_path
     assert (july.champion_version, july.promote, july.serving_version) == (None, True, 1)
     assert retraining.run(log, cutoffs).count() == 2
     assert (registry.newest_version(), len(registry.alias_history()), len(registry.labelers())) == (1, 1, 1)
+
+
+def test_retraining_skips_a_book_whose_high_risk_class_cannot_be_split(spark, odd_book, tmp_path):
+    log, july = read_log(spark, odd_book), date(2025, 7, 1)
+    accounts = materialize(feature_snapshots(log, [july]))
+    assert training_table(with_labels(accounts, fit_labeler(accounts))).where("is_high_risk = 1").count() < 2
+    retraining = Retraining(spark, str(tmp_path / "registry"), str(tmp_path / "state"))
+    (month,) = retraining.run(log, [july]).collect()
+    assert (month.challenger_version, month.promote) == (None, False)
+    assert not (tmp_path / "registry").exists()

@@ -14,7 +14,7 @@ from walletscore.sources.deliveries import (
     rejected_lines,
 )
 from walletscore.sources.requests import accepted_requests, rejected_requests, validate_bodies
-from walletscore.sources.storage import materialize, write_table, write_tables
+from walletscore.sources.storage import materialize, scratch_scope, write_table, write_tables
 from walletscore.sources.tables import SCHEMAS, read_as
 
 TIME_ORDER = ("ts", "transaction_id", "account_id", "amount")
@@ -30,6 +30,7 @@ def ingest_deliveries(spark: SparkSession, deliveries_path: str, output_path: st
         return write_tables(tables, output_path)["transactions"]
 
 
+@scratch_scope()
 def merge_deliveries(
     spark: SparkSession, log_path: str, feed_path: str, store_path: str
 ) -> DataFrame:

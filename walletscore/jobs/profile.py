@@ -88,4 +88,6 @@ def profile_log(log: DataFrame, output_path: str, as_of: datetime) -> DataFrame:
     derived = {"missing_values": profiling.missing_values(tables["overview"])}
     if "correlations" in tables:
         derived["top_correlations"] = profiling.strongest_correlations(tables["correlations"])
+    if customers := tables.get("customer_summary"):
+        derived["customer_preview"] = profiling.preview(customers, customers.columns[:1])
     return write_tables(derived | {"digest": _digest(tables)}, output_path)["digest"]

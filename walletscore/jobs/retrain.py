@@ -18,7 +18,7 @@ from walletscore.operators.validation import holdout_rows, train_rows
 from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import Registry
 from walletscore.sources.snapshots import SnapshotTable
-from walletscore.sources.storage import materialize
+from walletscore.sources.storage import materialize, scratch_scope
 from walletscore.vocabulary import DEFAULT_SEED, PREDICTORS
 
 LEDGER_SCHEMA = (
@@ -67,6 +67,7 @@ class Retraining:
             self._carry_out(entry)
         return self._ledger.read()
 
+    @scratch_scope()
     def _retrain(self, accounts: DataFrame) -> dict:
         """Refit both models and hold the contest. A book too thin to split changes nothing.
 

@@ -17,6 +17,7 @@ from walletscore.operators.scoring import (
     with_decision,
     with_explanation,
     with_probability,
+    with_version,
 )
 from walletscore.session import run_concurrently
 from walletscore.sources.audit import audit_decisions
@@ -36,9 +37,10 @@ def score_requests(
     """
     version, forest = Registry(spark, registry_path).load_champion()
     accepted, _ = ingest_requests(read_as(spark, "score_requests", requests_path), output_path)
-    served = write_table(as_served(with_explanation(accepted, forest)), f"{output_path}/decisions")
+    decisions = with_version(as_served(with_explanation(accepted, forest)), version)
+    served = write_table(decisions, f"{output_path}/decisions")
     outputs = [
-        lambda: responses(served, version).write.json(f"{output_path}/responses"),
+        lambda: responses(served).write.json(f"{output_path}/responses"),
         lambda: audit_decisions(served, F.col("received_at"), audit_path),
     ]
     run_concurrently(spark, outputs)
@@ -59,7 +61,7 @@ def score_applicants(
     applicants = valid_applicants(read_as(spark, "applicants", applicants_path))
     score = with_explanation if explain else with_probability
     scored = score(applicants.select("applicant_id", *REQUEST_FIELDS), forest)
-    decisions = with_decision(scored).withColumn("model_version", F.expr(f"{version}L"))
+    decisions = with_version(with_decision(scored), version)
     decisions = write_table(decisions, f"{output_path}/decisions")
     audit_decisions(as_served(decisions), instant(logged_at), audit_path)
     return decisions
@@ -81,12 +83,12 @@ def score_accounts(
     version, forest = Registry(spark, registry_path).load_champion()
     log = read_as(spark, "txn_log", log_path)
     requests = as_requests(account_feature_rows(log, as_of), threshold)
-    served = as_served(with_explanation(requests, forest)).selectExpr(
-        *(ACCOUNT, "derived.*", f"{version}L AS model_version", "threshold", "probability", LABEL),
+    served = with_version(as_served(with_explanation(requests, forest)), version).selectExpr(
+        *(ACCOUNT, "derived.*", "model_version", "threshold", "probability", LABEL),
         "coalesce(outcome, 'unscored') AS outcome",
         *CONTRIBUTIONS,
     )
     tables = write_tables({"decisions": served, "set_aside": unusable_rows(log)}, output_path)
-    decisions = tables["decisions"]
-    audit_decisions(decisions.where("outcome != 'unscored'"), instant(as_of), audit_path)
-    return decisions
+    scored = as_requests(tables["decisions"].where("outcome != 'unscored'"), threshold)
+    audit_decisions(scored, instant(as_of), audit_path)
+    return tables["decisions"]

@@ -1,6 +1,5 @@
 """Random forests: their settings, and stored trees turned into leaves ready for scoring."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from walletscore.models.grids import Leaves
+from walletscore.vocabulary import PREDICTORS
 
 # The most nodes that are ever read into memory. Training on 32 bins of three predictors cannot
 # grow a tree beyond 65,535 nodes, however many accounts there are, so this admits 240 such trees.
@@ -25,10 +25,14 @@ class ForestParams:
 
 
 def collect_nodes(trees: DataFrame) -> pa.Table:
-    """Read trees (``tree_no``, ``nodes``) into memory, one row per node, up to ``MAX_NODES``."""
-    keys = [name for name in trees.columns if name != "nodes"]
-    exploded = trees.selectExpr(*keys, "posexplode(nodes) AS (position, node)")
-    nodes = exploded.select(*keys, "position", "node.*").limit(MAX_NODES + 1).toArrow()
+    """Read up to ``MAX_NODES`` nodes of trees (``tree_no``, ``nodes``, ``predictors``) into memory."""
+    keys = trees.drop("nodes", "predictors").columns
+    nodes = (
+        trees.selectExpr(*keys, "predictors", "posexplode(nodes) AS (position, node)")
+        .selectExpr(*keys, "position", "node.*", "if(position = 0, predictors, NULL) AS predictors")
+        .limit(MAX_NODES + 1)
+        .toArrow()
+    )
     if nodes.num_rows > MAX_NODES:
         raise ValueError(f"cannot load more than {MAX_NODES} nodes at once")
     return nodes.sort_by([("tree_no", "ascending"), ("position", "ascending")])
@@ -54,8 +58,12 @@ class Forest:
         return same_shape and all(map(np.array_equal, self.leaves, other.leaves))
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table, predictors: Sequence[str]) -> "Forest":
-        """Descend all trees of ``collect_nodes`` level by level, narrowing each node's box."""
+    def from_nodes(cls, nodes: pa.Table) -> "Forest":
+        """Descend all trees of ``collect_nodes`` level by level, narrowing each node's box.
+
+        Trees that were stored without a predictor order have the usual one.
+        """
+        predictors = nodes["predictors"][0].as_py() or PREDICTORS
         feature = pc.index_in(nodes["feature"], pa.array(predictors, nodes["feature"].type))
         if feature.null_count > nodes["feature"].null_count:
             raise ValueError(f"a tree splits on a column outside {tuple(predictors)}")
@@ -88,7 +96,7 @@ class Forest:
 
 @dataclass(frozen=True, eq=False)
 class FittedForest:
-    """A new forest: its settings, its trees (``tree_no``, ``nodes``) to store, and its scorer."""
+    """A new forest: its settings, its trees as a table to store, and its scorer."""
 
     params: ForestParams
     trees: DataFrame

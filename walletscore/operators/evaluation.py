@@ -142,3 +142,19 @@ def outcomes_by_threshold(scored: DataFrame, steps: int = 20) -> DataFrame:
             "try_divide(denied_high, positives) AS denial_recall",
         )
     )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed risk in equal-width bands of probability, numbered from 1.
+
+    Balanced class weights inflate the rarer class's probabilities. This shows by how much, and so
+    what share of high-risk accounts a given threshold really stands for.
+    """
+    measures = (
+        "count(*) AS accounts",
+        "avg(probability) AS mean_probability",
+        f"avg({LABEL}) AS high_risk_rate",
+        f"avg(pow(probability - {LABEL}, 2)) AS brier_score",
+    )
+    band = f"least(int(round(probability * {bands}, {COMPARED_PLACES})) + 1, {bands}) AS band"
+    return scored.groupBy(F.expr(band)).agg(*map(F.expr, measures))

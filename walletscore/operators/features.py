@@ -159,16 +159,19 @@ def sharpest_spikes(log: DataFrame, days: int = WINDOW_DAYS, min_rise_pct: int =
 def _totals_at_cutoffs(rows: DataFrame, names: Sequence[str], cutoffs: Sequence[date]) -> DataFrame:
     """Totals over the rows strictly before each cutoff, per account that has any.
 
-    Rows are reduced to one per account and period first; only these fan out to later cutoffs.
+    Rows are reduced to one per account and period first. A period's running totals then hold for
+    every cutoff up to the account's next period with rows.
     """
     instants = sorted({as_utc(cutoff) for cutoff in cutoffs})
-    later = F.slice(constant(instants, "array<timestamp>"), F.col("period") + 1, len(instants))
+    in_order = f"PARTITION BY {ACCOUNT} ORDER BY period"
+    so_far = (f"{_TOTALS[x][1]}({x}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) {x}" for x in names)
+    lasting = f"lead(period, 1, {len(instants)}) OVER ({in_order}) - period AS lasting"
+    held_at = F.slice(constant(instants, "array<timestamp>"), F.col("period") + 1, "lasting")
     return (
         rows.groupBy(ACCOUNT, period_number("ts", instants).alias("period"))
         .agg(*totals_of_rows(names))
-        .withColumn("cutoff_at", F.explode(later))
-        .groupBy(ACCOUNT, "cutoff_at")
-        .agg(*totals_combined(names))
+        .selectExpr(ACCOUNT, "period", lasting, *so_far)
+        .withColumn("cutoff_at", F.explode(held_at))
         .withColumn("cutoff", utc_date("cutoff_at"))
     )
 

@@ -1,6 +1,7 @@
 """Stored features that follow the log load by load, however late its rows arrive."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,19 @@ from walletscore.operators.features import (
     with_features,
 )
 from walletscore.operators.skew import lookup_join
-from walletscore.operators.windows import TrailingWindow, with_trailing_windows
+from walletscore.operators.windows import TrailingWindow, in_micros, with_trailing_windows
 from walletscore.session import run_concurrently
 from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
-from walletscore.sources.storage import materialize
+from walletscore.sources.storage import materialize, scratch_scope
 from walletscore.sources.tables import SCHEMAS
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
-_ROW_ID_SCHEMA = "row_id struct<load_no bigint, serial bigint>"
+_ROW_ID_SCHEMA = "serial bigint, load_no bigint"
+_HISTORY_SCHEMA = (
+    f"{_ROW_ID_SCHEMA}, transaction_id bigint, account_id bigint, micros bigint, "
+    "amount decimal(18,2)"
+)
+_SPAN_SCHEMA = "account_id bigint, first_new bigint, last_new bigint"
 _TOTALS_SCHEMA = (
     "account_id bigint, txn_count bigint, amount_total decimal(38,2), last_txn timestamp, "
     "amount_count bigint, momentum_total decimal(38,2), momentum_count bigint, max_velocity bigint"
@@ -37,46 +43,48 @@ class LoadHistory:
     def __init__(self, spark: SparkSession, path: str, days: int):
         self._spark = spark
         self._width = days * DAY_MICROS
-        self._rows = BatchTable(spark, f"{path}/rows", f"{ACTIVITY_SCHEMA}, {_ROW_ID_SCHEMA}")
-        self._spans = BatchTable(
-            spark, f"{path}/spans", f"{ACCOUNT} bigint, first_new bigint, last_new bigint"
-        )
+        self._rows = BatchTable(spark, f"{path}/rows", _HISTORY_SCHEMA)
+        self._spans = BatchTable(spark, f"{path}/spans", _SPAN_SCHEMA)
         self.set_aside = BatchTable(spark, f"{path}/set_aside", SCHEMAS["txn_log"])
 
     def record(self, load_no: int, log_rows: DataFrame) -> None:
-        """Store a load once. Rows get an id, because the log's own ids repeat or are missing."""
-        row_id = f"struct({load_no}L AS load_no, monotonically_increasing_id() AS serial)"
-        rows = usable_rows(log_rows).withColumn("row_id", F.expr(row_id))
-        writes = [
-            lambda: self._rows.write(load_no, rows),
-            lambda: self.set_aside.write(load_no, unusable_rows(log_rows)),
-        ]
-        run_concurrently(self._spark, writes)
-        spans = self._rows.read([load_no]).groupBy(ACCOUNT)
-        bounds = ("min(unix_micros(ts)) AS first_new", "max(unix_micros(ts)) AS last_new")
-        self._spans.write(load_no, spans.agg(*map(F.expr, bounds)))
+        """Store a load once. Rows get a serial number, because the log's ids repeat or are missing."""
+        rows = in_micros(usable_rows(log_rows)).selectExpr(
+            "*", "monotonically_increasing_id() AS serial", f"{load_no}L AS load_no"
+        )
+        bounds = ("min(micros) AS first_new", "max(micros) AS last_new")
+
+        def write_rows_and_spans() -> None:
+            self._rows.write(load_no, rows)
+            spans = self._rows.read([load_no]).groupBy(ACCOUNT).agg(*map(F.expr, bounds))
+            self._spans.write(load_no, spans)
+
+        set_aside = partial(self.set_aside.write, load_no, unusable_rows(log_rows))
+        run_concurrently(self._spark, [write_rows_and_spans, set_aside])
 
     def touched_accounts(self, load_no: int) -> DataFrame:
         return self._spans.read([load_no]).select(ACCOUNT)
 
+    def _nearby(self, history: DataFrame, spans: DataFrame) -> DataFrame:
+        """The history within one width of its account's span. Older files are skipped unread."""
+        horizon = spans.agg(F.min("first_new") - self._width).scalar()
+        return (
+            lookup_join(history.where(F.col("micros") > horizon), spans, ACCOUNT, "inner")
+            .where(f"micros > first_new - {self._width}L AND micros < last_new + {self._width}L")
+            .selectExpr(*history.columns, "false AS is_new", "micros >= first_new AS is_affected")
+        )
+
     def around(self, load_no: int) -> DataFrame:
         """A load's rows, and the earlier loads' rows within a window's width of them.
 
         ``is_new`` marks the former. ``is_affected`` marks every row whose window the load may
         change; the rest are there only to fill those windows.
         """
-        new = self._rows.read([load_no]).selectExpr("*", "true AS is_new", "true AS is_affected")
-        earlier_loads = [no for no in self._rows.batch_numbers() if no < load_no]
-        if not earlier_loads:
-            return new
-        spans = self._spans.read([load_no])
-        nearby = (
-            lookup_join(self._rows.read(earlier_loads), spans, ACCOUNT, "inner")
-            .where(f"unix_micros(ts) > first_new - {self._width}L")
-            .where(f"unix_micros(ts) < last_new + {self._width}L")
-            .selectExpr("*", "false AS is_new", "unix_micros(ts) >= first_new AS is_affected")
-        )
-        return new.unionByName(materialize(nearby.select(*new.columns)))
+        rows = self._rows.read([load_no]).selectExpr("*", "true AS is_new", "true AS is_affected")
+        if earlier_loads := [no for no in self._rows.batch_numbers() if no < load_no]:
+            nearby = self._nearby(self._rows.read(earlier_loads), self._spans.read([load_no]))
+            rows = rows.unionByName(materialize(nearby))
+        return rows.withColumn("ts", F.timestamp_micros("micros")).drop("micros")
 
 
 class WindowStore:
@@ -87,8 +95,9 @@ class WindowStore:
         self._window = TrailingWindow(days, f"spending_momentum_{days}d", f"txn_velocity_{days}d")
         results = f"{self._window.momentum} double, {self._window.velocity} bigint"
         self._schema = f"{_ROW_ID_SCHEMA}, {ACTIVITY_SCHEMA}, {results}"
-        self._table = UpsertTable(spark, f"{path}/windows", self._schema, "row_id")
+        self._table = UpsertTable(spark, f"{path}/windows", self._schema, "serial", "load_no")
 
+    @scratch_scope()
     def apply_load(self, load_no: int, log_rows: DataFrame) -> None:
         """Write the load's rows and those it revises. Applying a load again changes nothing."""
         if self._table.has(load_no):
@@ -137,6 +146,7 @@ class FeatureStore:
         )
         return windowed.groupBy(ACCOUNT).agg(*map(F.expr, differences))
 
+    @scratch_scope()
     def apply_load(self, load_no: int, log_rows: DataFrame) -> None:
         """Upsert the accounts that a load touches. Applying a load again changes nothing."""
         if self._totals.has(load_no):

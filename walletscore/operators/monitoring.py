@@ -1,4 +1,4 @@
-"""Watching a model in service: its audit trail, and the drift of its inputs."""
+"""Watching a model in service: its audit trail, and how far its inputs can be trusted."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,8 +9,15 @@ from walletscore.functions.numeric import all_finite, edges_below
 from walletscore.functions.temporal import utc_date, utc_hour
 from walletscore.models.forest import Forest
 from walletscore.operators.evaluation import COMPARED_PLACES
+from walletscore.operators.features import predictors_as_of
 from walletscore.operators.quantiles import equal_count_edges
-from walletscore.operators.scoring import scored_by_own, with_decision, with_probability
+from walletscore.operators.scoring import (
+    as_requests,
+    probability_of,
+    scored_by_own,
+    with_decision,
+    with_probability,
+)
 from walletscore.vocabulary import (
     DEFAULT_THRESHOLD,
     LABEL,
@@ -135,3 +142,22 @@ def population_stability(training: DataFrame, applicants: DataFrame) -> DataFram
             f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
         )
     )
+
+
+def contradicted_forms(applicants: DataFrame, log: DataFrame, forest: Forest) -> DataFrame:
+    """The valid applicants whose form and whose transaction history lead to opposite decisions.
+
+    The history is the account's log up to the moment of applying. Applicants without one cannot be
+    checked and are left out.
+    """
+    probability = probability_of(log.sparkSession, {"probability": forest})
+    by_form = applicants.select("applicant_id", "threshold", probability).selectExpr(
+        "applicant_id", "threshold AS threshold_used", "probability AS form_probability"
+    )
+    by_log = as_requests(predictors_as_of(applicants, log)).select("applicant_id", probability)
+    finding = "if(form_probability < threshold_used, 'form_understates', 'form_overstates')"
+    return (
+        by_form.join(by_log.withColumnRenamed("probability", "log_probability"), "applicant_id")
+        .where("(form_probability >= threshold_used) != (log_probability >= threshold_used)")
+        .withColumn("finding", F.expr(finding))
+    )

@@ -28,6 +28,11 @@ MAX_GRID_BYTES = ("spark.walletscore.maxBroadcastGridBytes", str(256 * 2**20))
 # never decide a split.
 _DERIVED_PLACES = 6
 
+RESPONSE_SCHEMA = (
+    "request_id bigint, model_version bigint, is_high_risk int, probability double, "
+    "threshold_used double, explanation map<string,double>"
+)
+
 Evaluator = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
 
@@ -167,18 +172,17 @@ def as_requests(accounts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     return kept.withColumns(rounded).withColumn("threshold", F.lit(float(threshold)))
 
 
-RESPONSE_SCHEMA = (
-    "request_id bigint, model_version bigint, is_high_risk int, probability double, "
-    "threshold_used double, explanation map<string,double>"
-)
+def with_version(scored: DataFrame, version: int) -> DataFrame:
+    """Add the ``model_version`` that scored the rows."""
+    return scored.withColumn("model_version", F.lit(version).cast("bigint"))
 
 
-def responses(served: DataFrame, model_version: int) -> DataFrame:
+def responses(served: DataFrame) -> DataFrame:
     """The reply to each served request, with its explanation as a map from predictor to share."""
     entries = ", ".join(f"'{name}', {contribution_of(name)}" for name in PREDICTORS)
     return served.selectExpr(
         "request_id",
-        f"{model_version}L AS model_version",
+        "model_version",
         LABEL,
         "probability",
         "threshold AS threshold_used",

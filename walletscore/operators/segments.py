@@ -13,6 +13,8 @@ from walletscore.models.labeler import Labeler
 from walletscore.operators.features import rfm_snapshots
 from walletscore.operators.labeling import labelers_literal, with_cluster, with_labels
 from walletscore.operators.quantiles import exact_quantiles
+from walletscore.operators.skew import lookup_join
+from walletscore.sources.storage import materialize
 from walletscore.vocabulary import ACCOUNT, LABEL, RFM
 
 _RFM_SUFFIXES = ("recency", "count", "sum")
@@ -143,3 +145,24 @@ def risk_segments(labelled: DataFrame, log: DataFrame) -> DataFrame:
             f"* EXCEPT ({LABEL}, accounts)",
         )
     )
+
+
+def customer_exposure(labelled: DataFrame, log: DataFrame) -> DataFrame:
+    """Each customer's accounts and transactions, and how many of them are in high-risk accounts.
+
+    Customers share accounts, and a payout account may have any number of them. ``labelled`` holds
+    the stored label of each account.
+    """
+    links = (
+        log.where(f"customer_id IS NOT NULL AND {ACCOUNT} IS NOT NULL")
+        .groupBy("customer_id", ACCOUNT)
+        .agg(F.count("*").alias("txns"))
+    )
+    measures = (
+        "count(*) AS accounts",
+        f"count_if({LABEL} = 1) AS high_risk_accounts",
+        "sum(txns) AS txns",
+        f"sum(if({LABEL} = 1, txns, 0)) / sum(txns) AS high_risk_txn_share",
+    )
+    linked = lookup_join(materialize(links), labelled.select(ACCOUNT, LABEL), ACCOUNT, "left")
+    return linked.groupBy("customer_id").agg(*map(F.expr, measures))

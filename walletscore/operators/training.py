@@ -140,10 +140,11 @@ def grove_nodes(
     return saved.select(F.expr(f"treeID + {first_tree} AS tree_no"), "id", node.alias("node"))
 
 
-def as_trees(groves: Sequence[DataFrame]) -> DataFrame:
+def as_trees(training: TrainingSet, groves: Sequence[DataFrame]) -> DataFrame:
     """Gather ``grove_nodes`` into a row per tree. The bins bound the size of a tree."""
     in_order = F.expr("sort_array(collect_list(struct(id, node))).node AS nodes")
-    return reduce(DataFrame.unionByName, groves).groupBy("tree_no").agg(in_order)
+    trees = reduce(DataFrame.unionByName, groves).groupBy("tree_no").agg(in_order)
+    return trees.withColumn("predictors", F.lit(list(training.edges)))
 
 
 def fit_forest(
@@ -159,5 +160,5 @@ def fit_forest(
 
     starts = range(0, params.n_estimators, _TREES_PER_GROVE)
     groves = run_concurrently(training.bundles.sparkSession, [partial(grow, at) for at in starts])
-    trees = as_trees(groves)
-    return FittedForest(params, trees, Forest.from_nodes(collect_nodes(trees), [*training.edges]))
+    trees = as_trees(training, groves)
+    return FittedForest(params, trees, Forest.from_nodes(collect_nodes(trees)))

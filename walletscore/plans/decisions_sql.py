@@ -88,12 +88,14 @@ FROM reasons"""
 
 SHAPLEY_SUMMARY = f"""
 WITH RECURSIVE {explained_rows(HOLDOUT)}
-SELECT feature, count(*) AS n_rows, avg(abs(contribution)) AS mean_abs,
+SELECT feature, count(x) AS n_rows, avg(abs(contribution)) AS mean_abs,
     min(contribution) AS min_value, quantile_cont(contribution, 0.25) AS q1,
     quantile_cont(contribution, 0.5) AS median, quantile_cont(contribution, 0.75) AS q3,
     max(contribution) AS max_value,
     (row_number() OVER (ORDER BY mean_abs DESC, feature))::INT AS importance_rank
-FROM factors GROUP BY feature"""
+FROM unnest(['amount_mean', 'avg_momentum', 'max_velocity']) names(feature)
+    LEFT JOIN factors USING (feature)
+GROUP BY feature"""
 
 SHAPLEY_BY_FEATURE_DECILE = f"""
 WITH RECURSIVE {explained_rows(HOLDOUT)}, {DECILE_EDGES}

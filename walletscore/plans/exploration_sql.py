@@ -14,13 +14,14 @@ _CATEGORICAL = [
 ]
 _IS_MONEY = "column_name IN ('amount', 'value')"
 
-# One row per log row and numeric column; ``x`` is null unless the value is finite.
+# One row per log row and numeric column; ``x`` is null unless the value is finite. An empty log
+# counts as one row of nulls, so that every column is still reported.
 _NUMBERS = f"""
 numbers AS MATERIALIZED (
     SELECT * REPLACE (if(isfinite(x), x, NULL) AS x) FROM (
         SELECT row_no, transaction_id, account_id, ts, unnest({_NUMERIC}) AS column_name,
             unnest([{", ".join(f"{name}::DOUBLE" for name in _NUMERIC)}]) AS x
-        FROM (SELECT *, row_number() OVER () AS row_no FROM txn_log)
+        FROM (SELECT *, row_number() OVER () AS row_no FROM range(1) LEFT JOIN txn_log ON true)
     )
 ),
 summary AS (

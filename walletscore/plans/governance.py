@@ -9,6 +9,7 @@ from walletscore.plans.book import (
     copy_registry,
     load_champion,
     read_labelled,
+    read_log,
     read_valid_applicants,
 )
 from walletscore.sources.registry import Registry
@@ -43,6 +44,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.outcomes_by_threshold(_scored_holdout(spark, data_dir))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion's predicted risk against the observed share of high risk on the holdout."""
+    return evaluation.calibration(_scored_holdout(spark, data_dir))
+
+
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forest against the champion on one holdout; the alias moves only if it wins."""
     registry = copy_registry(spark, data_dir, "model_versions", "forest_trees", "model_aliases")
@@ -70,3 +76,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's applicants have drifted from the training population."""
     training, applicants = read_labelled(spark, data_dir), read_valid_applicants(spark, data_dir)
     return monitoring.population_stability(training, applicants)
+
+
+def form_vs_log_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicants whose decision would flip if the log were trusted instead of their form."""
+    applicants, log = read_valid_applicants(spark, data_dir), read_log(spark, data_dir)
+    return monitoring.contradicted_forms(applicants, log, load_champion(spark, data_dir))

@@ -12,6 +12,7 @@ from walletscore.plans.book_sql import (
     scored_rows,
     served,
 )
+from walletscore.plans.features_sql import APPLICANT_FEATURES_AS_OF
 
 _IS_COMPLETE = f"""coalesce({FINITE_PREDICTORS} AND isfinite(threshold) AND isfinite(probability)
     AND is_high_risk IS NOT NULL, false)"""
@@ -66,6 +67,13 @@ SELECT (step / 20)::DECIMAL(3,2) AS threshold,
     denied_high / nullif(denied_high + granted_high, 0) AS denial_recall
 FROM range(21) steps(step) LEFT JOIN scored ON true GROUP BY step"""
 
+PROBABILITY_CALIBRATION = f"""
+WITH RECURSIVE {scored_rows(HOLDOUT)}
+SELECT least(floor(round(10 * probability, 9)) + 1, 10)::INT AS band, count(*) AS accounts,
+    avg(probability) AS mean_probability, avg(is_high_risk) AS high_risk_rate,
+    avg((probability - is_high_risk) ** 2) AS brier_score
+FROM scored GROUP BY band"""
+
 CHALLENGER_SWAP_SET = f"""
 WITH RECURSIVE {scored_rows(VALID_APPLICANTS, f"unnest([{CHAMPION}, {NEWEST}])")}
 SELECT applicant_id, threshold AS threshold_used,
@@ -126,3 +134,19 @@ shares AS (
     FROM (SELECT *, unnest(range(10)) AS bin FROM actual JOIN expected USING (feature))
 )
 SELECT feature, month_start, n_applicants, sum((a - t) * ln(a / t)) AS psi FROM shares GROUP BY ALL"""
+
+_FORM_AND_LOG_ROWS = f"""
+    SELECT applicant_id, threshold, 'form' AS source, amount_mean, avg_momentum, max_velocity
+    FROM ({VALID_APPLICANTS})
+    UNION ALL
+    SELECT applicant_id, NULL, 'log', round(amount_mean, 6), round(avg_momentum, 6), max_velocity
+    FROM ({APPLICANT_FEATURES_AS_OF})"""
+
+FORM_VS_LOG_DECISIONS = f"""
+WITH RECURSIVE {scored_rows(_FORM_AND_LOG_ROWS)}
+SELECT applicant_id, max(threshold) AS threshold_used,
+    max(probability) FILTER (source = 'form') AS form_probability,
+    max(probability) FILTER (source = 'log') AS log_probability,
+    if(log_probability >= threshold_used, 'form_understates', 'form_overstates') AS finding
+FROM scored GROUP BY applicant_id
+HAVING (form_probability >= threshold_used) != (log_probability >= threshold_used)"""

@@ -105,3 +105,9 @@ def risk_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _labelled_features(spark, data_dir)
     stored = materialize(labelled.select(ACCOUNT, LABEL, "max_velocity", "avg_momentum"))
     return segments.risk_segments(stored, read_log(spark, data_dir))
+
+
+def customer_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each customer's activity runs through accounts that are labelled high risk."""
+    labels = materialize(proxy_risk_label(spark, data_dir).select(ACCOUNT, LABEL))
+    return segments.customer_exposure(labels, read_log(spark, data_dir))

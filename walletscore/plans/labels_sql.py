@@ -78,3 +78,11 @@ SELECT is_high_risk, count(*) AS accounts, count(*) / (SELECT count(*) FROM labe
     count(*) FILTER (account_id IN (SELECT account_id FROM txn_log WHERE fraud_result = 1))
         AS fraud_accounts
 FROM labelled GROUP BY is_high_risk"""
+
+CUSTOMER_RISK_EXPOSURE = f"""
+WITH {ACCOUNTS_WITH_RFM}, {LABELLED_ACCOUNTS}
+SELECT customer_id, count(DISTINCT account_id) AS accounts,
+    count(DISTINCT account_id) FILTER (is_high_risk = 1) AS high_risk_accounts, count(*) AS txns,
+    count(*) FILTER (is_high_risk = 1) / count(*) AS high_risk_txn_share
+FROM txn_log LEFT JOIN labelled USING (account_id)
+WHERE customer_id IS NOT NULL AND account_id IS NOT NULL GROUP BY customer_id"""

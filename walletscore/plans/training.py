@@ -73,7 +73,7 @@ def train_register_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest, store it as the registry's next version, and give its trees as read back."""
     registry, version = _register_new_forest(spark, data_dir)
-    return registry.trees_of(version)
+    return registry.trees_of(version).drop("predictors")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

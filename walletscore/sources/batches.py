@@ -76,10 +76,10 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, compact_every: int = 20
+        self, spark: SparkSession, path: str, schema: str, *key: str, compact_every: int = 20
     ):
         self._batches = BatchTable(spark, path, f"{schema}, {BATCH_NO} bigint")
-        self._key = key
+        self._key = list(key)
         self._compact_every = compact_every
 
     def has(self, batch_no: int) -> bool:

@@ -21,7 +21,6 @@ from walletscore.models.labeler import Labeler
 from walletscore.session import run_concurrently
 from walletscore.sources.storage import FileSystem, append_table, write_table
 from walletscore.sources.tables import SCHEMAS, read_table, table_path
-from walletscore.vocabulary import PREDICTORS
 
 CHAMPION = "champion"
 TABLES = ("model_versions", "forest_trees", "model_aliases", "labelers", "runs")
@@ -82,19 +81,19 @@ class Registry:
         return newest
 
     def load_forests(self, versions: Iterable[int] | None = None) -> dict[int, Forest]:
-        """The forests of the given versions, or of all registered ones, in ascending order."""
-        entries = _entries(self.table("model_versions").select("model_version", "predictors"))
-        predictors = {entry.model_version: entry.predictors or PREDICTORS for entry in entries}
-        wanted = sorted(predictors if versions is None else set(versions))
-        trees = self.table("forest_trees").where(F.col("model_version").isin(wanted))
-        nodes = collect_nodes(trees.selectExpr("model_version", "tree_id AS tree_no", "nodes"))
-        forests = {}
-        for version in wanted:
-            own_nodes = nodes.filter(pc.equal(nodes["model_version"], version))
-            if version not in predictors or own_nodes.num_rows == 0:
-                raise MissingModelError(f"version {version} is not stored in {self.path}")
-            forests[version] = Forest.from_nodes(own_nodes, predictors[version])
-        return forests
+        """The forests of the given versions, or of all stored ones, in ascending order."""
+        trees = self.table("forest_trees").withColumnRenamed("tree_id", "tree_no")
+        if versions is not None:
+            versions = set(versions)
+            trees = trees.where(F.col("model_version").isin(versions))
+        nodes = collect_nodes(trees)
+        stored = sorted(nodes["model_version"].unique().to_pylist())
+        if missing := (versions or set()) - set(stored):
+            raise MissingModelError(f"version {min(missing)} is not stored in {self.path}")
+        return {
+            version: Forest.from_nodes(nodes.filter(pc.equal(nodes["model_version"], version)))
+            for version in stored
+        }
 
     def load_forest(self, version: int) -> Forest:
         return self.load_forests([version])[version]
@@ -103,7 +102,7 @@ class Registry:
         """A version's stored trees, numbered by ``tree_no`` from 0."""
         tree_no = "row_number() OVER (PARTITION BY model_version ORDER BY tree_id) - 1 AS tree_no"
         trees = self.table("forest_trees").where(F.col("model_version") == version)
-        return trees.selectExpr(tree_no, "model_version", "nodes")
+        return trees.selectExpr(tree_no, "model_version", "nodes", "predictors")
 
     def load_champion(self) -> tuple[int, Forest]:
         """The version that serves decisions, and its forest."""
@@ -114,19 +113,19 @@ class Registry:
         """Store a forest, with its settings and predictor order, as the next version.
 
         The version's row is written last, once the trees have been read back and found to score as
-        the fitted ones do. Trees left without it are never served, and keep their number.
+        the fitted ones do. No alias can name trees left without it, and they keep their number.
         """
         last_tree, last_with_trees = self._highest("forest_trees", "tree_id", "model_version")
         version = max(last_with_trees, *self._highest("model_versions", "model_version")) + 1
         trees = fitted.trees.selectExpr(
-            f"tree_no + {last_tree + 1}L AS tree_id", f"{version}L AS model_version", "nodes"
+            f"tree_no + {last_tree + 1}L AS tree_id", f"{version}L AS model_version", "*"
         )
         self._append("forest_trees", trees)
-        stored = Forest.from_nodes(collect_nodes(self.trees_of(version)), fitted.forest.predictors)
+        stored = Forest.from_nodes(collect_nodes(self.trees_of(version)))
         if not stored.scores_like(fitted.forest):
             raise OSError(f"the trees of version {version} did not survive storage in {self.path}")
-        entry = {"model_version": version, "predictors": fitted.forest.predictors}
-        self._append_entry("model_versions", entry | asdict(fitted.params), "created_at")
+        entry = {"model_version": version} | asdict(fitted.params)
+        self._append_entry("model_versions", entry, "created_at")
         return version
 
     def _append_entry(self, name: str, entry: dict, time_column: str) -> None:

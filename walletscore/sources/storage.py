@@ -1,18 +1,22 @@
 """Folders and Parquet tables on the cluster's shared file system.
 
 Nothing here overwrites: a table is written to a new path or appended to. The only files ever
-removed are the intermediate tables that ``materialize`` made, when the application ends.
+removed are in the uniquely named scratch folders that the same application made.
 """
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.session import run_concurrently
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class FileSystem:
     """The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
@@ -40,13 +44,24 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}")
 
     def new_scratch_folder(self, parent: str) -> str:
-        """Make a uniquely named folder that is removed when the application ends."""
+        """Make a uniquely named folder that lasts for the ``scratch_scope``, or the application."""
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
         self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
+        if scope := _SCRATCH_SCOPE.get():
+            scope.callback(self._fs.delete, self._path(path), True)
+        else:
+            self._fs.deleteOnExit(self._path(path))
         return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as it ends, so that streams do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The library's place under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

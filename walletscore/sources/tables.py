@@ -46,9 +46,11 @@ SCHEMAS = {
     ),
     "model_versions": (
         "model_version bigint, created_at timestamp, n_estimators int, max_depth int, "
-        "min_samples_leaf int, predictors array<string>"
+        "min_samples_leaf int"
+    ),
+    "forest_trees": (
+        f"tree_id bigint, model_version bigint, nodes {NODES_TYPE}, predictors array<string>"
     ),
-    "forest_trees": f"tree_id bigint, model_version bigint, nodes {NODES_TYPE}",
     "model_aliases": "seq bigint, alias_name string, model_version bigint, set_at timestamp",
     "labelers": (
         "labeler_id bigint, fitted_at timestamp, means array<double>, scales array<double>, "

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from walletscore.sources.storage import FileSystem, scratch_path
+from walletscore.sources.storage import FileSystem, scratch_path, scratch_scope
 
 N_BATCHES = 3
 
@@ -50,6 +50,7 @@ class Replay:
             query.stop()
 
 
+@scratch_scope()
 def replay_with_restart(
     table: DataFrame, arrival: str, start: StartJob, batches: int = N_BATCHES
 ) -> None:

@@ -7,9 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from walletscore.operators.monitoring import HOURLY_SCHEMA, hourly_decisions
-from walletscore.operators.scoring import RESPONSE_SCHEMA, as_served, responses, with_explanation
+from walletscore.operators.scoring import (
+    CONTRIBUTIONS,
+    RESPONSE_SCHEMA,
+    as_served,
+    responses,
+    with_explanation,
+    with_version,
+)
 from walletscore.session import run_concurrently
 from walletscore.sources.audit import AUDIT_CSV_OPTIONS, AUDIT_SCHEMA, audit_columns
 from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
@@ -17,6 +25,16 @@ from walletscore.sources.registry import Registry
 from walletscore.sources.requests import rejected_requests, validate_bodies
 from walletscore.sources.tables import SCHEMAS
 from walletscore.streaming.sinks import start_batches
+from walletscore.vocabulary import LABEL, REQUEST_FIELDS
+
+_AUDIT_SCHEMA = f"{AUDIT_SCHEMA}, request_id bigint, model_version bigint"
+_REJECTED_SCHEMA = f"{SCHEMAS['score_requests']}, errors string"
+_DECISION_SCHEMA = ", ".join(
+    [
+        f"{_REJECTED_SCHEMA}, accepted boolean, model_version bigint, {LABEL} int",
+        *(f"{name} double" for name in (*REQUEST_FIELDS, "probability", *CONTRIBUTIONS)),
+    ]
+)
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
@@ -43,30 +61,38 @@ class ScoringService:
     """
 
     def __init__(self, spark: SparkSession, registry_path: str, output_path: str):
+        self._spark = spark
         self._registry = Registry(spark, registry_path)
         self._output_path = output_path
-        audit_schema = f"{AUDIT_SCHEMA}, request_id bigint, model_version bigint"
-        self.audit = BatchTable(spark, f"{output_path}/audit", audit_schema, "csv", AUDIT_CSV_OPTIONS)
-        self.responses = BatchTable(spark, f"{output_path}/responses", RESPONSE_SCHEMA, "json")
-        self.rejected = BatchTable(
-            spark, f"{output_path}/rejected_requests", f"{SCHEMAS['score_requests']}, errors string"
+        self._decisions = BatchTable(spark, f"{output_path}/decisions", _DECISION_SCHEMA)
+        self.audit = BatchTable(
+            spark, f"{output_path}/audit", _AUDIT_SCHEMA, "csv", AUDIT_CSV_OPTIONS
         )
+        self.responses = BatchTable(spark, f"{output_path}/responses", RESPONSE_SCHEMA, "json")
+        self.rejected = BatchTable(spark, f"{output_path}/rejected_requests", _REJECTED_SCHEMA)
+
+    def _write(self, batch_no: int, rows: DataFrame) -> None:
+        """Store the decisions, then derive every output from what was stored.
+
+        So a reply and its audit row agree even if the champion changes across a crash.
+        """
+        self._decisions.write(batch_no, rows)
+        stored = self._decisions.read([batch_no])
+        served = stored.where("accepted")
+        trail = served.select(*audit_columns(F.col("received_at")), "request_id", "model_version")
+        writes = [
+            lambda: self.audit.write(batch_no, trail),
+            lambda: self.responses.write(batch_no, responses(served)),
+            lambda: self.rejected.write(batch_no, rejected_requests(stored)),
+        ]
+        run_concurrently(self._spark, writes)
 
     def start(self, requests: DataFrame) -> StreamingQuery:
+        """Load the champion, failing if there is none, and start on a stream of raw requests."""
         version, forest = self._registry.load_champion()
-
-        def write(batch_no: int, rows: DataFrame) -> None:
-            served = rows.where("accepted").withColumn("model_version", F.expr(f"{version}L"))
-            trail = served.select(*audit_columns(F.col("received_at")), "request_id", "model_version")
-            writes = [
-                lambda: self.audit.write(batch_no, trail),
-                lambda: self.responses.write(batch_no, responses(served, version)),
-                lambda: self.rejected.write(batch_no, rejected_requests(rows)),
-            ]
-            run_concurrently(rows.sparkSession, writes)
-
-        decisions = as_served(with_explanation(first_deliveries(requests), forest))
-        return start_batches(decisions, write, self._output_path, stateful=True)
+        served = as_served(with_explanation(first_deliveries(requests), forest))
+        decisions = with_version(served, version).select(*StructType.fromDDL(_DECISION_SCHEMA).names)
+        return start_batches(decisions, self._write, self._output_path, self._decisions.has)
 
     def read(self) -> DataFrame:
         """The audit rows so far."""
@@ -84,7 +110,7 @@ class DecisionMonitor:
     def start(self, requests: DataFrame) -> StreamingQuery:
         _, forest = self._registry.load_champion()
         hours = hourly_decisions(first_deliveries(requests), forest)
-        return start_batches(hours, self._hours.upsert, self._output_path, stateful=True)
+        return start_batches(hours, self._hours.upsert, self._output_path, self._hours.has)
 
     def read(self) -> DataFrame:
         """One row per hour so far. A late request revises the hour in which it was received."""

@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from walletscore.session import cached
-
 # No row is ever too late, so state has an entry per key. RocksDB keeps it off the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,22 +17,22 @@ BatchWriter = Callable[[int, DataFrame], None]
 
 
 def start_batches(
-    stream: DataFrame, write: BatchWriter, output_path: str, stateful: bool
+    stream: DataFrame,
+    write: BatchWriter,
+    output_path: str,
+    is_stored: Callable[[int], bool] | None = None,
 ) -> StreamingQuery:
     """Call ``write(batch_no, rows)`` with each batch's new and changed rows.
 
     After a crash Spark repeats the last batch under the same number, so ``write`` must skip what it
-    has stored already. A stateful batch is cached and counted, because its state advances only when
-    all of it is read, and should do so once.
+    has stored already. A stateful stream also tells which batches those are with ``is_stored``,
+    because its state advances only when a batch is read, even one that is not written again.
     """
 
     def write_batch(rows: DataFrame, batch_no: int) -> None:
-        if not stateful:
-            write(batch_no, rows)
-            return
-        with cached(rows):
-            rows.count()
-            write(batch_no, rows)
+        if is_stored and is_stored(batch_no):
+            rows.write.format("noop").mode("append").save()
+        write(batch_no, rows)
 
     conf = stream.sparkSession.conf
     unset = [name for name in STATE_DEFAULTS if conf.get(name, None) is None]

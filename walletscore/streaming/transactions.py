@@ -62,7 +62,7 @@ class DeliveryLoader:
             run_concurrently(self._spark, writes)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        return start_batches(parse_lines(lines), self._load, self._output_path, stateful=False)
+        return start_batches(parse_lines(lines), self._load, self._output_path)
 
     def read(self) -> DataFrame:
         """Each transaction so far, with the file of its latest line and its number of lines."""
@@ -77,7 +77,7 @@ class WindowTracker:
         self.store = WindowStore(spark, output_path)
 
     def start(self, log: DataFrame) -> StreamingQuery:
-        return start_batches(log, self.store.apply_load, self._output_path, stateful=False)
+        return start_batches(log, self.store.apply_load, self._output_path)
 
     def read(self) -> DataFrame:
         return self.store.read()
@@ -100,7 +100,7 @@ class LabelTracker:
         accounts = with_rfm(totals, instant(self._as_of))
         labelled = with_labels(accounts, self._registry.current_labeler())
         changed = labelled.select(*StructType.fromDDL(_LABEL_SCHEMA).names)
-        return start_batches(changed, self._labels.upsert, self._output_path, stateful=True)
+        return start_batches(changed, self._labels.upsert, self._output_path, self._labels.has)
 
     def read(self) -> DataFrame:
         return self._labels.read().drop(BATCH_NO)
@@ -126,7 +126,7 @@ class AccountRescorer:
             served = as_served(touched.select("*", probability))
             self._scores.upsert(batch_no, served.select(ACCOUNT, "derived.*", "probability", LABEL))
 
-        return start_batches(log, rescore, self._output_path, stateful=False)
+        return start_batches(log, rescore, self._output_path)
 
     def read(self) -> DataFrame:
         return self._scores.read().drop(BATCH_NO)
