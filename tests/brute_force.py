@@ -21,7 +21,9 @@ def stored_forest(data_dir: str, version: int) -> list[Tree]:
 
 
 def champion_version(data_dir: str) -> int:
-    aliases = [row for row in stored_rows(data_dir, "model_aliases") if row["alias_name"] == "champion"]
+    aliases = [
+        row for row in stored_rows(data_dir, "model_aliases") if row["alias_name"] == "champion"
+    ]
     return max(aliases, key=lambda row: row["seq"])["model_version"]
 
 

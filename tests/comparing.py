@@ -25,7 +25,7 @@ def _sort_key(value: object) -> tuple:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """The rows, ordered by their exact columns first, so that rounding noise cannot reorder them."""
+    """The rows, ordered by their exact columns first, so that noise cannot reorder them."""
     order = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [_sort_key(row[at]) for at in order])

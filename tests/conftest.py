@@ -42,6 +42,11 @@ def odd_book(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> s
     return write_odd_book(tmp_path_factory.mktemp("odd-book"))
 
 
+@pytest.fixture(params=["book", "odd_book"])
+def any_book(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[tuple[str, str], int], None]]:
     """Change one of the library's settings for the length of a test."""

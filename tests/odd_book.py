@@ -14,8 +14,8 @@ from walletscore.sources.deliveries import HEADER
 from walletscore.vocabulary import PREDICTORS
 
 BUSY_ACCOUNT = 7
-CATEGORIES = ["food", "Food", " food", "café", "café", "", "null", 'a,"b"', None]
-CATEGORIES += ["～", "\U0001f600", "memo " * 2000, *(f"shop {no}" for no in range(15))]
+CATEGORIES = ["food", "Food", " food", "caf\u00e9", "cafe\u0301", "", "null", 'a,"b"', None]
+CATEGORIES += ["\uff5e", "\U0001f600", "memo " * 2000, *(f"shop {no}" for no in range(15))]
 
 
 def random_tree(rng: random.Random, depth: int) -> list[dict]:
@@ -61,21 +61,25 @@ def _log(rng: random.Random) -> list[dict]:
 
 
 def _feed(rng: random.Random) -> list[tuple]:
-    good = ["", "7", "3", "12.5", "12.50", "2025-06-20T10:00:00Z", "app", "food", "X", "1", "p", "2", "0"]
-    numbers = ["", "NA", '"NaN"', "null", "-0", '"8"', "007", "+1", " 1", "1.", ".5", "1.234", "1e3"]
-    numbers += ["ten", "٣", "2147483648", "9223372036854775808", "9" * 16, "9" * 17, "9" * 400]
+    good = ",7,3,12.5,12.50,2025-06-20T10:00:00Z,app,food,X,1,p,2,0".split(",")
+    numbers = ["", "NA", '"NaN"', "null", "-0", '"8"', "007", "+1", " 1", "1.", ".5", "1.234"]
+    numbers += ["1e3", "ten", "\u0663", "#1", "1\0", "2147483648", "9223372036854775808"]
+    numbers += ["9" * 16, "9" * 17, "9" * 400, "0" * 60 + "1"]
     times = ["2025-02-29 10:00:00", "2024-02-29 10:00:00", "2025-06-20T24:00:00", "2025-06-20", ""]
-    times += [f"2025-03-09 02:30:00{zone}" for zone in ("", "+18:00", "-18:01", "+05:60", ".5-03:30")]
+    times += [f"2025-03-09 02:30:00{end}" for end in ("", "+18:00", "-18:01", "+05:60", ".5-03:30")]
     times += ["2025-06-20 10:00:00.123456", "2025-06-20 10:00:00.1234567", "2025-06-20 10:00:60"]
+    times += ["0000-01-01 00:00:00", "1500-03-01 00:00:00", "9999-12-31 23:59:59"]
     texts = ['"a,b"', '"say ""hi"""', '""', '""""', 'a"b', '"a"b', '"open', " padded ", "back\\"]
-    texts += ['"back\\"', "#hash", "a\rb", '"a\rb"', "\\N", "Null", '"' + "long, memo " * 3000 + '"']
+    texts += ['"back\\"', "#hash", "a\rb", '"a\rb"', "\\N", "Null", "\0", '""",x"', '"a"" ,""b"']
+    texts += ["\t", '" "', '"' + "long, memo " * 3000 + '"']
     lines = ["", "1;2;3", "1,2,3", ",".join(good) + ",", ",".join(HEADER), "TransactionId", " "]
+    lines += ["," * 12]
     for position in range(13):
         for text in times if position == 5 else texts if position in (6, 7, 8, 10) else numbers:
             fields = [str(rng.choice([1, 2, 3, rng.randrange(2000)])), *good[1:]]
             lines.append(",".join([*fields[:position], text, *fields[position + 1 :]]))
     rng.shuffle(lines)
-    files = {"001": "2025-06-25", "déjà vu=1%.csv": "2025-06-21", "c/d.csv": "2025-06-25"}
+    files = {"001": "2025-06-25", "d\u00e9j\u00e0 vu=1%.csv": "2025-06-21", "c/d.csv": "2025-06-25"}
     files["last.csv"] = "2025-06-30"
     rows = []
     for offset, (name, delivered) in enumerate(files.items()):
@@ -88,10 +92,10 @@ def request_bodies(rng: random.Random) -> list[str | None]:
     valid = '{"amount_mean": 500, "max_velocity": 2, "avg_momentum": -0.7}'
     bodies = [None, "", "null", "{}", "[]", "7", '"x"', f"[{valid}]", f" \n{valid}\t\r\n"]
     bodies += [valid + tail for tail in (" x", "}", "]", ",", f",{valid}", valid, ', "a": 1', "\0")]
-    bodies += [valid[:-1], valid.replace('"', "'"), valid.upper(), "﻿" + valid, "\f" + valid]
-    values = ["0", "1", "-0.0", "1.01", "-0.01", "1E-1", "2e2", "1e999", "1e-999", "9" * 1500, "0.8"]
-    values += ['"0.1"', '" 1 "', '"\\t1"', '"1\\n"', '"\\u0031"', '""', '"NaN"', '"1d"', '"01"', '"+1"']
-    values += ["null", "true", "[1]", '{"threshold": 1}', "NaN", "-Infinity", "01", "1.", ".5", "+1"]
+    bodies += [valid[:-1], valid.replace('"', "'"), valid.upper(), "\ufeff" + valid, "\f" + valid]
+    values = "0 1 0.8 -0.0 1.01 -0.01 1E-1 2e2 1e999 1e-999 NaN -Infinity 01 1. .5 +1".split()
+    values += [f'"{text}"' for text in ("0.1", " 1 ", r"\t1", r"1\n", r"\u0031", "", "NaN", "1d")]
+    values += ['"01"', '"+1"', "9" * 1500, "null", "true", "[1]", '{"threshold": 1}']
     for name in (*PREDICTORS, "threshold", "Threshold", "thr\\u0065shold"):
         for value in values:
             bodies.append(f'{valid[:-1]}, "{name}": {value}}}')
@@ -140,7 +144,12 @@ def _training_rows(rng: random.Random) -> list[dict]:
 
 
 def _audit(rng: random.Random) -> list[dict]:
-    moments = ["2024-12-31 23:59:59.999999", "2025-01-01", "2025-02-01", "2025-03-09 01:02:03.000004"]
+    moments = [
+        "2024-12-31 23:59:59.999999",
+        "2025-01-01",
+        "2025-02-01",
+        "2025-03-09 01:02:03.000004",
+    ]
     rows = [
         _predictors(rng)
         | {

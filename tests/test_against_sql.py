@@ -1,12 +1,22 @@
 """Every analysis that SQL can state gives the rows of its SQL."""
 
 from importlib import import_module
+from inspect import isfunction
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 
-AREAS = ("ingest", "exploration", "features", "labels", "training", "governance", "decisions", "streams")
+AREAS = (
+    "ingest",
+    "exploration",
+    "features",
+    "labels",
+    "training",
+    "governance",
+    "decisions",
+    "streams",
+)
 
 
 def stated_analyses() -> list:
@@ -15,7 +25,7 @@ def stated_analyses() -> list:
         plans = import_module(f"walletscore.plans.{area}")
         statements = vars(import_module(f"walletscore.plans.{area}_sql"))
         for name, analysis in vars(plans).items():
-            if getattr(analysis, "__module__", None) == plans.__name__ and name.upper() in statements:
+            if isfunction(analysis) and name.upper() in statements:
                 cases.append(pytest.param(analysis, statements[name.upper()], id=name))
     return cases
 

@@ -10,33 +10,64 @@ from walletscore.sources.tables import table_path
 
 
 def run(command: str, *flags: str, **options: object) -> None:
-    main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    named = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    main([command, *flags, *named])
 
 
 def test_from_csv_files_alone_to_an_audit_trail_that_replays(spark, book, tmp_path):
     registry, audit = tmp_path / "registry", tmp_path / "audit"
     deliveries = restored_deliveries(spark, book)
-    run("train", deliveries=deliveries, registry=registry, output=tmp_path / "train", as_of="2025-07-01")
+    run(
+        "train",
+        deliveries=deliveries,
+        registry=registry,
+        output=tmp_path / "train",
+        as_of="2025-07-01",
+    )
     (record,) = Registry(spark, str(registry)).table("runs").collect()
-    assert (record.job, record.model_version, record.labeler_id, record.n_estimators) == ("train", 1, 1, 100)
+    assert (record.job, record.model_version, record.labeler_id) == ("train", 1, 1)
+    assert record.n_estimators == 100
+    assert 0 <= record.roc_auc <= 1
     assert not Registry(spark, str(registry)).alias_history()
 
     run("challenge", holdout=table_path(book, "training_rows"), registry=registry)
     applicants = table_path(book, "applicants")
-    run("score-applicants", applicants=applicants, registry=registry, output=tmp_path / "a", audit=audit)
+    run(
+        "score-applicants",
+        applicants=applicants,
+        registry=registry,
+        output=tmp_path / "a",
+        audit=audit,
+    )
     log = table_path(book, "txn_log")
-    run("score-accounts", log=log, registry=registry, output=tmp_path / "b", audit=audit, threshold=0.3)
+    run(
+        "score-accounts",
+        log=log,
+        registry=registry,
+        output=tmp_path / "b",
+        audit=audit,
+        threshold=0.3,
+    )
     run("replay-audit", audit=audit, registry=registry, output=tmp_path / "findings")
     assert read_audit(spark, str(audit)).count() > 200
     assert spark.read.parquet(str(tmp_path / "findings")).isEmpty()
 
 
-def test_a_stream_works_off_its_inbox_and_a_rollback_moves_the_alias(spark, odd_book, tmp_path, capsys):
+def test_a_stream_works_off_its_inbox_and_a_rollback_moves_the_alias(
+    spark, odd_book, tmp_path, capsys
+):
     registry = Registry(spark, odd_book).copy_to(str(tmp_path / "registry"))
     run("promote", registry=registry.path, version=1)
     (tmp_path / "inbox").mkdir()
     shutil.copy(table_path(odd_book, "score_requests"), tmp_path / "inbox")
-    run("stream", "--drain", job="score", inbox=tmp_path / "inbox", registry=registry.path, output=tmp_path / "out")
+    run(
+        "stream",
+        "--drain",
+        job="score",
+        inbox=tmp_path / "inbox",
+        registry=registry.path,
+        output=tmp_path / "out",
+    )
     replies = spark.read.json(f"{tmp_path}/out/responses/*/*")
     assert replies.select("model_version").distinct().collect() == [(1,)]
     assert "logged_at" in capsys.readouterr().out

@@ -25,17 +25,20 @@ def test_auc_of_a_worked_example(spark):
 def test_auc_tells_apart_scores_that_are_very_close(spark):
     rng = random.Random(0)
     rows = [
-        {"is_high_risk": rng.randrange(2), "probability": rng.choice([0, 0.5, 0.9]) + rng.randrange(9) * 1e-15}
+        {
+            "is_high_risk": rng.randrange(2),
+            "probability": rng.choice([0, 0.5, 0.9]) + rng.randrange(9) * 1e-15,
+        }
         for _ in range(500)
     ]
-    assert exact_auc(frame(spark, SCORED_SCHEMA, rows)).first().roc_auc == pytest.approx(brute_force.auc(rows))
+    assert exact_auc(frame(spark, SCORED_SCHEMA, rows)).first().roc_auc == pytest.approx(
+        brute_force.auc(rows)
+    )
 
 
-@pytest.mark.parametrize("which", ["book", "odd_book"])
-def test_estimated_aucs_keep_their_tolerance(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    estimates = by_key(approx_roc_auc(spark, data_dir), "model_version")
-    exact = run_sql(RUN_METRICS_RECORD, data_dir).to_pylist()
+def test_estimated_aucs_keep_their_tolerance(spark, any_book):
+    estimates = by_key(approx_roc_auc(spark, any_book), "model_version")
+    exact = run_sql(RUN_METRICS_RECORD, any_book).to_pylist()
     assert len(estimates) == len(exact)
     for row in exact:
         estimate = estimates[row["model_version"]]
@@ -77,7 +80,9 @@ def test_an_estimate_turns_exact_when_scores_crowd_into_one_band(spark, tmp_path
     ],
     ids=["better", "worse", "tie", "one class", "no champion"],
 )
-def test_only_a_better_or_first_model_is_promoted(spark, tmp_path, holdout, trees, champion, condition, serving):
+def test_only_a_better_or_first_model_is_promoted(
+    spark, tmp_path, holdout, trees, champion, condition, serving
+):
     registry = registry_of(spark, tmp_path, trees, champion)
     result = promote_if_better(holdout.where(condition), registry).first()
     assert (result.promote, result.serving_version) == (serving == 2, serving)

@@ -56,7 +56,9 @@ def test_the_leftmost_fault_is_the_reason(spark):
 def test_delivered_files_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "unix day+1%.csv").write_text("\n".join([",".join(HEADER), GOOD_LINE, "", "cut,short"]))
+    (inbox / "unix day+1%.csv").write_text(
+        "\n".join([",".join(HEADER), GOOD_LINE, "", "cut,short"])
+    )
     windows_lines = [",".join(HEADER), line_with(transaction_id="2"), ""]
     (inbox / "windows.csv").write_bytes("\r\n".join(windows_lines).encode("utf-8-sig"))
     loaded = ingest_deliveries(spark, str(inbox), str(tmp_path / "out"))
@@ -93,19 +95,22 @@ def test_request_verdicts_worked_out_by_hand(spark):
         f'{{"amount_mean": "1.5", {rest}, "note": 1}}': (None, 1.5, 0.5),
         f'{{"amount_mean": 1, {rest}, "threshold": 1, "amount_mean": 2}}': (None, 2, 1),
         f'{{"amount_mean": "plenty", {rest}}}': ("amount_mean", None, None),
-        f'{{"amount_mean": true, {rest}, "threshold": null}}': ("amount_mean,threshold", None, None),
+        f'{{"amount_mean": true, {rest}, "threshold": null}}': (
+            "amount_mean,threshold",
+            None,
+            None,
+        ),
         f'{{"amount_mean": 1, {rest}, "threshold": 1.01}}': ("threshold", None, None),
         f'{{"amount_mean": 1, {rest}}} again': ("body", None, None),
     }
-    rows = validate_bodies(frame(spark, "body string, sent string", zip(verdicts, verdicts))).collect()
+    requests = frame(spark, "body string, sent string", zip(verdicts, verdicts))
+    rows = validate_bodies(requests).collect()
     assert {row.sent: (row.errors, row.amount_mean, row.threshold) for row in rows} == verdicts
 
 
-@pytest.mark.parametrize("which", ["book", "odd_book"])
-def test_validation_agrees_with_another_json_parser(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    expected = brute_force.validated_requests(data_dir)
-    actual = by_key(validate_requests(spark, data_dir), "request_id")
+def test_validation_agrees_with_another_json_parser(spark, any_book):
+    expected = brute_force.validated_requests(any_book)
+    actual = by_key(validate_requests(spark, any_book), "request_id")
     assert actual.keys() == expected.keys()
     for number, row in actual.items():
         assert row == {name: expected[number][name] for name in row}, expected[number]["body"]

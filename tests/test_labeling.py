@@ -36,7 +36,9 @@ def assert_sound_clustering(accounts: list[dict], column: str) -> None:
 def test_planted_groups_are_recovered_and_the_least_active_is_high_risk(spark):
     rng = random.Random(0)
     centres = [(5, 100, 20_000), (300, 2, 50), (30, 20, 2000)]
-    points = [[value + rng.randrange(3) for value in centre] for centre in centres for _ in range(40)]
+    points = [
+        [value + rng.randrange(3) for value in centre] for centre in centres for _ in range(40)
+    ]
     assert fitted_clusters(accounts_at(spark, points)) == [2] * 40 + [0] * 40 + [1] * 40
 
 
@@ -78,17 +80,14 @@ def test_ties_go_to_the_lowest_cluster_and_an_empty_cluster_stays(spark):
     assert (refitted.centroids, rounds) == ([[9, 9, 9], [1, 0, 0], [0, 0, 0]], 2)
 
 
-@pytest.mark.parametrize("leak", ["account_id", "recency_days", "Txn_Count", "amount_sum", "is_high_risk"])
+@pytest.mark.parametrize(
+    "leak", ["account_id", "recency_days", "Txn_Count", "amount_sum", "is_high_risk"]
+)
 def test_label_defining_columns_may_not_predict(spark, leak):
     with pytest.raises(ValueError, match=leak):
         labeling.training_table(spark.range(1), ["amount_mean", leak])
 
 
-@pytest.fixture(params=["book", "odd_book"])
-def any_book(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_segments_are_near_the_best_possible(spark, any_book):
     accounts = rows_of(labels.kmeans_segments(spark, any_book))
     assert len(accounts) == read_rfm(spark, any_book).count()
@@ -100,7 +99,9 @@ def test_labels_hardly_flip_between_seeds(spark, book):
     accounts = rows_of(labels.label_stability_across_fits(spark, book))
     assert_sound_clustering(accounts, "cluster_a")
     assert_sound_clustering(accounts, "cluster_b")
-    assert all(row["flipped"] == ((row["cluster_a"] == 0) != (row["cluster_b"] == 0)) for row in accounts)
+    assert all(
+        row["flipped"] == ((row["cluster_a"] == 0) != (row["cluster_b"] == 0)) for row in accounts
+    )
     assert sum(row["flipped"] for row in accounts) <= 0.05 * len(accounts)
 
 
@@ -111,8 +112,12 @@ def test_a_warm_start_follows_lloyds_algorithm(spark, any_book):
     centroids, rounds = brute_force.lloyd(points, np.array(stored["centroids"]), 1e-4)
     sizes = np.bincount(brute_force.nearest(points, centroids), minlength=3)
     centres = centroids * stored["scales"] + stored["means"]
-    expected = [(no, sizes[no], *centres[no], no == stored["high_risk_cluster"], rounds) for no in range(3)]
-    np.testing.assert_allclose(sorted(labels.kmeans_warm_start(spark, any_book).collect()), expected)
+    expected = [
+        (no, sizes[no], *centres[no], no == stored["high_risk_cluster"], rounds) for no in range(3)
+    ]
+    np.testing.assert_allclose(
+        sorted(labels.kmeans_warm_start(spark, any_book).collect()), expected
+    )
 
 
 def test_the_sweep_accounts_for_all_variance_and_its_cost_never_rises(spark, any_book):

@@ -36,7 +36,7 @@ def operators(plan: str, name: str) -> int:
 def test_windows_take_one_shuffle_one_sort_and_four_columns(spark, small_book, plan_of, analysis):
     plan = plan_of(analysis(spark, small_book))
     assert (operators(plan, "Exchange"), operators(plan, "Sort")) == (1, 1)
-    assert "struct<transaction_id:bigint,account_id:bigint,amount:decimal(18,2),ts:timestamp>" in plan
+    assert "<transaction_id:bigint,account_id:bigint,amount:decimal(18,2),ts:timestamp>" in plan
     assert "IsNotNull(ts)" in plan
 
 
@@ -46,7 +46,8 @@ def test_filters_do_not_blow_up_the_plan_for_hot_accounts(spark, book, plan_of):
 
 
 @pytest.mark.parametrize(
-    "analysis", [decisions.applicant_decisions, decisions.ranked_contributions, decisions.reason_codes]
+    "analysis",
+    [decisions.applicant_decisions, decisions.ranked_contributions, decisions.reason_codes],
 )
 def test_scoring_enters_python_once_and_never_shuffles(spark, small_book, plan_of, analysis):
     plan = plan_of(analysis(spark, small_book))

@@ -29,7 +29,9 @@ def test_statistics_of_a_worked_example(values):
     assert profiling.describe(values, quartiles).first()[1:] == pytest.approx(
         (5, 22, 43.617657, 1, 2, 3, 4, 100)
     )
-    assert profiling.shape_moments(values, ["x"]).first()[2:4] == pytest.approx((2.232396, 4.986866))
+    assert profiling.shape_moments(values, ["x"]).first()[2:4] == pytest.approx(
+        (2.232396, 4.986866)
+    )
     assert distributions.box_plots(values, quartiles).first()[4:] == (-1, 7, 1, 4, 1)
     assert profiling.missing_values(profiling.overview(values)).first() == ("x", 1, 16.67)
     filled = {no: row["n_values"] for no, row in histogram(values).items() if row["n_values"]}
@@ -92,11 +94,6 @@ def test_an_unfamiliar_csv_is_profiled_by_its_inferred_types(spark, tmp_path):
     assert summary["last_txn"] == at("2025-06-29 23:00")
 
 
-@pytest.fixture(params=["book", "odd_book"])
-def any_book(request):
-    return request.getfixturevalue(request.param)
-
-
 def filled_values(log: list[dict], name: str) -> list:
     values = (row[name] for row in log if row[name] is not None)
     return [value for value in values if not (isinstance(value, float) and isnan(value))]
@@ -110,7 +107,9 @@ def test_estimated_quartiles_keep_their_rank_error(spark, any_book):
         for share, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
             assert sum(x < row[name] for x in values) <= (share + 0.001) * len(values) + 1
             assert sum(x <= row[name] for x in values) >= (share - 0.001) * len(values) - 1
-        assert row["outliers"] == sum(not row["lower_fence"] <= x <= row["upper_fence"] for x in values)
+        assert row["outliers"] == sum(
+            not row["lower_fence"] <= x <= row["upper_fence"] for x in values
+        )
 
 
 def test_estimated_cardinalities_are_within_five_percent(spark, any_book):

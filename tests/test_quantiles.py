@@ -32,7 +32,9 @@ def test_awkward_distributions_match_numpy(spark):
     rng = np.random.default_rng(0)
     columns = {
         "long_tail": rng.lognormal(0, 6, 20_001) * rng.choice([-1, 1], 20_001),
-        "one_value_dominates": np.where(rng.random(20_001) < 0.4, 2.5, rng.normal(2.5, 1e-3, 20_001)),
+        "one_value_dominates": np.where(
+            rng.random(20_001) < 0.4, 2.5, rng.normal(2.5, 1e-3, 20_001)
+        ),
         "adjacent_doubles": np.append(1 + np.arange(20_000) * 2.0**-52, 1.001),
     }
     table = frame(spark, " double, ".join(columns) + " double", zip(*columns.values()))

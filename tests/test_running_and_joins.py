@@ -13,13 +13,21 @@ from walletscore.operators.skew import MAX_BROADCAST_ROWS, MIN_HOT_ROWS, find_ho
 def test_running_totals_equal_a_plain_window(spark):
     rng = random.Random(0)
     rows = [
-        (rng.choice("aaaabc"), rng.choice([None, *range(40)]), no, rng.choice([None, -3, 8]), no % 97)
+        (
+            rng.choice("aaaabc"),
+            rng.choice([None, *range(40)]),
+            no,
+            rng.choice([None, -3, 8]),
+            no % 97,
+        )
         for no in range(3000)
     ]
     rows += [("only nulls", no, no, None, None) for no in range(900)]
     table = frame(spark, "key string, step int, no int, total int, peak int", rows)
     window = Window.partitionBy("key").orderBy(F.asc_nulls_last("step"), "no")
-    expected = table.withColumns({"total": F.sum("total").over(window), "peak": F.max("peak").over(window)})
+    expected = table.withColumns(
+        {"total": F.sum("total").over(window), "peak": F.max("peak").over(window)}
+    )
     actual = running_totals(table, ["key"], ["step", "no"], ["total"], ["peak"])
     assert_same_rows(actual.toArrow(), expected.toArrow())
 
@@ -32,7 +40,8 @@ def test_tiny_frames_are_numbered(spark, count):
 
 def test_equal_rows_are_spread_over_tasks_and_numbered_without_gaps(spark):
     rows = spark.range(8000).selectExpr("if(id % 2 = 0, 4001, id) AS x")
-    numbered = with_row_numbers(rows, [], ["x"]).withColumn("task", F.spark_partition_id()).collect()
+    task = F.spark_partition_id()
+    numbered = with_row_numbers(rows, [], ["x"]).withColumn("task", task).collect()
     assert [row.row_no for row in numbered] == list(range(1, 8001))
     assert [row.x for row in numbered] == sorted(row.x for row in numbered)
     assert len({row.task for row in numbered if row.x == 4001}) >= 4

@@ -40,9 +40,15 @@ def forest_of(spark, trees, predictors=None):
 
 
 def test_decisions_worked_out_by_hand(spark):
-    requests = [("strict", 500, 1500, 0.7, 0.1), ("loose", 500, 1500, 0.7, 0.9), ("small", 10, 10, 0.1, 0.5)]
+    requests = [
+        ("strict", 500, 1500, 0.7, 0.1),
+        ("loose", 500, 1500, 0.7, 0.9),
+        ("small", 10, 10, 0.1, 0.5),
+    ]
     forest = forest_of(spark, [SIMPLE_TREE])
-    served = scoring.as_served(scoring.with_explanation(frame(spark, REQUEST_SCHEMA, requests), forest))
+    served = scoring.as_served(
+        scoring.with_explanation(frame(spark, REQUEST_SCHEMA, requests), forest)
+    )
     assert forest.base_value == pytest.approx(0.46)
     assert sorted(served.select("name", "probability", *CONTRIBUTIONS, "outcome").collect()) == [
         ("loose", 0.1, -0.2533, 0, -0.1067, "granted"),
@@ -114,11 +120,15 @@ def test_a_tree_on_an_unknown_column_is_refused(spark):
 def test_batch_scoring_equals_the_definitions(spark, request, which):
     data_dir = request.getfixturevalue(which)
     trees = brute_force.stored_forest(data_dir, brute_force.champion_version(data_dir))
-    accepted = {no: row for no, row in brute_force.validated_requests(data_dir).items() if row["accepted"]}
+    accepted = {
+        no: row for no, row in brute_force.validated_requests(data_dir).items() if row["accepted"]
+    }
     served = by_key(decisions.batch_scoring(spark, data_dir), "request_id")
     assert served.keys() == accepted.keys()
     for number, sent in accepted.items():
-        exact = brute_force.contributions(trees, sent) | {"probability": brute_force.probability(trees, sent)}
+        exact = brute_force.contributions(trees, sent) | {
+            "probability": brute_force.probability(trees, sent)
+        }
         assert served[number] == {
             "request_id": number,
             "threshold_used": sent["threshold"],
@@ -138,7 +148,9 @@ def test_the_scoring_job_replies_audits_and_quarantines(spark, odd_book, tmp_pat
 
     assert read_audit(spark, str(trail)).count() == 2 * accepted
     header = "logged_at,amount_mean,max_velocity,avg_momentum,threshold,is_high_risk,probability\n"
-    assert all(file.read_text() == text and text.startswith(header) for file, text in earlier_files.items())
+    assert all(
+        file.read_text() == text and text.startswith(header) for file, text in earlier_files.items()
+    )
     reply_files = (tmp_path / "first" / "responses").glob("*.json")
     replies = [json.loads(line) for file in reply_files for line in file.read_text().splitlines()]
     assert len(replies) == accepted
@@ -152,16 +164,23 @@ def test_the_scoring_job_replies_audits_and_quarantines(spark, odd_book, tmp_pat
 
 def test_unscored_accounts_are_not_audited(spark, odd_book, tmp_path):
     log, trail = table_path(odd_book, "txn_log"), str(tmp_path / "audit")
-    accounts = by_key(score_accounts(spark, log, odd_book, str(tmp_path / "out"), trail, AS_OF), "account_id")
+    accounts = by_key(
+        score_accounts(spark, log, odd_book, str(tmp_path / "out"), trail, AS_OF), "account_id"
+    )
     assert [no for no, row in accounts.items() if row["outcome"] == "unscored"] == [90]
-    assert [row["logged_at"] for row in rows_of(read_audit(spark, trail))] == [AS_OF] * (len(accounts) - 1)
+    times = [row["logged_at"] for row in rows_of(read_audit(spark, trail))]
+    assert times == [AS_OF] * (len(accounts) - 1)
 
 
 def test_scoring_fails_before_writing_if_there_is_no_champion(spark, odd_book, tmp_path):
-    registry = write_book(tmp_path / "registry", model_aliases=[(1, "staging", 1, at("2025-01-01"))])
+    registry = write_book(
+        tmp_path / "registry", model_aliases=[(1, "staging", 1, at("2025-01-01"))]
+    )
     output = tmp_path / "out"
     with pytest.raises(MissingModelError, match="champion"):
-        score_requests(spark, table_path(odd_book, "score_requests"), registry, str(output), str(output))
+        score_requests(
+            spark, table_path(odd_book, "score_requests"), registry, str(output), str(output)
+        )
     assert not output.exists()
 
 
@@ -173,7 +192,9 @@ def test_every_versions_importance_equals_the_definition(spark, odd_book):
         trees = brute_force.stored_forest(odd_book, version)
         shares = [brute_force.contributions(trees, row) for row in rows]
         means = {x: sum(abs(one[f"contrib_{x}"]) for one in shares) / len(rows) for x in PREDICTORS}
-        own = sorted((r for r in report if r["model_version"] == version), key=lambda r: r["importance_rank"])
+        own = sorted(
+            (r for r in report if r["model_version"] == version), key=lambda r: r["importance_rank"]
+        )
         assert [row["feature"] for row in own] == sorted(means, key=means.get, reverse=True)
         assert {row["feature"]: row["mean_abs_estimate"] for row in own} == pytest.approx(means)
         assert {row["n_rows"] for row in own} == {len(rows)}

@@ -33,17 +33,19 @@ def test_weights_of_a_worked_example(spark):
     assert Counter(weights) == {(0, 2 / 3): 6, (1, 2): 2}
 
 
-@pytest.mark.parametrize(("labels", "message"), [([0, 0, 1], "only one row"), ([0, 0, None], "0 or 1")])
+@pytest.mark.parametrize(
+    ("labels", "message"), [([0, 0, 1], "only one row"), ([0, 0, None], "0 or 1")]
+)
 def test_unsplittable_labels_are_refused(spark, labels, message):
     with pytest.raises(ValueError, match=message):
         splitting.with_split(labelled(spark, labels))
 
 
-@pytest.mark.parametrize("which", ["book", "odd_book"])
-def test_every_class_gets_exactly_its_quota(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    given = {row["account_id"]: row["is_high_risk"] for row in stored_rows(data_dir, "training_rows")}
-    rows = rows_of(stratified_split(spark, data_dir))
+def test_every_class_gets_exactly_its_quota(spark, any_book):
+    given = {
+        row["account_id"]: row["is_high_risk"] for row in stored_rows(any_book, "training_rows")
+    }
+    rows = rows_of(stratified_split(spark, any_book))
     assert sorted((row["account_id"], row["is_high_risk"]) for row in rows) == sorted(given.items())
     quotas = splitting.holdout_quotas(Counter(given.values()))
     assert Counter(row["is_high_risk"] for row in rows if row["split"] == "test") == quotas
@@ -54,7 +56,10 @@ def test_the_draw_follows_the_seed_but_neither_layout_nor_id_order(spark):
     rows = labelled(spark, [no % 3 // 2 for no in range(5000)])
 
     def drawn(table, seed):
-        return {row.account_id for row in splitting.with_split(table, seed).where("split = 'test'").collect()}
+        return {
+            row.account_id
+            for row in splitting.with_split(table, seed).where("split = 'test'").collect()
+        }
 
     test_ids = drawn(rows, 42)
     assert test_ids == drawn(rows.repartition(3).sortWithinPartitions(-rows.account_id), 42)
@@ -65,4 +70,5 @@ def test_the_draw_follows_the_seed_but_neither_layout_nor_id_order(spark):
 def test_folds_differ_by_at_most_one_row_per_class(spark):
     dealt = splitting.with_folds(labelled(spark, [0] * 13 + [1] * 6), 5)
     sizes = Counter(dealt.select("is_high_risk", "fold").collect())
-    assert [sizes[label, fold] for label in (0, 1) for fold in range(5)] == [3, 3, 3, 2, 2, 2, 1, 1, 1, 1]
+    assert [sizes[0, fold] for fold in range(5)] == [3, 3, 3, 2, 2]
+    assert [sizes[1, fold] for fold in range(5)] == [2, 1, 1, 1, 1]

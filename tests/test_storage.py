@@ -6,11 +6,19 @@ import pytest
 from tests.building import SIMPLE_TREE, at, frame, write_book
 from walletscore.models.forest import FittedForest, ForestParams
 from walletscore.models.labeler import Labeler
+from walletscore.session import run_concurrently
 from walletscore.sources.audit import read_audit
 from walletscore.sources.batches import BatchTable, UpsertTable
 from walletscore.sources.registry import MissingModelError, Registry
 from walletscore.sources.snapshots import SNAPSHOT_SCHEMA, SnapshotTable
-from walletscore.sources.storage import append_table, materialize, shared_folder, write_table
+from walletscore.sources.storage import (
+    FileSystem,
+    append_table,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    write_table,
+)
 from walletscore.sources.tables import table_path
 
 
@@ -19,6 +27,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_the_scratch_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = run_concurrently(spark, [lambda: materialize(spark.range(3))])
+        files = inside.inputFiles()
+    assert not any(FileSystem(spark, file).exists(file) for file in files)
+    assert outside.count() == 3
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     """A stand-in for a session on a cluster, whose addresses are made up for the test."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -54,7 +71,13 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
 def test_upserts_keep_the_latest_row_and_read_few_folders(spark, tmp_path):
     schema = "key int, text string"
     table = UpsertTable(spark, str(tmp_path), schema, "key", compact_every=3)
-    batches = {0: [(1, "a"), (2, "a")], 1: [(2, None), (3, "b")], 4: [(3, "c")], 5: [], 6: [(4, "d")]}
+    batches = {
+        0: [(1, "a"), (2, "a")],
+        1: [(2, None), (3, "b")],
+        4: [(3, "c")],
+        5: [],
+        6: [(4, "d")],
+    }
     expected = {}
     for batch_no, rows in batches.items():
         table.upsert(batch_no, frame(spark, schema, rows))
@@ -71,9 +94,13 @@ def test_rewriting_one_cutoff_leaves_the_others(spark, tmp_path):
     may, june = date(2025, 5, 1), date(2025, 6, 1)
     table = SnapshotTable(spark, str(tmp_path))
     table.write(frame(spark, SNAPSHOT_SCHEMA, [(1, may, 1), (1, june, 2), (2, june, 1)]))
-    may_files = {file: file.stat().st_mtime_ns for file in (tmp_path / "cutoff=2025-05-01").rglob("*")}
+    may_files = {
+        file: file.stat().st_mtime_ns for file in (tmp_path / "cutoff=2025-05-01").rglob("*")
+    }
     table.write(frame(spark, SNAPSHOT_SCHEMA, [(1, june, 5)]))
-    assert may_files == {file: file.stat().st_mtime_ns for file in (tmp_path / "cutoff=2025-05-01").rglob("*")}
+    assert may_files == {
+        file: file.stat().st_mtime_ns for file in (tmp_path / "cutoff=2025-05-01").rglob("*")
+    }
     spark.range(1).write.parquet(str(tmp_path / "cutoff=2025-05-01" / "revision=3"))
     assert sorted(row[:3] for row in table.read().collect()) == [(1, may, 1), (1, june, 5)]
     assert table.cutoffs() == [may, june]

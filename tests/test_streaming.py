@@ -53,11 +53,13 @@ def assert_hours(actual, data_dir: str) -> None:
         flags = Counter(row.get("is_high_risk") for row in rows)
         scores = [row["exact"] for row in rows if row["accepted"]]
         mean = pytest.approx(fmean(scores)) if scores else None
-        assert list(reported[hour].values()) == [hour, len(rows), flags[None], flags[1], flags[0], mean]
+        expected = [hour, len(rows), flags[None], flags[1], flags[0], mean]
+        assert list(reported[hour].values()) == expected
 
 
 def test_the_service_audits_each_accepted_request_once(spark, small_book):
-    assert by_key(streams.stream_scoring(spark, small_book), "request_id") == expected_audit(small_book)
+    trail = by_key(streams.stream_scoring(spark, small_book), "request_id")
+    assert trail == expected_audit(small_book)
 
 
 def test_the_monitor_counts_each_hour(spark, small_book):
@@ -123,7 +125,9 @@ def test_the_monitor_survives_a_crash_and_late_requests(spark, odd_book, tmp_pat
     assert_hours(monitor.read(), odd_book)
 
 
-def test_loading_survives_a_crash_and_older_deliveries_read_later(spark, odd_book, tmp_path, run_roughly):
+def test_loading_survives_a_crash_and_older_deliveries_read_later(
+    spark, odd_book, tmp_path, run_roughly
+):
     loader = DeliveryLoader(spark, str(tmp_path))
     run_roughly(loader, "txn_feed", crash_after="transactions")
     assert_same_rows(loader.read().toArrow(), run_sql(streams_sql.STREAM_TXN_INGEST, odd_book))
@@ -132,7 +136,9 @@ def test_loading_survives_a_crash_and_older_deliveries_read_later(spark, odd_boo
 def test_windows_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):
     tracker = WindowTracker(spark, str(tmp_path))
     run_roughly(tracker, "txn_log", crash_after="rows")
-    assert_same_rows(tracker.read().toArrow(), run_sql(streams_sql.STREAM_WINDOW_FEATURES, odd_book))
+    assert_same_rows(
+        tracker.read().toArrow(), run_sql(streams_sql.STREAM_WINDOW_FEATURES, odd_book)
+    )
     set_aside = tracker.store.history.set_aside.read().count()
     assert set_aside + tracker.read().count() == read_table(spark, odd_book, "txn_log").count()
 
@@ -146,7 +152,9 @@ def test_labels_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path,
 def test_rescoring_survives_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):
     rescorer = AccountRescorer(spark, odd_book, str(tmp_path), AS_OF)
     run_roughly(rescorer, "txn_log", crash_after="totals")
-    assert_same_rows(rescorer.read().toArrow(), run_sql(streams_sql.STREAM_ACCOUNT_RESCORING, odd_book))
+    assert_same_rows(
+        rescorer.read().toArrow(), run_sql(streams_sql.STREAM_ACCOUNT_RESCORING, odd_book)
+    )
 
 
 def load_of(spark, *rows):
@@ -169,13 +177,14 @@ def test_a_late_row_rewrites_only_the_windows_it_falls_into(spark, tmp_path, loa
     for load_no, rows in enumerate(loads):
         store.apply_load(load_no, rows)
     written = spark.read.parquet(f"{tmp_path}/windows/batch-1/*")
-    assert sorted(written.select("transaction_id", "txn_velocity_30d").collect()) == [(2, 2), (5, 2)]
+    assert dict(written.select("transaction_id", "txn_velocity_30d").collect()) == {2: 2, 5: 2}
 
 
 def test_a_load_upserts_only_its_accounts_and_only_once(spark, tmp_path, loads):
     store = FeatureStore(spark, str(tmp_path))
     for load_no in (0, 1, 1, 0):
         store.apply_load(load_no, loads[load_no])
-    assert spark.read.parquet(f"{tmp_path}/totals/batch-1/*").select("account_id").collect() == [(1,)]
+    written = spark.read.parquet(f"{tmp_path}/totals/batch-1/*")
+    assert written.select("account_id").collect() == [(1,)]
     features = store.read(AS_OF).select("account_id", "txn_count", "avg_momentum", "last_load")
     assert sorted(features.collect()) == [(1, 4, 17.5, 1), (2, 1, 10, 0)]

@@ -66,7 +66,10 @@ def assert_sound_trials(trials: list[dict], count: int) -> None:
     assert sorted(trial["trial"] for trial in trials) == list(range(count))
     settings = {tuple(trial[name] for name in SETTINGS) for trial in trials}
     assert len(settings) == count
-    assert all(50 <= trees <= 200 and 3 <= depth <= 10 and 1 <= leaf <= 5 for trees, depth, leaf in settings)
+    assert all(
+        50 <= trees <= 200 and 3 <= depth <= 10 and 1 <= leaf <= 5
+        for trees, depth, leaf in settings
+    )
     best = max(trials, key=lambda trial: (trial["roc_auc"], -trial["trial"]))
     assert [trial for trial in trials if trial["is_best"]] == [best]
     assert best["roc_auc"] >= 0.75
@@ -106,7 +109,9 @@ def test_the_seed_and_not_the_layout_decides_the_trees(spark, odd_book):
     assert not forest.scores_like(fit(rows, seed=2).forest)
 
 
-@pytest.mark.parametrize("labels", [[0, 1], [0] * 30, [1] * 30], ids=["two rows", "all low", "all high"])
+@pytest.mark.parametrize(
+    "labels", [[0, 1], [0] * 30, [1] * 30], ids=["two rows", "all low", "all high"]
+)
 def test_degenerate_books_still_give_valid_trees(spark, labels):
     rows = frame(spark, "training_rows", [(no, no, 1, 1, label) for no, label in enumerate(labels)])
     scores = {row.probability for row in with_probability(rows, fit(rows).forest).collect()}
@@ -118,8 +123,12 @@ def test_test_rows_never_enter_the_fit(spark):
     values = [(no, rng.random(), rng.random(), rng.randrange(9)) for no in range(600)]
     rows = frame(spark, "training_rows", [(*row, int(row[1] + row[2] > 1.2)) for row in values])
     split = materialize(with_split(rows))
-    tampered = split.withColumn("is_high_risk", F.expr("if(split = 'test', 1 - is_high_risk, is_high_risk)"))
-    honest, lied_to = (by_key(fit_and_score(one, FEW_TREES), "account_id") for one in (split, tampered))
+    tampered = split.withColumn(
+        "is_high_risk", F.expr("if(split = 'test', 1 - is_high_risk, is_high_risk)")
+    )
+    honest, lied_to = (
+        by_key(fit_and_score(one, FEW_TREES), "account_id") for one in (split, tampered)
+    )
     assert all(row["probability"] == lied_to[no]["probability"] for no, row in honest.items())
     assert honest[0]["roc_auc"] == pytest.approx(1 - lied_to[0]["roc_auc"])
     assert honest[0]["roc_auc"] > 0.95
@@ -127,11 +136,14 @@ def test_test_rows_never_enter_the_fit(spark):
 
 def test_guided_search_homes_in_on_the_best_settings():
     def quality(params):
-        return -((params.max_depth - 6) ** 2) - (params.min_samples_leaf - 4) ** 2 + params.n_estimators / 50
+        miss = (params.max_depth - 6) ** 2 + (params.min_samples_leaf - 4) ** 2
+        return params.n_estimators / 50 - miss
 
     results = {params: quality(params) for params in search_space.random_settings(4, seed=1)}
     for _ in range(6):
-        results |= {params: quality(params) for params in search_space.promising_settings(results, 3)}
+        results |= {
+            params: quality(params) for params in search_space.promising_settings(results, 3)
+        }
     assert len(results) == 22
     assert max(results.values()) >= 3
 
@@ -146,7 +158,9 @@ def test_forest_fit(spark, book):
 def test_saved_trees_have_the_registrys_layout(spark, book):
     saved = by_key(plans.model_save(spark, book), "tree_no")
     assert sorted(saved) == list(range(100))
-    assert {row["model_version"] for row in saved.values()} == {Registry(spark, book).newest_version() + 1}
+    assert {row["model_version"] for row in saved.values()} == {
+        Registry(spark, book).newest_version() + 1
+    }
     trees = [row["nodes"] for row in saved.values()]
     assert len(set(map(repr, trees))) == 100
     for tree in trees:
@@ -155,21 +169,27 @@ def test_saved_trees_have_the_registrys_layout(spark, book):
         assert sorted(children) == list(range(1, len(tree)))
         for node in tree:
             assert sum(value is None for value in node.values()) in (0, 4)
-            assert min(node["weight_0"], node["weight_1"]) >= 0 < node["weight_0"] + node["weight_1"]
+            assert min(node["weight_0"], node["weight_1"]) >= 0
+            assert node["weight_0"] + node["weight_1"] > 0
         for node in splits:
-            for weight in ("weight_0", "weight_1"):
-                assert node[weight] == tree[node["left_child"]][weight] + tree[node["right_child"]][weight]
+            left, right = tree[node["left_child"]], tree[node["right_child"]]
+            assert all(node[w] == left[w] + right[w] for w in ("weight_0", "weight_1"))
     low, high = np.sum([(tree[0]["weight_0"], tree[0]["weight_1"]) for tree in trees], axis=0)
     assert high / (low + high) == pytest.approx(0.5, abs=0.05)
     rows = filter(brute_force.has_predictors, stored_rows(book, "training_rows"))
-    assert brute_force.auc(row | {"probability": brute_force.probability(trees, row)} for row in rows) >= 0.8
+    scored = (row | {"probability": brute_force.probability(trees, row)} for row in rows)
+    assert brute_force.auc(scored) >= 0.8
 
 
 def test_a_new_forest_is_served_by_its_alias(spark, book):
     served = by_key(plans.train_register_serve(spark, book), "applicant_id")
-    former = by_key(decisions.applicant_decisions(spark, book).where("outcome != 'invalid'"), "applicant_id")
+    former = by_key(
+        decisions.applicant_decisions(spark, book).where("outcome != 'invalid'"), "applicant_id"
+    )
     assert served.keys() == former.keys()
-    assert {row["model_version"] for row in served.values()} == {Registry(spark, book).newest_version() + 1}
+    assert {row["model_version"] for row in served.values()} == {
+        Registry(spark, book).newest_version() + 1
+    }
     for row in served.values():
         total = row["base_value"] + sum(row[name] for name in CONTRIBUTIONS)
         assert total == pytest.approx(row["probability"], abs=1e-9)
@@ -181,7 +201,8 @@ def test_a_new_forest_is_served_by_its_alias(spark, book):
 def test_random_search_reports_each_trials_predictions(spark, book):
     trials = grouped(rows_of(plans.hyperparameter_search(spark, book)), "trial")
     assert_sound_trials([rows[0] for rows in trials.values()], 5)
-    assert len({frozenset((row["account_id"], row["split"]) for row in rows) for rows in trials.values()}) == 1
+    splits = [{row["account_id"]: row["split"] for row in rows} for rows in trials.values()]
+    assert splits == [splits[0]] * 5
     for rows in trials.values():
         assert_stratified(rows)
         assert_reported_auc(grouped(rows, "split")["test"])
@@ -208,7 +229,10 @@ def test_the_backtest_ranks_todays_accounts(spark, book):
     assert_reported_auc(rows)
     log = stored_rows(book, "txn_log")
     priced = [row for row in log if None not in (row["account_id"], row["ts"], row["amount"])]
-    for month, accounts in [(7, rows), (4, [row for row in rows if row["earlier_label"] is not None])]:
+    for month, accounts in [
+        (7, rows),
+        (4, [row for row in rows if row["earlier_label"] is not None]),
+    ]:
         known = {row["account_id"] for row in priced if row["ts"].date() < date(2025, month, 1)}
         assert {row["account_id"] for row in accounts} == known
 
@@ -243,14 +267,20 @@ def test_tuning_promotes_the_next_version(spark, book):
     assert_sound_trials(trials, 5)
     accounts = f"WITH {ACCOUNTS_WITH_FEATURES} FROM accounts WHERE amount_mean IS NOT NULL"
     usable = run_sql(accounts, book).num_rows
-    expected = (usable - ceil(usable / 5), ceil(usable / 5), Registry(spark, book).newest_version() + 1)
-    assert {(row["train_rows"], row["test_rows"], row["champion_version"]) for row in trials} == {expected}
+    expected = (
+        usable - ceil(usable / 5),
+        ceil(usable / 5),
+        Registry(spark, book).newest_version() + 1,
+    )
+    for row in trials:
+        assert (row["train_rows"], row["test_rows"], row["champion_version"]) == expected
 
 
 def test_retraining_promotes_only_on_a_higher_auc(spark, small_book):
     ledger = sorted(plans.gated_retraining(spark, small_book).collect())
     assert [month.cutoff.month for month in ledger] == [5, 6, 7]
-    serving, newest = brute_force.champion_version(small_book), Registry(spark, small_book).newest_version()
+    serving = brute_force.champion_version(small_book)
+    newest = Registry(spark, small_book).newest_version()
     for challenger, month in enumerate(ledger, start=newest + 1):
         assert (month.champion_version, month.challenger_version) == (serving, challenger)
         assert month.promote == (month.challenger_auc > month.champion_auc)
@@ -273,13 +303,15 @@ def test_retraining_from_nothing_resumes_after_a_crash(spark, small_book, tmp_pa
     assert (before_the_log.accounts, before_the_log.challenger_version) == (0, None)
     assert (july.champion_version, july.promote, july.serving_version) == (None, True, 1)
     assert retraining.run(log, cutoffs).count() == 2
-    assert (registry.newest_version(), len(registry.alias_history()), len(registry.labelers())) == (1, 1, 1)
+    assert registry.newest_version() == 1
+    assert len(registry.alias_history()) == len(registry.labelers()) == 1
 
 
 def test_retraining_skips_a_book_whose_high_risk_class_cannot_be_split(spark, odd_book, tmp_path):
     log, july = read_log(spark, odd_book), date(2025, 7, 1)
     accounts = materialize(feature_snapshots(log, [july]))
-    assert training_table(with_labels(accounts, fit_labeler(accounts))).where("is_high_risk = 1").count() < 2
+    rows = training_table(with_labels(accounts, fit_labeler(accounts)))
+    assert rows.where("is_high_risk = 1").count() < 2
     retraining = Retraining(spark, str(tmp_path / "registry"), str(tmp_path / "state"))
     (month,) = retraining.run(log, [july]).collect()
     assert (month.challenger_version, month.promote) == (None, False)

@@ -35,7 +35,9 @@ def log(spark):
 
 def test_a_row_one_width_old_and_later_ties_are_out(log):
     windows = by_key(features.transaction_windows(log), "transaction_id")
-    found = {no: (row["spending_momentum_30d"], row["txn_velocity_30d"]) for no, row in windows.items()}
+    found = {
+        no: (row["spending_momentum_30d"], row["txn_velocity_30d"]) for no, row in windows.items()
+    }
     assert found == {row[0]: row[-2:] for row in WORKED_EXAMPLE}
 
 
@@ -76,7 +78,10 @@ def crowded_row(kind: str, number: int, rng: random.Random) -> dict:
     row = {"account_id": 1, "ts": at("1969-12-01") + offsets.get(kind, timedelta(days=30))}
     if kind == "copies":
         return row | {"transaction_id": 5, "amount": money(3)}
-    return row | {"transaction_id": rng.choice([None, number]), "amount": money(rng.choice([None, -2, 9]))}
+    return row | {
+        "transaction_id": rng.choice([None, number]),
+        "amount": money(rng.choice([None, -2, 9])),
+    }
 
 
 @pytest.mark.parametrize("kind", ["spread", "midnights", "instant", "copies"])
@@ -89,7 +94,11 @@ def test_hot_accounts_get_the_same_results(spark, tmp_path, configure, kind):
     applicants = [(no, row["account_id"], row["ts"]) for no, row in enumerate(rows[::5])]
     book = write_book(tmp_path, txn_log=rows, applicants=applicants)
     configure(MIN_HOT_ROWS, 300)
-    for name in ("trailing_window_features", "account_features_by_width", "applicant_features_as_of"):
+    for name in (
+        "trailing_window_features",
+        "account_features_by_width",
+        "applicant_features_as_of",
+    ):
         expected = run_sql(getattr(features_sql, name.upper()), book)
         assert_same_rows(getattr(plans, name)(spark, book).toArrow(), expected)
 

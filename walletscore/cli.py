@@ -45,7 +45,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": DEFAULT_SEED},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD},
     "random-trials": {"type": int, "default": N_TRIALS},
-    "guided-trials": {"help": "further trials, chosen from earlier AUCs", "type": int, "default": 0},
+    "guided-trials": {"help": "trials chosen from earlier AUCs", "type": int, "default": 0},
     "batch-bytes": {"help": "most input per batch", "type": int, "default": 64 * 2**30},
     "csv": {"help": "the log is a headed CSV whose types are inferred", "action": "store_true"},
     "drain": {"help": "stop once the inbox is worked off", "action": "store_true"},
@@ -118,8 +118,8 @@ def _score_accounts(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _replay_audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the audited decisions that the champion of their moment does not reproduce."""
-    findings = governance.replay_audit(read_audit(spark, args.audit), Registry(spark, args.registry))
-    return write_table(findings, args.output)
+    trail, registry = read_audit(spark, args.audit), Registry(spark, args.registry)
+    return write_table(governance.replay_audit(trail, registry), args.output)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -27,8 +27,7 @@ def contest(holdout: DataFrame, registry: Registry, challenger: int) -> dict:
 
     Only a strictly higher AUC earns promotion, unless there is no champion to beat.
     """
-    history = registry.alias_history()
-    champion = history[0].model_version if history else None
+    champion = registry.champion_version()
     forests = registry.load_forests({champion, challenger} - {None})
     metrics = {row.model_version: row for row in evaluate_versions(holdout, forests).collect()}
     ours = metrics[challenger].roc_auc

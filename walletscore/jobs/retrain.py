@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.functions.constants import small_frame
-from walletscore.functions.numeric import all_finite
 from walletscore.jobs.governance import CONTEST_SCHEMA, contest
 from walletscore.models.forest import ForestParams
 from walletscore.operators.features import feature_snapshots
@@ -19,7 +18,7 @@ from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import Registry
 from walletscore.sources.snapshots import SnapshotTable
 from walletscore.sources.storage import materialize, scratch_scope
-from walletscore.vocabulary import DEFAULT_SEED, PREDICTORS
+from walletscore.vocabulary import DEFAULT_SEED
 
 LEDGER_SCHEMA = (
     f"cutoff date, accounts bigint, labeler_id bigint, {CONTEST_SCHEMA}, serving_version bigint"
@@ -75,30 +74,31 @@ class Retraining:
         every month, and earlier winners were not trained on it either.
         """
         registry = self._registry
-        history = registry.alias_history()
-        unchanged = {"promote": False, "serving_version": history[0].model_version if history else None}
-        if accounts.where(all_finite(PREDICTORS)).isEmpty():
-            return unchanged | {"accounts": 0}
-
-        stored = registry.labelers()
-        if stored:
+        if accounts.isEmpty():
+            return self._skipped(0)
+        if stored := registry.labelers():
             labeler, _ = refit_labeler(accounts, stored[-1])
         else:
             labeler = fit_labeler(accounts, seed=self._seed)
         rows = training_table(with_labels(accounts, labeler))
         sizes = class_sizes(rows)
         if any(sizes.get(label, 0) < 2 for label in CLASSES):
-            return unchanged | {"accounts": sum(sizes.values())}
+            return self._skipped(sum(sizes.values()))
 
         split = materialize(with_split(rows, self._seed))
         fitted = fit_forest(bundle_accounts(train_rows(split)), self._params, self._seed)
         result = contest(holdout_rows(split), registry, registry.register(fitted))
+        winner = "challenger_version" if result["promote"] else "champion_version"
         return result | {
             "accounts": sum(sizes.values()),
             "labeler_id": registry.save_labeler(labeler).labeler_id,
-            "serving_version": result["challenger_version" if result["promote"] else "champion_version"],
+            "serving_version": result[winner],
         }
 
+    def _skipped(self, accounts: int) -> dict:
+        champion = self._registry.champion_version()
+        return {"accounts": accounts, "promote": False, "serving_version": champion}
+
     def _carry_out(self, entry: dict) -> None:
         """Make a recorded winner champion, unless it has been so already and was rolled back."""
         crowned = {past.model_version for past in self._registry.alias_history()}

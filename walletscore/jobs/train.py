@@ -62,8 +62,8 @@ def _publish(
 ) -> tuple[int, float | None]:
     """Store both models and the run's record. Returns the new version and its holdout AUC."""
     holdout = exact_auc(with_probability(holdout_rows(split), fitted.forest))
-    steps = [lambda: registry.register(fitted), lambda: registry.save_labeler(labeler), holdout.first]
-    version, labeler, metrics = run_concurrently(registry.spark, steps)
+    saves = [partial(registry.register, fitted), partial(registry.save_labeler, labeler)]
+    version, labeler, metrics = run_concurrently(registry.spark, [*saves, holdout.first])
     record = asdict(fitted.params) | {
         "model_version": version,
         "labeler_id": labeler.labeler_id,

@@ -25,7 +25,7 @@ class ForestParams:
 
 
 def collect_nodes(trees: DataFrame) -> pa.Table:
-    """Read up to ``MAX_NODES`` nodes of trees (``tree_no``, ``nodes``, ``predictors``) into memory."""
+    """Read trees into memory, a row per node, and refuse more than ``MAX_NODES``."""
     keys = trees.drop("nodes", "predictors").columns
     nodes = (
         trees.selectExpr(*keys, "predictors", "posexplode(nodes) AS (position, node)")

@@ -72,7 +72,7 @@ def shifted_log(name: str, minimum: float | None) -> Column:
 
 def log_histograms(frame: DataFrame, ranges: Ranges, bins: int = BINS) -> DataFrame:
     """``histograms`` on the ``shifted_log`` scale, which spreads out a long-tailed column."""
-    mapped = frame.select(*(shifted_log(name, low).alias(name) for name, (low, _) in ranges.items()))
+    mapped = frame.select([shifted_log(name, low).alias(name) for name, (low, _) in ranges.items()])
     mapped_ranges = {
         name: (log(1 + LOG_OFFSET), log(1 + (high - low) + LOG_OFFSET))
         for name, (low, high) in ranges.items()

@@ -48,7 +48,7 @@ class LoadHistory:
         self.set_aside = BatchTable(spark, f"{path}/set_aside", SCHEMAS["txn_log"])
 
     def record(self, load_no: int, log_rows: DataFrame) -> None:
-        """Store a load once. Rows get a serial number, because the log's ids repeat or are missing."""
+        """Store a load once. Rows get a serial number, since ids may repeat or be missing."""
         rows = in_micros(usable_rows(log_rows)).selectExpr(
             "*", "monotonically_increasing_id() AS serial", f"{load_no}L AS load_no"
         )
@@ -131,7 +131,8 @@ class FeatureStore:
         Rows that only fill other windows have cut-off windows themselves. Their momentum cancels
         in the difference, and their velocity cannot exceed the stored maximum.
         """
-        rows = self.history.around(load_no).selectExpr("*", "if(is_new, NULL, amount) AS old_amount")
+        old_amount = F.expr("if(is_new, NULL, amount)")
+        rows = self.history.around(load_no).withColumn("old_amount", old_amount)
         without_load = TrailingWindow(self._days, "old_momentum", "old_velocity", "old_amount")
         windowed = with_trailing_windows(rows, [TrailingWindow(self._days), without_load])
         new, old = "FILTER (WHERE is_new)", "FILTER (WHERE NOT is_new)"

@@ -79,7 +79,7 @@ def lloyd_round(points: DataFrame, starts: Sequence[np.ndarray]) -> list[Cluster
 
 
 def warm_start(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, int]:
-    """Move the centroids until their squared moves sum to ``TOLERANCE``; also give the rounds run."""
+    """The centroids once their squared moves sum to at most ``TOLERANCE``, and the rounds run."""
     for rounds in range(1, MAX_ROUNDS + 1):
         (clustering,) = lloyd_round(points, [centroids])
         centroids = clustering.means
@@ -133,7 +133,7 @@ class Summary:
     @classmethod
     def of(cls, points: DataFrame, cells_per_unit: float = 16) -> "Summary":
         """Cells widen away from the origin, and all widen until ``MAX_SUMMARY_CELLS`` suffice."""
-        cell = [f"floor(signum({x}) * ln(1 + abs({x})) * {cells_per_unit}D)" for x in points.columns]
+        cell = [f"floor(signum({x}) * log1p(abs({x})) * {cells_per_unit}D)" for x in points.columns]
         cells = points.groupBy(*map(F.expr, cell)).agg(F.count("*"), *map(F.avg, points.columns))
         table = cells.limit(MAX_SUMMARY_CELLS + 1).toArrow()
         if table.num_rows > MAX_SUMMARY_CELLS:

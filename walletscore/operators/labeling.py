@@ -1,4 +1,4 @@
-"""Proxy risk labels: cluster accounts by recency, frequency and spend; the least active are risky."""
+"""Proxy risk labels: of the clusters by recency, frequency and spend, the least active is risky."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -97,7 +97,7 @@ def labelers_literal(labelers: Sequence[Labeler]) -> Column:
 
 
 def with_cluster(accounts: DataFrame, labeler: str, n_clusters: int, name: str) -> DataFrame:
-    """Add the nearest centroid's number under the labeler in a struct column, ties to the lowest."""
+    """Add the nearest cluster under the labeler in a struct column, ties to the lowest."""
     point = [f"({x} - {labeler}.means[{at}]) / {labeler}.scales[{at}]" for at, x in enumerate(RFM)]
     distances = kmeans.squared_distances(point, f"{labeler}.centroids", n_clusters)
     return (

@@ -7,9 +7,10 @@ and return histograms of bounded size. Two or three suffice for billions of valu
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil, floor
+from sys import float_info
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,10 +31,9 @@ FENCE_WIDTH = Fraction(3, 2)
 
 @dataclass(frozen=True)
 class _Bracket:
-    """A closed range of one column's values, all in one band."""
+    """A closed range of one column's values."""
 
-    series: int
-    band: int
+    name: str
     low: float
     high: float
 
@@ -42,13 +42,12 @@ class _Bracket:
 class _Histogram:
     """The occupied bins of some values in ascending order, with each bin's extremes."""
 
-    bins: np.ndarray
     counts: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
 
-    def locate(self, position: int) -> tuple[int, float, float, int]:
-        """The bin of a sorted position, the range its value lies in, and its position there."""
+    def locate(self, position: int) -> tuple[float, float, int]:
+        """The range that the value at a sorted position lies in, and its position in that bin."""
         ends = self.counts.cumsum()
         at = int(ends.searchsorted(position, "right"))
         within = int(position - ends[at] + self.counts[at])
@@ -57,7 +56,7 @@ class _Histogram:
             high = low
         elif within == self.counts[at] - 1:
             low = high
-        return int(self.bins[at]), low, high, within
+        return low, high, within
 
 
 def _histograms(values: DataFrame, group: str, bin_of: str) -> dict[int, _Histogram]:
@@ -66,6 +65,7 @@ def _histograms(values: DataFrame, group: str, bin_of: str) -> dict[int, _Histog
         .agg(F.count("*"), F.min("x"), F.max("x"))
         .toArrow()
         .sort_by("bin")
+        .drop_columns("bin")
     )
     groups, *columns = (column.to_numpy() for column in table.columns)
     return {
@@ -74,12 +74,16 @@ def _histograms(values: DataFrame, group: str, bin_of: str) -> dict[int, _Histog
     }
 
 
-def _refine(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, _Histogram]:
+def _refine(frame: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, _Histogram]:
     """Split each bracket into equal bins. There is at most one bracket per wanted position."""
-    rows = [asdict(bracket) | {"bracket": no} for no, bracket in enumerate(brackets)]
-    schema = "bracket int, series int, band int, low double, high double"
-    ranges = F.broadcast(small_frame(values.sparkSession, rows, schema))
-    inside = values.join(ranges, ["series", "band"]).where("x BETWEEN low AND high")
+    names = sorted({bracket.name for bracket in brackets})
+    rows = [
+        {"bracket": no, "series": names.index(one.name), "low": one.low, "high": one.high}
+        for no, one in enumerate(brackets)
+    ]
+    schema = "bracket int, series int, low double, high double"
+    ranges = F.broadcast(small_frame(frame.sparkSession, rows, schema))
+    inside = finite_values(frame, names).join(ranges, "series").where("x BETWEEN low AND high")
     bins = max(2, _BINS_PER_PASS // len(brackets))
     histograms = _histograms(inside, "bracket", f"int((x - low) / (high - low) * {bins})")
     return {bracket: histograms[no] for no, bracket in enumerate(brackets)}
@@ -95,24 +99,23 @@ def order_statistics(
     """
     if not names:
         return {}
-    values = finite_values(frame, names).withColumn("band", F.expr(_BAND))
     found, searches = {}, {}
-    for series, histogram in _histograms(values, "series", "band").items():
-        count = int(histogram.counts.sum())
-        found[names[series]] = (count, {})
+    for series, histogram in _histograms(finite_values(frame, names), "series", _BAND).items():
+        name, count = names[series], int(histogram.counts.sum())
+        found[name] = (count, {})
         for position in positions(count):
-            band, low, high, within = histogram.locate(position)
-            searches[series, position] = (_Bracket(series, band, low, high), within)
+            low, high, within = histogram.locate(position)
+            searches[name, position] = (_Bracket(name, low, high), within)
 
     while open_brackets := {one for one, _ in searches.values() if one.low < one.high}:
-        histograms = _refine(values, list(open_brackets))
+        histograms = _refine(frame, list(open_brackets))
         for wanted, (bracket, within) in searches.items():
             if bracket in histograms:
-                _, low, high, within = histograms[bracket].locate(within)
-                searches[wanted] = (_Bracket(bracket.series, bracket.band, low, high), within)
+                low, high, within = histograms[bracket].locate(within)
+                searches[wanted] = (_Bracket(bracket.name, low, high), within)
 
-    for (series, position), (bracket, _) in searches.items():
-        found[names[series]][1][position] = bracket.low
+    for (name, position), (bracket, _) in searches.items():
+        found[name][1][position] = bracket.low
     return found
 
 
@@ -140,7 +143,7 @@ def exact_quantiles(
 
 
 def equal_count_edges(frame: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Each column's ``bins - 1`` inner edges: its ``ceil(k n / bins)``-th smallest finite values."""
+    """Each column's ``bins - 1`` inner edges: its ``ceil(k n / bins)``-th smallest values."""
 
     def positions(count: int) -> list[int]:
         return [ceil(Fraction(k * count, bins)) - 1 for k in range(1, bins)]
@@ -165,7 +168,8 @@ class Quartiles:
     def of(cls, q1: float, median: float, q3: float) -> "Quartiles":
         low, high = as_written(q1), as_written(q3)
         reach = FENCE_WIDTH * (high - low)
-        return cls(q1, median, q3, float(low - reach), float(high + reach))
+        fences = max(low - reach, -float_info.max), min(high + reach, float_info.max)
+        return cls(q1, median, q3, *map(float, fences))
 
 
 def exact_quartiles(frame: DataFrame, names: Sequence[str]) -> dict[str, Quartiles | None]:

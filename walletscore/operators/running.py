@@ -20,7 +20,9 @@ MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 60
 
 
-def with_cuts_passed(frame: DataFrame, value: str, cuts: Column, count: int, name: str) -> DataFrame:
+def with_cuts_passed(
+    frame: DataFrame, value: str, cuts: Column, count: int, name: str
+) -> DataFrame:
     """Add how many of ``count`` ascending cuts are at most a column's value, by binary search."""
     searched = frame.withColumns({"_cuts": cuts, name: F.lit(0)})
     for bit in reversed(range(count.bit_length())):

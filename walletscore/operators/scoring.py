@@ -111,7 +111,7 @@ def scored_by_each(rows: DataFrame, forests: Mapping[int, Forest], key: str) ->
 
 
 def scored_by_own(rows: DataFrame, forests: Mapping[int, Forest], key: str) -> DataFrame:
-    """Add the ``probability`` of the forest that each row's ``key`` names; null if it names none."""
+    """Add the ``probability`` of the forest that each row's ``key`` names, or else null."""
     spark = rows.sparkSession
     evaluators = {number: _evaluator(spark, forest, False) for number, forest in forests.items()}
 

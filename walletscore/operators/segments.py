@@ -99,7 +99,7 @@ def labeler_agreement(accounts: DataFrame, labelers: Sequence[Labeler]) -> DataF
 
 
 def label_migration(log: DataFrame, labeler: Labeler, cutoffs: Sequence[date]) -> DataFrame:
-    """How many accounts moved between ``new``, ``low`` and ``high`` from each cutoff to the next."""
+    """How many accounts moved between ``new``, ``low`` and ``high`` from cutoff to cutoff."""
     over_time = Window.partitionBy(ACCOUNT).orderBy("cutoff")
     same_origin = Window.partitionBy("cutoff", "from_state")
     return (
@@ -133,11 +133,12 @@ def risk_segments(labelled: DataFrame, log: DataFrame) -> DataFrame:
         statistics.append(F.avg(column).alias(f"mean_{name}"))
         statistics.append(F.get(constant(own, "array<double>"), LABEL).alias(f"median_{name}"))
 
+    statistics.append(F.count("had_fraud").alias("fraud_accounts"))
     frauds = log.where("fraud_result = 1").selectExpr(ACCOUNT, "true AS had_fraud").distinct()
     return (
         labelled.join(frauds, ACCOUNT, "left")
         .groupBy(LABEL)
-        .agg(F.count("*").alias("accounts"), *statistics, F.count("had_fraud").alias("fraud_accounts"))
+        .agg(F.count("*").alias("accounts"), *statistics)
         .selectExpr(
             LABEL,
             "accounts",

@@ -20,7 +20,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def estimated_quartiles(
     frame: DataFrame, names: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
-    """Quartiles within ``rank_error`` of their true rank, and the exact count outside their fences."""
+    """Quartiles within ``rank_error`` of their rank, and the exact count outside their fences."""
     # Merging sketches loosens their bound, so each is kept ten times tighter than asked.
     accuracy = round(10 / rank_error)
     shares = [float(share) for share in QUARTILES]
@@ -42,7 +42,7 @@ def estimated_quartiles(
 
 
 def estimated_cardinalities(frame: DataFrame) -> DataFrame:
-    """Each column's exact number of filled values and a HyperLogLog estimate of the distinct ones."""
+    """Each column's number of filled values, and a HyperLogLog estimate of the distinct ones."""
 
     def measures(name: str) -> dict[str, Column]:
         value = present_value(frame.schema[name])

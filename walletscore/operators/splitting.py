@@ -53,8 +53,10 @@ def _shuffled_within_class(rows: DataFrame, seed: int, row_count: int | None) ->
     return with_row_numbers(drawn, [LABEL], ["draw", ACCOUNT], row_count).drop("draw")
 
 
-def with_split(rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE) -> DataFrame:
-    """Add ``split``, ``train`` or ``test``, and the quota ``class_test_rows`` of the row's class."""
+def with_split(
+    rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE
+) -> DataFrame:
+    """Add ``split``, ``train`` or ``test``, and the class's quota ``class_test_rows``."""
     sizes = class_sizes(rows)
     quotas = holdout_quotas(sizes, share)
     return (

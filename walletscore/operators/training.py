@@ -34,7 +34,7 @@ BUNDLES_PER_CELL = 8
 _BUNDLES_PER_TASK = 8_000
 
 # Spark ML grows a forest's nodes on one thread, so a forest is fitted as groves, side by side.
-_TREES_PER_GROVE = 50
+_TREES_PER_GROVE = 34
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -102,7 +102,7 @@ def bundle_accounts(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) ->
 def fit_grove(
     training: TrainingSet, params: ForestParams, n_trees: int, seed: int
 ) -> RandomForestClassificationModel:
-    """Fit some of a forest's trees. Each split sees one predictor, the root of three rounded down."""
+    """Fit some of a forest's trees. Of m predictors, each split sees floor(sqrt(m))."""
     estimator = RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",

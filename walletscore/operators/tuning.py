@@ -51,8 +51,10 @@ class Search:
         forests = {number: fit.forest for number, fit in fitted.items()}
         scored = scored_by_each(holdout_rows(self._split), forests, "trial")
         aucs = dict(exact_auc(scored, ["trial"]).select("trial", "roc_auc").collect())
-        for number, fit in fitted.items():
-            self.trials.append(Trial(number, fit.params, chosen_after, fit.forest, aucs.get(number)))
+        self.trials += [
+            Trial(number, fit.params, chosen_after, fit.forest, aucs.get(number))
+            for number, fit in fitted.items()
+        ]
 
     def explore(self, n_trials: int = N_TRIALS) -> "Search":
         """Run trials with random settings."""
@@ -86,9 +88,10 @@ class Search:
         return small_frame(self._split.sparkSession, rows, TRIAL_SCHEMA)
 
     def predictions(self) -> DataFrame:
-        """Each row of the split once per trial, with the trial's row; test rows get a probability."""
+        """Each row of the split once per trial, with the trial's row. Test rows are scored."""
         forests = {trial.number: trial.forest for trial in self.trials}
         tested = scored_by_each(holdout_rows(self._split), forests, "trial")
         trained = train_rows(self._split).withColumn("trial", F.explode(F.lit(list(forests))))
         rows = tested.unionByName(trained, allowMissingColumns=True)
-        return rows.withColumn("trial", F.expr("int(trial)")).join(F.broadcast(self.table()), "trial")
+        one_per_trial = F.broadcast(self.table())
+        return rows.withColumn("trial", F.expr("int(trial)")).join(one_per_trial, "trial")

@@ -17,7 +17,7 @@ from walletscore.operators.splitting import with_folds
 from walletscore.operators.training import bundle_accounts, fit_forest
 from walletscore.session import run_concurrently
 from walletscore.sources.storage import materialize
-from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS
+from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS, RFM
 
 N_FOLDS = 5
 
@@ -31,7 +31,7 @@ def holdout_rows(split: DataFrame) -> DataFrame:
 
 
 def fit_and_score(split: DataFrame, params: ForestParams, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit on the train rows of a stored split; add ``probability`` and the holdout's ``roc_auc``."""
+    """Fit on a stored split's train rows; add ``probability`` and the holdout's ``roc_auc``."""
     fitted = fit_forest(bundle_accounts(train_rows(split)), params, seed)
     scored = with_probability(split, fitted.forest)
     auc = exact_auc(holdout_rows(scored)).select("roc_auc").scalar()
@@ -67,7 +67,7 @@ def backtest(
 ) -> DataFrame:
     """Fit on the book as it stood at ``earlier``, and score the book as it stood at ``later``."""
     snapshots = feature_snapshots(log, [earlier, later]).where(all_finite(PREDICTORS))
-    labelled = materialize(with_labels(snapshots, labeler).select(ACCOUNT, "cutoff", LABEL, *PREDICTORS))
+    labelled = materialize(with_labels(snapshots, labeler).drop(*RFM, "cluster"))
     then, now = (labelled.where(f"cutoff = DATE '{day.isoformat()}'") for day in (earlier, later))
     scored = with_probability(now, fit_forest(bundle_accounts(then), params, seed).forest)
     auc = exact_auc(scored).select("roc_auc").scalar()

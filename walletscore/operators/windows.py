@@ -26,7 +26,6 @@ from walletscore.functions.temporal import DAY_MICROS
 from walletscore.operators.running import with_cuts_passed, with_slices
 from walletscore.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
 from walletscore.session import parallelism
-from walletscore.sources.storage import materialize
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
 MAX_LANES = 65_536
@@ -97,14 +96,15 @@ def windows_per_task(rows: DataFrame, windows: Sequence[TrailingWindow]) -> Data
 def _with_lanes(rows: DataFrame, period: int, row_estimate: int) -> tuple[DataFrame, int]:
     """Add each row's ``_lane`` and ``_slice``; also give the most cells that an account can have.
 
-    A lane is named by the phase at which it starts, and lanes hold about equally many rows. A single
-    phase that would fill several gets a lane of its own, which is sliced along the order of ties.
-    Other lanes have only slice 0.
+    A lane is named by the phase at which it starts, and lanes hold about equally many rows. A
+    single phase that would fill several gets a lane of its own, which is sliced along the order of
+    ties. Other lanes have only slice 0.
     """
     wanted = min(_LANES_PER_TASK * parallelism(rows.sparkSession), MAX_LANES)
     lanes = max(4, min(wanted, row_estimate // _SAMPLED_ROWS_PER_LANE))
     phased = rows.withColumn("_phase", F.expr(f"pmod(micros, {period}L)"))
-    sampled = F.expr(f"if(rand(0) < {lanes * _SAMPLED_ROWS_PER_LANE / row_estimate}D, _phase, NULL)")
+    fraction = lanes * _SAMPLED_ROWS_PER_LANE / row_estimate
+    sampled = F.expr(f"if(rand(0) < {fraction}D, _phase, NULL)")
     shares = constant([lane / lanes for lane in range(1, lanes)], "array<double>")
     spanned = F.expr(f"(max(micros) - min(micros)) DIV {period}L + 2")
     quantiles, periods = (
@@ -160,8 +160,10 @@ def windows_across_tasks(
     laned, cells_per_account = _with_lanes(rows, period, hot.rows)
     others = _other_lanes(laned.withColumn("_cell", cell_start), measures)
     others = broadcast_if_small(others, at_most_rows=cells_per_account * len(hot.values))
+    # A hot account's rows compress so well that adaptive execution would merge its lanes again.
+    spread = laned.repartition(parallelism(rows.sparkSession), *_LANE)
     windowed = (
-        _with_trailing(laned, measures, _LANE, _TIE_ORDER)
+        _with_trailing(spread, measures, _LANE, _TIE_ORDER)
         .withColumn("_cell", cell_start)
         .join(others, [*_LANE, "_cell"], "left")
         .selectExpr(*rows.columns, *(f"zeroifnull({x}) + _other_{x} AS {x}" for x in measures))

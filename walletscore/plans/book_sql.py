@@ -148,7 +148,7 @@ def _shapley_value(own: int, others: tuple[int, int]) -> str:
 
 
 def explained_rows(rows: str, version: str = CHAMPION) -> str:
-    """Tables ending in ``explained``, with a column per contribution, and ``factors``, with a row."""
+    """Tables ending in ``explained`` and ``factors``: a column and a row per contribution."""
     return f"""{_tree_walks(rows, version, "range(8)")},
 explained AS MATERIALIZED (
     SELECT inputs.*, v[1] AS base_value, v[8] AS probability,

@@ -61,9 +61,10 @@ def shifted_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shifted_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's amount and value on the shifted log scale, which tames their long tails."""
+    """Every transaction's amount and value on the shifted log scale, which tames their tails."""
     log = read_log(spark, data_dir)
-    minima = {name: low for name, (low, _) in distributions.value_ranges(log, MONEY_COLUMNS).items()}
+    ranges = distributions.value_ranges(log, MONEY_COLUMNS)
+    minima = {name: low for name, (low, _) in ranges.items()}
     scaled = (distributions.shifted_log(x, minima.get(x)).alias(f"log_{x}") for x in MONEY_COLUMNS)
     return log.select("transaction_id", "account_id", "ts", *scaled)
 

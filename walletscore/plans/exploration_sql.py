@@ -172,7 +172,8 @@ FROM ({TABLE_OVERVIEW})
 
 CUSTOMER_SUMMARY = f"""
 SELECT account_id, coalesce(sum(amount), 0)::DOUBLE AS amount_sum, avg(amount) AS amount_mean,
-    stddev_samp(amount) AS amount_std, coalesce(sum(value) FILTER (isfinite(value)), 0) AS value_sum,
+    stddev_samp(amount) AS amount_std,
+    coalesce(sum(value) FILTER (isfinite(value)), 0) AS value_sum,
     avg(value) FILTER (isfinite(value)) AS value_mean,
     count(transaction_id) AS transaction_id_count, max(fraud_result) AS fraud_result_max,
     max(ts) AS last_txn, {recency_days(AS_OF)}

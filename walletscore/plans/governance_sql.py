@@ -117,7 +117,8 @@ def _smoothed_share(bins: str) -> str:
 FEATURE_DRIFT = f"""
 WITH {DECILE_EDGES},
 applied AS (
-    UNPIVOT ({VALID_APPLICANTS}) ON amount_mean, avg_momentum, max_velocity INTO NAME feature VALUE x
+    UNPIVOT ({VALID_APPLICANTS})
+    ON amount_mean, avg_momentum, max_velocity INTO NAME feature VALUE x
 ),
 expected AS (
     SELECT feature, list({EDGES_BELOW}) AS training_bins
@@ -133,7 +134,8 @@ shares AS (
         {_smoothed_share("month_bins")} AS a, {_smoothed_share("training_bins")} AS t
     FROM (SELECT *, unnest(range(10)) AS bin FROM actual JOIN expected USING (feature))
 )
-SELECT feature, month_start, n_applicants, sum((a - t) * ln(a / t)) AS psi FROM shares GROUP BY ALL"""
+SELECT feature, month_start, n_applicants, sum((a - t) * ln(a / t)) AS psi
+FROM shares GROUP BY ALL"""
 
 _FORM_AND_LOG_ROWS = f"""
     SELECT applicant_id, threshold, 'form' AS source, amount_mean, avg_momentum, max_velocity

@@ -41,7 +41,7 @@ def txn_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each delivered file appears to have, and the fields behind it."""
+    """The apparent type of each column of each delivered file, and the fields behind it."""
     return infer_column_types(read_table(spark, data_dir, "txn_feed"))
 
 

@@ -1,18 +1,17 @@
 """Fitting, applying and checking the proxy risk label."""
 
-from dataclasses import asdict, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.functions.constants import small_frame
-from walletscore.models.labeler import SCALER_SCHEMA
 from walletscore.operators import labeling, segments
 from walletscore.operators.features import account_feature_rows
 from walletscore.plans.book import AS_OF, CUTOFFS, copy_registry, read_log, read_rfm
 from walletscore.session import run_concurrently
 from walletscore.sources.registry import Registry
+from walletscore.sources.scalers import load_scaler, save_scaler
 from walletscore.sources.storage import materialize, new_run_folder, write_table
 from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, RFM
 
@@ -28,8 +27,9 @@ def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's standardised recency, frequency and spend; the scaler is saved for reuse."""
     accounts = materialize(read_rfm(spark, data_dir))
     scaler = labeling.fit_scaler(accounts)
-    write_table(small_frame(spark, [asdict(scaler)], SCALER_SCHEMA), new_run_folder(spark, "scaler"))
-    return accounts.select("*", *labeling.z_scores(scaler))
+    path = new_run_folder(spark, "scaler")
+    save_scaler(spark, scaler, path)
+    return accounts.select("*", *labeling.z_scores(load_scaler(spark, path)))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def proxy_risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_free_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored training table: predictors and label, without the columns that define the label."""
+    """The stored training table: predictors and label, without the label-defining columns."""
     table = labeling.training_table(_labelled_features(spark, data_dir))
     return write_table(table, new_run_folder(spark, "training-table"))
 
@@ -91,7 +91,7 @@ def label_stability_across_fits(spark: SparkSession, data_dir: str) -> DataFrame
     for run, labeler in zip("ab", run_concurrently(spark, fits), strict=True):
         own_names = {"cluster": f"cluster_{run}", LABEL: f"label_{run}"}
         accounts = labeling.with_labels(accounts, labeler).withColumnsRenamed(own_names)
-    return accounts.selectExpr(ACCOUNT, *RFM, "cluster_a", "cluster_b", "label_a != label_b flipped")
+    return accounts.withColumn("flipped", F.expr("label_a != label_b")).drop("label_a", "label_b")
 
 
 def monthly_label_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ STREAM_WINDOW_FEATURES = f"SELECT * FROM ({TRAILING_WINDOW_FEATURES}) WHERE acco
 STREAM_RISK_LABELS = f"""
 WITH {ACCOUNTS_WITH_RFM}, {LABELLED_ACCOUNTS}
 SELECT account_id, last_txn, recency_days, txn_count, amount_sum, cluster, is_high_risk
-FROM labelled JOIN (SELECT account_id, max(ts) AS last_txn FROM used GROUP BY ALL) USING (account_id)"""
+FROM labelled
+    JOIN (SELECT account_id, max(ts) AS last_txn FROM used GROUP BY ALL) USING (account_id)"""
 
 STREAM_ACCOUNT_RESCORING = f"""
 WITH RECURSIVE {ACCOUNTS_WITH_FEATURES}, {scored_rows(ROUNDED_PREDICTORS)}

@@ -145,6 +145,10 @@ class Registry:
             raise MissingModelError(f"no version has the alias {alias!r} in {self.path}")
         return history[0]
 
+    def champion_version(self) -> int | None:
+        """The version that serves decisions, or None before the first promotion."""
+        return next((entry.model_version for entry in self.alias_history(CHAMPION)), None)
+
     def set_alias(self, version: int, alias: str = CHAMPION) -> None:
         """Point an alias at a registered version, keeping its history."""
         if self.table("model_versions").where(F.col("model_version") == version).isEmpty():

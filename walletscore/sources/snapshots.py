@@ -30,7 +30,8 @@ class SnapshotTable:
         self._files = FileSystem(spark, path)
 
     def _revisions(self) -> list[tuple[int, date, str]]:
-        found = map(_REVISION_FOLDER.fullmatch, self._files.glob(f"{self.path}/cutoff=*/revision=*"))
+        folders = self._files.glob(f"{self.path}/cutoff=*/revision=*")
+        found = map(_REVISION_FOLDER.fullmatch, folders)
         return sorted((int(match[2]), date.fromisoformat(match[1]), match[0]) for match in found)
 
     def _committed(self) -> set[int]:

@@ -56,7 +56,7 @@ class FileSystem:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that a block makes as it ends, so that streams do not pile them up."""
+    """Remove a block's own scratch folders as it ends, so that streams do not pile them up."""
     with ExitStack() as scope:
         scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
         yield

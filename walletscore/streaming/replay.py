@@ -1,4 +1,4 @@
-"""Replaying a stored table through a streaming job, to backfill its output or rehearse a restart."""
+"""Replaying a stored table through a streaming job, to backfill it or rehearse a restart."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -28,7 +28,8 @@ class Replay:
         spark = table.sparkSession
         self._folder = scratch_path(spark)
         self._files = FileSystem(spark, self._folder)
-        table.withColumn("batch", batch_of).write.partitionBy("batch").parquet(f"{self._folder}/held")
+        dealt = table.withColumn("batch", batch_of)
+        dealt.write.partitionBy("batch").parquet(f"{self._folder}/held")
         self._files.make_folder(f"{self._folder}/inbox")
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         self._stream = reader.parquet(f"{self._folder}/inbox")
@@ -54,7 +55,7 @@ class Replay:
 def replay_with_restart(
     table: DataFrame, arrival: str, start: StartJob, batches: int = N_BATCHES
 ) -> None:
-    """Feed a job the table in order of its ``arrival`` time, restarting it before the last batch."""
+    """Feed a job the table in order of ``arrival``, restarting it before the last batch."""
     replay = Replay(table, equal_periods(table, arrival, batches))
     with replay.running(start) as deliver:
         for batch in range(batches - 1):

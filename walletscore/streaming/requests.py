@@ -91,7 +91,7 @@ class ScoringService:
         """Load the champion, failing if there is none, and start on a stream of raw requests."""
         version, forest = self._registry.load_champion()
         served = as_served(with_explanation(first_deliveries(requests), forest))
-        decisions = with_version(served, version).select(*StructType.fromDDL(_DECISION_SCHEMA).names)
+        decisions = with_version(served, version).to(StructType.fromDDL(_DECISION_SCHEMA))
         return start_batches(decisions, self._write, self._output_path, self._decisions.has)
 
     def read(self) -> DataFrame:

@@ -99,7 +99,7 @@ class LabelTracker:
         totals = usable_rows(log).groupBy(ACCOUNT).agg(*totals_of_rows(RFM_TOTALS))
         accounts = with_rfm(totals, instant(self._as_of))
         labelled = with_labels(accounts, self._registry.current_labeler())
-        changed = labelled.select(*StructType.fromDDL(_LABEL_SCHEMA).names)
+        changed = labelled.to(StructType.fromDDL(_LABEL_SCHEMA))
         return start_batches(changed, self._labels.upsert, self._output_path, self._labels.has)
 
     def read(self) -> DataFrame:
