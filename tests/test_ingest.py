@@ -1,5 +1,4 @@
 import pyarrow.parquet as pq
-import pytest
 
 from tests import brute_force
 from tests.building import at, by_key, frame, money, rows_of

@@ -61,7 +61,8 @@ class Registry:
         append_table(rows.to(StructType.fromDDL(SCHEMAS[name])), table_path(self.path, name))
 
     def _highest(self, name: str, *columns: str) -> list[int]:
-        return [value or 0 for value in self.table(name).agg(*map(F.max, columns)).first()]
+        highest = self.table(name).coalesce(1).agg(*map(F.max, columns)).first()
+        return [value or 0 for value in highest]
 
     def copy_to(self, path: str, tables: Iterable[str] = TABLES) -> "Registry":
         """Copy the registry, or some of its tables, to a new folder."""
@@ -75,10 +76,10 @@ class Registry:
 
     def newest_version(self) -> int:
         """The highest registered version."""
-        newest = self.table("model_versions").agg(F.max("model_version")).first()[0]
-        if newest is None:
+        versions = _entries(self.table("model_versions").select("model_version"))
+        if not versions:
             raise MissingModelError(f"no forest is registered in {self.path}")
-        return newest
+        return max(versions).model_version
 
     def load_forests(self, versions: Iterable[int] | None = None) -> dict[int, Forest]:
         """The forests of the given versions, or of all stored ones, in ascending order."""
@@ -117,12 +118,9 @@ class Registry:
         """
         last_tree, last_with_trees = self._highest("forest_trees", "tree_id", "model_version")
         version = max(last_with_trees, *self._highest("model_versions", "model_version")) + 1
-        trees = fitted.trees.selectExpr(
-            f"tree_no + {last_tree + 1}L AS tree_id", f"{version}L AS model_version", "*"
-        )
-        self._append("forest_trees", trees)
-        stored = Forest.from_nodes(collect_nodes(self.trees_of(version)))
-        if not stored.scores_like(fitted.forest):
+        ids = {"tree_id": F.expr(f"tree_no + {last_tree + 1}L"), "model_version": F.lit(version)}
+        self._append("forest_trees", fitted.trees.withColumns(ids))
+        if not self.load_forest(version).scores_like(fitted.forest):
             raise OSError(f"the trees of version {version} did not survive storage in {self.path}")
         entry = {"model_version": version} | asdict(fitted.params)
         self._append_entry("model_versions", entry, "created_at")
