@@ -41,8 +41,11 @@ def test_windows_take_one_shuffle_one_sort_and_four_columns(spark, small_book, p
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_filters_do_not_blow_up_the_plan_for_hot_accounts(spark, book, plan_of):
-    assert len(plan_of(features.velocity_spikes(spark, book))) < 200_000
+def test_filters_do_not_blow_up_the_plan_for_hot_accounts(spark, odd_book, plan_of):
+    plan = plan_of(features.velocity_spikes(spark, odd_book))
+    assert len(plan) < 200_000
+    assert plan.count("shufflepartitionidpassthrough") == 1
+    assert not re.search(r"hashpartitioning\(.*_task", plan)
 
 
 @pytest.mark.parametrize(

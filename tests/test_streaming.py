@@ -14,8 +14,9 @@ from walletscore.plans.book import AS_OF
 from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import MissingModelError
 from walletscore.sources.tables import read_table
-from walletscore.streaming.replay import Replay
+from walletscore.streaming.replay import Replay, replay_with_restart
 from walletscore.streaming.requests import DecisionMonitor, ScoringService
+from walletscore.streaming.sinks import STATE_DEFAULTS
 from walletscore.streaming.transactions import (
     AccountRescorer,
     DeliveryLoader,
@@ -149,6 +150,13 @@ def test_labels_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path,
     assert_same_rows(tracker.read().toArrow(), run_sql(streams_sql.STREAM_RISK_LABELS, odd_book))
 
 
+def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, odd_book, tmp_path):
+    tracker = LabelTracker(spark, odd_book, str(tmp_path), AS_OF)
+    replay_with_restart(read_table(spark, odd_book, "txn_log"), "loaded_at", tracker.start, 1)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+
+
 def test_rescoring_survives_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):
     rescorer = AccountRescorer(spark, odd_book, str(tmp_path), AS_OF)
     run_roughly(rescorer, "txn_log", crash_after="totals")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def period_number(name: str, boundaries: Iterable[date | datetime]) -> Column:
     return F.expr(" + ".join(reached))
 
 
+def period_filters(name: str, boundaries: Iterable[date | datetime]) -> list[Column]:
+    """For each ``period_number``, a range condition that Spark can push down to the scan."""
+    reached = [F.lit(True), *(F.col(name) >= instant(at) for at in boundaries), F.lit(False)]
+    return [start & ~end for start, end in pairwise(reached)]
+
+
 def _floor_div(micros: str, unit: int) -> str:
     return f"(({micros}) - pmod({micros}, {unit}L)) DIV {unit}L"
 

@@ -32,6 +32,7 @@ def cell_edges(leaves: Leaves) -> list[np.ndarray]:
 
 
 def cell_count(leaves: Leaves) -> int:
+    """The number of cells in the grid of these leaves."""
     return prod(map(len, cell_edges(leaves)))
 
 

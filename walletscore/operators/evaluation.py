@@ -56,7 +56,9 @@ def exact_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _scored_by_version(holdout: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     scored = scored_by_each(holdout, forests, "model_version")
-    return scored.withColumn("probability", F.round("probability", COMPARED_PLACES))
+    # Spark's round goes through a BigDecimal, which costs more than scoring the row does.
+    rounded = f"rint(probability * 1E{COMPARED_PLACES}) / 1E{COMPARED_PLACES}"
+    return scored.withColumn("probability", F.expr(rounded))
 
 
 def _for_every_version(metrics: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Reports on Shapley values, for single decisions and for a model as a whole."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from walletscore.models.forest import Forest
 from walletscore.operators.columns import report_rank, row_per_column
 from walletscore.operators.distributions import quartiles_literal
 from walletscore.operators.quantiles import equal_count_edges, exact_quartiles
-from walletscore.operators.scoring import contribution_of, with_explanation
+from walletscore.operators.scoring import contribution_of, explanation_of, with_explanation
 from walletscore.sources.storage import materialize
 from walletscore.vocabulary import LABEL, PREDICTORS
 
@@ -54,15 +53,10 @@ def denial_reasons(served: DataFrame, key: str, count: int = 2) -> DataFrame:
     )
 
 
-def _contributions(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each row's Shapley values, under the names of their predictors."""
-    named = (f"{contribution_of(name)} AS {name}" for name in forest.predictors)
-    return with_explanation(rows, forest).selectExpr(*named)
-
-
 def contribution_summary(rows: DataFrame, forest: Forest) -> DataFrame:
     """Predictors ranked by mean absolute contribution, with the spread of the signed ones."""
-    contributions = materialize(_contributions(rows, forest))
+    named = (f"{contribution_of(name)} AS {name}" for name in forest.predictors)
+    contributions = materialize(with_explanation(rows, forest).selectExpr(*named))
     quartiles = exact_quartiles(contributions, forest.predictors)
 
     def measures(name: str) -> dict[str, Column]:
@@ -112,18 +106,21 @@ def contribution_by_decile(rows: DataFrame, forest: Forest) -> DataFrame:
 def importance_by_version(rows: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     """Each forest's predictors, ranked by mean absolute contribution over all rows.
 
-    Grid lookups and a map-side mean make this cheap enough to need no sample.
+    One pass of grid lookups serves all forests, which is cheap enough to need no sample.
     """
-
-    def measures(name: str) -> dict[str, Column]:
-        return {"n_rows": F.count(name), "mean_abs": F.avg(F.abs(name))}
-
-    per_version = (
-        row_per_column(_contributions(rows, forest), forest.predictors, measures).selectExpr(
-            f"{version}L AS model_version", "column_name AS feature", "n_rows", "mean_abs"
-        )
-        for version, forest in forests.items()
+    prefixed = {f"forest_{at}_": forest for at, forest in enumerate(forests.values())}
+    importances = ", ".join(
+        f"""struct(
+            {version}L AS model_version, '{name}' AS feature, count(*) AS n_rows,
+            avg(abs({prefix}{contribution_of(name)})) AS mean_abs
+        )"""
+        for version, prefix in zip(forests, prefixed, strict=True)
+        for name in forests[version].predictors
     )
     by_importance = Window.partitionBy("model_version").orderBy(F.desc("mean_abs"), "feature")
-    importances = reduce(DataFrame.unionByName, per_version)
-    return importances.withColumn("importance_rank", F.row_number().over(by_importance))
+    return (
+        rows.select(explanation_of(rows.sparkSession, prefixed))
+        .selectExpr(f"array({importances}) AS importances")
+        .select(F.inline("importances"))
+        .withColumn("importance_rank", F.row_number().over(by_importance))
+    )

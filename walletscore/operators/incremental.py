@@ -63,6 +63,7 @@ class LoadHistory:
         run_concurrently(self._spark, [write_rows_and_spans, set_aside])
 
     def touched_accounts(self, load_no: int) -> DataFrame:
+        """The accounts that have a row in the load."""
         return self._spans.read([load_no]).select(ACCOUNT)
 
     def _nearby(self, history: DataFrame, spans: DataFrame) -> DataFrame:

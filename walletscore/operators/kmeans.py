@@ -33,6 +33,7 @@ class Clustering:
 
     @property
     def squared_moves(self) -> np.ndarray:
+        """The squared distance from each centroid to its cluster's mean."""
         return ((self.means - self.centroids) ** 2).sum(axis=1)
 
     @property

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from walletscore.operators.skew import ROWS_PER_TASK
 from walletscore.session import parallelism
 from walletscore.sources.storage import materialize
 
-ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 60
 
@@ -54,21 +54,16 @@ def _cut_points(placed: DataFrame, rows: int, slices: int) -> list[str]:
     return [places[pick] for pick in sorted(picks)]
 
 
-def with_slices(
-    frame: DataFrame, order: Sequence[str], rows: int, per_task: int = 1
-) -> tuple[DataFrame, int]:
-    """Cut about ``rows`` rows along an order; add each one's ``_slice`` and give the slice count.
-
-    There are at least ``per_task`` slices for each task.
-    """
-    wanted = max(per_task * parallelism(frame.sparkSession), ceil(rows / ROWS_PER_SLICE))
+def with_slices(frame: DataFrame, order: Sequence[str], rows: int) -> tuple[DataFrame, int]:
+    """Cut about ``rows`` rows along an order; add each one's ``_slice`` and count the slices."""
+    wanted = min(max(parallelism(frame.sparkSession), ceil(rows / ROWS_PER_TASK)), MAX_SLICES)
     placed = _with_place(frame, order)
-    cuts = _cut_points(placed, rows, min(wanted, MAX_SLICES))
+    cuts = _cut_points(placed, rows, wanted)
     if len(set(cuts)) < len(cuts):
         # Equal rows fill a whole slice. A stored serial number lets cuts fall between them.
         numbered = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
         placed = _with_place(numbered, [*order, "_serial"])
-        cuts = _cut_points(placed, rows, min(wanted, MAX_SLICES))
+        cuts = _cut_points(placed, rows, wanted)
     cut_type = ArrayType(placed.schema["_place"].dataType)
     cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
     sliced = with_cuts_passed(placed, "_place", cut_array, len(cuts), "_slice")

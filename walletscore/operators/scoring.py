@@ -4,7 +4,7 @@ All of this is narrow work that also runs on streams. Only the predictors cross
 Arrow batches, where they are looked up in the forest's grids.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +82,26 @@ def _inputs_of(forests: Mapping[object, Forest]) -> list[str]:
     return sorted({name for forest in forests.values() for name in forest.predictors})
 
 
+def _side_by_side(spark: SparkSession, forests: Iterable[Forest], explain: bool) -> Evaluator:
+    evaluators = [_evaluator(spark, forest, explain) for forest in forests]
+    return lambda columns: np.hstack([evaluate(columns) for evaluate in evaluators])
+
+
 def probability_of(spark: SparkSession, forests: Mapping[str, Forest]) -> Column:
     """Broadcast the forests, and give an expression that selects one probability per name."""
-    evaluators = [_evaluator(spark, forest, False) for forest in forests.values()]
+    evaluate = _side_by_side(spark, forests.values(), explain=False)
+    return _evaluated(evaluate, _inputs_of(forests), list(forests))
 
-    def side_by_side(columns: Mapping[str, np.ndarray]) -> np.ndarray:
-        return np.hstack([evaluate(columns) for evaluate in evaluators])
 
-    return _evaluated(side_by_side, _inputs_of(forests), list(forests))
+def explanation_of(spark: SparkSession, forests: Mapping[str, Forest]) -> Column:
+    """Like ``probability_of``, with contributions too. Each name prefixes its forest's columns."""
+    outputs = [
+        prefix + name
+        for prefix, forest in forests.items()
+        for name in ("probability", *map(contribution_of, forest.predictors))
+    ]
+    evaluate = _side_by_side(spark, forests.values(), explain=True)
+    return _evaluated(evaluate, _inputs_of(forests), outputs)
 
 
 def with_probabilities(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
@@ -113,7 +125,7 @@ def scored_by_each(rows: DataFrame, forests: Mapping[int, Forest], key: str) ->
 def scored_by_own(rows: DataFrame, forests: Mapping[int, Forest], key: str) -> DataFrame:
     """Add the ``probability`` of the forest that each row's ``key`` names, or else null."""
     spark = rows.sparkSession
-    evaluators = {number: _evaluator(spark, forest, False) for number, forest in forests.items()}
+    evaluators = {no: _evaluator(spark, forest, explain=False) for no, forest in forests.items()}
 
     def by_key(columns: Mapping[str, np.ndarray]) -> np.ndarray:
         result = np.full((len(columns[key]), 1), np.nan)
@@ -128,9 +140,7 @@ def scored_by_own(rows: DataFrame, forests: Mapping[int, Forest], key: str) -> D
 
 def with_explanation(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add ``probability``, and the ``base_value`` and exact contributions that add up to it."""
-    evaluate = _evaluator(rows.sparkSession, forest, True)
-    outputs = ["probability", *map(contribution_of, forest.predictors)]
-    explained = rows.select("*", _evaluated(evaluate, forest.predictors, outputs))
+    explained = rows.select("*", explanation_of(rows.sparkSession, {"": forest}))
     return explained.withColumn("base_value", F.lit(forest.base_value))
 
 

@@ -12,6 +12,9 @@ from walletscore.session import parallelism
 MIN_HOT_ROWS = ("spark.walletscore.minHotKeyRows", "75000")
 MAX_BROADCAST_ROWS = ("spark.walletscore.maxBroadcastRows", "1000000")
 
+# About as many rows as one task sorts in a few seconds.
+ROWS_PER_TASK = 2_000_000
+
 # A key just large enough to be hot shows up about this often in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -28,6 +31,7 @@ class HotKeys:
 
     @property
     def matches(self) -> Column:
+        """Whether a row's key is hot."""
         return F.col(self.key).isin(*self.values)
 
     def route(self, frame: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
@@ -38,21 +42,22 @@ class HotKeys:
 
 
 def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
-    """Estimate which keys hold more than half a task's fair share of the rows.
+    """Estimate which keys hold more than a task's fair share of the rows, or ``ROWS_PER_TASK``.
 
-    By definition there are at most twice as many as tasks. The estimate scans one column and only
-    decides how rows are spread over tasks.
+    At most two per task are named; any further key holds under half a fair share, and so overloads
+    no task. The estimate scans one column and only decides how rows are spread over tasks.
     """
     spark = frame.sparkSession
     min_rows = int(spark.conf.get(*MIN_HOT_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    most = 2 * parallelism(spark)
+    tasks = parallelism(spark)
     sample = frame.select(key).dropna().sample(fraction, seed=0)
     # The rollup's grand total has a null key and the highest count, so it comes first.
-    largest = sample.rollup(key).count().orderBy(F.desc("count"), key).take(most + 1)
+    largest = sample.rollup(key).count().orderBy(F.desc("count"), key).take(2 * tasks + 1)
     if not largest:
         return HotKeys(key, (), 0)
-    threshold = max(min_rows * fraction, largest[0]["count"] / most)
+    fair_share = largest[0]["count"] / fraction / tasks
+    threshold = max(min_rows, min(fair_share, ROWS_PER_TASK)) * fraction
     hot = {value: count for value, count in largest[1:] if count >= threshold}
     return HotKeys(key, tuple(hot), round(sum(hot.values()) / fraction))
 

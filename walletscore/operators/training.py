@@ -9,7 +9,8 @@ the bundles alone.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
+from math import ceil, isqrt
+from random import Random
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -34,7 +35,7 @@ BUNDLES_PER_CELL = 8
 _BUNDLES_PER_TASK = 8_000
 
 # Spark ML grows a forest's nodes on one thread, so a forest is fitted as groves, side by side.
-_TREES_PER_GROVE = 34
+GROVES = 3
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -110,7 +111,7 @@ def fit_grove(
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_samples_leaf,
         maxBins=BINS,
-        featureSubsetStrategy=str(int(len(training.edges) ** 0.5)),
+        featureSubsetStrategy=str(isqrt(len(training.edges))),
         cacheNodeIds=True,
         seed=seed,
     )
@@ -148,17 +149,20 @@ def as_trees(training: TrainingSet, groves: Sequence[DataFrame]) -> DataFrame:
 
 
 def fit_forest(
-    training: TrainingSet, params: ForestParams, seed: int = DEFAULT_SEED
+    training: TrainingSet, params: ForestParams, seed: int = DEFAULT_SEED, groves: int = GROVES
 ) -> FittedForest:
-    """Fit a forest. The same accounts, settings and seed give the same trees."""
+    """Fit a forest. The same accounts and arguments give the same trees.
+
+    Callers that fit several forests at once do better with fewer ``groves`` for each.
+    """
+    per_grove = ceil(params.n_estimators / groves)
 
     def grow(first_tree: int) -> DataFrame:
-        n_trees = min(_TREES_PER_GROVE, params.n_estimators - first_tree)
+        n_trees = min(per_grove, params.n_estimators - first_tree)
         # Spark ML seeds each task with the seed plus its number, so groves need distant seeds.
-        grove = fit_grove(training, params, n_trees, seed * 2**32 + first_tree * 2**16)
+        grove = fit_grove(training, params, n_trees, Random(f"{seed}/{first_tree}").getrandbits(62))
         return grove_nodes(training, grove, first_tree)
 
-    starts = range(0, params.n_estimators, _TREES_PER_GROVE)
-    groves = run_concurrently(training.bundles.sparkSession, [partial(grow, at) for at in starts])
-    trees = as_trees(training, groves)
+    fits = [partial(grow, first_tree) for first_tree in range(0, params.n_estimators, per_grove)]
+    trees = as_trees(training, run_concurrently(training.bundles.sparkSession, fits))
     return FittedForest(params, trees, Forest.from_nodes(collect_nodes(trees)))

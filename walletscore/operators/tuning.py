@@ -44,9 +44,12 @@ class Search:
         self._seed = seed
         self._training = bundle_accounts(train_rows(split))
 
+    def _fit(self, params: ForestParams) -> FittedForest:
+        return fit_forest(self._training, params, self._seed, groves=1)
+
     def _run(self, settings: Sequence[ForestParams], chosen_after: int) -> None:
         """Fit the settings side by side, then rank the holdout once for all of them."""
-        fits = [partial(fit_forest, self._training, params, self._seed) for params in settings]
+        fits = [partial(self._fit, params) for params in settings]
         fitted = dict(enumerate(run_concurrently(self._split.sparkSession, fits), len(self.trials)))
         forests = {number: fit.forest for number, fit in fitted.items()}
         scored = scored_by_each(holdout_rows(self._split), forests, "trial")
@@ -75,7 +78,7 @@ class Search:
 
     def refit_best(self) -> FittedForest:
         """Fit the best settings on the train rows. The seed is kept, so the trial's AUC holds."""
-        return fit_forest(self._training, self.best.params, self._seed)
+        return self._fit(self.best.params)
 
     def table(self) -> DataFrame:
         """One row per trial."""

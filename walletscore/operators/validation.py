@@ -23,10 +23,12 @@ N_FOLDS = 5
 
 
 def train_rows(split: DataFrame) -> DataFrame:
+    """The rows of a split that a forest may learn from."""
     return split.where("split = 'train'")
 
 
 def holdout_rows(split: DataFrame) -> DataFrame:
+    """The rows of a split that are kept for measuring it."""
     return split.where("split = 'test'")
 
 
@@ -48,7 +50,8 @@ def cross_validate(
     dealt = materialize(with_folds(rows, n_folds, seed))
 
     def fit_without(fold: int) -> Forest:
-        return fit_forest(bundle_accounts(dealt.where(f"fold != {fold}")), params, seed).forest
+        others = bundle_accounts(dealt.where(f"fold != {fold}"))
+        return fit_forest(others, params, seed, groves=1).forest
 
     fits = [partial(fit_without, fold) for fold in range(n_folds)]
     forests = dict(enumerate(run_concurrently(rows.sparkSession, fits)))

@@ -29,8 +29,8 @@ from walletscore.session import parallelism
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
 MAX_LANES = 65_536
-_LANES_PER_TASK = 16
-_SAMPLED_ROWS_PER_LANE = 30
+_LANES_PER_TASK = 4
+_SAMPLED_ROWS_PER_LANE = 100
 
 _TIE_ORDER = ("transaction_id", "amount")
 _LANE = ("_lane", "_slice", ACCOUNT)
@@ -93,43 +93,43 @@ def windows_per_task(rows: DataFrame, windows: Sequence[TrailingWindow]) -> Data
     return _null_when_empty(windowed, windows)
 
 
-def _with_lanes(rows: DataFrame, period: int, row_estimate: int) -> tuple[DataFrame, int]:
-    """Add each row's ``_lane`` and ``_slice``; also give the most cells that an account can have.
-
-    A lane is named by the phase at which it starts, and lanes hold about equally many rows. A
-    single phase that would fill several gets a lane of its own, which is sliced along the order of
-    ties. Other lanes have only slice 0.
-    """
-    wanted = min(_LANES_PER_TASK * parallelism(rows.sparkSession), MAX_LANES)
-    lanes = max(4, min(wanted, row_estimate // _SAMPLED_ROWS_PER_LANE))
-    phased = rows.withColumn("_phase", F.expr(f"pmod(micros, {period}L)"))
-    fraction = lanes * _SAMPLED_ROWS_PER_LANE / row_estimate
-    sampled = F.expr(f"if(rand(0) < {fraction}D, _phase, NULL)")
+def _phase_cuts(phased: DataFrame, lanes: int, period: int, rows: int) -> tuple[Counter, int]:
+    """The phases that cut about ``rows`` rows into equal lanes, and the most periods they span."""
+    sampled = F.expr(f"if(rand(0) < {lanes * _SAMPLED_ROWS_PER_LANE / rows}D, _phase, NULL)")
     shares = constant([lane / lanes for lane in range(1, lanes)], "array<double>")
     spanned = F.expr(f"(max(micros) - min(micros)) DIV {period}L + 2")
     quantiles, periods = (
         phased.withColumn("_sampled", sampled)
-        .agg(F.percentile_approx("_sampled", shares, 4 * lanes), spanned)
+        .agg(F.percentile_approx("_sampled", shares, 10 * lanes), spanned)
         .first()
     )
-    cuts = Counter(quantiles)
+    return Counter(quantiles), periods
+
+
+def _with_lanes(rows: DataFrame, period: int, row_estimate: int) -> tuple[DataFrame, int]:
+    """Add each row's ``_lane``, ``_slice`` and ``_task``; also give the most cells of an account.
+
+    A lane is named by the phase at which it starts. A single phase that would fill several lanes
+    gets one of its own, which is sliced along the order of ties. Other lanes have only slice 0.
+    """
+    lanes = min(_LANES_PER_TASK * parallelism(rows.sparkSession), MAX_LANES)
+    phased = rows.withColumn("_phase", F.expr(f"pmod(micros, {period}L)"))
+    cuts, periods = _phase_cuts(phased, lanes, period, row_estimate)
     crowded = [phase for phase, repeats in cuts.items() if repeats > 1]
 
     starts = sorted({0, *cuts, *(phase + 1 for phase in crowded)})
     start_array = constant(starts, "array<bigint>")
-    laned = (
-        with_cuts_passed(phased, "_phase", start_array, len(starts), "_lane")
-        .withColumn("_lane", F.element_at(start_array, F.col("_lane")))
-        .select(*rows.columns, "_lane")
-    )
+    numbered = with_cuts_passed(phased, "_phase", start_array, len(starts), "_task")
+    laned = numbered.withColumn("_lane", F.element_at(start_array, F.col("_task"))).drop("_phase")
     if not crowded:
         return laned.withColumn("_slice", F.lit(0)), periods * len(starts)
+
     is_crowded = F.col("_lane").isin(crowded)
     crowd_size = row_estimate * sum(cuts[phase] for phase in crowded) // lanes
-    crowd = laned.where(is_crowded)
-    sliced, slices = with_slices(crowd, ["_lane", *_TIE_ORDER], crowd_size, per_task=4)
-    spread = sliced.unionByName(laned.where(~is_crowded).withColumn("_slice", F.lit(0)))
-    return spread, periods * (len(starts) + slices)
+    sliced, slices = with_slices(laned.where(is_crowded), ["_lane", *_TIE_ORDER], crowd_size)
+    crowd = sliced.withColumn("_task", F.col("_slice"))
+    rest = laned.where(~is_crowded).withColumn("_slice", F.lit(0))
+    return crowd.unionByName(rest), periods * (len(starts) + slices)
 
 
 def _other_lanes(in_cells: DataFrame, measures: _Measures) -> DataFrame:
@@ -160,10 +160,11 @@ def windows_across_tasks(
     laned, cells_per_account = _with_lanes(rows, period, hot.rows)
     others = _other_lanes(laned.withColumn("_cell", cell_start), measures)
     others = broadcast_if_small(others, at_most_rows=cells_per_account * len(hot.values))
-    # A hot account's rows compress so well that adaptive execution would merge its lanes again.
-    spread = laned.repartition(parallelism(rows.sparkSession), *_LANE)
+    # Lanes are dealt to tasks in turn. Hashing them would be uneven, and adaptive execution would
+    # merge them again, since a hot account's rows compress so well.
+    dealt = laned.repartitionById(parallelism(rows.sparkSession), "_task")
     windowed = (
-        _with_trailing(spread, measures, _LANE, _TIE_ORDER)
+        _with_trailing(dealt, measures, [*_LANE, "_task"], _TIE_ORDER)
         .withColumn("_cell", cell_start)
         .join(others, [*_LANE, "_cell"], "left")
         .selectExpr(*rows.columns, *(f"zeroifnull({x}) + _other_{x} AS {x}" for x in measures))

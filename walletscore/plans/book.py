@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletscore.functions.numeric import all_finite
 from walletscore.functions.temporal import month_starts
 from walletscore.models.forest import Forest
-from walletscore.operators.features import account_rfm
+from walletscore.operators.features import ACTIVITY_COLUMNS, account_rfm
 from walletscore.operators.scoring import valid_applicants
 from walletscore.sources.registry import TABLES, Registry
 from walletscore.sources.storage import new_run_folder
@@ -20,9 +20,15 @@ CUTOFFS = tuple(month_starts(date(2024, 8, 1), AS_OF.date()))
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole transaction log."""
     return read_table(spark, data_dir, "txn_log")
 
 
+def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the log that features are made of, and when each row was loaded."""
+    return read_log(spark, data_dir).select(*ACTIVITY_COLUMNS, "loaded_at")
+
+
 def read_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's recency, frequency and spend at the close of the year."""
     return account_rfm(read_log(spark, data_dir), AS_OF)
@@ -34,10 +40,12 @@ def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_valid_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicants who can be scored, with their thresholds filled in."""
     return valid_applicants(read_table(spark, data_dir, "applicants"))
 
 
 def load_champion(spark: SparkSession, data_dir: str) -> Forest:
+    """The forest that serves decisions."""
     return Registry(spark, data_dir).load_champion()[1]
 
 

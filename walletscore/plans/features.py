@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletscore.functions.temporal import period_number
+from walletscore.functions.temporal import period_filters
 from walletscore.operators import features
 from walletscore.operators.incremental import FeatureStore
-from walletscore.plans.book import AS_OF, CUTOFFS, read_log
+from walletscore.plans.book import AS_OF, CUTOFFS, read_activity, read_log
 from walletscore.session import run_concurrently
 from walletscore.sources.snapshots import SnapshotTable
 from walletscore.sources.storage import new_run_folder, write_table
@@ -47,10 +47,10 @@ def account_features_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after three loads, each of which updates only what it touches."""
-    log = read_log(spark, data_dir)
+    log = read_activity(spark, data_dir)
     store = FeatureStore(spark, new_run_folder(spark, "feature-store"))
-    for load_no in range(len(LOAD_STARTS) + 1):
-        store.apply_load(load_no, log.where(period_number("loaded_at", LOAD_STARTS) == load_no))
+    for load_no, in_load in enumerate(period_filters("loaded_at", LOAD_STARTS)):
+        store.apply_load(load_no, log.where(in_load))
     return store.read(AS_OF)
 
 

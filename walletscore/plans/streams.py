@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.functions.temporal import period_number
-from walletscore.plans.book import AS_OF, copy_registry, read_log
+from walletscore.plans.book import AS_OF, copy_registry, read_activity, read_log
 from walletscore.sources.storage import new_run_folder
 from walletscore.sources.tables import read_table
 from walletscore.streaming.replay import Replay, replay_with_restart
@@ -69,12 +69,12 @@ def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's recency, frequency, spend and proxy label, kept current from the stream."""
     tracker = LabelTracker(spark, data_dir, new_run_folder(spark, "labels"), AS_OF)
-    replay_with_restart(read_log(spark, data_dir), "loaded_at", tracker.start)
+    replay_with_restart(read_activity(spark, data_dir), "loaded_at", tracker.start)
     return tracker.read()
 
 
 def stream_account_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest score, recomputed whenever the stream changed its predictors."""
     rescorer = AccountRescorer(spark, data_dir, new_run_folder(spark, "rescoring"), AS_OF)
-    replay_with_restart(read_log(spark, data_dir), "loaded_at", rescorer.start)
+    replay_with_restart(read_activity(spark, data_dir), "loaded_at", rescorer.start)
     return rescorer.read()

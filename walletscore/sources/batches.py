@@ -48,6 +48,7 @@ class BatchTable:
         return sorted(self._folders())
 
     def has(self, batch_no: int) -> bool:
+        """Whether the batch was stored completely."""
         return bool(self._folders(batch_no))
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
@@ -60,8 +61,10 @@ class BatchTable:
 
     def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = self._folders()
-        paths = [folders[no] for no in (folders if batch_numbers is None else batch_numbers)]
+        if batch_numbers is None:
+            paths = list(self._folders().values())
+        else:
+            paths = [self._folders(no)[no] for no in batch_numbers]
         if not paths:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.format(self._format).schema(self.schema)
@@ -83,6 +86,7 @@ class UpsertTable:
         self._compact_every = compact_every
 
     def has(self, batch_no: int) -> bool:
+        """Whether the batch was applied."""
         return self._batches.has(batch_no)
 
     def _span(self, batch_no: int) -> int:

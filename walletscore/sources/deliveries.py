@@ -49,7 +49,8 @@ _CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 def restore_delivery_files(feed: DataFrame, folder: str) -> None:
     """Write archived lines back out as CSV text, one subfolder per delivered file."""
     lines = feed.select(F.url_encode("file_name").alias("delivery"), "line")
-    lines.write.partitionBy("delivery").text(folder)
+    # Rebalancing gathers a file's lines, yet splits a file that is too large for one task.
+    lines.hint("rebalance", "delivery").write.partitionBy("delivery").text(folder)
 
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:

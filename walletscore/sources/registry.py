@@ -97,6 +97,7 @@ class Registry:
         }
 
     def load_forest(self, version: int) -> Forest:
+        """The forest of one version."""
         return self.load_forests([version])[version]
 
     def trees_of(self, version: int) -> DataFrame:

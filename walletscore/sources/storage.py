@@ -29,6 +29,7 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern, sorted."""
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
@@ -40,6 +41,7 @@ class FileSystem:
         self._fs.create(self._path(path), False).close()
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, failing if the target exists."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 

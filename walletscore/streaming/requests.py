@@ -108,6 +108,7 @@ class DecisionMonitor:
         self._hours = UpsertTable(spark, f"{output_path}/hours", HOURLY_SCHEMA, "hour_start")
 
     def start(self, requests: DataFrame) -> StreamingQuery:
+        """Load the champion and start on a stream of raw requests."""
         _, forest = self._registry.load_champion()
         hours = hourly_decisions(first_deliveries(requests), forest)
         return start_batches(hours, self._hours.upsert, self._output_path, self._hours.has)

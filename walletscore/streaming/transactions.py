@@ -62,6 +62,7 @@ class DeliveryLoader:
             run_concurrently(self._spark, writes)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
+        """Start on a stream of delivered lines."""
         return start_batches(parse_lines(lines), self._load, self._output_path)
 
     def read(self) -> DataFrame:
@@ -77,9 +78,11 @@ class WindowTracker:
         self.store = WindowStore(spark, output_path)
 
     def start(self, log: DataFrame) -> StreamingQuery:
+        """Start on a stream of log rows."""
         return start_batches(log, self.store.apply_load, self._output_path)
 
     def read(self) -> DataFrame:
+        """Each transaction so far that has an account and a time, with its window."""
         return self.store.read()
 
 
@@ -96,6 +99,7 @@ class LabelTracker:
         self._labels = UpsertTable(spark, f"{output_path}/labels", _LABEL_SCHEMA, ACCOUNT)
 
     def start(self, log: DataFrame) -> StreamingQuery:
+        """Load the current labeler and start on a stream of log rows."""
         totals = usable_rows(log).groupBy(ACCOUNT).agg(*totals_of_rows(RFM_TOTALS))
         accounts = with_rfm(totals, instant(self._as_of))
         labelled = with_labels(accounts, self._registry.current_labeler())
@@ -103,6 +107,7 @@ class LabelTracker:
         return start_batches(changed, self._labels.upsert, self._output_path, self._labels.has)
 
     def read(self) -> DataFrame:
+        """Each account so far. A late row counts in full and never moves ``last_txn`` back."""
         return self._labels.read().drop(BATCH_NO)
 
 
@@ -117,6 +122,7 @@ class AccountRescorer:
         self._scores = UpsertTable(spark, f"{output_path}/scores", _SCORE_SCHEMA, ACCOUNT)
 
     def start(self, log: DataFrame) -> StreamingQuery:
+        """Load the champion and start on a stream of log rows."""
         _, forest = self._registry.load_champion()
         probability = probability_of(log.sparkSession, {"probability": forest})
 
@@ -129,4 +135,5 @@ class AccountRescorer:
         return start_batches(log, rescore, self._output_path)
 
     def read(self) -> DataFrame:
+        """Each account so far, with its predictors and its latest score."""
         return self._scores.read().drop(BATCH_NO)
