@@ -81,7 +81,7 @@ def test_stored_trees_score_as_spark_ml_does(spark, odd_book):
     model = training.fit_grove(bundled, ForestParams(), n_trees=20, seed=1)
     trees = training.as_trees(bundled, [training.grove_nodes(bundled, model)])
     ours = with_probabilities(rows, {"ours": Forest.from_nodes(collect_nodes(trees))})
-    binned = ours.select("ours", *training.bin_numbers(bundled.edges))
+    binned = training.in_bins(ours, bundled.edges)
     both = model.transform(training.with_vectors(binned, PREDICTORS))
     pairs = np.array(both.select("ours", vector_to_array("probability")[1]).collect())
     assert len(set(pairs[:, 0])) > 20

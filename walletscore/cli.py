@@ -16,7 +16,7 @@ from walletscore.operators.tuning import N_TRIALS
 from walletscore.session import build_session
 from walletscore.sources.audit import read_audit
 from walletscore.sources.deliveries import read_unfamiliar_csv
-from walletscore.sources.registry import Registry
+from walletscore.sources.registry import MissingModelError, Registry
 from walletscore.sources.storage import write_table
 from walletscore.sources.tables import SCHEMAS, read_as
 from walletscore.streaming import requests, transactions
@@ -182,4 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show the first rows of its result."""
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(truncate=40)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        args.run(spark, args).show(truncate=40)
+    except MissingModelError as error:
+        raise SystemExit(str(error)) from error

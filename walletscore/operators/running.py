@@ -49,7 +49,8 @@ def _cut_points(placed: DataFrame, rows: int, slices: int) -> list[str]:
     size = slices * _SAMPLED_ROWS_PER_SLICE
     sample = placed.sample(min(1.0, size / max(rows, 1)), seed=0).select("_place")
     as_json = F.to_json("_place", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"})
-    places = [text for (text,) in sample.orderBy("_place").select(as_json).take(2 * size)]
+    in_order = sample.repartition(1).sortWithinPartitions("_place")
+    places = [text for (text,) in in_order.select(as_json).take(2 * size)]
     picks = {len(places) * cut // slices for cut in range(1, slices)} - {0}
     return [places[pick] for pick in sorted(picks)]
 

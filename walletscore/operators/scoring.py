@@ -177,6 +177,8 @@ def decide_applications(applicants: DataFrame, forest: Forest) -> DataFrame:
 
 def as_requests(accounts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Account features as scoring requests. The struct ``derived`` keeps their exact values."""
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"a threshold must lie within [0, 1], not at {threshold}")
     rounded = {name: F.expr(f"round(double({name}), {_DERIVED_PLACES})") for name in PREDICTORS}
     kept = accounts.withColumn("derived", F.struct(*PREDICTORS))
     return kept.withColumns(rounded).withColumn("threshold", F.lit(float(threshold)))

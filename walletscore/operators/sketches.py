@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from walletscore.functions.numeric import finite, present_value
-from walletscore.operators.columns import row_per_column
+from walletscore.operators.columns import name_at, row_per_column, values_as_text
 from walletscore.operators.distributions import is_outlier, quartiles_literal
 from walletscore.operators.quantiles import QUARTILES, Quartiles
 
@@ -16,13 +16,23 @@ _LOG_REGISTERS = 14
 # A frequent-items sketch that tracks k items is off by at most this many times n / k rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# Sketches are kept this many times tighter than the error that is promised.
+_SAFETY_FACTOR = 5
+
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+_MERGE_GROUPS = 128
+
+
+def _in_merge_groups(frame: DataFrame, *keys: str) -> GroupedData:
+    grouped = frame.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy("_group", *keys)
+
 
 def estimated_quartiles(
     frame: DataFrame, names: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Quartiles within ``rank_error`` of their rank, and the exact count outside their fences."""
-    # Merging sketches loosens their bound, so each is kept ten times tighter than asked.
-    accuracy = round(10 / rank_error)
+    accuracy = round(_SAFETY_FACTOR / rank_error)
     shares = [float(share) for share in QUARTILES]
     found = frame.agg(*(F.percentile_approx(finite(name), shares, accuracy) for name in names))
     quartiles = {
@@ -43,14 +53,19 @@ def estimated_quartiles(
 
 def estimated_cardinalities(frame: DataFrame) -> DataFrame:
     """Each column's number of filled values, and a HyperLogLog estimate of the distinct ones."""
-
-    def measures(name: str) -> dict[str, Column]:
-        value = present_value(frame.schema[name])
+    partials = []
+    for at, field in enumerate(frame.schema):
+        value = present_value(field)
         # The sketch takes few types and ignores empty strings, so it is given hashes.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _LOG_REGISTERS)
-        return {"non_missing": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        partials += [F.count(value).alias(f"filled_{at}"), sketch.alias(f"sketch_{at}")]
 
-    return row_per_column(frame, frame.columns, measures)
+    def measures(name: str) -> dict[str, Column]:
+        at = frame.columns.index(name)
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{at}"))
+        return {"non_missing": F.zeroifnull(F.sum(f"filled_{at}")), "distinct_estimate": estimate}
+
+    return row_per_column(_in_merge_groups(frame).agg(*partials), frame.columns, measures)
 
 
 def dominant_values(frame: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -59,18 +74,16 @@ def dominant_values(frame: DataFrame, names: Sequence[str], share: float = 0.01)
     Counts are off by at most a fifth of that share. So every value that reaches the share is
     reported, and none that stays below half of it.
     """
-    tracked = round(_FREQUENT_ITEMS_ERROR / (share / 5))
-    texts = {name: f"text_{at}" for at, name in enumerate(names)}
-    as_text = frame.select(
-        *(present_value(frame.schema[name]).cast("string").alias(texts[name]) for name in names)
-    )
-
-    def measures(name: str) -> dict[str, Column]:
-        top = f"approx_top_k({texts[name]}, {round(2 / share) + 1}, {tracked})"
-        return {"top": F.expr(top), "n_values": F.count(texts[name])}
-
+    tracked = round(_FREQUENT_ITEMS_ERROR * _SAFETY_FACTOR / share)
+    texts = frame.select(values_as_text(frame, names)).where("category IS NOT NULL")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        row_per_column(as_text, names, measures)
-        .select("column_name", F.inline("top").alias("item", "count_estimate"), "n_values")
-        .where(f"item IS NOT NULL AND count_estimate >= {0.75 * share}D * n_values")
+        _in_merge_groups(texts, "series")
+        .agg(F.expr(f"approx_top_k_accumulate(category, {tracked}) sketch"), F.expr("count(*) n"))
+        .groupBy("series")
+        .agg(F.expr(f"{merged} AS sketch"), F.sum("n").alias("n_values"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {round(2 / share)}))")
+        .where(f"count >= {0.75 * share}D * n_values")
+        .withColumn("column_name", name_at(names))
+        .selectExpr("column_name", "item", "count AS count_estimate", "n_values")
     )

@@ -52,12 +52,12 @@ def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     tasks = parallelism(spark)
     sample = frame.select(key).dropna().sample(fraction, seed=0)
+    large = sample.rollup(key).count().where(F.col("count") >= min_rows * fraction)
     # The rollup's grand total has a null key and the highest count, so it comes first.
-    largest = sample.rollup(key).count().orderBy(F.desc("count"), key).take(2 * tasks + 1)
+    largest = large.orderBy(F.desc("count"), key).take(2 * tasks + 1)
     if not largest:
         return HotKeys(key, (), 0)
-    fair_share = largest[0]["count"] / fraction / tasks
-    threshold = max(min_rows, min(fair_share, ROWS_PER_TASK)) * fraction
+    threshold = min(largest[0]["count"] / tasks, ROWS_PER_TASK * fraction)
     hot = {value: count for value, count in largest[1:] if count >= threshold}
     return HotKeys(key, tuple(hot), round(sum(hot.values()) / fraction))
 

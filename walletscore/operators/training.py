@@ -9,16 +9,15 @@ the bundles alone.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil, isqrt
+from math import ceil, inf, isqrt, nextafter
 from random import Random
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.constants import constant
-from walletscore.functions.numeric import edges_below
 from walletscore.models.forest import FittedForest, Forest, ForestParams, collect_nodes
 from walletscore.operators.labeling import refuse_leaks
 from walletscore.operators.quantiles import equal_count_edges
@@ -54,9 +53,14 @@ class TrainingSet:
     edges: dict[str, list[float]]
 
 
-def bin_numbers(edges: dict[str, list[float]]) -> list[Column]:
-    """Each predictor's bin number, under the predictor's own name."""
-    return [edges_below(name, own).alias(name) for name, own in edges.items()]
+def in_bins(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Replace each predictor by the number of its edges that lie strictly below the value."""
+    # Spark ML's buckets include their lower end, but a split sends its own value to the left.
+    splits = [[-inf, *(nextafter(edge, inf) for edge in own), inf] for own in edges.values()]
+    buckets = {name: f"_{name}_bucket" for name in edges}
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=[*edges], outputCols=[*buckets.values()])
+    as_numbers = {name: F.expr(f"int({bucket})") for name, bucket in buckets.items()}
+    return bucketizer.transform(rows).withColumns(as_numbers).drop(*buckets.values())
 
 
 def with_vectors(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -78,12 +82,12 @@ def bundle_accounts(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) ->
     refuse_leaks(predictors)
     edges = equal_count_edges(rows, predictors, BINS)
     edges = {name: sorted(set(own)) for name, own in edges.items()}
+    if not all(edges.values()):
+        raise ValueError("cannot fit a forest without rows")
     bundle = F.expr(f"pmod(hash({ACCOUNT}), {BUNDLES_PER_CELL}) AS bundle")
-    counted = checkpoint(rows.groupBy(*bin_numbers(edges), LABEL, bundle).count())
+    counted = checkpoint(in_bins(rows, edges).groupBy(*predictors, LABEL, bundle).count())
     classes = counted.groupBy(LABEL).agg(F.sum("count"), F.count("*")).collect()
     sizes = {label: accounts for label, accounts, _ in classes}
-    if not sizes:
-        raise ValueError("cannot fit a forest without rows")
     weights = {
         label: _summable(weight, sum(sizes.values()))
         for label, weight in balanced_weights(sizes).items()

@@ -94,13 +94,18 @@ def windows_per_task(rows: DataFrame, windows: Sequence[TrailingWindow]) -> Data
 
 
 def _phase_cuts(phased: DataFrame, lanes: int, period: int, rows: int) -> tuple[Counter, int]:
-    """The phases that cut about ``rows`` rows into equal lanes, and the most periods they span."""
+    """The phases that cut about ``rows`` rows into equal lanes, and the most periods they span.
+
+    Only a sample of bounded size keeps its phase. All other rows merge into one group.
+    """
     sampled = F.expr(f"if(rand(0) < {lanes * _SAMPLED_ROWS_PER_LANE / rows}D, _phase, NULL)")
     shares = constant([lane / lanes for lane in range(1, lanes)], "array<double>")
-    spanned = F.expr(f"(max(micros) - min(micros)) DIV {period}L + 2")
+    spanned = F.expr(f"(max(latest) - min(earliest)) DIV {period}L + 2")
     quantiles, periods = (
-        phased.withColumn("_sampled", sampled)
-        .agg(F.percentile_approx("_sampled", shares, 10 * lanes), spanned)
+        phased.withColumn("_phase", sampled)
+        .groupBy("_phase")
+        .agg(*map(F.expr, ("count(*) AS n", "min(micros) AS earliest", "max(micros) AS latest")))
+        .agg(F.percentile("_phase", shares, F.col("n")).cast("array<bigint>"), spanned)
         .first()
     )
     return Counter(quantiles), periods

@@ -118,12 +118,10 @@ _SHIFTED_LOG = "ln(1 + (x - min_value) + 0.000001)"
 AMOUNT_HISTOGRAM = _histogram_of("x")
 SHIFTED_LOG_HISTOGRAM = _histogram_of(_SHIFTED_LOG)
 
-SHIFTED_LOG = f"""
-WITH {_NUMBERS}
-SELECT transaction_id, account_id, ts,
-    max({_SHIFTED_LOG}) FILTER (column_name = 'amount') AS log_amount,
-    max({_SHIFTED_LOG}) FILTER (column_name = 'value') AS log_value
-FROM fenced GROUP BY row_no, transaction_id, account_id, ts"""
+SHIFTED_LOG = """
+SELECT transaction_id, account_id, ts, ln(1 + (a - min(a) OVER ()) + 0.000001) AS log_amount,
+    ln(1 + (v - min(v) OVER ()) + 0.000001) AS log_value
+FROM (SELECT *, amount::DOUBLE AS a, if(isfinite(value), value, NULL) AS v FROM txn_log)"""
 
 CORRELATION_MATRIX = f"""
 WITH {_NUMBERS}

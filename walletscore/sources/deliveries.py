@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.functions.structs import fields_of
-from walletscore.sources.storage import FileSystem
 from walletscore.sources.tables import SCHEMAS, TRANSACTION_COLUMNS, TRANSACTION_TYPES
 
 # The header of a delivery: the sender's names for the log's columns, in the same order.
@@ -44,11 +43,13 @@ _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _NUMBER_FORMATS = {"bigint": _INTEGER, "int": _INTEGER, "decimal(18,2)": _MONEY, "double": _MONEY}
 
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+_FOLDER_PREFIX = "file-"
 
 
 def restore_delivery_files(feed: DataFrame, folder: str) -> None:
     """Write archived lines back out as CSV text, one subfolder per delivered file."""
-    lines = feed.select(F.url_encode("file_name").alias("delivery"), "line")
+    # The prefix keeps a name such as 001 from being read back as a number.
+    lines = feed.selectExpr(f"'{_FOLDER_PREFIX}' || url_encode(file_name) AS delivery", "line")
     # Rebalancing gathers a file's lines, yet splits a file that is too large for one task.
     lines.hint("rebalance", "delivery").write.partitionBy("delivery").text(folder)
 
@@ -58,12 +59,13 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` is a file, a folder of files, or a folder made by ``restore_delivery_files``.
     """
-    if FileSystem(spark, path).glob(f"{path}/delivery=*"):
-        restored = spark.read.schema("line string, delivery string").text(path, lineSep="\n")
-        return restored.selectExpr("url_decode(coalesce(delivery, '')) AS file_name", "line")
+    lines = spark.read.schema("line string").text(path, lineSep="\n")
+    if "delivery" in lines.columns:
+        file_name = f"url_decode(substr(delivery, {len(_FOLDER_PREFIX) + 1})) AS file_name"
+        return lines.selectExpr(file_name, "line")
     # Spark gives the name as part of a URI, where a plus sign stands for itself.
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return spark.read.schema("line string").text(path).selectExpr(file_name, "line")
+    return lines.selectExpr(file_name, r"trim(TRAILING '\r' FROM line) AS line")
 
 
 def read_unfamiliar_csv(spark: SparkSession, path: str) -> DataFrame:
