@@ -11,7 +11,7 @@ from walletscore.operators.quantiles import exact_quartiles
 from walletscore.operators.signals import summarise_customers
 from walletscore.plans import exploration
 from walletscore.plans.book import AS_OF, read_log
-from walletscore.sources.deliveries import read_unfamiliar_csv
+from walletscore.sources.logs import read_any_log
 
 
 @pytest.fixture
@@ -85,7 +85,7 @@ def test_an_unfamiliar_csv_is_profiled_by_its_inferred_types(spark, tmp_path):
         "C_1,7,10.5,ten,1,2025-06-29 23:00:00\n"
         "C_1,8,NA,3,2,2025-06-28T05:00:00+03:00\n"
     )
-    log = read_unfamiliar_csv(spark, str(source))
+    log = read_any_log(spark, str(source))
     assert numeric_columns(log) == ["amount", "fee.pct"]
     digest = by_key(profile_log(log, str(tmp_path / "profile"), AS_OF), "column_name")
     assert (digest["amount"]["missing"], digest["fee.pct"]["median"]) == (1, 1.5)

@@ -15,7 +15,7 @@ from walletscore.operators.labeling import training_table
 from walletscore.operators.tuning import N_TRIALS
 from walletscore.session import build_session
 from walletscore.sources.audit import read_audit
-from walletscore.sources.deliveries import read_unfamiliar_csv
+from walletscore.sources.logs import read_any_log
 from walletscore.sources.registry import MissingModelError, Registry
 from walletscore.sources.storage import write_table
 from walletscore.sources.tables import SCHEMAS, read_as
@@ -25,7 +25,7 @@ from walletscore.vocabulary import DEFAULT_SEED, DEFAULT_THRESHOLD
 Arguments = argparse.Namespace
 
 _OPTIONS = {
-    "log": {"help": "Parquet transaction log"},
+    "log": {"help": "transaction log: Parquet or, except to merge, a path ending in .csv"},
     "deliveries": {"help": "headed CSV file, or a folder of them"},
     "feed": {"help": "Parquet table of delivered CSV lines"},
     "requests": {"help": "Parquet table of raw JSON scoring requests"},
@@ -47,7 +47,6 @@ _OPTIONS = {
     "random-trials": {"type": int, "default": N_TRIALS},
     "guided-trials": {"help": "trials chosen from earlier AUCs", "type": int, "default": 0},
     "batch-bytes": {"help": "most input per batch", "type": int, "default": 64 * 2**30},
-    "csv": {"help": "the log is a headed CSV whose types are inferred", "action": "store_true"},
     "drain": {"help": "stop once the inbox is worked off", "action": "store_true"},
 }
 
@@ -64,8 +63,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write every profile table of a log."""
-    log = read_unfamiliar_csv(spark, args.log) if args.csv else spark.read.parquet(args.log)
-    return profile_log(log, args.output, args.as_of)
+    return profile_log(read_any_log(spark, args.log), args.output, args.as_of)
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -83,7 +81,7 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
 def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Retrain at each month start not done yet, promoting only on a higher AUC."""
     retraining = Retraining(spark, args.registry, args.output, seed=args.seed)
-    return retraining.run(read_as(spark, "txn_log", args.log), month_starts(args.since, args.as_of))
+    return retraining.run(read_any_log(spark, args.log), month_starts(args.since, args.as_of))
 
 
 def _challenge(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,7 +150,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], str, str]] = {
     "ingest": (_ingest, "deliveries output", ""),
     "merge": (_merge, "log feed output", ""),
-    "profile": (_profile, "log output", "csv as-of"),
+    "profile": (_profile, "log output", "as-of"),
     "train": (_train, "registry output", "log deliveries as-of seed"),
     "tune": (_tune, "registry output", "log deliveries as-of seed random-trials guided-trials"),
     "retrain": (_retrain, "log registry output since", "as-of seed"),

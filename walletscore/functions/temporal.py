@@ -30,6 +30,14 @@ def instant(moment: date | datetime) -> Column:
     return F.expr(f"timestamp_micros({epoch_micros(moment)}L)")
 
 
+def parse_utc(name: str) -> Column:
+    """A text, date or zoneless column as an instant, null if it is none. No zone means UTC."""
+    text = f"string({name})"
+    has_zone = rf"{text} RLIKE r':\d\d(\.\d+)? ?[-+A-Z]'"
+    in_utc = f"string(try_cast({text} AS timestamp_ntz)) || 'Z'"
+    return F.expr(f"try_cast(if({has_zone}, {text}, {in_utc}) AS timestamp)")
+
+
 def month_starts(first: date, last: date) -> list[date]:
     """The first day of every month from ``first``'s to ``last``'s, both included."""
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from walletscore.operators import distributions, profiling
 from walletscore.operators.columns import (
@@ -61,9 +61,8 @@ def _tables_from_log(log: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     if categories := present_columns(log, CATEGORY_COLUMNS):
         tables["top_values"] = profiling.most_frequent(log, categories)
     if present_columns(log, ("account_id", "customer_id")):
-        # In a file of inferred types, one dirty field can leave an amount or the time as text.
-        times = [field.name for field in log.schema if isinstance(field.dataType, TimestampType)]
-        mistyped = {*MONEY_COLUMNS, "ts"} - {*money, *times}
+        # In a file of inferred types, one dirty field can leave a money column as text.
+        mistyped = set(MONEY_COLUMNS) - set(money)
         tables["customer_summary"] = summarise_customers(log.drop(*mistyped), as_of)
     return tables
 

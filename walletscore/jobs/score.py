@@ -21,6 +21,7 @@ from walletscore.operators.scoring import (
 )
 from walletscore.session import run_concurrently
 from walletscore.sources.audit import audit_decisions
+from walletscore.sources.logs import read_any_log
 from walletscore.sources.registry import Registry
 from walletscore.sources.storage import write_table, write_tables
 from walletscore.sources.tables import read_as
@@ -81,7 +82,7 @@ def score_accounts(
     An account without amounts has no predictors. It is ``unscored`` and gets no audit row.
     """
     version, forest = Registry(spark, registry_path).load_champion()
-    log = read_as(spark, "txn_log", log_path)
+    log = read_any_log(spark, log_path)
     requests = as_requests(account_feature_rows(log, as_of), threshold)
     served = with_version(as_served(with_explanation(requests, forest)), version).selectExpr(
         *(ACCOUNT, "derived.*", "model_version", "threshold", "probability", LABEL),

@@ -21,9 +21,9 @@ from walletscore.operators.training import bundle_accounts, fit_forest
 from walletscore.operators.tuning import N_TRIALS, Search
 from walletscore.operators.validation import holdout_rows, train_rows
 from walletscore.session import run_concurrently
+from walletscore.sources.logs import read_any_log
 from walletscore.sources.registry import Registry
 from walletscore.sources.storage import write_table, write_tables
-from walletscore.sources.tables import read_as
 from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS
 
 
@@ -39,7 +39,7 @@ def _read_transactions(
     spark: SparkSession, log_path: str | None, deliveries_path: str | None, output_path: str
 ) -> DataFrame:
     """The stored log, the accepted lines of CSV deliveries, or both together."""
-    parts = [read_as(spark, "txn_log", log_path)] if log_path else []
+    parts = [read_any_log(spark, log_path)] if log_path else []
     if deliveries_path:
         parts.append(ingest_deliveries(spark, deliveries_path, f"{output_path}/deliveries"))
     if not parts:

@@ -16,7 +16,9 @@ from walletscore.operators.skew import ROWS_PER_TASK
 from walletscore.session import parallelism
 from walletscore.sources.storage import materialize
 
+MIN_SLICES = 8
 MAX_SLICES = 16_384
+_ROWS_WORTH_A_TASK = 20_000
 _SAMPLED_ROWS_PER_SLICE = 60
 
 
@@ -57,7 +59,8 @@ def _cut_points(placed: DataFrame, rows: int, slices: int) -> list[str]:
 
 def with_slices(frame: DataFrame, order: Sequence[str], rows: int) -> tuple[DataFrame, int]:
     """Cut about ``rows`` rows along an order; add each one's ``_slice`` and count the slices."""
-    wanted = min(max(parallelism(frame.sparkSession), ceil(rows / ROWS_PER_TASK)), MAX_SLICES)
+    busy_tasks = min(parallelism(frame.sparkSession), rows // _ROWS_WORTH_A_TASK)
+    wanted = min(max(MIN_SLICES, busy_tasks, ceil(rows / ROWS_PER_TASK)), MAX_SLICES)
     placed = _with_place(frame, order)
     cuts = _cut_points(placed, rows, wanted)
     if len(set(cuts)) < len(cuts):

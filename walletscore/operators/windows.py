@@ -20,6 +20,7 @@ from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from walletscore.functions.constants import constant
 from walletscore.functions.temporal import DAY_MICROS
@@ -84,6 +85,8 @@ def _null_when_empty(rows: DataFrame, windows: Sequence[TrailingWindow]) -> Data
 
 def in_micros(rows: DataFrame) -> DataFrame:
     """Replace ``ts`` by ``micros``, the integer time that the windows are ordered by."""
+    if isinstance(rows.schema["amount"].dataType, DoubleType | FloatType):
+        raise TypeError("running totals of floats are inexact; pass the log through conform_log")
     return rows.withColumn("micros", F.unix_micros("ts")).drop("ts")
 
 

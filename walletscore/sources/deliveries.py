@@ -68,15 +68,6 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr(file_name, r"trim(TRAILING '\r' FROM line) AS line")
 
 
-def read_unfamiliar_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV of any layout for exploration, inferring its types from the contents.
-
-    Columns of a delivery get the log's names, and times without a zone are read as UTC.
-    """
-    options = {"header": True, "inferSchema": True, "escape": '"', "timeZone": "UTC"}
-    return spark.read.options(nullValue="NA", **options).csv(path).withColumnsRenamed(LOG_NAMES)
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Drop headers and empty lines; add ``well_formed`` and a text column per header name.
 
