@@ -155,6 +155,7 @@ def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, odd
     replay_with_restart(read_table(spark, odd_book, "txn_log"), "loaded_at", tracker.start, 1)
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_rescoring_survives_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.operators.merging import latest_versions, upsert_transactions
 from walletscore.operators.running import with_row_numbers
-from walletscore.session import cached, run_concurrently
+from walletscore.session import cached
 from walletscore.sources.batches import BatchTable
 from walletscore.sources.deliveries import (
     REJECTED_LINE_SCHEMA,
@@ -26,8 +26,8 @@ def ingest_deliveries(spark: SparkSession, deliveries_path: str, output_path: st
     Lines that cannot be loaded go to ``rejected_lines``, with their file and reason.
     """
     with cached(parse_lines(read_delivery_files(spark, deliveries_path))) as parsed:
-        tables = {"transactions": accepted_lines(parsed), "rejected_lines": rejected_lines(parsed)}
-        return write_tables(tables, output_path)["transactions"]
+        write_table(rejected_lines(parsed), f"{output_path}/rejected_lines")
+        return write_table(accepted_lines(parsed), f"{output_path}/transactions")
 
 
 @scratch_scope()
@@ -46,11 +46,8 @@ def merge_deliveries(
     generation = max(stored, default=0) + 1
 
     with cached(parse_lines(read_as(spark, "txn_feed", feed_path))) as parsed:
-        steps = [
-            lambda: materialize(latest_versions(accepted_lines(parsed))),
-            lambda: quarantine.write(generation, rejected_lines(parsed)),
-        ]
-        changes, _ = run_concurrently(spark, steps)
+        quarantine.write(generation, rejected_lines(parsed))
+        changes = materialize(latest_versions(accepted_lines(parsed)))
     generations.write(generation, upsert_transactions(log, changes))
     return generations.read([generation])
 
@@ -60,15 +57,16 @@ def export_in_time_order(log: DataFrame, output_path: str) -> DataFrame:
     return write_table(with_row_numbers(log, [], TIME_ORDER), output_path)
 
 
+@scratch_scope()
 def ingest_requests(requests: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
     """Validate raw requests into the tables ``accepted_requests`` and ``rejected_requests``.
 
     Requests that were delivered again are exact copies, and count once.
     """
-    with cached(validate_bodies(requests.distinct())) as validated:
-        tables = {
-            "accepted_requests": accepted_requests(validated),
-            "rejected_requests": rejected_requests(validated),
-        }
-        accepted, rejected = write_tables(tables, output_path).values()
+    validated = materialize(validate_bodies(requests.distinct()))
+    tables = {
+        "accepted_requests": accepted_requests(validated),
+        "rejected_requests": rejected_requests(validated),
+    }
+    accepted, rejected = write_tables(tables, output_path).values()
     return accepted, rejected

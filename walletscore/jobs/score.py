@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.functions.temporal import instant
-from walletscore.jobs.ingest import ingest_requests
 from walletscore.operators.features import account_feature_rows, unusable_rows
 from walletscore.operators.scoring import (
     CONTRIBUTIONS,
@@ -23,6 +22,7 @@ from walletscore.session import run_concurrently
 from walletscore.sources.audit import audit_decisions
 from walletscore.sources.logs import read_any_log
 from walletscore.sources.registry import Registry
+from walletscore.sources.requests import accepted_requests, rejected_requests, validate_bodies
 from walletscore.sources.storage import write_table, write_tables
 from walletscore.sources.tables import read_as
 from walletscore.vocabulary import ACCOUNT, DEFAULT_THRESHOLD, LABEL, REQUEST_FIELDS
@@ -31,16 +31,19 @@ from walletscore.vocabulary import ACCOUNT, DEFAULT_THRESHOLD, LABEL, REQUEST_FI
 def score_requests(
     spark: SparkSession, requests_path: str, registry_path: str, output_path: str, audit_path: str
 ) -> DataFrame:
-    """Validate, score, explain and audit a table of raw JSON requests; return the ``decisions``.
+    """Validate, score, explain and audit a table of raw JSON requests; return those served.
 
-    Replies go to ``responses`` as JSON. Rejected requests are quarantined with their errors, and
-    are neither scored nor audited. An audit row carries its request's time of receipt.
+    Copies count once. Replies go to ``responses`` as JSON, and an audit row carries its request's
+    time of receipt. Rejected requests are quarantined with their errors; they have no values to
+    score, and are not audited.
     """
     version, forest = Registry(spark, registry_path).load_champion()
-    accepted, _ = ingest_requests(read_as(spark, "score_requests", requests_path), output_path)
-    decisions = with_version(as_served(with_explanation(accepted, forest)), version)
-    served = write_table(decisions, f"{output_path}/decisions")
+    validated = validate_bodies(read_as(spark, "score_requests", requests_path).distinct())
+    decisions = with_version(as_served(with_explanation(validated, forest)), version)
+    stored = write_table(decisions, f"{output_path}/decisions")
+    served = accepted_requests(stored)
     outputs = [
+        lambda: write_table(rejected_requests(stored), f"{output_path}/rejected_requests"),
         lambda: responses(served).write.json(f"{output_path}/responses"),
         lambda: audit_decisions(served, F.col("received_at"), audit_path),
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,8 +35,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage of this session is spread over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -46,9 +46,28 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
         return [future.result() for future in futures]
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A stream started within it keeps them."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Its lineage stays, so lost blocks are rebuilt."""
+    """Cache a frame for the length of a block. Its lineage stays, so lost parts are rebuilt.
+
+    Let the first action finish before starting others, or each computes the frame for itself.
+    """
     frame.persist()
     try:
         yield frame

@@ -7,6 +7,7 @@ from walletscore.functions.structs import fields_of
 from walletscore.vocabulary import DEFAULT_THRESHOLD, REQUEST_FIELDS
 
 _JSON_NUMBER = r"\A *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+_ENDS_AT_FIRST_BRACE = r"\A[^}]*+\}\s*\z"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,7 +21,8 @@ def _members(body: str) -> Column:
     """The top-level members of a body as a map of texts; null unless it is one JSON object.
 
     Spark stops reading after the first value and ignores whatever follows. A body is exactly one
-    value only if it parses both as an object's member and as an array's sole element.
+    value only if it parses both as an object's member and as an array's sole element. Most bodies
+    are spared the second parse, because nothing follows their only closing brace.
     """
     member = F.from_json(
         F.concat(F.lit('{"members":'), body, F.lit("}")),
@@ -28,7 +30,7 @@ def _members(body: str) -> Column:
         _STRICT_JSON,
     )
     element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<>>", _STRICT_JSON)
-    return F.when(F.array_size(element) == 1, member)
+    return F.when(F.col(body).rlike(_ENDS_AT_FIRST_BRACE) | (F.array_size(element) == 1), member)
 
 
 def _last_text(field: str) -> str:

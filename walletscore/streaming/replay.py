@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from walletscore.operators.skew import ROWS_PER_TASK
+from walletscore.session import SHUFFLE_PARTITIONS, overriding
 from walletscore.sources.storage import FileSystem, scratch_path, scratch_scope
 
 N_BATCHES = 3
@@ -21,6 +23,12 @@ def equal_periods(table: DataFrame, time_column: str, count: int) -> Column:
     return F.expr(f"(unix_micros({time_column}) - {first}L) DIV {(last - first) // count + 1}L")
 
 
+def _state_partitions(table: DataFrame) -> int:
+    """Enough for the table's size. Spark never merges them, and each costs a commit per batch."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, table.count() // ROWS_PER_TASK)
+
+
 class Replay:
     """A table's rows, unchanged, dealt into batches that arrive on a file stream one at a time."""
 
@@ -32,12 +40,14 @@ class Replay:
         dealt.write.partitionBy("batch").parquet(f"{self._folder}/held")
         self._files.make_folder(f"{self._folder}/inbox")
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        self._settings = {SHUFFLE_PARTITIONS: str(_state_partitions(table))}
         self._stream = reader.parquet(f"{self._folder}/inbox")
 
     @contextmanager
     def running(self, start: StartJob) -> Iterator[Callable[[int], None]]:
         """Run a job for the length of a block, given a function that feeds it a batch and waits."""
-        query = start(self._stream)
+        with overriding(self._stream.sparkSession, self._settings):
+            query = start(self._stream)
 
         def deliver(batch: int) -> None:
             held = f"{self._folder}/held/batch={batch}"

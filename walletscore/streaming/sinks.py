@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from walletscore.session import overriding
+
 # No row is ever too late, so state has an entry per key. RocksDB keeps it off the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,13 +36,8 @@ def start_batches(
             rows.write.format("noop").mode("append").save()
         write(batch_no, rows)
 
-    conf = stream.sparkSession.conf
-    unset = [name for name in STATE_DEFAULTS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, STATE_DEFAULTS[name])
-    try:
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    with overriding(spark, settings):
         return writer.option("checkpointLocation", f"{output_path}/checkpoint").start()
-    finally:
-        for name in unset:
-            conf.unset(name)

@@ -12,7 +12,7 @@ from walletscore.operators.incremental import FeatureStore, WindowStore
 from walletscore.operators.labeling import with_labels
 from walletscore.operators.merging import latest_versions
 from walletscore.operators.scoring import as_requests, as_served, probability_of
-from walletscore.session import cached, run_concurrently
+from walletscore.session import cached
 from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
 from walletscore.sources.deliveries import (
     REJECTED_LINE_SCHEMA,
@@ -43,7 +43,6 @@ class DeliveryLoader:
     """Loads delivered CSV lines into a table that holds the latest version of each transaction."""
 
     def __init__(self, spark: SparkSession, output_path: str):
-        self._spark = spark
         self._output_path = output_path
         self._table = UpsertTable(
             spark, f"{output_path}/transactions", _VERSION_SCHEMA, "transaction_id"
@@ -51,15 +50,12 @@ class DeliveryLoader:
         self.rejected = BatchTable(spark, f"{output_path}/rejected_lines", REJECTED_LINE_SCHEMA)
 
     def _load(self, batch_no: int, parsed: DataFrame) -> None:
-        # New lines compete with the stored version, so an older delivery read later does not win.
         with cached(parsed):
+            self.rejected.write(batch_no, rejected_lines(parsed))
+            # New lines compete with the stored version, so an older delivery read later loses.
             new = accepted_lines(parsed).drop("line_no").selectExpr("*", "1L AS deliveries")
             stored = self._table.read(new.select("transaction_id").distinct()).drop(BATCH_NO)
-            writes = [
-                lambda: self._table.upsert(batch_no, latest_versions(stored.unionByName(new))),
-                lambda: self.rejected.write(batch_no, rejected_lines(parsed)),
-            ]
-            run_concurrently(self._spark, writes)
+            self._table.upsert(batch_no, latest_versions(stored.unionByName(new)))
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start on a stream of delivered lines."""
