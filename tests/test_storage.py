@@ -85,6 +85,7 @@ def test_upserts_keep_the_latest_row_and_read_few_folders(spark, tmp_path):
         expected |= {key: (key, text, batch_no) for key, text in rows}
         assert sorted(table.read().collect()) == sorted(expected.values())
     assert all("/batch-6/" in file for file in table.read().inputFiles())
+    assert table.changes(6).collect() == [(4, "d", 6)]
     assert table.read(frame(spark, "key int", [(3,), (9,)])).collect() == [(3, "c", 4)]
     with pytest.raises(ValueError, match="after batch 6"):
         table.upsert(2, frame(spark, schema, []))

@@ -39,7 +39,7 @@ _OPTIONS = {
     "version": {"help": "registered model version", "type": int},
     "job": {"choices": ["score", "monitor", "load", "windows", "labels", "rescore"]},
     "as-of": {
-        "help": "reference instant, in ISO format (default: now)",
+        "help": "the instant that recency and audit rows refer to, in ISO format (default: now)",
         "type": lambda text: as_utc(datetime.fromisoformat(text)),
     },
     "seed": {"type": int, "default": DEFAULT_SEED},

@@ -161,6 +161,6 @@ class FeatureStore:
 
     def read(self, as_of: datetime, touched_by: int | None = None) -> DataFrame:
         """The features of all accounts, or of those one load touched, with their ``last_load``."""
-        keys = None if touched_by is None else self.history.touched_accounts(touched_by)
-        features = with_features(self._totals.read(keys), instant(as_of))
+        totals = self._totals.read() if touched_by is None else self._totals.changes(touched_by)
+        features = with_features(totals, instant(as_of))
         return features.selectExpr(ACCOUNT, *FEATURES, f"int({BATCH_NO}) AS last_load")

@@ -53,10 +53,10 @@ def summarise_customers(log: DataFrame, as_of: datetime) -> DataFrame:
 
 def fraud_rates(log: DataFrame, names: Sequence[str]) -> DataFrame:
     """The fraud rate of each value of each column, and its lift over the whole log's rate."""
-    judged = log.where("fraud_result IN (0, 1)")
-    overall_rate = judged.agg(F.avg("fraud_result")).scalar()
+    with_outcome = log.where("fraud_result IN (0, 1)")
+    overall_rate = with_outcome.agg(F.avg("fraud_result")).scalar()
     return (
-        judged.select("fraud_result", values_as_text(log, names))
+        with_outcome.select("fraud_result", values_as_text(log, names))
         .where("category IS NOT NULL")
         .groupBy("series", "category")
         .agg(F.count("*").alias("txns"), F.sum("fraud_result").alias("frauds"))

@@ -113,6 +113,10 @@ class UpsertTable:
             changed = self._latest(self._batches.read(live).unionByName(changed))
         self._batches.write(batch_no, changed)
 
+    def changes(self, batch_no: int) -> DataFrame:
+        """The rows that one stored batch inserted or replaced."""
+        return self._batches.read([batch_no]).where(F.col(BATCH_NO) == batch_no)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of some keys, each with the ``batch_no`` that wrote it."""
         live = self._live_batches()
