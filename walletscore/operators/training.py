@@ -117,7 +117,6 @@ def fit_grove(
         maxBins=BINS,
         featureSubsetStrategy=str(isqrt(len(training.edges))),
         cacheNodeIds=True,
-        checkpointInterval=-1,
         seed=seed,
     )
     return estimator.fit(training.bundles)
