@@ -76,6 +76,16 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
+def gram_hashes(eights: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each start, given the data's ``eight_bytes``."""
+    hashes = (eights[starts] & _LOW_BYTES[min(length, 8)]) * GOLDEN
+    for offset in range(8, length, 8):
+        hashes ^= hashes >> 32
+        hashes ^= eights[min(offset, length - 8) :][starts]
+        hashes *= GOLDEN
+    return hashes
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, none of which may be empty."""
     counts = (lengths + 7) >> 3
@@ -117,3 +127,15 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
         hashes += padded[offset : offset + firsts[-1]]
     shingles = slots - width + 1
     return scramble(hashes[ranges(firsts[:-1], shingles)]), shingles
+
+
+def distinct_per_text(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's distinct hashes in ascending order, their uses, and how many each text has."""
+    bounds, ordered = bounds_of(counts), hashes.copy()
+    for first, stop in pairwise(bounds.tolist()):
+        ordered[first:stop].sort()
+    fresh = np.ones(len(ordered) + 1, bool)
+    fresh[1:-1] = ordered[1:] != ordered[:-1]
+    fresh[bounds] = True
+    firsts = np.flatnonzero(fresh)
+    return ordered[firsts[:-1]], np.diff(firsts), np.diff(np.searchsorted(firsts, bounds))
