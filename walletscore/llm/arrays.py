@@ -45,6 +45,13 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def matches(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs of equal values, one from each array."""
+    order = np.argsort(right, kind="stable")
+    first, stop = (np.searchsorted(right[order], left, side) for side in ("left", "right"))
+    return owners(stop - first), order[ranges(first, stop - first)]
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the texts' bounds in them. Null is empty."""
     filled = pc.fill_null(texts.cast(pa.large_binary()), b"")

@@ -20,6 +20,7 @@ from walletscore.llm.html_labels import labelled_pages
 from walletscore.llm.tables import as_id, or_empty
 
 _BATCH_BYTES = 4 * 2**20
+_ZONE = 0
 _PAGE_EDGE = Block(UNMARKED, False, 0, 0.0)
 
 
@@ -55,7 +56,8 @@ def _grow(features: np.ndarray, labels: np.ndarray) -> Split | bool:
     ]
     if not splits or not _impurity(labels):
         return bool(labels.mean() >= 0.5)
-    _, feature, threshold = min(splits)
+    # Zones are told apart first: the same counts mean different things in different zones.
+    _, feature, threshold = min([split for split in splits if split[1] == _ZONE] or splits)
     low = features[:, feature] <= threshold
     return Split(feature, threshold, *(_grow(features[side], labels[side]) for side in (low, ~low)))
 

@@ -5,7 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.llm import html_text, mixing, packing, quality, url_filter, vector_search
+from walletscore.llm import (
+    html_text,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    url_filter,
+    vector_search,
+    weighted_minhash,
+)
 from walletscore.llm.additive import AdditiveModel
 from walletscore.llm.tables import as_id, read_corpus_table
 
@@ -57,6 +66,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_inner_products(index, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte passages that an earlier one has, and what it keeps."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).selectExpr(
+        "rest.doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, named by its least id."""
+    return weighted_minhash.duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
     score = quality.quality_score(quality_model(spark, data_dir))
