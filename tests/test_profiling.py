@@ -26,14 +26,15 @@ def histogram(table):
 
 def test_statistics_of_a_worked_example(values):
     quartiles = exact_quartiles(values, ["x"])
-    assert profiling.describe(values, quartiles).first()[1:] == pytest.approx(
+    assert profiling.describe(quartiles).of(values).first()[1:] == pytest.approx(
         (5, 22, 43.617657, 1, 2, 3, 4, 100)
     )
-    assert profiling.shape_moments(values, ["x"]).first()[2:4] == pytest.approx(
+    assert profiling.shape_moments(["x"]).of(values).first()[2:4] == pytest.approx(
         (2.232396, 4.986866)
     )
     assert distributions.box_plots(values, quartiles).first()[4:] == (-1, 7, 1, 4, 1)
-    assert profiling.missing_values(profiling.overview(values)).first() == ("x", 1, 16.67)
+    overview = profiling.overview(values.schema).of(values)
+    assert profiling.missing_values(overview).first() == ("x", 1, 16.67)
     filled = {no: row["n_values"] for no, row in histogram(values).items() if row["n_values"]}
     assert filled == {1: 2, 2: 2, 50: 1}
 
@@ -45,16 +46,16 @@ def test_a_value_on_an_edge_opens_the_next_bin(spark):
 
 def test_a_constant_column(spark):
     table = spark.range(0, 1000, 1, 7).selectExpr("0.1D AS x", "id AS y")
-    assert profiling.describe(table, exact_quartiles(table, ["x"])).first().std == 0
-    assert profiling.shape_moments(table, ["x"]).first()[2:4] == (0, 0)
+    assert profiling.describe(exact_quartiles(table, ["x"])).of(table).first().std == 0
+    assert profiling.shape_moments(["x"]).of(table).first()[2:4] == (0, 0)
     assert histogram(table)[26] | {"bin_low": 0.1, "n_values": 1000} == histogram(table)[26]
-    matrix = {(a, b): r for a, b, _, r in profiling.correlations(table, ["x", "y"]).collect()}
+    matrix = {(a, b): r for a, b, _, r in profiling.correlations(["x", "y"]).of(table).collect()}
     assert matrix == {("x", "x"): None, ("x", "y"): None, ("y", "x"): None, ("y", "y"): 1}
 
 
 def test_equally_strong_pairs_collapse_unless_asked_for(spark):
     table = spark.range(10).selectExpr("id AS a", "-id AS b", "id * id AS c")
-    matrix = profiling.correlations(table, table.columns)
+    matrix = profiling.correlations(table.columns).of(table)
     collapsed = profiling.strongest_correlations(matrix).collect()
     by_pair = profiling.strongest_correlations(matrix, distinct_pairs=True).collect()
     assert [row.col_a + row.col_b for row in sorted(collapsed)] == ["aa", "ac"]

@@ -12,6 +12,7 @@ from walletscore.operators import distributions, profiling
 from walletscore.operators.columns import (
     CATEGORY_COLUMNS,
     MONEY_COLUMNS,
+    in_one_pass,
     numeric_columns,
     present_columns,
 )
@@ -39,30 +40,34 @@ _DIGEST_PARTS = {
 }
 
 
-def _tables_from_log(log: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def _statistics(log: DataFrame) -> dict[str, DataFrame]:
+    """After the quartiles, one pass gives all whole-table aggregates and one the distributions."""
     numeric = numeric_columns(log)
-    money = [name for name in MONEY_COLUMNS if name in numeric]
-    quartiles, ranges = run_concurrently(
-        log.sparkSession,
-        [lambda: exact_quartiles(log, numeric), lambda: distributions.value_ranges(log, money)],
-    )
-    tables = {
-        "overview": profiling.overview(log),
-        "preview": profiling.preview(log, present_columns(log, ARRIVAL_ORDER) or log.columns),
-    }
+    quartiles = exact_quartiles(log, numeric)
+    reports = {"overview": profiling.overview(log.schema)}
+    if numeric:
+        reports["summary_statistics"] = profiling.describe(quartiles)
+        reports["skew_kurtosis"] = profiling.shape_moments(numeric)
+        reports["correlations"] = profiling.correlations(numeric)
+    tables = in_one_pass(log, reports)
+    tables["missing_values"] = profiling.missing_values(tables["overview"])
     if numeric:
-        tables["summary_statistics"] = profiling.describe(log, quartiles)
-        tables["skew_kurtosis"] = profiling.shape_moments(log, numeric)
-        tables["correlations"] = profiling.correlations(log, numeric)
-    if money:
-        tables["histograms"] = distributions.histograms(log, ranges)
-        tables["log_histograms"] = distributions.log_histograms(log, ranges)
-        tables["box_plots"] = distributions.box_plots(log, {x: quartiles[x] for x in money})
+        tables["top_correlations"] = profiling.strongest_correlations(tables["correlations"])
+    if money := {name: quartiles[name] for name in MONEY_COLUMNS if name in numeric}:
+        extremes = tables["summary_statistics"].select("column_name", "min_value", "max_value")
+        ranges = {name: (low, high) for name, low, high in extremes.collect() if money.get(name)}
+        tables |= distributions.all_distributions(log, ranges, money)
+    return tables
+
+
+def _listings(log: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The tables that sort or group the log, each in a pass of its own."""
+    tables = {"preview": profiling.preview(log, present_columns(log, ARRIVAL_ORDER) or log.columns)}
     if categories := present_columns(log, CATEGORY_COLUMNS):
         tables["top_values"] = profiling.most_frequent(log, categories)
     if present_columns(log, ("account_id", "customer_id")):
         # In a file of inferred types, one dirty field can leave a money column as text.
-        mistyped = set(MONEY_COLUMNS) - set(money)
+        mistyped = set(MONEY_COLUMNS) - set(numeric_columns(log))
         tables["customer_summary"] = summarise_customers(log.drop(*mistyped), as_of)
     return tables
 
@@ -83,10 +88,8 @@ def profile_log(log: DataFrame, output_path: str, as_of: datetime) -> DataFrame:
 
     Numeric columns are chosen by type. Tables whose columns the log lacks are left out.
     """
-    tables = write_tables(_tables_from_log(log, as_of), output_path)
-    derived = {"missing_values": profiling.missing_values(tables["overview"])}
-    if "correlations" in tables:
-        derived["top_correlations"] = profiling.strongest_correlations(tables["correlations"])
-    if customers := tables.get("customer_summary"):
-        derived["customer_preview"] = profiling.preview(customers, customers.columns[:1])
-    return write_tables(derived | {"digest": _digest(tables)}, output_path)["digest"]
+    steps = [lambda: _statistics(log), lambda: write_tables(_listings(log, as_of), output_path)]
+    small, written = run_concurrently(log.sparkSession, steps)
+    if customers := written.get("customer_summary"):
+        small["customer_preview"] = profiling.preview(customers, customers.columns[:1])
+    return write_tables({"digest": _digest(small | written)} | small, output_path)["digest"]

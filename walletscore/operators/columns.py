@@ -1,6 +1,7 @@
 """Choosing the columns to profile, and building reports that have a row per column."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from walletscore.functions.constants import constant
 from walletscore.functions.numeric import present_value
+from walletscore.sources.storage import materialize
 
 # The log's money columns and its categorical columns.
 MONEY_COLUMNS = ("amount", "value")
@@ -33,10 +35,31 @@ def present_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if name in frame.columns]
 
 
-def row_per_column(
-    frame: DataFrame, names: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
-    """Take every column's aggregate ``measures`` in one pass; give a row per ``column_name``."""
+Measures = Callable[[str], Mapping[str, Column]]
+
+
+@dataclass(frozen=True, eq=False)
+class Report:
+    """A small table in two steps, so that several can share one pass over their input.
+
+    ``rows`` is an aggregate that gives an array of structs, and ``finish`` goes on from those.
+    """
+
+    rows: Column
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def of(self, frame: DataFrame) -> DataFrame:
+        return self.finish(frame.agg(self.rows.alias("rows")).select(F.inline("rows")))
+
+
+def in_one_pass(frame: DataFrame, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
+    """The reports by name. The frame is read once, now."""
+    row = materialize(frame.agg(*(report.rows.alias(name) for name, report in reports.items())))
+    return {name: report.finish(row.select(F.inline(name))) for name, report in reports.items()}
+
+
+def per_column(names: Sequence[str], measures: Measures) -> Column:
+    """An array with a struct for each ``column_name`` and its aggregate ``measures``."""
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -44,7 +67,12 @@ def row_per_column(
         )
         for name in names
     ]
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return F.array(*rows)
+
+
+def row_per_column(frame: DataFrame, names: Sequence[str], measures: Measures) -> DataFrame:
+    """Take every column's aggregate ``measures`` in one pass; give a row per ``column_name``."""
+    return Report(per_column(names, measures)).of(frame)
 
 
 def name_at(names: Sequence[str], position: str = "series") -> Column:

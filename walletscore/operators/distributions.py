@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.constants import constant, small_frame
 from walletscore.functions.numeric import finite, finite_values
-from walletscore.operators.columns import row_per_column
+from walletscore.operators.columns import name_at, row_per_column
 from walletscore.operators.quantiles import Quartiles, as_written
+from walletscore.sources.storage import materialize
 
 BINS = 50
 
@@ -20,6 +21,7 @@ LOG_OFFSET = 1e-6
 _QUARTILES_SCHEMA = ", ".join(f"{field.name} double" for field in fields(Quartiles))
 
 Ranges = dict[str, tuple[float, float]]
+Edges = dict[str, list[float]]
 
 
 def value_ranges(frame: DataFrame, names: Sequence[str]) -> Ranges:
@@ -36,48 +38,66 @@ def _bin_edges(low: float, high: float, bins: int) -> list[float]:
     return [float(first + (last - first) * edge / bins) for edge in range(bins + 1)]
 
 
-def histograms(frame: DataFrame, ranges: Ranges, bins: int = BINS) -> DataFrame:
-    """Count each column's values in equal-width bins over its range, empty bins included.
+def _all_edges(ranges: Ranges, bins: int) -> Edges:
+    return {name: _bin_edges(low, high, bins) for name, (low, high) in ranges.items()}
 
-    Bins are numbered from 1 and cover ``[bin_low, bin_high)``; the last also holds its upper end.
-    """
-    edges = {name: _bin_edges(low, high, bins) for name, (low, high) in ranges.items()}
+
+def _with_bin(values: DataFrame, x: str, edges: Edges, bins: int, name: str) -> DataFrame:
+    """Add the bin of a column of ``finite_values``, whose series are those of the edges."""
+    # Division finds the bin up to rounding; comparing with the edges settles it.
+    guess = f"int(try_divide({x} - edges[0], edges[{bins}] - edges[0]) * {bins})"
+    settled = f"guess + 1 + int({x} >= edges[guess + 1]) - int({x} < edges[guess])"
+    return (
+        values.withColumn("edges", _of_series([*edges.values()], "array<double>"))
+        .withColumn("guess", F.expr(f"least({guess}, {bins - 1})"))
+        .withColumn(name, F.expr(f"greatest(1, least({settled}, {bins}))"))
+    )
+
+
+def _of_series(values: list, data_type: str) -> Column:
+    return F.get(constant(values, f"array<{data_type}>"), "series")
+
+
+def _histogram_table(counts: DataFrame, edges: Edges) -> DataFrame:
     layout = [
         {"series": series, "column_name": name, "bin": no, "bin_low": low, "bin_high": high}
         for series, (name, own) in enumerate(edges.items())
         for no, (low, high) in enumerate(zip(own, own[1:], strict=False), start=1)
     ]
     schema = "series int, column_name string, bin int, bin_low double, bin_high double"
-    # Division finds the bin up to rounding; comparing with the edges settles it.
-    guess = f"int(try_divide(x - edges[0], edges[{bins}] - edges[0]) * {bins})"
-    settled = "guess + 1 + int(x >= edges[guess + 1]) - int(x < edges[guess])"
-    counts = (
-        finite_values(frame, list(edges))
-        .withColumn("edges", F.get(constant([*edges.values()], "array<array<double>>"), "series"))
-        .withColumn("guess", F.expr(f"least({guess}, {bins - 1})"))
-        .groupBy("series", F.expr(f"greatest(1, least({settled}, {bins})) AS bin"))
-        .count()
-    )
     return (
-        small_frame(frame.sparkSession, layout, schema)
+        small_frame(counts.sparkSession, layout, schema)
         .join(counts, ["series", "bin"], "left")
         .selectExpr("column_name", "bin", "bin_low", "bin_high", "coalesce(count, 0) AS n_values")
     )
 
 
-def shifted_log(name: str, minimum: float | None) -> Column:
+def histograms(frame: DataFrame, ranges: Ranges, bins: int = BINS) -> DataFrame:
+    """Count each column's values in equal-width bins over its range, empty bins included.
+
+    Bins are numbered from 1 and cover ``[bin_low, bin_high)``; the last also holds its upper end.
+    """
+    edges = _all_edges(ranges, bins)
+    binned = _with_bin(finite_values(frame, list(edges)), "x", edges, bins, "bin")
+    return _histogram_table(binned.groupBy("series", "bin").count(), edges)
+
+
+def shifted_log(name: str, minimum: Column | float | None) -> Column:
     """The logarithm of a column after shifting it, so that it admits negative values too."""
     return F.log(1 + (finite(name) - F.lit(minimum)) + LOG_OFFSET)
 
 
-def log_histograms(frame: DataFrame, ranges: Ranges, bins: int = BINS) -> DataFrame:
-    """``histograms`` on the ``shifted_log`` scale, which spreads out a long-tailed column."""
-    mapped = frame.select([shifted_log(name, low).alias(name) for name, (low, _) in ranges.items()])
-    mapped_ranges = {
+def _log_ranges(ranges: Ranges) -> Ranges:
+    return {
         name: (log(1 + LOG_OFFSET), log(1 + (high - low) + LOG_OFFSET))
         for name, (low, high) in ranges.items()
     }
-    return histograms(mapped, mapped_ranges, bins)
+
+
+def log_histograms(frame: DataFrame, ranges: Ranges, bins: int = BINS) -> DataFrame:
+    """``histograms`` on the ``shifted_log`` scale, which spreads out a long-tailed column."""
+    mapped = frame.select([shifted_log(name, low).alias(name) for name, (low, _) in ranges.items()])
+    return histograms(mapped, _log_ranges(ranges), bins)
 
 
 def quartiles_literal(quartiles: Quartiles | None) -> Column:
@@ -91,6 +111,16 @@ def is_outlier(name: str, quartiles: Quartiles | None) -> Column:
     return ~finite(name).between(box["lower_fence"], box["upper_fence"])
 
 
+def _box_table(measured: DataFrame) -> DataFrame:
+    return measured.selectExpr(
+        "column_name",
+        "box.*",
+        "least(lowest, box.q1) AS lower_whisker",
+        "greatest(highest, box.q3) AS upper_whisker",
+        "zeroifnull(outliers) AS outliers",
+    )
+
+
 def box_plots(frame: DataFrame, quartiles: Mapping[str, Quartiles | None]) -> DataFrame:
     """Each column's quartiles, fences, whiskers and number of outliers.
 
@@ -107,13 +137,40 @@ def box_plots(frame: DataFrame, quartiles: Mapping[str, Quartiles | None]) -> Da
             "outliers": F.count_if(outside),
         }
 
-    return row_per_column(frame, list(quartiles), measures).selectExpr(
-        "column_name",
-        "box.*",
-        "least(lowest, box.q1) AS lower_whisker",
-        "greatest(highest, box.q3) AS upper_whisker",
-        "outliers",
-    )
+    return _box_table(row_per_column(frame, list(quartiles), measures))
+
+
+def all_distributions(
+    frame: DataFrame, ranges: Ranges, quartiles: Mapping[str, Quartiles | None], bins: int = BINS
+) -> dict[str, DataFrame]:
+    """``histograms``, ``log_histograms`` and ``box_plots`` by name. The frame is read once, now."""
+    names = list(ranges)
+    edges, log_edges = _all_edges(ranges, bins), _all_edges(_log_ranges(ranges), bins)
+    minimum = _of_series([low for low, _ in ranges.values()], "double")
+    box = _of_series([asdict(quartiles[name]) for name in names], f"struct<{_QUARTILES_SCHEMA}>")
+    inside = F.col("x").between(box["lower_fence"], box["upper_fence"]).alias("inside")
+    values = finite_values(frame, names).withColumn("log_x", shifted_log("x", minimum))
+    binned = _with_bin(_with_bin(values, "x", edges, bins, "even"), "log_x", log_edges, bins, "log")
+    extent = ("count(*) AS n", "min(x) AS low", "max(x) AS high")
+    cells = materialize(binned.groupBy("series", "even", "log", inside).agg(*map(F.expr, extent)))
+
+    def counts(scale: str) -> DataFrame:
+        return cells.groupBy("series", F.col(scale).alias("bin")).agg(F.sum("n").alias("count"))
+
+    def measures(name: str) -> dict[str, Column]:
+        own = name_at(names) == name
+        return {
+            "box": quartiles_literal(quartiles[name]),
+            "lowest": F.min(F.when(own & F.col("inside"), F.col("low"))),
+            "highest": F.max(F.when(own & F.col("inside"), F.col("high"))),
+            "outliers": F.sum(F.when(own & ~F.col("inside"), F.col("n"))),
+        }
+
+    return {
+        "histograms": _histogram_table(counts("even"), edges),
+        "log_histograms": _histogram_table(counts("log"), log_edges),
+        "box_plots": _box_table(row_per_column(cells, list(quartiles), measures)),
+    }
 
 
 def outlier_rows(

@@ -4,15 +4,14 @@ Statistics skip null, NaN and infinite values, and count repeated rows.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
-from walletscore.functions.constants import small_frame
 from walletscore.functions.numeric import finite, present_value, quoted
-from walletscore.operators.columns import name_at, report_rank, row_per_column, values_as_text
+from walletscore.operators.columns import Report, name_at, per_column, report_rank, values_as_text
 from walletscore.operators.distributions import quartiles_literal
 from walletscore.operators.quantiles import Quartiles
 
@@ -20,21 +19,21 @@ TOP_K = 20
 PREVIEW_ROWS = 5
 
 
-def overview(frame: DataFrame) -> DataFrame:
+def overview(schema: StructType) -> Report:
     """Each column's position, type and number of filled values, with the table's shape."""
 
     def measures(name: str) -> dict[str, Column]:
-        field = frame.schema[name]
+        field = schema[name]
         return {
-            "column_no": F.lit(frame.columns.index(name) + 1),
+            "column_no": F.lit(schema.names.index(name) + 1),
             "data_type": F.lit(field.dataType.simpleString()),
             "is_numeric": F.lit(isinstance(field.dataType, NumericType)),
             "non_missing": F.count(present_value(field)),
             "total_rows": F.count("*"),
         }
 
-    columns = row_per_column(frame, frame.columns, measures)
-    return columns.withColumn("total_columns", F.lit(len(frame.columns)))
+    total = F.lit(len(schema)).alias("total_columns")
+    return Report(per_column(schema.names, measures), lambda rows: rows.select("*", total))
 
 
 def missing_values(table_overview: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def sample_std(values: Column) -> Column:
     return _zero_if_constant(values, F.stddev_samp(values), 2)
 
 
-def describe(frame: DataFrame, quartiles: Mapping[str, Quartiles | None]) -> DataFrame:
+def describe(quartiles: Mapping[str, Quartiles | None]) -> Report:
     """Count, mean, spread and extremes of each column in ``quartiles``, beside its quartiles."""
 
     def measures(name: str) -> dict[str, Column]:
@@ -77,13 +76,12 @@ def describe(frame: DataFrame, quartiles: Mapping[str, Quartiles | None]) -> Dat
             "max_value": F.max(values),
         }
 
-    return row_per_column(frame, list(quartiles), measures).select(
-        *("column_name", "n_values", "mean", "std", "min_value"),
-        *("box.q1", "box.median", "box.q3", "max_value"),
-    )
+    columns = ["column_name", "n_values", "mean", "std", "min_value"]
+    columns += ["box.q1", "box.median", "box.q3", "max_value"]
+    return Report(per_column(list(quartiles), measures), lambda rows: rows.select(columns))
 
 
-def shape_moments(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+def shape_moments(names: Sequence[str]) -> Report:
     """Sample skewness and excess kurtosis (G1 and G2 of Joanes and Gill), most skewed first."""
 
     def measures(name: str) -> dict[str, Column]:
@@ -97,17 +95,18 @@ def shape_moments(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
     skewness = "g1 * sqrt(n * (n - 1)) / (n - 2)"
     kurtosis = "((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))"
-    return (
-        row_per_column(frame, names, measures)
-        .withColumn("n", F.expr("double(n_values)"))
-        .selectExpr(
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        moments = rows.withColumn("n", F.expr("double(n_values)")).selectExpr(
             "column_name",
             "n_values",
             f"CASE WHEN n >= 3 THEN if(is_constant, 0D, {skewness}) END AS skewness",
             f"CASE WHEN n >= 4 THEN if(is_constant, 0D, {kurtosis}) END AS kurtosis",
         )
-        .withColumn("skew_rank", report_rank(F.desc_nulls_last("skewness"), "column_name"))
-    )
+        rank = report_rank(F.desc_nulls_last("skewness"), "column_name")
+        return moments.withColumn("skew_rank", rank)
+
+    return Report(per_column(names, measures), corrected)
 
 
 def most_frequent(frame: DataFrame, names: Sequence[str], top: int = TOP_K) -> DataFrame:
@@ -127,37 +126,26 @@ def most_frequent(frame: DataFrame, names: Sequence[str], top: int = TOP_K) -> D
     )
 
 
-def correlations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+def correlations(names: Sequence[str]) -> Report:
     """Pearson's r for every ordered pair of columns, over the rows where both are finite.
 
     It is null where either column is constant on those rows. Spark's ``corr`` would raise there.
     """
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    sides = ", ".join(f"struct(x{a} AS a, x{b} AS b)" for a, b in pairs)
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    measured = (
-        frame.select(*(finite(name).alias(f"x{at}") for at, name in enumerate(names)))
-        .selectExpr(f"posexplode(array({sides})) AS (pair, sides)")
-        .select("pair", "sides.*")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr(f"CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN {pearson} END AS r"),
-        )
-    )
-    cells = [
-        {"pair": pair, "col_a": names[row], "col_b": names[column]}
-        for pair, (a, b) in enumerate(pairs)
-        for row, column in sorted({(a, b), (b, a)})
-    ]
-    matrix = small_frame(frame.sparkSession, cells, "pair int, col_a string, col_b string")
-    return matrix.join(measured, "pair", "left").selectExpr(
-        "col_a",
-        "col_b",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        "if(col_a = col_b OR abs(r) > 1, signum(r), r) AS r",
-    )
+
+    def pair(col_a: str, col_b: str) -> Column:
+        a, b = finite(col_a), finite(col_b)
+        a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+        varying = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        r = F.when(varying, 1.0 if col_a == col_b else pearson)
+        sides = F.lit(col_a).alias("a"), F.lit(col_b).alias("b")
+        return F.struct(*sides, F.count(a).alias("n_pairs"), r.alias("r"))
+
+    def mirrored(rows: DataFrame) -> DataFrame:
+        orders = "array_distinct(array(struct(a AS col_a, b AS col_b), struct(b col_a, a col_b)))"
+        return rows.selectExpr(f"inline({orders})", "n_pairs", "if(abs(r) > 1, signum(r), r) AS r")
+
+    return Report(F.array(*starmap(pair, combinations_with_replacement(names, 2))), mirrored)
 
 
 def strongest_correlations(

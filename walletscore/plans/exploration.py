@@ -23,7 +23,8 @@ def log_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's shape, and each column's type and filled count."""
-    return profiling.overview(_log_as_stored(spark, data_dir))
+    log = _log_as_stored(spark, data_dir)
+    return profiling.overview(log.schema).of(log)
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +40,13 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column."""
     log = read_log(spark, data_dir)
-    return profiling.describe(log, exact_quartiles(log, numeric_columns(log)))
+    return profiling.describe(exact_quartiles(log, numeric_columns(log))).of(log)
 
 
 def skew_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns ranked by sample skewness, with their excess kurtosis."""
     log = read_log(spark, data_dir)
-    return profiling.shape_moments(log, numeric_columns(log))
+    return profiling.shape_moments(numeric_columns(log)).of(log)
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def shifted_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns."""
     log = read_log(spark, data_dir)
-    return profiling.correlations(log, numeric_columns(log))
+    return profiling.correlations(numeric_columns(log)).of(log)
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
