@@ -65,11 +65,14 @@ def test_the_seed_and_not_the_layout_decides_the_fit(spark):
     assert fitted_clusters(accounts, seed=5) == fitted_clusters(accounts.repartition(3), seed=5)
 
 
-def test_the_summary_stays_bounded_and_counts_every_point(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_SUMMARY_CELLS", 100)
-    summary = kmeans.Summary.of(spark.range(5000).selectExpr("randn(1) AS x", "randn(99) AS y"))
-    assert len(summary.weights) <= 100
-    assert summary.weights.sum() == 5000
+def test_the_summary_is_one_bounded_grid_at_every_size(spark):
+    def summary(copies: int) -> kmeans.Summary:
+        rows = spark.range(5000 * copies).selectExpr("id % 5000 AS no")
+        return kmeans.Summary.of(rows.selectExpr("tan(no) AS x", "pow(sin(no * no), -9) AS y"), 10)
+
+    once, many = summary(1), summary(40)
+    assert len(once.weights) <= 100 and once.weights.sum() == 5000
+    assert (many.weights == 40 * once.weights).all()
 
 
 def test_ties_go_to_the_lowest_cluster_and_an_empty_cluster_stays(spark):

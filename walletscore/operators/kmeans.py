@@ -16,7 +16,9 @@ from walletscore.functions.constants import constant
 
 MAX_ROUNDS = 300
 TOLERANCE = 1e-4
-MAX_SUMMARY_CELLS = 20_000
+
+# Three coordinates give a summary of at most 110,592 cells, whatever the points.
+CELLS_PER_AXIS = 48
 
 # Squared distances below this are rounding noise between equal points.
 _SAME_POINT = 1e-24
@@ -132,13 +134,12 @@ class Summary:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, points: DataFrame, cells_per_unit: float = 16) -> "Summary":
-        """Cells widen away from the origin, and all widen until ``MAX_SUMMARY_CELLS`` suffice."""
-        cell = [f"floor(signum({x}) * log1p(abs({x})) * {cells_per_unit}D)" for x in points.columns]
+    def of(cls, points: DataFrame, cells_per_axis: int = CELLS_PER_AXIS) -> "Summary":
+        """One fixed grid for standardised points. Its cells widen outwards, the last without end."""
+        place = (f"(0.5D + {x} / (3 + 2 * abs({x})))" for x in points.columns)
+        cell = [f"least(floor({x} * {cells_per_axis}), {cells_per_axis - 1})" for x in place]
         cells = points.groupBy(*map(F.expr, cell)).agg(F.count("*"), *map(F.avg, points.columns))
-        table = cells.limit(MAX_SUMMARY_CELLS + 1).toArrow()
-        if table.num_rows > MAX_SUMMARY_CELLS:
-            return cls.of(points, cells_per_unit / 2)
+        table = cells.toArrow()
         table = table.sort_by([(name, "ascending") for name in table.column_names[: len(cell)]])
         weights, *means = (column.to_numpy() for column in table.columns[len(cell) :])
         return cls(np.column_stack(means), weights.astype(float))
