@@ -1,3 +1,5 @@
+from random import Random
+
 import pyarrow.parquet as pq
 
 from tests import brute_force
@@ -107,6 +109,38 @@ def test_request_verdicts_worked_out_by_hand(spark):
     assert {row.sent: (row.errors, row.amount_mean, row.threshold) for row in rows} == verdicts
 
 
+def test_no_size_of_an_unknown_member_matters_and_no_fragment_passes(spark):
+    fields = '"amount_mean":1,"max_velocity":2,"avg_momentum":3'
+    long_key = '"' + 'k\\"' * 30_000
+    errors = {
+        f'null,"members":{{{fields}}}': "body",
+        f'{{{fields}}},"members":{{{fields}}}': "body",
+        f'{{{long_key}":1,"note":{{{long_key}" : []}},{fields}}}': None,
+        f'{{{long_key}\\x":1,{fields}}}': "body",
+        f'{{"note":{"[" * 5000}{"]" * 5000},{fields}}}': None,
+        f'{{"note":"{"x" * 21_000_000}",{fields}}}': None,
+    }
+    rows = validate_bodies(frame(spark, "no int, body string", enumerate(errors)))
+    assert sorted(rows.select("no", "errors").collect()) == list(enumerate(errors.values()))
+
+
+def test_randomly_damaged_bodies_get_the_verdict_of_another_json_parser(spark):
+    rng = Random(0)
+    scraps = [*'{}[]",: \n\\\'0-e.', "null", "NaN", '"members":', '"threshold":', '"a":{}', "\x0b"]
+    bodies = ["{}", " { } ", "[]", "{,}", '{"corrupt":1}']
+    for _ in range(6000):
+        parts = '{ "amount_mean" : 1 , "max_velocity" : "2" , "avg_momentum" : 3e1 }'.split()
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(parts) + 1)
+            parts[at : at + rng.randrange(2)] = rng.choices(scraps, k=rng.randrange(3))
+        bodies.append("".join(parts))
+    found = by_key(validate_bodies(frame(spark, "no int, body string", enumerate(bodies))), "no")
+    assert sum(row["accepted"] for row in found.values()) > 300
+    for no, body in enumerate(bodies):
+        expected = brute_force.validate(body)
+        assert {name: found[no][name] for name in expected} == expected, body
+
+
 def test_validation_agrees_with_another_json_parser(spark, any_book):
     expected = brute_force.validated_requests(any_book)
     actual = by_key(validate_requests(spark, any_book), "request_id")

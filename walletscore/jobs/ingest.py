@@ -13,7 +13,7 @@ from walletscore.sources.deliveries import (
     read_delivery_files,
     rejected_lines,
 )
-from walletscore.sources.requests import accepted_requests, rejected_requests, validate_bodies
+from walletscore.sources.requests import accepted_requests, distinct_requests, rejected_requests
 from walletscore.sources.storage import materialize, scratch_scope, write_table, write_tables
 from walletscore.sources.tables import SCHEMAS, read_as
 
@@ -63,7 +63,7 @@ def ingest_requests(requests: DataFrame, output_path: str) -> tuple[DataFrame, D
 
     Requests that were delivered again are exact copies, and count once.
     """
-    validated = materialize(validate_bodies(requests.distinct()))
+    validated = materialize(distinct_requests(requests))
     tables = {
         "accepted_requests": accepted_requests(validated),
         "rejected_requests": rejected_requests(validated),

@@ -7,46 +7,58 @@ from walletscore.functions.structs import fields_of
 from walletscore.vocabulary import DEFAULT_THRESHOLD, REQUEST_FIELDS
 
 _JSON_NUMBER = r"\A *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
-_ENDS_AT_FIRST_BRACE = r"\A[^}]*+\}\s*\z"
+_ONE_FLAT_OBJECT = r"\A\s*\{[^}]*+\}\s*\z"
 
-_STRICT_JSON = {
+UNLIMITED_JSON = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT_JSON = UNLIMITED_JSON | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# No option lifts the parser's limit on the length of a key, which lies well above this.
+_LONG_KEY = 10_000
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = rf'"(?:[^"\\]|\\.){{0,{_LONG_KEY}}}+"'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*:)|{_SHORT_STRING})*+)({_STRING})'
 
-def _members(body: str) -> Column:
-    """The top-level members of a body as a map of texts; null unless it is one JSON object.
+
+def _prepared(body: Column) -> Column:
+    """The body with the default threshold as its first member, and overlong keys made values.
+
+    Neither step changes whether the body is valid. A threshold of its own comes later, and wins.
+    """
+    short_keys = F.regexp_replace(body, _NEXT_LONG_KEY, '$1"":$2,""')
+    parsable = F.when(F.octet_length(body) > _LONG_KEY, short_keys).otherwise(body)
+    return F.regexp_replace(parsable, r'\A\s*+\{(?=\s*")', f'$0"threshold":{DEFAULT_THRESHOLD},')
+
+
+def _members(body: Column) -> Column:
+    """The last text of each request field in a body; null unless it is one JSON object.
 
     Spark stops reading after the first value and ignores whatever follows. A body is exactly one
     value only if it parses both as an object's member and as an array's sole element. Most bodies
-    are spared the second parse, because nothing follows their only closing brace.
+    are spared the second parse, because they run from an opening brace to their only closing one.
     """
+    fields = ", ".join(f"{field} string" for field in REQUEST_FIELDS)
     member = F.from_json(
-        F.concat(F.lit('{"members":'), body, F.lit("}")),
-        "members map<string,string>, corrupt string",
+        F.concat(F.lit('{"members":'), _prepared(body), F.lit("}")),
+        f"members struct<{fields}>, corrupt string",
         _STRICT_JSON,
     )
-    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<>>", _STRICT_JSON)
-    return F.when(F.col(body).rlike(_ENDS_AT_FIRST_BRACE) | (F.array_size(element) == 1), member)
-
-
-def _last_text(field: str) -> str:
-    """SQL for the text of the last member with that key; the map keeps repeated keys in order."""
-    position = f"array_position(reverse(map_keys(members)), '{field}')"
-    return f"get(map_values(members), size(members) - int({position}))"
+    listed = F.concat(F.lit("["), _prepared(body), F.lit("]"))
+    elements = F.from_json(listed, "array<struct<>>", _STRICT_JSON)
+    return F.when(body.rlike(_ONE_FLAT_OBJECT) | (F.array_size(elements) == 1), member)
 
 
 def _valid_number(field: str) -> str:
     """SQL for the field's text as a double, null unless it is a number in the field's range."""
-    number = f"try_cast({field} AS double)"
-    is_number = f"{field} RLIKE r'{_JSON_NUMBER}'"
+    number = f"try_cast(members.{field} AS double)"
+    is_number = f"members.{field} RLIKE r'{_JSON_NUMBER}'"
     if field != "threshold":
         return f"CASE WHEN {is_number} AND abs({number}) < double('inf') THEN {number} END"
     return f"""CASE
-        WHEN NOT map_contains_key(members, 'threshold') THEN {DEFAULT_THRESHOLD}D
+        WHEN NOT contains(body, '"') THEN {DEFAULT_THRESHOLD}D
         WHEN {is_number} AND {number} BETWEEN 0 AND 1 THEN {number}
     END"""
 
@@ -60,7 +72,6 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     values, and only rejected ones keep their body. Works on streams too.
     """
     carried = [name for name in requests.columns if name != "body"]
-    texts = [f"{_last_text(field)} AS {field}" for field in REQUEST_FIELDS]
     numbers = ", ".join(f"{_valid_number(field)} AS valid_{field}" for field in REQUEST_FIELDS)
     failing = ", ".join(f"if(valid_{field} IS NULL, '{field}', NULL)" for field in REQUEST_FIELDS)
     errors = f"""CASE
@@ -68,8 +79,7 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
         ELSE nullif(concat_ws(',', {failing}), '')
     END"""
     return (
-        requests.select("*", fields_of(_members("body")))
-        .selectExpr("*", *texts)
+        requests.select("*", fields_of(_members(F.col("body"))))
         .select("*", fields_of(F.expr(f"struct({numbers})")))
         .withColumn("errors", F.expr(errors))
         .selectExpr(
@@ -82,6 +92,11 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     )
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """``validate_bodies``, with copies of a request counted once. No accepted body is shuffled."""
+    return validate_bodies(requests).distinct()
+
+
 def accepted_requests(validated: DataFrame) -> DataFrame:
     """The requests that can be scored, as typed rows."""
     return validated.where("accepted").drop("accepted", "errors", "body")
