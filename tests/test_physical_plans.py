@@ -6,7 +6,7 @@ import pytest
 
 from walletscore.plans import decisions, exploration, features
 from walletscore.sources.deliveries import accepted_lines, parse_lines
-from walletscore.sources.requests import accepted_requests, validate_bodies
+from walletscore.sources.requests import accepted_requests, distinct_requests, validate_bodies
 from walletscore.sources.tables import read_table
 
 
@@ -66,3 +66,31 @@ def test_filtering_parsed_text_does_not_parse_it_again(spark, small_book, plan_o
 
 def test_top_values_are_cut_before_a_column_is_gathered(spark, small_book, plan_of):
     assert "row_number(), 20, Partial" in plan_of(exploration.top_value_counts(spark, small_book))
+
+
+def test_only_rejected_bodies_are_shuffled(spark, small_book, plan_of):
+    requests = distinct_requests(read_table(spark, small_book, "score_requests"))
+    tree = plan_of(requests).partition("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.index("Exchange") < tree.index("Generate")
+    assert requests.where("accepted AND body IS NOT NULL").isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("analysis", "reader", "most"),
+    [
+        (exploration.log_profile_report, "_log_as_stored", 7),
+        (features.account_features, "read_log", 4),
+    ],
+)
+def test_the_log_is_read_only_a_few_times(spark, small_book, monkeypatch, analysis, reader, most):
+    scans, log = spark.sparkContext.accumulator(0), read_table(spark, small_book, "txn_log")
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    counted = log.coalesce(1).mapInArrow(counting, log.schema)
+    monkeypatch.setattr(f"{analysis.__module__}.{reader}", lambda *_: counted)
+    analysis(spark, small_book).collect()
+    assert 0 < scans.value <= most

@@ -27,6 +27,7 @@ from walletscore.functions.temporal import DAY_MICROS
 from walletscore.operators.running import with_cuts_passed, with_slices
 from walletscore.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
 from walletscore.session import parallelism
+from walletscore.sources.storage import materialize
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
 MAX_LANES = 65_536
@@ -162,7 +163,8 @@ def windows_across_tasks(
     rows: DataFrame, windows: Sequence[TrailingWindow], hot: HotKeys
 ) -> DataFrame:
     """Windows for the rows of hot accounts, however large. The rows must be ``in_micros``."""
-    measures = _measures(windows)
+    # They are needed three times, and stored on their own they are a narrow slice of the log.
+    rows, measures = materialize(rows), _measures(windows)
     period = gcd(*(w.days for w in windows)) * DAY_MICROS
     cell_start = F.expr(f"micros - pmod(micros, {period}L) + _lane")
     laned, cells_per_account = _with_lanes(rows, period, hot.rows)
