@@ -3,11 +3,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_book import write_odd_book
 from walletscore.operators.skew import MAX_BROADCAST_ROWS, MIN_HOT_ROWS
 from walletscore.session import build_session
+from walletscore.sources.storage import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,14 +28,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds the sample tables in {size}", 2)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_book() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def book() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +73,16 @@ def as_if_huge(configure: Callable) -> None:
     """Make small inputs take the plans for hot keys and for tables too large to broadcast."""
     configure(MIN_HOT_ROWS, 20)
     configure(MAX_BROADCAST_ROWS, 0)
+
+
+@pytest.fixture
+def written(spark: SparkSession) -> Callable[[str], DataFrame]:
+    """Read the one table that matches a pattern among those that the test's analyses wrote."""
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.glob("*"))
+
+    def read(pattern: str) -> DataFrame:
+        (path,) = (one for one in shared.glob(pattern) if earlier.isdisjoint([one, *one.parents]))
+        return spark.read.parquet(str(path), recursiveFileLookup=True)
+
+    return read

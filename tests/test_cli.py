@@ -1,3 +1,4 @@
+import json
 import shutil
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from walletscore.cli import build_parser, main
 from walletscore.plans.ingest import restored_deliveries
 from walletscore.sources.audit import read_audit
+from walletscore.sources.deliveries import HEADER
 from walletscore.sources.registry import Registry
 from walletscore.sources.tables import table_path
 
@@ -23,10 +25,12 @@ def test_from_csv_files_alone_to_an_audit_trail_that_replays(spark, book, tmp_pa
         registry=registry,
         output=tmp_path / "train",
         as_of="2025-07-01",
+        window_days=7,
+        clusters=2,
     )
     (record,) = Registry(spark, str(registry)).table("runs").collect()
     assert (record.job, record.model_version, record.labeler_id) == ("train", 1, 1)
-    assert record.n_estimators == 100
+    assert (record.n_estimators, record.window_days, record.n_clusters) == (100, 7, 2)
     assert 0 <= record.roc_auc <= 1
     assert not Registry(spark, str(registry)).alias_history()
 
@@ -48,6 +52,8 @@ def test_from_csv_files_alone_to_an_audit_trail_that_replays(spark, book, tmp_pa
         audit=audit,
         threshold=0.3,
     )
+    paths = {"registry": registry, "output": tmp_path / "c", "audit": audit}
+    run("score-requests", requests=table_path(book, "score_requests"), **paths)
     run("replay-audit", audit=audit, registry=registry, output=tmp_path / "findings")
     assert read_audit(spark, str(audit)).count() > 200
     assert spark.read.parquet(str(tmp_path / "findings")).isEmpty()
@@ -69,10 +75,39 @@ def test_a_stream_works_off_its_inbox_and_a_rollback_moves_the_alias(
         output=tmp_path / "out",
     )
     replies = spark.read.json(f"{tmp_path}/out/responses/*/*")
-    assert replies.select("model_version").distinct().collect() == [(1,)]
+    assert replies.select("model_version").dropna().distinct().collect() == [(1,)]
     assert "logged_at" in capsys.readouterr().out
 
 
+def test_a_stream_of_json_lines_leaves_a_trail_in_which_tampering_shows(spark, odd_book, tmp_path):
+    # The requests are made up: one in its envelope, one bare, and one torn.
+    body = json.dumps({"amount_mean": 7, "max_velocity": 2, "avg_momentum": 3, "threshold": 0})
+    sent = json.dumps({"request_id": 1, "received_at": "2020-01-01T00:00:00Z", "body": body})
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "calls.json").write_text(f"{sent}\n{sent}\n\n{body}\n{sent[:9]}\n")
+    paths = {"registry": odd_book, "audit": tmp_path / "audit"}
+    inbox = {"inbox": tmp_path / "inbox", "format": "json"}
+    run("stream", "--drain", job="score", output=tmp_path / "out", **inbox, **paths)
+    replies = spark.read.json(f"{tmp_path}/out/responses/*/*").collect()
+    assert sorted(reply.outcome for reply in replies) == ["denied", "denied", "invalid"]
+    assert read_audit(spark, str(paths["audit"])).count() == 2
+
+    header, row, *_ = max((f.read_text() for f in paths["audit"].glob("*.csv")), key=len).split()
+    (paths["audit"] / "altered.csv").write_text(f"{header}\n{row.replace(',1,', ',0,')}\n")
+    run("replay-audit", output=tmp_path / "findings", **paths)
+    assert [x.finding for x in spark.read.parquet(f"{tmp_path}/findings").collect()] == ["decision"]
+
+
+def test_a_stream_loads_raw_csv_files_and_the_later_line_wins(spark, tmp_path, capsys):
+    lines = [f"1,2,3,{amount},,2025-06-01T00:00:00Z,,,,,,," for amount in ("11.11", "22.22")]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "day 1.csv").write_text("\r\n".join([",".join(HEADER), *lines, ""]))
+    inbox = {"inbox": tmp_path / "inbox", "format": "csv"}
+    run("stream", "--drain", job="load", output=tmp_path / "out", **inbox)
+    shown = capsys.readouterr().out
+    assert "22.22" in shown and "day 1.csv" in shown and "11.11" not in shown
+
+
 def test_a_missing_path_is_reported(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["ingest", "--output=somewhere"])

@@ -4,11 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.building import SIMPLE_TREE, at, frame, write_book
-from walletscore.models.forest import FittedForest, ForestParams
+from walletscore.models.forest import FittedForest, ForestParams, collect_nodes
 from walletscore.models.labeler import Labeler
 from walletscore.session import run_concurrently
 from walletscore.sources.audit import read_audit
-from walletscore.sources.batches import BatchTable, UpsertTable
+from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import MissingModelError, Registry
 from walletscore.sources.snapshots import SNAPSHOT_SCHEMA, SnapshotTable
 from walletscore.sources.storage import (
@@ -20,6 +20,7 @@ from walletscore.sources.storage import (
     write_table,
 )
 from walletscore.sources.tables import table_path
+from walletscore.sources.upserts import UpsertTable
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -70,7 +71,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
 
 def test_upserts_keep_the_latest_row_and_read_few_folders(spark, tmp_path):
     schema = "key int, text string"
-    table = UpsertTable(spark, str(tmp_path), schema, "key", compact_every=3)
+    table = UpsertTable(spark, str(tmp_path), schema, "key", max_folders=3)
     batches = {
         0: [(1, "a"), (2, "a")],
         1: [(2, None), (3, "b")],
@@ -91,6 +92,21 @@ def test_upserts_keep_the_latest_row_and_read_few_folders(spark, tmp_path):
         table.upsert(2, frame(spark, schema, []))
 
 
+def test_a_keyed_read_opens_only_its_parts_and_a_layout_cannot_change(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", "id", part="id % 3")
+    table.upsert(0, spark.range(9))
+    found = table.read(spark.range(4, 5))
+    assert found.collect() == [(4, 0)] and all("/part=1/" in file for file in found.inputFiles())
+    with pytest.raises(ValueError, match="is laid out by"):
+        UpsertTable(spark, str(tmp_path), "id bigint", "id", part="id % 4").read()
+
+
+def test_a_missing_audit_trail_is_not_taken_for_a_clean_one(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "absent"):
+        with pytest.raises(FileNotFoundError, match="no audit trail"):
+            read_audit(spark, str(folder))
+
+
 def test_rewriting_one_cutoff_leaves_the_others(spark, tmp_path):
     may, june = date(2025, 5, 1), date(2025, 6, 1)
     table = SnapshotTable(spark, str(tmp_path))
@@ -137,7 +153,8 @@ def test_trees_left_by_a_crash_are_neither_served_nor_mixed_in(spark, registry):
     with pytest.raises(MissingModelError, match="version 6"):
         registry.set_alias(6)
     forest = registry.load_forest(5)
-    assert registry.register(FittedForest(ForestParams(6, 6, 1), registry.trees_of(5), forest)) == 7
+    nodes = collect_nodes(registry.trees_of(5))
+    assert registry.register(FittedForest(ForestParams(6, 6, 1), nodes, forest)) == 7
     assert registry.load_forest(7).scores_like(forest)
     registered = registry.table("model_versions").collect()
     assert sorted(row.model_version for row in registered) == [1, 2, 5, 7]

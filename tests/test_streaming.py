@@ -1,4 +1,6 @@
 from collections import Counter, defaultdict
+from contextlib import contextmanager
+from datetime import timedelta
 from statistics import fmean
 
 import pytest
@@ -6,14 +8,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.building import at, by_key, frame, money
+from tests.building import at, by_key, frame, money, rows_of, write_book
 from tests.comparing import assert_same_rows, run_sql
+from walletscore.operators.features import transaction_windows
 from walletscore.operators.incremental import FeatureStore, WindowStore
 from walletscore.plans import streams, streams_sql
-from walletscore.plans.book import AS_OF
+from walletscore.plans.book import AS_OF, read_valid_applicants
+from walletscore.plans.governance_sql import AUDIT_REPLAY
+from walletscore.plans.ingest_sql import TXN_CSV_REJECTS
 from walletscore.sources.batches import BatchTable
-from walletscore.sources.registry import MissingModelError
-from walletscore.sources.tables import read_table
+from walletscore.sources.registry import MissingModelError, Registry
+from walletscore.sources.tables import read_table, table_path
+from walletscore.streaming.decisions import DecisionKeeper
+from walletscore.streaming.inboxes import CSV_DELIVERIES
 from walletscore.streaming.replay import Replay, replay_with_restart
 from walletscore.streaming.requests import DecisionMonitor, ScoringService
 from walletscore.streaming.sinks import STATE_DEFAULTS
@@ -63,6 +70,38 @@ def test_the_service_audits_each_accepted_request_once(spark, small_book):
     assert trail == expected_audit(small_book)
 
 
+def test_every_request_in_a_json_inbox_gets_one_reply_with_its_reasons(spark, odd_book):
+    replies = by_key(streams.stream_inbox_replies(spark, odd_book), "request_id")
+    trees = brute_force.stored_forest(odd_book, brute_force.champion_version(odd_book))
+    requests = expected_decisions(odd_book)
+    assert replies.keys() == requests.keys()
+    for number, request in requests.items():
+        expected = {"request_id": number, "outcome": "invalid", "errors": request["errors"]}
+        if request["accepted"]:
+            shares = {x: round(y, 4) for x, y in brute_force.contributions(trees, request).items()}
+            raising = sorted((x for x in shares if shares[x] > 0), key=lambda x: (-shares[x], x))
+            raising = [name.removeprefix("contrib_") for name in raising]
+            expected |= shares | {"threshold_used": request["threshold"], "outcome": "granted"}
+            expected["probability"] = request["probability"]
+            if request["is_high_risk"]:
+                expected |= dict(zip(["reason_1", "reason_2"], raising), outcome="denied")
+        text = replies[number].pop("reason_text")
+        assert replies[number] == dict.fromkeys(replies[number]) | expected
+        assert bool(text) == (expected["outcome"] == "denied")
+
+
+def test_one_trail_takes_every_run_and_replays_across_a_promotion(spark, small_book):
+    trail = streams.service_audit_trail(spark, small_book)
+    appended = trail.where(F.col("logged_at") >= F.lit(AS_OF))
+    runs = Counter((x["logged_at"].day, x["model_version"], x["finding"]) for x in rows_of(appended))
+    early = Counter(row["logged_at"] < at("2025-06-24") for row in expected_audit(small_book).values())
+    old, new = brute_force.champion_version(small_book), Registry(spark, small_book).newest_version()
+    applicants = read_valid_applicants(spark, small_book).count()
+    assert runs == {(1, old, None): early[True], (3, new, None): early[False], (4, new, None): applicants}
+    assert trail.count() == runs.total() + read_table(spark, small_book, "audit_log").count()
+    assert trail.where("finding IS NOT NULL").count() == run_sql(AUDIT_REPLAY, small_book).num_rows
+
+
 def test_the_monitor_counts_each_hour(spark, small_book):
     assert_hours(streams.stream_decision_monitor(spark, small_book), small_book)
 
@@ -88,18 +127,20 @@ def test_the_service_does_not_start_without_a_champion(spark, tmp_path):
 def run_roughly(spark, odd_book, monkeypatch):
     """Feed a job a table in two random halves. It crashes in the second, right after one write."""
 
-    def run(job, table: str, crash_after: str) -> None:
-        write = BatchTable.write
+    def run(job, table: str, crash_after: str, replay: Replay | None = None) -> None:
+        attempt = BatchTable.attempt
 
-        def write_and_crash(self, batch_no, rows):
-            write(self, batch_no, rows)
+        @contextmanager
+        def write_and_crash(self, batch_no):
+            with attempt(self, batch_no) as folder:
+                yield folder
             if self.path.endswith(crash_after):
                 raise ConnectionError("crash injected by the test")
 
-        replay = Replay(read_table(spark, odd_book, table), F.floor(F.rand(1) * 2))
+        replay = replay or Replay(read_table(spark, odd_book, table), F.floor(F.rand(1) * 2))
         with replay.running(job.start) as deliver, monkeypatch.context() as patched:
             deliver(0)
-            patched.setattr(BatchTable, "write", write_and_crash)
+            patched.setattr(BatchTable, "attempt", write_and_crash)
             with pytest.raises(StreamingQueryException, match="crash injected"):
                 deliver(1)
         with replay.running(job.start) as deliver:
@@ -109,13 +150,15 @@ def run_roughly(spark, odd_book, monkeypatch):
 
 
 def test_scoring_survives_a_crash_and_copies_across_batches(spark, odd_book, tmp_path, run_roughly):
-    service = ScoringService(spark, odd_book, str(tmp_path))
+    received = F.col("received_at")
+    service = ScoringService(spark, odd_book, str(tmp_path), logged_at=received, traced=True)
     run_roughly(service, "score_requests", crash_after="audit")
     expected = expected_audit(odd_book)
     assert by_key(service.read().drop("model_version"), "request_id") == expected
     replies = by_key(service.responses.read(), "request_id")
-    assert replies.keys() == expected.keys()
-    assert all(len(reply["explanation"]) == 3 for reply in replies.values())
+    assert replies.keys() == brute_force.validated_requests(odd_book).keys()
+    assert {no for no, reply in replies.items() if reply["outcome"] != "invalid"} == expected.keys()
+    assert all(len(replies[no]["explanation"]) == 3 for no in expected)
     rejected = by_key(service.rejected.read(), "request_id")
     assert rejected.keys() == brute_force.validated_requests(odd_book).keys() - expected.keys()
 
@@ -132,6 +175,34 @@ def test_loading_survives_a_crash_and_older_deliveries_read_later(
     loader = DeliveryLoader(spark, str(tmp_path))
     run_roughly(loader, "txn_feed", crash_after="transactions")
     assert_same_rows(loader.read().toArrow(), run_sql(streams_sql.STREAM_TXN_INGEST, odd_book))
+    rejected = run_sql(TXN_CSV_REJECTS, odd_book)
+    assert_same_rows(loader.rejected.read().select(rejected.column_names).toArrow(), rejected)
+
+
+def test_corrections_leave_sums_and_windows_even_across_a_crash(
+    spark, odd_book, tmp_path, run_roughly
+):
+    log = [(1, 1, 10), (1, 1, 10), (1, 2, 15), (2, 1, 20), (3, 3, 30), (None, 4, 40)]
+    log_rows = [(no, account, None, money(x), None, at("2025-06-01")) for no, account, x in log]
+    log_path = table_path(write_book(tmp_path / "book", txn_log=log_rows), "txn_log")
+    lines = [
+        *[("b +%é.csv", "2025-06-05", 1, 5, 1), ("b +%é.csv", "2025-06-05", 1, 5, 2)],
+        *[("a.csv", "2025-06-05", 1, 6, 3), ("old.csv", "2025-06-02", 1, 7, 4)],
+        ("old.csv", "2025-06-02", 3, "", 5),
+    ]
+    feed = [
+        (-no, file, no, at(day), f"{id},{account},,{amount},,2025-06-01T00:00:00Z,,,,,,,")
+        for no, (file, day, id, account, amount) in enumerate(lines)
+    ] + [(9, "b +%é.csv", 9, at("2025-06-05"), "torn")]
+    replay = Replay(frame(spark, "txn_feed", feed), F.expr("int(file_name NOT LIKE 'b%')"), CSV_DELIVERIES)
+    keeper = DecisionKeeper(spark, odd_book, str(tmp_path / "out"), log_path)
+    run_roughly(keeper, "txn_feed", "log", replay)
+
+    decided = keeper.read().select("account_id", "txn_count", "amount_mean", "max_velocity")
+    assert sorted(decided.collect()) == [(1, 1, 20, 1), (4, 0, 40, 1), (5, 1, 2, 1)]
+    touched = [by_key(keeper.decisions.changes(no), "account_id").keys() for no in range(3)]
+    assert touched == [{1, 2, 3, 4}, {1, 2, 5}, {3}]
+    assert keeper.rejected.read().select("file_name", "reason").collect() == [("b +%é.csv", "shape")]
 
 
 def test_windows_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):
@@ -146,8 +217,11 @@ def test_windows_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path
 
 def test_labels_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):
     tracker = LabelTracker(spark, odd_book, str(tmp_path), AS_OF)
-    run_roughly(tracker, "txn_log", crash_after="labels")
+    run_roughly(tracker, "txn_log", crash_after="totals")
     assert_same_rows(tracker.read().toArrow(), run_sql(streams_sql.STREAM_RISK_LABELS, odd_book))
+    restarted = LabelTracker(spark, odd_book, str(tmp_path), AS_OF + timedelta(days=9))
+    aged = restarted.read().selectExpr("account_id", "recency_days - 9")
+    assert dict(aged.collect()) == dict(tracker.read().select("account_id", "recency_days").collect())
 
 
 def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, odd_book, tmp_path):
@@ -185,7 +259,7 @@ def test_a_late_row_rewrites_only_the_windows_it_falls_into(spark, tmp_path, loa
     store = WindowStore(spark, str(tmp_path))
     for load_no, rows in enumerate(loads):
         store.apply_load(load_no, rows)
-    written = spark.read.parquet(f"{tmp_path}/windows/batch-1/*")
+    written = spark.read.parquet(f"{tmp_path}/windows/batch-1/*/changes/*")
     assert dict(written.select("transaction_id", "txn_velocity_30d").collect()) == {2: 2, 5: 2}
 
 
@@ -193,7 +267,33 @@ def test_a_load_upserts_only_its_accounts_and_only_once(spark, tmp_path, loads):
     store = FeatureStore(spark, str(tmp_path))
     for load_no in (0, 1, 1, 0):
         store.apply_load(load_no, loads[load_no])
-    written = spark.read.parquet(f"{tmp_path}/totals/batch-1/*")
+    written = spark.read.parquet(f"{tmp_path}/totals/batch-1/*/changes/*")
     assert written.select("account_id").collect() == [(1,)]
     features = store.read(AS_OF).select("account_id", "txn_count", "avg_momentum", "last_load")
     assert sorted(features.collect()) == [(1, 4, 17.5, 1), (2, 1, 10, 0)]
+
+
+def test_many_small_loads_neither_read_nor_rewrite_the_parts_they_miss(spark, tmp_path):
+    days = [str(at("2024-01-01").date() + timedelta(days=no)) for no in range(400)]
+    first = [(no, no % 5, days[no]) for no in range(360)]
+    later = [[(400 + no, no % 2, days[360 + no])] for no in range(25)]
+    later[12].append((999, 1, days[3]))
+    store = WindowStore(spark, str(tmp_path))
+    store.apply_load(0, load_of(spark, *first))
+
+    # The summer's files are made unreadable on purpose: a load that opened one would fail.
+    periods = [at(days[no]).timestamp() // (30 * 86400) for no in range(90, 280)]
+    summer = [file for no in set(periods) for file in tmp_path.rglob(f"part={no:.0f}_*/*.parquet")]
+    contents = {file: file.read_bytes() for file in summer}
+    for file in summer:
+        file.write_bytes(b"unreadable")
+    for load_no, rows in enumerate(later, start=1):
+        store.apply_load(load_no, load_of(spark, *rows))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    everything = load_of(spark, *first, *(row for rows in later for row in rows))
+    expected = transaction_windows(everything).select(store.read().columns)
+    assert summer
+    assert_same_rows(store.read().toArrow(), expected.toArrow())
+    assert list(tmp_path.glob("windows/*/*/merged"))

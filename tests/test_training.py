@@ -14,26 +14,29 @@ from tests import brute_force
 from tests.building import at, by_key, frame, money, rows_of, stored_rows, write_book
 from tests.comparing import assert_same_rows, run_sql
 from walletscore.jobs.retrain import Retraining
-from walletscore.jobs.train import train
+from walletscore.jobs.train import Design, train
 from walletscore.models import search_space
-from walletscore.models.forest import Forest, ForestParams, collect_nodes
+from walletscore.models.forest import Forest, ForestParams, in_memory
 from walletscore.operators import training
 from walletscore.operators.features import FEATURES, feature_snapshots
 from walletscore.operators.labeling import fit_labeler, training_table, with_labels
 from walletscore.operators.scoring import CONTRIBUTIONS, with_probabilities, with_probability
 from walletscore.operators.splitting import with_split
-from walletscore.operators.validation import fit_and_score
+from walletscore.operators.validation import cross_validate, fit_and_score
 from walletscore.plans import decisions
 from walletscore.plans import training as plans
-from walletscore.plans.book import AS_OF, read_labelled, read_log
+from walletscore.plans.book import AS_OF, CUTOFFS, read_labelled, read_log
 from walletscore.plans.book_sql import ACCOUNTS_WITH_FEATURES
+from walletscore.plans.features_sql import ACCOUNT_FEATURES_BY_WIDTH
 from walletscore.plans.ingest_sql import PARSED_LINES
-from walletscore.sources.registry import Registry
+from walletscore.sources.batches import BatchTable
+from walletscore.sources.registry import TABLES, Registry
 from walletscore.sources.storage import materialize
 from walletscore.sources.tables import table_path
 from walletscore.vocabulary import PREDICTORS
 
 FEW_TREES = ForestParams(n_estimators=10, max_depth=6)
+UNUSABLE_ROWS = "SELECT transaction_id FROM txn_log WHERE account_id IS NULL OR ts IS NULL"
 SETTINGS = ("n_estimators", "max_depth", "min_samples_leaf")
 
 
@@ -79,8 +82,8 @@ def test_stored_trees_score_as_spark_ml_does(spark, odd_book):
     rows = read_labelled(spark, odd_book)
     bundled = training.bundle_accounts(rows)
     model = training.fit_grove(bundled, ForestParams(), n_trees=20, seed=1)
-    trees = training.as_trees(bundled, [training.grove_nodes(bundled, model)])
-    ours = with_probabilities(rows, {"ours": Forest.from_nodes(collect_nodes(trees))})
+    nodes = in_memory(training.grove_nodes(bundled, model))
+    ours = with_probabilities(rows, {"ours": Forest.from_nodes(nodes)})
     binned = training.in_bins(ours, bundled.edges)
     both = model.transform(training.with_vectors(binned, PREDICTORS))
     pairs = np.array(both.select("ours", vector_to_array("probability")[1]).collect())
@@ -96,12 +99,28 @@ def test_every_account_counts_in_a_bounded_number_of_bundles(spark):
         "1D AS max_velocity",
         "int(id % 10 = 0) AS is_high_risk",
     )
-    bundles = training.bundle_accounts(rows).bundles
-    assert bundles.count() <= 7 * training.BINS * 2 * training.BUNDLES_PER_CELL
+    bundled = training.bundle_accounts(rows, bundling=training.Bundling(10, 5, 3))
+    bundles = bundled.bundles
+    assert bundles.count() <= 7 * (10 + 5) * 2 * 3
+    assert bundled.edges["avg_momentum"][-1] > 0.99 * 300_000
     weights = dict(bundles.groupBy("is_high_risk").sum("weight").collect())
     assert weights == pytest.approx({0: 150_000, 1: 150_000})
 
 
+def test_the_least_leaf_size_counts_accounts_and_not_bundles(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id AS account_id",
+        *(f"double(id % 20) AS {name}" for name in PREDICTORS),
+        "int(pmod(hash(id), 25) < id % 20) AS is_high_risk",
+    )
+    bundled = training.bundle_accounts(rows)
+    assert bundled.bundles.count() <= 320
+    nodes = training.fit_forest(bundled, ForestParams(6, 10, min_samples_leaf=5000)).nodes
+    leaves = bundled.rows_in(nodes.filter(nodes["feature"].is_null()))
+    assert leaves.min() >= 5000 and len(leaves) >= 3 * 6
+    assert leaves.sum() == pytest.approx(6 * 40_000, rel=0.1)
+
+
 def test_the_seed_and_not_the_layout_decides_the_trees(spark, odd_book):
     rows = read_labelled(spark, odd_book)
     forest = fit(rows).forest
@@ -198,9 +217,10 @@ def test_a_new_forest_is_served_by_its_alias(spark, book):
     assert np.corrcoef(np.transpose(both))[0, 1] >= 0.8
 
 
-def test_random_search_reports_each_trials_predictions(spark, book):
+def test_random_search_reports_each_trials_predictions(spark, book, written):
     trials = grouped(rows_of(plans.hyperparameter_search(spark, book)), "trial")
     assert_sound_trials([rows[0] for rows in trials.values()], 5)
+    assert_sound_trials(rows_of(written("trials-*")), 5)
     splits = [{row["account_id"]: row["split"] for row in rows} for rows in trials.values()]
     assert splits == [splits[0]] * 5
     for rows in trials.values():
@@ -224,6 +244,13 @@ def test_cross_validation_scores_every_account_once(spark, book):
         assert_reported_auc(members, "fold_auc")
 
 
+def test_no_fold_is_scored_by_a_forest_that_saw_it(spark):
+    rng = random.Random(0)
+    noise = [(no, rng.random(), rng.random(), rng.random(), rng.randrange(2)) for no in range(600)]
+    scored = cross_validate(frame(spark, "training_rows", noise), ForestParams(15, 12), n_folds=2)
+    assert max(row.fold_auc for row in scored.collect()) < 0.65
+
+
 def test_the_backtest_ranks_todays_accounts(spark, book):
     rows = list(by_key(plans.out_of_time_backtest(spark, book), "account_id").values())
     assert_reported_auc(rows)
@@ -237,13 +264,18 @@ def test_the_backtest_ranks_todays_accounts(spark, book):
         assert {row["account_id"] for row in accounts} == known
 
 
-def test_production_training_covers_the_log_and_the_deliveries(spark, book):
+def test_production_training_covers_the_log_and_the_deliveries(spark, book, written):
     result = plans.production_training(spark, book).toArrow()
     combined = f"""
         WITH {PARSED_LINES},
         txn_log AS (FROM main.txn_log UNION ALL BY NAME FROM parsed WHERE reason IS NULL),
         {ACCOUNTS_WITH_FEATURES} SELECT * FROM accounts"""
     assert_same_rows(result.select(["account_id", *FEATURES]), run_sql(combined, book))
+    unusable = f"""
+        WITH {PARSED_LINES} {UNUSABLE_ROWS} UNION ALL
+        SELECT transaction_id FROM parsed WHERE reason IS NULL AND account_id IS NULL"""
+    set_aside = written("training-*/set_aside").select("transaction_id")
+    assert_same_rows(set_aside.toArrow(), run_sql(unusable, book))
     sides = grouped(result.to_pylist(), "split")
     assert {(row["amount_mean"], row["probability"]) for row in sides["unused"]} == {(None, None)}
     assert_stratified(sides["train"] + sides["test"])
@@ -262,8 +294,11 @@ def test_training_refuses_a_high_risk_class_of_one_account(spark, tmp_path):
     assert not (tmp_path / "registry").exists()
 
 
-def test_tuning_promotes_the_next_version(spark, book):
+def test_tuning_promotes_the_next_version(spark, book, written):
     trials = rows_of(plans.tune_and_promote(spark, book))
+    set_aside = written("tuning-*/set_aside").select("transaction_id")
+    assert_same_rows(set_aside.toArrow(), run_sql(UNUSABLE_ROWS, book))
+    assert by_key(written("tuning-*/contribution_summary"), "feature").keys() == set(PREDICTORS)
     assert_sound_trials(trials, 5)
     accounts = f"WITH {ACCOUNTS_WITH_FEATURES} FROM accounts WHERE amount_mean IS NOT NULL"
     usable = run_sql(accounts, book).num_rows
@@ -276,9 +311,14 @@ def test_tuning_promotes_the_next_version(spark, book):
         assert (row["train_rows"], row["test_rows"], row["champion_version"]) == expected
 
 
-def test_retraining_promotes_only_on_a_higher_auc(spark, small_book):
-    ledger = sorted(plans.gated_retraining(spark, small_book).collect())
-    assert [month.cutoff.month for month in ledger] == [5, 6, 7]
+def test_retraining_promotes_only_on_a_higher_auc(spark, small_book, written):
+    months = sorted(plans.gated_retraining(spark, small_book).collect())
+    assert tuple(month.cutoff for month in months) == CUTOFFS and len(months) == 12
+    ledger = [month for month in months if month.challenger_version]
+    runs = written("registry-*/runs.parquet").select("model_version", "labeler_id", "roc_auc")
+    assert len(ledger) >= 10 and sorted(runs.collect()) == [
+        (month.challenger_version, month.labeler_id, month.challenger_auc) for month in ledger
+    ]
     serving = brute_force.champion_version(small_book)
     newest = Registry(spark, small_book).newest_version()
     for challenger, month in enumerate(ledger, start=newest + 1):
@@ -288,23 +328,75 @@ def test_retraining_promotes_only_on_a_higher_auc(spark, small_book):
         assert month.serving_version == serving
 
 
-def test_retraining_from_nothing_resumes_after_a_crash(spark, small_book, tmp_path, monkeypatch):
-    registry = Registry(spark, str(tmp_path / "registry"))
-    retraining = Retraining(spark, registry.path, str(tmp_path / "state"), FEW_TREES)
-    log, cutoffs = read_log(spark, small_book), [date(2020, 1, 1), date(2025, 7, 1)]
+def test_retraining_that_stops_after_every_write_ends_as_an_unbroken_run(
+    spark, small_book, tmp_path, monkeypatch
+):
+    log, cutoffs = read_log(spark, small_book), [date(2020, 1, 1), *CUTOFFS[-2:]]
+
+    def outcome(name: str) -> list:
+        registry = Registry(spark, str(tmp_path / name / "registry"))
+        job = Retraining(spark, registry.path, str(tmp_path / name / "state"), ForestParams(3, 3))
+        ledger = sorted(job.run(log, cutoffs).collect())
+        tables = (registry.table(table) for table in TABLES)
+        stamps = ("run_id", "created_at", "set_at", "fitted_at", "recorded_at")
+        return [ledger, *(sorted(table.drop(*stamps).collect()) for table in tables)]
+
+    def crashing(write):
+        def write_and_crash(*args):
+            write(*args)
+            raise ConnectionError
 
-    def crash(*_):
-        raise ConnectionError
+        return write_and_crash
 
-    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(Registry, "set_alias", crash)
-        retraining.run(log, cutoffs)
-    before_the_log, july = sorted(retraining.run(log, cutoffs).collect())
+    unbroken = outcome("unbroken")
+    for owner, name in [
+        *[(Registry, "_append"), (Registry, "register"), (BatchTable, "write")],
+        *[(Registry, "save_labeler"), (Registry, "record_run"), (Registry, "set_alias")],
+    ]:
+        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+            patched.setattr(owner, name, crashing(getattr(owner, name)))
+            outcome("broken")
+    assert outcome("broken") == unbroken
+
+    (before_the_log, june, _), versions, _, _, labelers, runs = unbroken
     assert (before_the_log.accounts, before_the_log.challenger_version) == (0, None)
-    assert (july.champion_version, july.promote, july.serving_version) == (None, True, 1)
-    assert retraining.run(log, cutoffs).count() == 2
-    assert registry.newest_version() == 1
-    assert len(registry.alias_history()) == len(registry.labelers()) == 1
+    assert (june.champion_version, june.promote, june.serving_version) == (None, True, 1)
+    assert len(versions) == len(labelers) == len(runs) == 2
+
+
+def test_a_champion_defends_itself_at_its_own_window_width(spark, small_book, tmp_path):
+    def champion_auc(days: int) -> float:
+        registry = Registry(spark, small_book).copy_to(str(tmp_path / f"registry-{days}"))
+        state = str(tmp_path / f"state-{days}")
+        job = Retraining(spark, registry.path, state, ForestParams(3, 3), design=Design(days))
+        (month,) = job.run(read_log(spark, small_book), CUTOFFS[-1:]).collect()
+        assert registry.widths()[month.challenger_version] == days
+        return month.champion_auc
+
+    assert champion_auc(2) == champion_auc(30)
+
+
+def test_each_version_scores_at_the_width_stored_with_it(spark, small_book, written):
+    rows = rows_of(plans.configured_train_and_score(spark, small_book))
+    new = Registry(spark, small_book).newest_version() + 1
+    widths = {brute_force.champion_version(small_book): 30, new: 90}
+    expected = run_sql(ACCOUNT_FEATURES_BY_WIDTH, small_book).to_pylist()
+    trees = grouped(rows_of(written("registry-*/forest_trees.parquet")), "model_version")
+    assert grouped(rows, "model_version").keys() == widths.keys()
+    for version, own in grouped(rows, "model_version").items():
+        velocities = {(row["account_id"], row["window_days"], row["max_velocity"]) for row in own}
+        assert velocities == {
+            (row["account_id"], row["window_days"], row["max_velocity"])
+            for row in grouped(expected, "window_days")[widths[version]]
+        }
+        assert {row["cluster"] for row in own} == {0, 1, 2, 3}
+        tested, forest = grouped(own, "split")["test"], [tree["nodes"] for tree in trees[version]]
+        assert own[0]["roc_auc"] == pytest.approx(brute_force.auc(tested))
+        for row in tested:
+            rounded = {name: round(row[name], 6) for name in PREDICTORS}
+            assert row["probability"] == pytest.approx(brute_force.probability(forest, rounded))
+    (record,) = written("registry-*/runs.parquet").collect()
+    assert (record.model_version, record.window_days, record.n_clusters) == (new, 90, 4)
 
 
 def test_retraining_skips_a_book_whose_high_risk_class_cannot_be_split(spark, odd_book, tmp_path):

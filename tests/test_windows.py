@@ -10,8 +10,8 @@ from walletscore.operators import features
 from walletscore.operators.features import ACTIVITY_SCHEMA
 from walletscore.operators.skew import MIN_HOT_ROWS
 from walletscore.operators.windows import TrailingWindow, with_trailing_windows
+from walletscore.plans import decisions, features_sql
 from walletscore.plans import features as plans
-from walletscore.plans import features_sql
 
 # Id, account, time and amount; then the momentum and velocity worked out by hand.
 WORKED_EXAMPLE = [
@@ -121,3 +121,19 @@ def test_no_task_gets_a_hot_account_whole(spark, configure, hot_time, hot_id):
     loads = hot_rows.where("account_id = -1 AND velocity > 0").groupBy("task").count().collect()
     assert sum(load for _, load in loads) == 20_000
     assert max(load for _, load in loads) < 20_000 / 3
+
+
+@pytest.mark.parametrize(
+    ("analysis", "unusable"),
+    [
+        (plans.trailing_window_features, "ts IS NULL"),
+        (plans.account_features, "ts IS NULL OR account_id IS NULL"),
+        (decisions.log_to_decisions, "ts IS NULL OR account_id IS NULL"),
+    ],
+)
+def test_rows_that_no_window_can_hold_are_set_aside(spark, odd_book, written, analysis, unusable):
+    analysis(spark, odd_book)
+    set_aside = written("*/set_aside" if analysis is decisions.log_to_decisions else "set-aside-*")
+    expected = run_sql(f"SELECT transaction_id, amount FROM txn_log WHERE {unusable}", odd_book)
+    assert expected.num_rows
+    assert_same_rows(set_aside.select(expected.column_names).toArrow(), expected)

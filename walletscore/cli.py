@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.functions.temporal import as_utc, month_starts
 from walletscore.jobs import governance, ingest, score
+from walletscore.jobs.fraud import score_transactions, train_fraud_forest
 from walletscore.jobs.profile import profile_log
 from walletscore.jobs.retrain import Retraining
-from walletscore.jobs.train import train, tune
-from walletscore.operators.labeling import training_table
+from walletscore.jobs.train import Design, train, tune
+from walletscore.operators.labeling import N_CLUSTERS, training_table
+from walletscore.operators.training import Bundling
 from walletscore.operators.tuning import N_TRIALS
 from walletscore.session import build_session
 from walletscore.sources.audit import read_audit
@@ -20,12 +22,29 @@ from walletscore.sources.registry import MissingModelError, Registry
 from walletscore.sources.storage import write_table
 from walletscore.sources.tables import SCHEMAS, read_as
 from walletscore.streaming import requests, transactions
-from walletscore.vocabulary import DEFAULT_SEED, DEFAULT_THRESHOLD
+from walletscore.streaming.decisions import DecisionKeeper
+from walletscore.streaming.inboxes import CSV_DELIVERIES, JSON_REQUESTS, parquet_inbox
+from walletscore.vocabulary import DEFAULT_SEED, DEFAULT_THRESHOLD, WINDOW_DAYS
 
 Arguments = argparse.Namespace
 
+_REQUESTS = {"parquet": parquet_inbox(SCHEMAS["score_requests"]), "json": JSON_REQUESTS}
+_LINES = {"parquet": parquet_inbox(SCHEMAS["txn_feed"]), "csv": CSV_DELIVERIES}
+_LOG_ROWS = {"parquet": parquet_inbox(SCHEMAS["txn_log"])}
+
+# Each streaming job with its arguments and its kinds of inbox, the usual one first.
+_STREAMS = {
+    "score": (requests.ScoringService, "registry output audit", _REQUESTS),
+    "monitor": (requests.DecisionMonitor, "registry output", _REQUESTS),
+    "load": (transactions.DeliveryLoader, "output", _LINES),
+    "decide": (DecisionKeeper, "registry output log", {"csv": CSV_DELIVERIES}),
+    "windows": (transactions.WindowTracker, "output window_days", _LOG_ROWS),
+    "labels": (transactions.LabelTracker, "registry output as_of", _LOG_ROWS),
+    "rescore": (transactions.AccountRescorer, "registry output as_of", _LOG_ROWS),
+}
+
 _OPTIONS = {
-    "log": {"help": "transaction log: Parquet or, except to merge, a path ending in .csv"},
+    "log": {"help": "transaction log: Parquet or, except to merge and stream, a path ending in .csv"},
     "deliveries": {"help": "headed CSV file, or a folder of them"},
     "feed": {"help": "Parquet table of delivered CSV lines"},
     "requests": {"help": "Parquet table of raw JSON scoring requests"},
@@ -34,10 +53,14 @@ _OPTIONS = {
     "registry": {"help": "folder of the model registry"},
     "audit": {"help": "folder of the CSV audit trail"},
     "output": {"help": "folder for the job's tables"},
-    "inbox": {"help": "folder in which Parquet files arrive"},
+    "inbox": {"help": "folder in which files arrive"},
+    "format": {"help": "kind of the files in the inbox", "choices": ["parquet", "json", "csv"]},
     "since": {"help": "first month to retrain at, as YYYY-MM-DD", "type": date.fromisoformat},
     "version": {"help": "registered model version", "type": int},
-    "job": {"choices": ["score", "monitor", "load", "windows", "labels", "rescore"]},
+    "job": {"choices": list(_STREAMS)},
+    "window-days": {"help": "width of the trailing window", "type": int, "default": WINDOW_DAYS},
+    "clusters": {"help": "clusters behind the proxy label", "type": int, "default": N_CLUSTERS},
+    "bins": {"help": "equal-count bins per predictor", "type": int, "default": Bundling.bins},
     "as-of": {
         "help": "the instant that recency and audit rows refer to, in ISO format (default: now)",
         "type": lambda text: as_utc(datetime.fromisoformat(text)),
@@ -66,24 +89,39 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     return profile_log(read_any_log(spark, args.log), args.output, args.as_of)
 
 
+def _design(args: Arguments) -> Design:
+    return Design(args.window_days, args.clusters, Bundling(args.bins))
+
+
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Derive proxy labels, then fit and register a forest."""
     paths = (args.log, args.registry, args.output)
-    return train(spark, *paths, args.as_of, args.deliveries, args.seed)
+    return train(spark, *paths, args.as_of, args.deliveries, args.seed, design=_design(args))
 
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Search forest settings and make the best forest champion."""
     paths, trials = (args.log, args.registry, args.output), (args.random_trials, args.guided_trials)
-    return tune(spark, *paths, args.as_of, args.deliveries, args.seed, *trials)
+    return tune(spark, *paths, args.as_of, args.deliveries, args.seed, *trials, _design(args))
 
 
 def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Retrain at each month start not done yet, promoting only on a higher AUC."""
-    retraining = Retraining(spark, args.registry, args.output, seed=args.seed)
+    retraining = Retraining(spark, args.registry, args.output, seed=args.seed, design=_design(args))
     return retraining.run(read_any_log(spark, args.log), month_starts(args.since, args.as_of))
 
 
+def _train_fraud(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit a forest that scores single transactions for fraud, in a registry of its own."""
+    return train_fraud_forest(spark, args.log, args.registry, args.output, args.seed)
+
+
+def _score_fraud(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score transactions with the newest fraud forest."""
+    log, registry = read_any_log(spark, args.log), Registry(spark, args.registry)
+    return write_table(score_transactions(log, registry, registry.newest_version()), args.output)
+
+
 def _challenge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Make the newest forest champion if it beats the present one on a holdout."""
     holdout = training_table(read_as(spark, "training_rows", args.holdout))
@@ -121,21 +159,16 @@ def _replay_audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a streaming job over an inbox. All but load and windows need a registry."""
-    scoring = (spark, args.registry, args.output)
-    table, job_type, settings = {
-        "score": ("score_requests", requests.ScoringService, scoring),
-        "monitor": ("score_requests", requests.DecisionMonitor, scoring),
-        "load": ("txn_feed", transactions.DeliveryLoader, (spark, args.output)),
-        "windows": ("txn_log", transactions.WindowTracker, (spark, args.output)),
-        "labels": ("txn_log", transactions.LabelTracker, (*scoring, args.as_of)),
-        "rescore": ("txn_log", transactions.AccountRescorer, (*scoring, args.as_of)),
-    }[args.job]
-    if None in settings:
-        raise SystemExit(f"the {args.job} stream needs --registry")
-    job = job_type(*settings)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=args.batch_bytes)
-    query = job.start(reader.schema(SCHEMAS[table]).parquet(args.inbox))
+    """Run a streaming job over an inbox."""
+    job_type, names, inboxes = _STREAMS[args.job]
+    settings = {name: getattr(args, name) for name in names.split()}
+    if missing := [name for name, value in settings.items() if value is None and name != "audit"]:
+        raise SystemExit(f"the {args.job} stream needs --{missing[0]}")
+    if not (inbox := inboxes.get(args.format or next(iter(inboxes)))):
+        raise SystemExit(f"the {args.job} stream reads {' or '.join(inboxes)} files")
+    job = job_type(spark, *settings.values())
+    reader = spark.readStream.option("maxBytesPerTrigger", args.batch_bytes)
+    query = job.start(inbox.read(reader, args.inbox))
     try:
         if args.drain:
             query.processAllAvailable()
@@ -146,21 +179,26 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.read()
 
 
+_TRAINING = "as-of seed window-days clusters bins"
+_STREAMING = "format registry audit log window-days as-of batch-bytes drain"
+
 # Each command with its required options and its optional ones.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame], str, str]] = {
     "ingest": (_ingest, "deliveries output", ""),
     "merge": (_merge, "log feed output", ""),
     "profile": (_profile, "log output", "as-of"),
-    "train": (_train, "registry output", "log deliveries as-of seed"),
-    "tune": (_tune, "registry output", "log deliveries as-of seed random-trials guided-trials"),
-    "retrain": (_retrain, "log registry output since", "as-of seed"),
+    "train": (_train, "registry output", f"log deliveries {_TRAINING}"),
+    "tune": (_tune, "registry output", f"log deliveries {_TRAINING} random-trials guided-trials"),
+    "retrain": (_retrain, "log registry output since", _TRAINING),
+    "train-fraud": (_train_fraud, "log registry output", "seed"),
+    "score-fraud": (_score_fraud, "log registry output", ""),
     "challenge": (_challenge, "holdout registry", ""),
     "promote": (_promote, "registry", "version"),
     "score-requests": (_score_requests, "requests registry output audit", ""),
     "score-applicants": (_score_applicants, "applicants registry output audit", "as-of"),
     "score-accounts": (_score_accounts, "log registry output audit", "as-of threshold"),
     "replay-audit": (_replay_audit, "audit registry output", ""),
-    "stream": (_stream, "job inbox output", "registry as-of batch-bytes drain"),
+    "stream": (_stream, "job inbox output", _STREAMING),
 }
 
 

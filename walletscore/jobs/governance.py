@@ -1,13 +1,17 @@
 """Evaluating registered forests, and deciding which of them serves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.constants import small_frame
 from walletscore.operators.evaluation import evaluate_versions
-from walletscore.operators.monitoring import replay_decisions
+from walletscore.operators.monitoring import with_findings
 from walletscore.operators.scoring import valid_applicants, with_probabilities
+from walletscore.session import run_concurrently
 from walletscore.sources.registry import Registry
+from walletscore.vocabulary import LABEL
 
 CONTEST_SCHEMA = (
     "champion_version bigint, challenger_version bigint, n_rows bigint, champion_auc double, "
@@ -22,14 +26,18 @@ def record_evaluations(holdout: DataFrame, registry: Registry) -> DataFrame:
     return registry.record_run("evaluate", records.selectExpr("*", "positives + negatives n_rows"))
 
 
-def contest(holdout: DataFrame, registry: Registry, challenger: int) -> dict:
+def contest(holdout_at: Callable[[int], DataFrame], registry: Registry, challenger: int) -> dict:
     """Compare a version with the champion on one holdout, giving a row of ``CONTEST_SCHEMA``.
 
-    Only a strictly higher AUC earns promotion, unless there is no champion to beat.
+    ``holdout_at`` gives the holdout's predictors at a version's window width. Only a strictly
+    higher AUC earns promotion, unless there is no champion to beat.
     """
-    champion = registry.champion_version()
-    forests = registry.load_forests({champion, challenger} - {None})
-    metrics = {row.model_version: row for row in evaluate_versions(holdout, forests).collect()}
+    champion, widths = run_concurrently(registry.spark, [registry.champion_version, registry.widths])
+    forests, metrics = registry.load_forests({champion, challenger} - {None}), {}
+    for days in {widths[version] for version in forests}:
+        alike = {version: forest for version, forest in forests.items() if widths[version] == days}
+        rows = evaluate_versions(holdout_at(days), alike).collect()
+        metrics |= {row.model_version: row for row in rows}
     ours = metrics[challenger].roc_auc
     theirs = None if champion is None else metrics[champion].roc_auc
     return {
@@ -44,7 +52,7 @@ def contest(holdout: DataFrame, registry: Registry, challenger: int) -> dict:
 
 def promote_if_better(holdout: DataFrame, registry: Registry) -> DataFrame:
     """Let the newest version challenge the champion; report the contest and who serves after it."""
-    result = contest(holdout, registry, registry.newest_version())
+    result = contest(lambda _: holdout, registry, registry.newest_version())
     if result["promote"]:
         registry.set_alias(result["challenger_version"])
     result["serving_version"] = registry.resolve().model_version
@@ -71,8 +79,20 @@ def changed_decisions(applicants: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def replay_audit(audit: DataFrame, registry: Registry) -> DataFrame:
-    """The audit rows that the champion of their moment does not reproduce."""
+def replayed_trail(audit: DataFrame, registry: Registry) -> DataFrame:
+    """Every audit row, with what the champion of its moment makes of it."""
     history = registry.alias_history()
     forests = registry.load_forests(entry.model_version for entry in history)
-    return replay_decisions(audit, history, forests)
+    return with_findings(audit, history, forests)
+
+
+def replay_audit(audit: DataFrame, registry: Registry) -> DataFrame:
+    """The audit rows that the champion of their moment does not reproduce."""
+    return (
+        replayed_trail(audit, registry)
+        .where("finding IS NOT NULL")
+        .selectExpr(
+            *("logged_at", "probability AS logged_probability", f"{LABEL} AS logged_flag"),
+            *("model_version", "finding", "replayed_probability"),
+        )
+    )

@@ -1,14 +1,19 @@
 """Monthly retraining, in which a new forest serves only if it beats the champion."""
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.functions.constants import small_frame
 from walletscore.jobs.governance import CONTEST_SCHEMA, contest
+from walletscore.jobs.train import Design
 from walletscore.models.forest import ForestParams
+from walletscore.models.labeler import LABELER_SCHEMA, Labeler
 from walletscore.operators.features import feature_snapshots
 from walletscore.operators.labeling import fit_labeler, refit_labeler, training_table, with_labels
 from walletscore.operators.splitting import CLASSES, class_sizes, with_split
@@ -18,10 +23,11 @@ from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import Registry
 from walletscore.sources.snapshots import SnapshotTable
 from walletscore.sources.storage import materialize, scratch_scope
-from walletscore.vocabulary import DEFAULT_SEED
+from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL
 
-LEDGER_SCHEMA = (
-    f"cutoff date, accounts bigint, labeler_id bigint, {CONTEST_SCHEMA}, serving_version bigint"
+_LEDGER_SCHEMA = (
+    f"cutoff date, accounts bigint, {CONTEST_SCHEMA}, serving_version bigint, run_id string, "
+    f"labeler struct<{LABELER_SCHEMA}>"
 )
 
 
@@ -32,8 +38,9 @@ def _ledger_number(cutoff: date) -> int:
 class Retraining:
     """A registry, the feature snapshots it is retrained on, and a ledger of the months done.
 
-    A month's ledger row is its commit. A stop before it leaves at most a version that nothing
-    serves; a stop after it leaves at most a promotion, which the next run carries out.
+    A month's ledger row is its commit. Until then other jobs see at most a version that nothing
+    serves. The labeler, the run record and any promotion follow the commit. All are written under
+    the month's run id, so a job that is stopped anywhere and resumed ends as an unbroken one does.
     """
 
     def __init__(
@@ -43,64 +50,99 @@ class Retraining:
         state_path: str,
         params: ForestParams = ForestParams(max_depth=10),
         seed: int = DEFAULT_SEED,
+        design: Design = Design(),
     ):
         self._registry = Registry(spark, registry_path)
-        self._snapshots = SnapshotTable(spark, f"{state_path}/snapshots")
-        self._ledger = BatchTable(spark, f"{state_path}/ledger", LEDGER_SCHEMA)
+        self._state_path = state_path
+        self._ledger = BatchTable(spark, f"{state_path}/ledger", _LEDGER_SCHEMA)
         self._params = params
         self._seed = seed
+        self._design = design
 
     def run(self, log: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         """Retrain at each cutoff after the last one done, and return the whole ledger."""
-        last_done = max(self._ledger.batch_numbers(), default=0)
+        last_done = self._ledger.last_batch() or 0
         pending = sorted({cutoff for cutoff in cutoffs if _ledger_number(cutoff) > last_done})
         if last_done:
-            self._carry_out(self._ledger.read([last_done]).first().asDict())
-        if unstored := sorted(set(pending) - set(self._snapshots.cutoffs())):
-            self._snapshots.write(feature_snapshots(log, unstored))
+            self._carry_out(self._ledger.read([last_done]).first().asDict(recursive=True))
+        self._snapshots(log, pending, self._design.window_days)
         for cutoff in pending:
-            accounts = self._snapshots.read().where(F.col("cutoff") == cutoff)
-            entry = {"cutoff": cutoff} | self._retrain(accounts)
-            row = small_frame(log.sparkSession, [entry], LEDGER_SCHEMA)
+            run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._state_path}/{cutoff}").hex
+            entry = {"cutoff": cutoff, "run_id": run_id} | self._retrain(log, cutoff, run_id)
+            row = small_frame(log.sparkSession, [entry], _LEDGER_SCHEMA)
             self._ledger.write(_ledger_number(cutoff), row)
             self._carry_out(entry)
-        return self._ledger.read()
+        labelers = self._registry.table("labelers").select("run_id", "labeler_id")
+        return self._ledger.read().join(labelers, "run_id", "left").drop("run_id", "labeler")
 
     @scratch_scope()
-    def _retrain(self, accounts: DataFrame) -> dict:
+    def _snapshots(self, log: DataFrame, cutoffs: Sequence[date], days: int) -> DataFrame:
+        """The accounts at some cutoffs and one window width, stored the first time they are needed."""
+        table = SnapshotTable(log.sparkSession, f"{self._state_path}/snapshots-{days}d")
+        if unstored := sorted(set(cutoffs) - set(table.cutoffs())):
+            table.write(feature_snapshots(log, unstored, days))
+        return table.read().where(F.col("cutoff").isin(*cutoffs))
+
+    def _refitted(self, accounts: DataFrame) -> Labeler:
+        """The current labeler moved to these accounts, or a new one if it has other clusters."""
+        stored = self._registry.labelers()
+        if stored and len(stored[-1].centroids) == self._design.n_clusters:
+            return refit_labeler(accounts, stored[-1])[0]
+        return fit_labeler(accounts, self._design.n_clusters, self._seed)
+
+    @scratch_scope()
+    def _retrain(self, log: DataFrame, cutoff: date, run_id: str) -> dict:
         """Refit both models and hold the contest. A book too thin to split changes nothing.
 
         The split hashes account ids under one seed, so the holdout is nearly the same accounts
         every month, and earlier winners were not trained on it either.
         """
-        registry = self._registry
+        design, accounts_at = self._design, partial(self._snapshots, log, [cutoff])
+        accounts = accounts_at(design.window_days)
         if accounts.isEmpty():
             return self._skipped(0)
-        if stored := registry.labelers():
-            labeler, _ = refit_labeler(accounts, stored[-1])
-        else:
-            labeler = fit_labeler(accounts, seed=self._seed)
+        labeler = self._refitted(accounts)
         rows = training_table(with_labels(accounts, labeler))
         sizes = class_sizes(rows)
         if any(sizes.get(label, 0) < 2 for label in CLASSES):
             return self._skipped(sum(sizes.values()))
 
         split = materialize(with_split(rows, self._seed))
-        fitted = fit_forest(bundle_accounts(train_rows(split)), self._params, self._seed)
-        result = contest(holdout_rows(split), registry, registry.register(fitted))
+        training = bundle_accounts(train_rows(split), bundling=design.bundling)
+        fitted = fit_forest(training, self._params, self._seed)
+        version = self._registry.register(fitted, design.window_days, design.n_clusters, run_id)
+
+        def holdout_at(days: int) -> DataFrame:
+            if days == design.window_days:
+                return holdout_rows(split)
+            return accounts_at(days).join(holdout_rows(split).select(ACCOUNT, LABEL), ACCOUNT)
+
+        result = contest(holdout_at, self._registry, version)
         winner = "challenger_version" if result["promote"] else "champion_version"
         return result | {
             "accounts": sum(sizes.values()),
-            "labeler_id": registry.save_labeler(labeler).labeler_id,
+            "labeler": asdict(labeler),
             "serving_version": result[winner],
         }
 
     def _skipped(self, accounts: int) -> dict:
         champion = self._registry.champion_version()
-        return {"accounts": accounts, "promote": False, "serving_version": champion}
+        return {"accounts": accounts, "labeler": None, "promote": False, "serving_version": champion}
 
     def _carry_out(self, entry: dict) -> None:
-        """Make a recorded winner champion, unless it has been so already and was rolled back."""
-        crowned = {past.model_version for past in self._registry.alias_history()}
-        if entry["promote"] and entry["challenger_version"] not in crowned:
-            self._registry.set_alias(entry["challenger_version"])
+        """Publish a committed month. A winner that was crowned and then rolled back stays so."""
+        if entry["labeler"] is None:
+            return
+        registry, version = self._registry, entry["challenger_version"]
+        labeler = registry.save_labeler(Labeler(**entry["labeler"]), entry["run_id"])
+        record = asdict(self._params) | {
+            "model_version": version,
+            "labeler_id": labeler.labeler_id,
+            "window_days": self._design.window_days,
+            "n_clusters": self._design.n_clusters,
+            "n_rows": entry["n_rows"],
+            "roc_auc": entry["challenger_auc"],
+        }
+        registry.record_run("retrain", record, entry["run_id"])
+        if entry["promote"] and all(x.model_version != version for x in registry.alias_history()):
+            registry.set_alias(version)

@@ -1,17 +1,19 @@
 """Scoring jobs. Each loads the champion first, so it fails at once if there is none."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from walletscore.functions.temporal import instant
+from walletscore.operators.explanations import responses
 from walletscore.operators.features import account_feature_rows, unusable_rows
 from walletscore.operators.scoring import (
-    CONTRIBUTIONS,
+    account_decisions,
     as_requests,
     as_served,
-    responses,
+    explanation_of,
     valid_applicants,
     with_decision,
     with_explanation,
@@ -22,33 +24,51 @@ from walletscore.session import run_concurrently
 from walletscore.sources.audit import audit_decisions
 from walletscore.sources.logs import read_any_log
 from walletscore.sources.registry import Registry
-from walletscore.sources.requests import accepted_requests, rejected_requests, validate_bodies
+from walletscore.sources.requests import accepted_requests, distinct_requests, rejected_requests
 from walletscore.sources.storage import write_table, write_tables
 from walletscore.sources.tables import read_as
-from walletscore.vocabulary import ACCOUNT, DEFAULT_THRESHOLD, LABEL, REQUEST_FIELDS
+from walletscore.vocabulary import ACCOUNT, DEFAULT_THRESHOLD, REQUEST_FIELDS
 
 
-def score_requests(
-    spark: SparkSession, requests_path: str, registry_path: str, output_path: str, audit_path: str
+def serve_requests(
+    requests: DataFrame,
+    registry_path: str,
+    output_path: str,
+    audit_path: str,
+    logged_at: datetime | None = None,
 ) -> DataFrame:
-    """Validate, score, explain and audit a table of raw JSON requests; return those served.
+    """Validate, score, explain and audit raw JSON requests; return those served.
 
-    Copies count once. Replies go to ``responses`` as JSON, and an audit row carries its request's
-    time of receipt. Rejected requests are quarantined with their errors; they have no values to
-    score, and are not audited.
+    Copies count once. Replies go to ``responses`` as JSON, and audit rows carry the time of the
+    decision, by default now. Rejected requests are quarantined with their errors; they have no
+    values to score, and are not audited.
     """
+    spark = requests.sparkSession
     version, forest = Registry(spark, registry_path).load_champion()
-    validated = validate_bodies(read_as(spark, "score_requests", requests_path).distinct())
-    decisions = with_version(as_served(with_explanation(validated, forest)), version)
-    stored = write_table(decisions, f"{output_path}/decisions")
-    served = accepted_requests(stored)
+    decided_at = instant(logged_at or datetime.now(UTC))
+    explained = with_explanation(distinct_requests(requests), forest)
+    stored = write_table(with_version(as_served(explained), version), f"{output_path}/decisions")
+    served = stored.where("accepted")
     outputs = [
         lambda: write_table(rejected_requests(stored), f"{output_path}/rejected_requests"),
         lambda: responses(served).write.json(f"{output_path}/responses"),
-        lambda: audit_decisions(served, F.col("received_at"), audit_path),
+        lambda: audit_decisions(served, decided_at, audit_path),
     ]
     run_concurrently(spark, outputs)
-    return served
+    return accepted_requests(stored)
+
+
+def score_requests(
+    spark: SparkSession,
+    requests_path: str,
+    registry_path: str,
+    output_path: str,
+    audit_path: str,
+    logged_at: datetime | None = None,
+) -> DataFrame:
+    """``serve_requests`` for a stored table of requests."""
+    requests = read_as(spark, "score_requests", requests_path)
+    return serve_requests(requests, registry_path, output_path, audit_path, logged_at)
 
 
 def score_applicants(
@@ -82,17 +102,28 @@ def score_accounts(
 ) -> DataFrame:
     """Turn the log into an explained, audited decision per account; return the ``decisions``.
 
-    An account without amounts has no predictors. It is ``unscored`` and gets no audit row.
+    Features are taken at the champion's own window width. Unscored accounts get no audit row.
     """
-    version, forest = Registry(spark, registry_path).load_champion()
+    registry = Registry(spark, registry_path)
+    (version, forest), widths = run_concurrently(spark, [registry.load_champion, registry.widths])
     log = read_any_log(spark, log_path)
-    requests = as_requests(account_feature_rows(log, as_of), threshold)
-    served = with_version(as_served(with_explanation(requests, forest)), version).selectExpr(
-        *(ACCOUNT, "derived.*", "model_version", "threshold", "probability", LABEL),
-        "coalesce(outcome, 'unscored') AS outcome",
-        *CONTRIBUTIONS,
-    )
+    accounts = account_feature_rows(log, as_of, widths[version])
+    served = account_decisions(accounts, explanation_of(spark, {"": forest}), version, threshold)
     tables = write_tables({"decisions": served, "set_aside": unusable_rows(log)}, output_path)
     scored = as_requests(tables["decisions"].where("outcome != 'unscored'"), threshold)
     audit_decisions(scored, instant(as_of), audit_path)
     return tables["decisions"]
+
+
+def score_with_versions(
+    spark: SparkSession, log_path: str, registry_path: str, versions: Iterable[int], as_of: datetime
+) -> DataFrame:
+    """Every account's predictors and ``probability`` under each version, at its stored width."""
+    registry, log = Registry(spark, registry_path), read_any_log(spark, log_path)
+    widths, parts = registry.widths(), []
+    for version, forest in registry.load_forests(versions).items():
+        requests = as_requests(account_feature_rows(log, as_of, widths[version]))
+        scored = with_version(with_probability(requests, forest), version)
+        width = f"{widths[version]} AS window_days"
+        parts.append(scored.selectExpr(ACCOUNT, "model_version", width, "derived.*", "probability"))
+    return reduce(DataFrame.union, parts)

@@ -1,6 +1,6 @@
 """The training and tuning jobs: from the transaction log to a registered forest."""
 
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -14,17 +14,26 @@ from walletscore.models.labeler import Labeler
 from walletscore.operators.evaluation import exact_auc
 from walletscore.operators.explanations import contribution_summary
 from walletscore.operators.features import FEATURES, account_feature_rows, unusable_rows
-from walletscore.operators.labeling import fit_labeler, with_labels
+from walletscore.operators.labeling import N_CLUSTERS, fit_labeler, with_labels
 from walletscore.operators.scoring import with_probability
 from walletscore.operators.splitting import with_split
-from walletscore.operators.training import bundle_accounts, fit_forest
+from walletscore.operators.training import Bundling, bundle_accounts, fit_forest
 from walletscore.operators.tuning import N_TRIALS, Search
 from walletscore.operators.validation import holdout_rows, train_rows
 from walletscore.session import run_concurrently
 from walletscore.sources.logs import read_any_log
 from walletscore.sources.registry import Registry
-from walletscore.sources.storage import write_table, write_tables
-from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS
+from walletscore.sources.storage import write_table
+from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS, WINDOW_DAYS
+
+
+@dataclass(frozen=True)
+class Design:
+    """The choices that come before the forest's own. The first two are stored with the model."""
+
+    window_days: int = WINDOW_DAYS
+    n_clusters: int = N_CLUSTERS
+    bundling: Bundling = Bundling()
 
 
 def label_and_split(accounts: DataFrame, labeler: Labeler, seed: int) -> DataFrame:
@@ -48,22 +57,36 @@ def _read_transactions(
 
 
 def _prepare(
-    log: DataFrame, output_path: str, as_of: datetime, seed: int
+    log: DataFrame, output_path: str, as_of: datetime, seed: int, design: Design
 ) -> tuple[Labeler, DataFrame]:
     """Go from the log to a fitted labeler and the stored, labelled split."""
-    tables = {"features": account_feature_rows(log, as_of), "set_aside": unusable_rows(log)}
-    accounts = write_tables(tables, output_path)["features"]
-    labeler = fit_labeler(accounts, seed=seed)
+
+    def features() -> DataFrame:
+        rows = account_feature_rows(log, as_of, design.window_days)
+        return write_table(rows, f"{output_path}/features")
+
+    set_aside = partial(write_table, unusable_rows(log), f"{output_path}/set_aside")
+    accounts, _ = run_concurrently(log.sparkSession, [features, set_aside])
+    labeler = fit_labeler(accounts, design.n_clusters, seed)
     return labeler, write_table(label_and_split(accounts, labeler, seed), f"{output_path}/split")
 
 
 def _publish(
-    registry: Registry, job: str, fitted: FittedForest, labeler: Labeler, split: DataFrame
+    registry: Registry,
+    job: str,
+    fitted: FittedForest,
+    labeler: Labeler,
+    split: DataFrame,
+    design: Design,
 ) -> tuple[int, float | None]:
     """Store both models and the run's record. Returns the new version and its holdout AUC."""
-    holdout = exact_auc(with_probability(holdout_rows(split), fitted.forest))
-    saves = [partial(registry.register, fitted), partial(registry.save_labeler, labeler)]
-    version, labeler, metrics = run_concurrently(registry.spark, [*saves, holdout.first])
+    settings = {"window_days": design.window_days, "n_clusters": design.n_clusters}
+    steps = [
+        partial(registry.register, fitted, **settings),
+        partial(registry.save_labeler, labeler),
+        lambda: exact_auc(with_probability(holdout_rows(split), fitted.forest)).first(),
+    ]
+    version, labeler, metrics = run_concurrently(registry.spark, steps)
     record = asdict(fitted.params) | {
         "model_version": version,
         "labeler_id": labeler.labeler_id,
@@ -71,7 +94,7 @@ def _publish(
         "positives": metrics.positives,
         "roc_auc": metrics.roc_auc,
     }
-    registry.record_run(job, record)
+    registry.record_run(job, record | settings)
     return version, metrics.roc_auc
 
 
@@ -84,6 +107,7 @@ def train(
     deliveries_path: str | None = None,
     seed: int = DEFAULT_SEED,
     params: ForestParams = ForestParams(),
+    design: Design = Design(),
 ) -> DataFrame:
     """Train on the log, on CSV deliveries not loaded yet, or on both, and register the result.
 
@@ -91,9 +115,9 @@ def train(
     Returns every account with its features, label, split and probability, and the holdout AUC.
     """
     log = _read_transactions(spark, log_path, deliveries_path, output_path)
-    labeler, split = _prepare(log, output_path, as_of, seed)
-    fitted = fit_forest(bundle_accounts(train_rows(split)), params, seed)
-    _, auc = _publish(Registry(spark, registry_path), "train", fitted, labeler, split)
+    labeler, split = _prepare(log, output_path, as_of, seed, design)
+    fitted = fit_forest(bundle_accounts(train_rows(split), bundling=design.bundling), params, seed)
+    _, auc = _publish(Registry(spark, registry_path), "train", fitted, labeler, split, design)
     return with_probability(split, fitted.forest).select(
         *(ACCOUNT, *FEATURES, "cluster", LABEL, "split", "probability"),
         F.lit(auc).cast("double").alias("roc_auc"),
@@ -110,6 +134,7 @@ def tune(
     seed: int = DEFAULT_SEED,
     random_trials: int = N_TRIALS,
     guided_trials: int = 0,
+    design: Design = Design(),
 ) -> DataFrame:
     """Search forest settings on the log, then refit, explain, register and promote the best.
 
@@ -117,14 +142,14 @@ def tune(
     that figure is slightly optimistic. Returns the ``trials`` table.
     """
     log = _read_transactions(spark, log_path, deliveries_path, output_path)
-    labeler, split = _prepare(log, output_path, as_of, seed)
-    search = Search(split, seed).explore(random_trials).refine(guided_trials)
+    labeler, split = _prepare(log, output_path, as_of, seed, design)
+    search = Search(split, seed, design.bundling).explore(random_trials).refine(guided_trials)
     best = search.refit_best()
     summary = contribution_summary(holdout_rows(split), best.forest)
     write_table(summary, f"{output_path}/contribution_summary")
 
     registry = Registry(spark, registry_path)
-    version, _ = _publish(registry, "tune", best, labeler, split)
+    version, _ = _publish(registry, "tune", best, labeler, split, design)
     registry.set_alias(version)
     context = {
         "train_rows": train_rows(split).agg(F.count("*")).scalar(),

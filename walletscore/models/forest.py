@@ -10,32 +10,60 @@ from pyspark.sql import DataFrame
 from walletscore.models.grids import Leaves
 from walletscore.vocabulary import PREDICTORS
 
-# The most nodes that are ever read into memory. Training on 32 bins of three predictors cannot
-# grow a tree beyond 65,535 nodes, however many accounts there are, so this admits 240 such trees.
+# The most nodes of one forest that are read into memory. Bins bound a tree's size however many
+# accounts there are: 36 bins of three predictors allow 93,311 nodes, so this admits 170 such trees.
 MAX_NODES = 16_000_000
 
+NODE_FIELDS = ("feature", "split_value", "left_child", "right_child", "weight_0", "weight_1")
+
 
 @dataclass(frozen=True)
 class ForestParams:
-    """The settings of a fit. Depth 30 is the most that Spark ML allows."""
+    """The settings of a fit. Depth 30 is the most that Spark ML allows.
+
+    ``min_samples_leaf`` counts accounts, each as often as the tree's bootstrap drew it.
+    """
 
     n_estimators: int = 100
     max_depth: int = 30
     min_samples_leaf: int = 1
 
 
+def in_memory(nodes: DataFrame) -> pa.Table:
+    """Collect a forest's nodes in order of tree and position, and refuse more than ``MAX_NODES``."""
+    table = nodes.limit(MAX_NODES + 1).toArrow()
+    if table.num_rows > MAX_NODES:
+        raise ValueError(f"cannot load a forest of more than {MAX_NODES} nodes")
+    return table.sort_by([("tree_no", "ascending"), ("position", "ascending")])
+
+
 def collect_nodes(trees: DataFrame) -> pa.Table:
-    """Read trees into memory, a row per node, and refuse more than ``MAX_NODES``."""
-    keys = trees.drop("nodes", "predictors").columns
-    nodes = (
-        trees.selectExpr(*keys, "predictors", "posexplode(nodes) AS (position, node)")
-        .selectExpr(*keys, "position", "node.*", "if(position = 0, predictors, NULL) AS predictors")
-        .limit(MAX_NODES + 1)
-        .toArrow()
-    )
-    if nodes.num_rows > MAX_NODES:
-        raise ValueError(f"cannot load more than {MAX_NODES} nodes at once")
-    return nodes.sort_by([("tree_no", "ascending"), ("position", "ascending")])
+    """Read stored trees into memory, a row per node. Each root carries the ``predictors``."""
+    nodes = trees.selectExpr("tree_no", "predictors", "posexplode(nodes) AS (position, node)")
+    at_root = "if(position = 0, predictors, NULL) AS predictors"
+    return in_memory(nodes.selectExpr("tree_no", "position", "node.*", at_root))
+
+
+def _links(nodes: pa.Table) -> list[np.ndarray]:
+    """The rows of each node's root, left child and right child. A leaf's children are its root."""
+    root = np.arange(nodes.num_rows) - nodes["position"].to_numpy()
+    return [root, *(root + nodes[x].fill_null(0).to_numpy() for x in ("left_child", "right_child"))]
+
+
+def without_small_leaves(nodes: pa.Table, sizes: np.ndarray, min_size: int) -> pa.Table:
+    """Make a leaf of every split that leaves a child with a size below ``min_size``."""
+    root, left, right = _links(nodes)
+    stays = (left != root) & (np.minimum(sizes[left], sizes[right]) >= min_size)
+    kept, level = np.zeros(len(root), bool), np.unique(root)
+    while level.size:
+        kept[level] = True
+        level = np.concatenate([side[level[stays[level]]] for side in (left, right)])
+    position = (kept.cumsum() - kept.cumsum()[root]).astype(np.int32)
+    splits = {name: nodes[name] for name in ("feature", "split_value")}
+    splits |= {"left_child": position[left], "right_child": position[right]}
+    columns = dict(zip(nodes.column_names, nodes.columns, strict=True), position=position)
+    columns |= {name: pc.if_else(stays, values, None) for name, values in splits.items()}
+    return pa.table(columns).filter(kept)
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,9 +97,7 @@ class Forest:
             raise ValueError(f"a tree splits on a column outside {tuple(predictors)}")
         feature = feature.fill_null(-1).to_numpy()
         position = nodes["position"].to_numpy()
-        tree_start = np.arange(len(position)) - position
-        left = tree_start + nodes["left_child"].fill_null(0).to_numpy()
-        right = tree_start + nodes["right_child"].fill_null(0).to_numpy()
+        _, left, right = _links(nodes)
         split_value = nodes["split_value"].to_numpy()
         weight_1 = nodes["weight_1"].to_numpy()
         weight = nodes["weight_0"].to_numpy() + weight_1
@@ -96,8 +122,16 @@ class Forest:
 
 @dataclass(frozen=True, eq=False)
 class FittedForest:
-    """A new forest: its settings, its trees as a table to store, and its scorer."""
+    """A new forest: its settings, its nodes as ``collect_nodes`` gives them, and its scorer."""
 
     params: ForestParams
-    trees: DataFrame
+    nodes: pa.Table
     forest: Forest
+
+    def trees(self) -> pa.Table:
+        """A row per tree, to be stored: ``tree_no``, ``predictors`` and ``nodes``."""
+        roots = np.flatnonzero(self.nodes["position"].to_numpy() == 0)
+        bounds = pa.array([*roots, self.nodes.num_rows], pa.int32())
+        nodes = self.nodes.select(NODE_FIELDS).to_struct_array().combine_chunks()
+        trees = self.nodes.select(["tree_no", "predictors"]).take(roots)
+        return trees.append_column("nodes", pa.ListArray.from_arrays(bounds, nodes))

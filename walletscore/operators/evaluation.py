@@ -67,6 +67,25 @@ def _for_every_version(metrics: DataFrame, forests: Mapping[int, Forest]) -> Dat
     return listed.join(metrics, "model_version", "left").fillna(0, ["positives", "negatives"])
 
 
+def average_precision(scored: DataFrame, label: str = LABEL) -> DataFrame:
+    """One row: ``n_rows``, ``positives``, and their mean precision, null if there are none.
+
+    A positive's precision is the share of positives among the rows that score at least as high. The
+    distinct scores meet in one task. A forest has no more of them than its bins have cells.
+    """
+    so_far = "OVER (ORDER BY probability DESC)"
+    return (
+        scored.groupBy("probability")
+        .agg(F.count("*").alias("n"), F.sum(label).alias("hits"))
+        .selectExpr("n", "hits", f"sum(hits) {so_far} / sum(n) {so_far} AS precision")
+        .selectExpr(
+            "sum(n) AS n_rows",
+            "sum(hits) AS positives",
+            "try_divide(sum(hits * precision), sum(hits)) AS average_precision",
+        )
+    )
+
+
 def evaluate_versions(holdout: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
     """``exact_auc`` of each forest on the same labelled rows, which are read once."""
     metrics = exact_auc(_scored_by_version(holdout, forests), ["model_version"])

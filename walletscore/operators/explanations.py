@@ -14,6 +14,12 @@ from walletscore.operators.scoring import contribution_of, explanation_of, with_
 from walletscore.sources.storage import materialize
 from walletscore.vocabulary import LABEL, PREDICTORS
 
+RESPONSE_SCHEMA = (
+    "request_id bigint, outcome string, errors string, model_version bigint, is_high_risk int, "
+    "probability double, threshold_used double, explanation map<string,double>, "
+    "reason_1 string, reason_2 string, reason_text string"
+)
+
 
 def ranked_influences(served: DataFrame, key: str) -> DataFrame:
     """A row per served decision and predictor, from most favourable to least, ties by name."""
@@ -30,8 +36,8 @@ def ranked_influences(served: DataFrame, key: str) -> DataFrame:
     )
 
 
-def denial_reasons(served: DataFrame, key: str, count: int = 2) -> DataFrame:
-    """For each denial, the predictors that raised the risk most, as codes and as a sentence."""
+def with_reasons(served: DataFrame, count: int = 2) -> DataFrame:
+    """Add the predictors that raised a denial's risk most, as codes and as a sentence."""
     factors = ", ".join(
         f"struct(-{contribution_of(name)} AS relief, '{name}' AS feature)" for name in PREDICTORS
     )
@@ -42,14 +48,36 @@ def denial_reasons(served: DataFrame, key: str, count: int = 2) -> DataFrame:
         points = f"cast(100 * influence_{no} AS decimal(5,2))"
         clauses.append(f"reason_{no} || ' raised the risk by ' || {points} || ' points'")
     sentence = f"""CASE
+        WHEN reasons IS NULL THEN NULL
         WHEN reason_1 IS NULL THEN 'Denied at the chosen threshold; no factor raised the risk.'
         ELSE 'Denied because ' || concat_ws(' and ', {", ".join(clauses)}) || '.'
     END"""
+    raising = f"filter(sort_array(array({factors})), it -> it.relief < 0)"
     return (
-        served.where(f"{LABEL} = 1")
-        .selectExpr(key, f"filter(sort_array(array({factors})), it -> it.relief < 0) AS reasons")
-        .selectExpr(key, *codes)
+        served.withColumn("reasons", F.expr(f"if({LABEL} = 1, {raising}, NULL)"))
+        .selectExpr("*", *codes)
         .withColumn("reason_text", F.expr(sentence))
+        .drop("reasons")
+    )
+
+
+def denial_reasons(served: DataFrame, key: str, count: int = 2) -> DataFrame:
+    """The key and the reasons of each denial."""
+    others = (name for name in served.columns if name != key)
+    return with_reasons(served.where(f"{LABEL} = 1"), count).drop(*others)
+
+
+def responses(decided: DataFrame) -> DataFrame:
+    """The reply to each validated request: its explained decision, or the errors to repair."""
+    entries = ", ".join(f"'{name}', {contribution_of(name)}" for name in PREDICTORS)
+    return with_reasons(decided).selectExpr(
+        "request_id",
+        "if(errors IS NULL, outcome, 'invalid') AS outcome",
+        "errors",
+        "if(errors IS NULL, model_version, NULL) AS model_version",
+        *(LABEL, "probability", "threshold AS threshold_used"),
+        f"if(errors IS NULL, map({entries}), NULL) AS explanation",
+        *("reason_1", "reason_2", "reason_text"),
     )
 
 

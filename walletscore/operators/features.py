@@ -107,11 +107,19 @@ def account_rfm(log: DataFrame, as_of: datetime) -> DataFrame:
     return with_rfm(totals, instant(as_of)).select(ACCOUNT, *RFM)
 
 
+def _account_totals(log: DataFrame, days: int) -> DataFrame:
+    windowed = with_trailing_windows(usable_rows(log), [TrailingWindow(days)])
+    return windowed.groupBy(ACCOUNT).agg(*totals_of_rows())
+
+
 def account_feature_rows(log: DataFrame, as_of: datetime, days: int = WINDOW_DAYS) -> DataFrame:
     """Each account's ``FEATURES``. ``as_of`` dates recency and filters nothing."""
-    windowed = with_trailing_windows(usable_rows(log), [TrailingWindow(days)])
-    totals = windowed.groupBy(ACCOUNT).agg(*totals_of_rows())
-    return with_features(totals, instant(as_of)).select(ACCOUNT, *FEATURES)
+    return with_features(_account_totals(log, days), instant(as_of)).select(ACCOUNT, *FEATURES)
+
+
+def account_predictors(log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each account's count and predictors, which need no reference instant."""
+    return _with_means(_account_totals(log, days)).select(ACCOUNT, "txn_count", *PREDICTORS)
 
 
 def features_by_width(log: DataFrame, widths: Sequence[int]) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Stored features that follow the log load by load, however late its rows arrive."""
+"""Stored features that follow the log load by load, however late its rows arrive.
+
+History is laid out by account bucket and by period, a period being one window wide. A row can change
+or fill windows only in its own period and the two beside it, so a load reads just those parts, for
+just its own accounts. One late row thus costs three parts, and widens the read for no other row.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -18,19 +23,15 @@ from walletscore.operators.features import (
     with_features,
 )
 from walletscore.operators.skew import lookup_join
-from walletscore.operators.windows import TrailingWindow, in_micros, with_trailing_windows
+from walletscore.operators.windows import TrailingWindow, with_trailing_windows
 from walletscore.session import run_concurrently
-from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
+from walletscore.sources.batches import BatchTable
 from walletscore.sources.storage import materialize, scratch_scope
 from walletscore.sources.tables import SCHEMAS
+from walletscore.sources.upserts import BATCH_NO, UpsertTable, bucket_of
 from walletscore.vocabulary import ACCOUNT, WINDOW_DAYS
 
-_ROW_ID_SCHEMA = "serial bigint, load_no bigint"
-_HISTORY_SCHEMA = (
-    f"{_ROW_ID_SCHEMA}, transaction_id bigint, account_id bigint, micros bigint, "
-    "amount decimal(18,2)"
-)
-_SPAN_SCHEMA = "account_id bigint, first_new bigint, last_new bigint"
+_HISTORY_SCHEMA = f"serial bigint, load_no bigint, {ACTIVITY_SCHEMA}"
 _TOTALS_SCHEMA = (
     "account_id bigint, txn_count bigint, amount_total decimal(38,2), last_txn timestamp, "
     "amount_count bigint, momentum_total decimal(38,2), momentum_count bigint, max_velocity bigint"
@@ -38,41 +39,55 @@ _TOTALS_SCHEMA = (
 
 
 class LoadHistory:
-    """Every load so far, and for each the time span that it touches in each account."""
+    """The rows of all loads, which are numbered from 0. ``part`` is the SQL that lays them out."""
 
     def __init__(self, spark: SparkSession, path: str, days: int):
         self._spark = spark
-        self._width = days * DAY_MICROS
-        self._rows = BatchTable(spark, f"{path}/rows", _HISTORY_SCHEMA)
-        self._spans = BatchTable(spark, f"{path}/spans", _SPAN_SCHEMA)
+        self._width = f"{days * DAY_MICROS}L"
+        self._period = f"((unix_micros(ts) - pmod(unix_micros(ts), {self._width})) DIV {self._width})"
+        self.bucket = bucket_of(spark, path, ACCOUNT)
+        self.part = f"{self._period} || '_' || {self.bucket}"
+        self._rows = UpsertTable(spark, f"{path}/rows", _HISTORY_SCHEMA, part=self.part)
         self.set_aside = BatchTable(spark, f"{path}/set_aside", SCHEMAS["txn_log"])
 
     def record(self, load_no: int, log_rows: DataFrame) -> None:
         """Store a load once. Rows get a serial number, since ids may repeat or be missing."""
-        rows = in_micros(usable_rows(log_rows)).selectExpr(
+        rows = usable_rows(log_rows).selectExpr(
             "*", "monotonically_increasing_id() AS serial", f"{load_no}L AS load_no"
         )
-        bounds = ("min(micros) AS first_new", "max(micros) AS last_new")
-
-        def write_rows_and_spans() -> None:
-            self._rows.write(load_no, rows)
-            spans = self._rows.read([load_no]).groupBy(ACCOUNT).agg(*map(F.expr, bounds))
-            self._spans.write(load_no, spans)
-
-        set_aside = partial(self.set_aside.write, load_no, unusable_rows(log_rows))
-        run_concurrently(self._spark, [write_rows_and_spans, set_aside])
+        writes = [
+            partial(self._rows.upsert, load_no, rows),
+            partial(self.set_aside.write, load_no, unusable_rows(log_rows)),
+        ]
+        run_concurrently(self._spark, writes)
 
     def touched_accounts(self, load_no: int) -> DataFrame:
         """The accounts that have a row in the load."""
-        return self._spans.read([load_no]).select(ACCOUNT)
+        return self._rows.changes(load_no).select(ACCOUNT).distinct()
+
+    def _nearby(self, new: DataFrame, load_no: int) -> DataFrame:
+        """The rows of earlier loads that lie within one width of a new row of their account."""
+        shifted = f"timestamp_micros(unix_micros(ts) + shift * {self._width})"
+        reach = new.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").withColumn("ts", F.expr(shifted))
+        spans = (
+            new.groupBy(ACCOUNT, F.expr(f"{self._period} AS period"))
+            .agg(F.expr("struct(min(ts) AS first, max(ts) AS last) AS span"))
+            .groupBy(ACCOUNT)
+            .agg(F.expr("map_from_entries(collect_list(struct(period, span))) AS spans"))
+        )
+        steps = [partial(self._rows.parts_of, reach), partial(materialize, spans)]
+        parts, spans = run_concurrently(self._spark, steps)
+        history = self._rows.read(parts=parts).where(F.col("load_no") < load_no)
+
+        def since(shift: int, end: str) -> str:
+            return f"(unix_micros(ts) - unix_micros(spans[{self._period} + {shift}].{end}))"
 
-    def _nearby(self, history: DataFrame, spans: DataFrame) -> DataFrame:
-        """The history within one width of its account's span. Older files are skipped unread."""
-        horizon = spans.agg(F.min("first_new") - self._width).scalar()
+        affected = f"({since(0, 'first')} >= 0 OR {since(-1, 'last')} < {self._width}) IS TRUE"
+        filling = f"{since(0, 'first')} < 0 OR -{since(1, 'first')} < {self._width}"
         return (
-            lookup_join(history.where(F.col("micros") > horizon), spans, ACCOUNT, "inner")
-            .where(f"micros > first_new - {self._width}L AND micros < last_new + {self._width}L")
-            .selectExpr(*history.columns, "false AS is_new", "micros >= first_new AS is_affected")
+            lookup_join(history, spans, ACCOUNT, "inner")
+            .where(f"{affected} OR {filling}")
+            .selectExpr(*history.columns, "false AS is_new", f"{affected} AS is_affected")
         )
 
     def around(self, load_no: int) -> DataFrame:
@@ -81,11 +96,11 @@ class LoadHistory:
         ``is_new`` marks the former. ``is_affected`` marks every row whose window the load may
         change; the rest are there only to fill those windows.
         """
-        rows = self._rows.read([load_no]).selectExpr("*", "true AS is_new", "true AS is_affected")
-        if earlier_loads := [no for no in self._rows.batch_numbers() if no < load_no]:
-            nearby = self._nearby(self._rows.read(earlier_loads), self._spans.read([load_no]))
-            rows = rows.unionByName(materialize(nearby))
-        return rows.withColumn("ts", F.timestamp_micros("micros")).drop("micros")
+        new = self._rows.changes(load_no)
+        rows = new.selectExpr("*", "true AS is_new", "true AS is_affected")
+        if load_no > 0:
+            rows = rows.unionByName(materialize(self._nearby(new, load_no)))
+        return rows.drop(BATCH_NO)
 
 
 class WindowStore:
@@ -95,8 +110,10 @@ class WindowStore:
         self.history = LoadHistory(spark, f"{path}/history", days)
         self._window = TrailingWindow(days, f"spending_momentum_{days}d", f"txn_velocity_{days}d")
         results = f"{self._window.momentum} double, {self._window.velocity} bigint"
-        self._schema = f"{_ROW_ID_SCHEMA}, {ACTIVITY_SCHEMA}, {results}"
-        self._table = UpsertTable(spark, f"{path}/windows", self._schema, "serial", "load_no")
+        self._schema = f"{_HISTORY_SCHEMA}, {results}"
+        self._table = UpsertTable(
+            spark, f"{path}/windows", self._schema, "serial", "load_no", part=self.history.part
+        )
 
     @scratch_scope()
     def apply_load(self, load_no: int, log_rows: DataFrame) -> None:
@@ -124,7 +141,9 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str, days: int = WINDOW_DAYS):
         self.history = LoadHistory(spark, f"{path}/history", days)
         self._days = days
-        self._totals = UpsertTable(spark, f"{path}/totals", _TOTALS_SCHEMA, ACCOUNT)
+        self._totals = UpsertTable(
+            spark, f"{path}/totals", _TOTALS_SCHEMA, ACCOUNT, part=self.history.bucket
+        )
 
     def _differences(self, load_no: int) -> DataFrame:
         """How the load moves each account's totals: windows with its rows, less windows without.

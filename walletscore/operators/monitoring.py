@@ -76,17 +76,17 @@ def _version_in_force(history: Sequence[Row]) -> Column:
     return F.expr(f"CASE {cases} END" if history else "bigint(NULL)")
 
 
-def replay_decisions(
+def with_findings(
     audit: DataFrame, history: Sequence[Row], forests: Mapping[int, Forest]
 ) -> DataFrame:
-    """The audit rows that the champion of their moment does not reproduce, each with a finding.
+    """Add each audit row's champion ``model_version``, ``finding`` and ``replayed_probability``.
 
     ``history`` lists the champion's assignments, latest first. The finding is the first that
-    applies of ``incomplete``, ``no_champion``, ``probability`` and ``decision``.
+    applies of ``incomplete``, ``no_champion``, ``probability`` and ``decision``, or else null.
     """
     logged = (
         _with_completeness(audit)
-        .withColumnsRenamed({"probability": "logged_probability", LABEL: "logged_flag"})
+        .withColumnRenamed("probability", "logged_probability")
         .withColumn("model_version", _version_in_force(history))
     )
     # Rounding the gap keeps a difference of exactly one last place from counting as more.
@@ -95,17 +95,15 @@ def replay_decisions(
         WHEN NOT is_complete THEN 'incomplete'
         WHEN model_version IS NULL THEN 'no_champion'
         WHEN {gap} > 1E-{SERVED_PLACES} THEN 'probability'
-        WHEN logged_flag != int(replayed >= threshold) THEN 'decision'
+        WHEN {LABEL} != int(replayed >= threshold) THEN 'decision'
     END"""
     return (
         scored_by_own(logged, forests, "model_version")
         .withColumn("replayed", F.round("probability", COMPARED_PLACES))
-        .selectExpr(
-            *("logged_at", "logged_probability", "logged_flag", "model_version"),
-            f"{finding} AS finding",
-            "if(is_complete, probability, NULL) AS replayed_probability",
-        )
-        .where("finding IS NOT NULL")
+        .withColumn("finding", F.expr(finding))
+        .withColumn("replayed_probability", F.expr("if(is_complete, probability, NULL)"))
+        .withColumn("probability", F.col("logged_probability"))
+        .select(*audit.columns, "model_version", "finding", "replayed_probability")
     )
 
 

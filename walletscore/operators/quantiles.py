@@ -142,11 +142,18 @@ def exact_quantiles(
     }
 
 
-def equal_count_edges(frame: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Each column's ``bins - 1`` inner edges: its ``ceil(k n / bins)``-th smallest values."""
+def equal_count_edges(
+    frame: DataFrame, names: Sequence[str], bins: int, tail_bins: int = 0
+) -> dict[str, list[float]]:
+    """Each column's ``bins - 1`` inner edges: its ``ceil(k n / bins)``-th smallest values.
+
+    Each of ``tail_bins`` further edges cuts off the lower two fifths of the top bin.
+    """
+    shares = [Fraction(k, bins) for k in range(1, bins)]
+    shares += [1 - Fraction(3, 5) ** k / bins for k in range(1, tail_bins + 1)]
 
     def positions(count: int) -> list[int]:
-        return [ceil(Fraction(k * count, bins)) - 1 for k in range(1, bins)]
+        return [ceil(share * count) - 1 for share in shares]
 
     edges = {name: [] for name in names}
     for name, (count, sorted_values) in order_statistics(frame, names, positions).items():

@@ -16,23 +16,18 @@ from walletscore.functions.numeric import all_finite
 from walletscore.functions.structs import fields_of
 from walletscore.models import grids
 from walletscore.models.forest import Forest
-from walletscore.vocabulary import DEFAULT_THRESHOLD, LABEL, PREDICTORS, SERVED_PLACES
+from walletscore.vocabulary import ACCOUNT, DEFAULT_THRESHOLD, LABEL, PREDICTORS, SERVED_PLACES
 
 # The lookup code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(grids)
 
-# A session setting. Grids beyond this size are not broadcast but tabulated as they are needed.
+# A session setting. Grids beyond this size are not broadcast but tabulated once per worker.
 MAX_GRID_BYTES = ("spark.walletscore.maxBroadcastGridBytes", str(256 * 2**20))
 
 # Predictors derived from the log are rounded for scoring, so that the last bits of a division
 # never decide a split.
 _DERIVED_PLACES = 6
 
-RESPONSE_SCHEMA = (
-    "request_id bigint, model_version bigint, is_high_risk int, probability double, "
-    "threshold_used double, explanation map<string,double>"
-)
-
 Evaluator = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
 
@@ -50,16 +45,17 @@ def _evaluator(spark: SparkSession, forest: Forest, explain: bool) -> Evaluator:
     width = 1 + explain * len(names)
     blocks = list(grids.blocks(forest.leaves))
     small = 8 * width * sum(map(grids.cell_count, blocks)) <= int(spark.conf.get(*MAX_GRID_BYTES))
-    parts = [grids.tabulate(block, explain) for block in blocks] if small else blocks
-    shared = spark.sparkContext.broadcast((grids.cell_edges(forest.leaves), parts))
+    shipped = {"grids": [grids.tabulate(x, explain) for x in blocks]} if small else {"blocks": blocks}
+    shared = spark.sparkContext.broadcast(shipped | {"edges": grids.cell_edges(forest.leaves)})
 
     def evaluate(columns: Mapping[str, np.ndarray]) -> np.ndarray:
         rows = np.column_stack([columns[name] for name in names])
         scorable = np.isfinite(rows).all(axis=1)
-        edges, shipped = shared.value
-        tables = shipped if small else (grids.tabulate(block, explain) for block in shipped)
+        # A broadcast value lives as long as its Python worker, and so do grids added to it.
+        if "grids" not in (held := shared.value):
+            held["grids"] = [grids.tabulate(block, explain) for block in held["blocks"]]
         result = np.full((len(rows), width), np.nan)
-        result[scorable] = grids.look_up(tables, edges, rows[scorable]) / n_trees
+        result[scorable] = grids.look_up(held["grids"], held["edges"], rows[scorable]) / n_trees
         return result
 
     return evaluate
@@ -189,14 +185,16 @@ def with_version(scored: DataFrame, version: int) -> DataFrame:
     return scored.withColumn("model_version", F.lit(version).cast("bigint"))
 
 
-def responses(served: DataFrame) -> DataFrame:
-    """The reply to each served request, with its explanation as a map from predictor to share."""
-    entries = ", ".join(f"'{name}', {contribution_of(name)}" for name in PREDICTORS)
-    return served.selectExpr(
-        "request_id",
-        "model_version",
-        LABEL,
-        "probability",
-        "threshold AS threshold_used",
-        f"map({entries}) AS explanation",
+def account_decisions(
+    accounts: DataFrame, explanation: Column, version: int, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Decide on account features, given a forest's ``explanation_of``.
+
+    An account without amounts has no predictors, and its outcome is ``unscored``.
+    """
+    served = as_served(as_requests(accounts, threshold).select("*", explanation))
+    return with_version(served, version).selectExpr(
+        *(ACCOUNT, "txn_count", "derived.*", "model_version", "threshold", "probability", LABEL),
+        "coalesce(outcome, 'unscored') AS outcome",
+        *CONTRIBUTIONS,
     )

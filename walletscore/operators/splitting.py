@@ -5,7 +5,7 @@ layout, and an account mostly stays on its side as the book grows. The frame is
 so store it first if it is costly.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import ceil
 
@@ -48,19 +48,24 @@ def holdout_quotas(sizes: Mapping[int, int], share: Fraction = TEST_SHARE) -> di
     return quotas
 
 
-def _shuffled_within_class(rows: DataFrame, seed: int, row_count: int | None) -> DataFrame:
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), ACCOUNT))
-    return with_row_numbers(drawn, [LABEL], ["draw", ACCOUNT], row_count).drop("draw")
+def _shuffled_within_class(
+    rows: DataFrame, seed: int, row_count: int | None, key: Sequence[str] = (ACCOUNT,)
+) -> DataFrame:
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *key))
+    return with_row_numbers(drawn, [LABEL], ["draw", *key], row_count).drop("draw")
 
 
 def with_split(
-    rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE
+    rows: DataFrame,
+    seed: int = DEFAULT_SEED,
+    share: Fraction = TEST_SHARE,
+    key: Sequence[str] = (ACCOUNT,),
 ) -> DataFrame:
     """Add ``split``, ``train`` or ``test``, and the class's quota ``class_test_rows``."""
     sizes = class_sizes(rows)
     quotas = holdout_quotas(sizes, share)
     return (
-        _shuffled_within_class(rows, seed, sum(sizes.values()))
+        _shuffled_within_class(rows, seed, sum(sizes.values()), key)
         .withColumn("class_test_rows", per_class(quotas, "bigint"))
         .withColumn("split", F.expr("if(row_no <= class_test_rows, 'test', 'train')"))
         .drop("row_no")

@@ -12,25 +12,28 @@ from functools import partial, reduce
 from math import ceil, inf, isqrt, nextafter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.constants import constant
-from walletscore.models.forest import FittedForest, Forest, ForestParams, collect_nodes
+from walletscore.models.forest import (
+    FittedForest,
+    Forest,
+    ForestParams,
+    in_memory,
+    without_small_leaves,
+)
 from walletscore.operators.labeling import refuse_leaks
 from walletscore.operators.quantiles import equal_count_edges
 from walletscore.operators.splitting import balanced_weights, per_class
 from walletscore.session import run_concurrently
-from walletscore.sources.storage import checkpoint, scratch_path
+from walletscore.sources.storage import materialize, scratch_path
 from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS
 
-BINS = 32
-
-# The bootstrap draws whole bundles. Dealing alike accounts into several keeps a tree from losing
-# all of them at once. Three predictors give at most 32^3 * 2 * 8 = 524,288 bundles.
-BUNDLES_PER_CELL = 8
 _BUNDLES_PER_TASK = 8_000
 
 # Spark ML grows a forest's nodes on one thread, so a forest is fitted as groves, side by side.
@@ -45,12 +48,32 @@ _SAVED_NODES = (
 )
 
 
+@dataclass(frozen=True)
+class Bundling:
+    """How finely a fit tells rows apart. The defaults give three predictors at most 746,496 bundles.
+
+    A predictor has ``bins`` of equal count, and its top one is cut into ``tail_bins`` more, so that
+    trees can split inside a long tail. The bootstrap draws whole bundles. Dealing the rows of one
+    cell and label into ``bundles_per_cell`` keeps a tree from losing all of them at once.
+    """
+
+    bins: int = 32
+    tail_bins: int = 4
+    bundles_per_cell: int = 8
+
+
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Checkpointed bundles (``features``, label, ``weight``) and each predictor's bin edges."""
+    """Stored bundles (``features``, label, ``weight``), the bin edges, and one row's weight."""
 
     bundles: DataFrame
     edges: dict[str, list[float]]
+    class_weights: dict[int, float]
+
+    def rows_in(self, nodes: pa.Table) -> np.ndarray:
+        """How many rows reached each node, told from its weights."""
+        weights = self.class_weights.items()
+        return sum(nodes[f"weight_{label}"].to_numpy() / one for label, one in weights).round()
 
 
 def in_bins(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
@@ -74,19 +97,25 @@ def _summable(weight: float, rows: int) -> float:
     return round(weight / unit) * unit
 
 
-def bundle_accounts(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> TrainingSet:
-    """Bin, bundle and class-weight labelled accounts, whose predictors must all be finite.
+def bundle_accounts(
+    rows: DataFrame,
+    predictors: Sequence[str] = PREDICTORS,
+    bundling: Bundling = Bundling(),
+    key: Sequence[str] = (ACCOUNT,),
+) -> TrainingSet:
+    """Bin, bundle and class-weight labelled rows, whose predictors must all be finite.
 
-    The rows are read several times, so store them first if they are costly.
+    The ``key`` deals rows to bundles. They are read several times, so store them if they are costly.
     """
     refuse_leaks(predictors)
-    edges = equal_count_edges(rows, predictors, BINS)
+    edges = equal_count_edges(rows, predictors, bundling.bins, bundling.tail_bins)
     edges = {name: sorted(set(own)) for name, own in edges.items()}
     if not all(edges.values()):
         raise ValueError("cannot fit a forest without rows")
-    bundle = F.expr(f"pmod(hash({ACCOUNT}), {BUNDLES_PER_CELL}) AS bundle")
-    counted = checkpoint(in_bins(rows, edges).groupBy(*predictors, LABEL, bundle).count())
-    classes = counted.groupBy(LABEL).agg(F.sum("count"), F.count("*")).collect()
+    dealt = rows.withColumn("bundle", F.pmod(F.hash(*key), bundling.bundles_per_cell))
+    identity = [*predictors, LABEL, "bundle"]
+    counted = materialize(in_bins(dealt, edges).groupBy(*identity).count())
+    classes = counted.coalesce(1).groupBy(LABEL).agg(F.sum("count"), F.count("*")).collect()
     sizes = {label: accounts for label, accounts, _ in classes}
     weights = {
         label: _summable(weight, sum(sizes.values()))
@@ -94,14 +123,13 @@ def bundle_accounts(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) ->
     }
     # The bootstrap depends on the layout, so the layout depends on nothing but the bundles.
     tasks = 1 + ceil(sum(n_bundles for _, _, n_bundles in classes) / _BUNDLES_PER_TASK)
-    identity = [*predictors, LABEL, "bundle"]
     laid_out = counted.repartition(tasks, *identity).sortWithinPartitions(*identity)
     bundles = with_vectors(laid_out, predictors).select(
         "features",
         F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES),
         (F.col("count") * per_class(weights, "double")).alias("weight"),
     )
-    return TrainingSet(checkpoint(bundles), edges)
+    return TrainingSet(bundles, edges, weights)
 
 
 def fit_grove(
@@ -113,8 +141,7 @@ def fit_grove(
         weightCol="weight",
         numTrees=n_trees,
         maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_samples_leaf,
-        maxBins=BINS,
+        maxBins=1 + max(map(len, training.edges.values())),
         featureSubsetStrategy=str(isqrt(len(training.edges))),
         cacheNodeIds=True,
         seed=seed,
@@ -130,26 +157,22 @@ def grove_nodes(
     path = scratch_path(spark)
     grove.write().save(path)
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
+    predictors = constant([*training.edges], "array<string>")
     splits_on = F.expr("nullif(split.featureIndex, -1)")
     edges = F.get(constant([*training.edges.values()], "array<array<double>>"), splits_on)
     # A bootstrap of a handful of rows can come up empty. That tree is one leaf without an opinion.
     weights = "if(array_max(impurityStats) > 0, impurityStats, array(1D, 1D))"
-    node = F.struct(
-        F.get(constant([*training.edges], "array<string>"), splits_on).alias("feature"),
+    return saved.select(
+        F.expr(f"treeID + {first_tree} AS tree_no"),
+        F.expr("id AS position"),
+        F.get(predictors, splits_on).alias("feature"),
         F.get(edges, F.expr("int(get(split.leftCategoriesOrThreshold, 0))")).alias("split_value"),
         F.expr("nullif(leftChild, -1) AS left_child"),
         F.expr("nullif(rightChild, -1) AS right_child"),
         F.expr(f"{weights}[0] AS weight_0"),
         F.expr(f"{weights}[1] AS weight_1"),
+        F.when(F.col("id") == 0, predictors).alias("predictors"),
     )
-    return saved.select(F.expr(f"treeID + {first_tree} AS tree_no"), "id", node.alias("node"))
-
-
-def as_trees(training: TrainingSet, groves: Sequence[DataFrame]) -> DataFrame:
-    """Gather ``grove_nodes`` into a row per tree. The bins bound the size of a tree."""
-    in_order = F.expr("sort_array(collect_list(struct(id, node))).node AS nodes")
-    trees = reduce(DataFrame.unionByName, groves).groupBy("tree_no").agg(in_order)
-    return trees.withColumn("predictors", F.lit(list(training.edges)))
 
 
 def fit_forest(
@@ -168,5 +191,7 @@ def fit_forest(
         return grove_nodes(training, grove, first_tree)
 
     fits = [partial(grow, first_tree) for first_tree in range(0, params.n_estimators, per_grove)]
-    trees = as_trees(training, run_concurrently(training.bundles.sparkSession, fits))
-    return FittedForest(params, trees, Forest.from_nodes(collect_nodes(trees)))
+    nodes = in_memory(reduce(DataFrame.union, run_concurrently(training.bundles.sparkSession, fits)))
+    # Spark ML's own least leaf size would count bundles, whose size grows with the data.
+    nodes = without_small_leaves(nodes, training.rows_in(nodes), params.min_samples_leaf)
+    return FittedForest(params, nodes, Forest.from_nodes(nodes))

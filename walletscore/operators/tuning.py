@@ -12,7 +12,7 @@ from walletscore.models.forest import FittedForest, Forest, ForestParams
 from walletscore.models.search_space import promising_settings, random_settings
 from walletscore.operators.evaluation import exact_auc
 from walletscore.operators.scoring import scored_by_each
-from walletscore.operators.training import bundle_accounts, fit_forest
+from walletscore.operators.training import Bundling, bundle_accounts, fit_forest
 from walletscore.operators.validation import holdout_rows, train_rows
 from walletscore.session import run_concurrently
 from walletscore.vocabulary import DEFAULT_SEED
@@ -38,11 +38,11 @@ class Trial:
 class Search:
     """Trials on one stored split. The train rows are bundled once, for all of them."""
 
-    def __init__(self, split: DataFrame, seed: int = DEFAULT_SEED):
+    def __init__(self, split: DataFrame, seed: int = DEFAULT_SEED, bundling: Bundling = Bundling()):
         self.trials: list[Trial] = []
         self._split = split
         self._seed = seed
-        self._training = bundle_accounts(train_rows(split))
+        self._training = bundle_accounts(train_rows(split), bundling=bundling)
 
     def _fit(self, params: ForestParams) -> FittedForest:
         return fit_forest(self._training, params, self._seed, groves=1)

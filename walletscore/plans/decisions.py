@@ -36,7 +36,7 @@ def log_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An explained lending decision for every account of the raw log."""
     log_path, output = table_path(data_dir, "txn_log"), new_run_folder(spark, "decisions")
     decisions = score_accounts(spark, log_path, data_dir, output, f"{output}/audit", AS_OF)
-    return decisions.drop("threshold", LABEL)
+    return decisions.drop("txn_count", "threshold", LABEL)
 
 
 def applicant_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,20 @@
 """The streaming jobs, each run over a replay of a stored table with one stop and restart."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from walletscore.functions.temporal import period_number
+from walletscore.functions.temporal import instant, period_number
+from walletscore.jobs.governance import replayed_trail
+from walletscore.jobs.score import score_applicants, serve_requests
+from walletscore.operators.scoring import contribution_of
 from walletscore.plans.book import AS_OF, copy_registry, read_activity, read_log
+from walletscore.sources.audit import append_audit, read_audit
 from walletscore.sources.storage import new_run_folder
-from walletscore.sources.tables import read_table
+from walletscore.sources.tables import read_table, table_path
+from walletscore.streaming.decisions import DecisionKeeper
+from walletscore.streaming.inboxes import CSV_DELIVERIES, JSON_REQUESTS
 from walletscore.streaming.replay import Replay, replay_with_restart
 from walletscore.streaming.requests import DecisionMonitor, ScoringService
 from walletscore.streaming.transactions import (
@@ -16,16 +23,22 @@ from walletscore.streaming.transactions import (
     LabelTracker,
     WindowTracker,
 )
-from walletscore.vocabulary import LABEL, REQUEST_FIELDS
+from walletscore.vocabulary import LABEL, PREDICTORS, REQUEST_FIELDS
 
 # A rollout: the day on which the alias moves, and the day on which the service restarts.
 PROMOTION_DAY = date(2025, 6, 24)
 RESTART_DAY = date(2025, 6, 27)
 
 
+def _traced_service(spark: SparkSession, registry_path: str) -> ScoringService:
+    """A service for a replay, which stands in for the moment at which each request came."""
+    output = new_run_folder(spark, "scoring-service")
+    return ScoringService(spark, registry_path, output, logged_at=F.col("received_at"), traced=True)
+
+
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service's audit trail: each accepted request once, across a restart."""
-    service = ScoringService(spark, data_dir, new_run_folder(spark, "scoring-service"))
+    service = _traced_service(spark, data_dir)
     replay_with_restart(read_table(spark, data_dir, "score_requests"), "received_at", service.start)
     return service.read().select("request_id", "logged_at", *REQUEST_FIELDS, LABEL, "probability")
 
@@ -33,7 +46,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_champion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which version scored each request, when a new champion is rolled into the running service."""
     registry = copy_registry(spark, data_dir, "model_versions", "forest_trees", "model_aliases")
-    service = ScoringService(spark, registry.path, new_run_folder(spark, "scoring-service"))
+    service = _traced_service(spark, registry.path)
     stage = period_number("received_at", [PROMOTION_DAY, RESTART_DAY])
     replay = Replay(read_table(spark, data_dir, "score_requests"), stage)
     with replay.running(service.start) as deliver:
@@ -45,6 +58,39 @@ def stream_champion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.read().select("request_id", "model_version", "probability", LABEL)
 
 
+def stream_inbox_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one reply to each request in an inbox of JSON files: a decision with reasons, or errors."""
+    service = ScoringService(spark, data_dir, new_run_folder(spark, "scoring-service"))
+    requests = read_table(spark, data_dir, "score_requests")
+    replay_with_restart(requests, "received_at", service.start, inbox=JSON_REQUESTS)
+    return service.responses.read().select(
+        *("request_id", "outcome", "errors", "threshold_used", "probability"),
+        *(F.col("explanation")[name].alias(contribution_of(name)) for name in PREDICTORS),
+        *("reason_1", "reason_2", "reason_text"),
+    )
+
+
+def service_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trail for a stream, a batch and applicants across a promotion, with every row replayed.
+
+    The four events are a day apart. The stream serves the requests from before ``PROMOTION_DAY``.
+    """
+    registry = copy_registry(spark, data_dir, "model_versions", "forest_trees", "model_aliases")
+    output = new_run_folder(spark, "service")
+    trail, days = f"{output}/audit", [AS_OF + timedelta(days=no) for no in range(4)]
+    append_audit(read_table(spark, data_dir, "audit_log"), trail)
+
+    requests = read_table(spark, data_dir, "score_requests")
+    early = F.col("received_at") < instant(PROMOTION_DAY)
+    service = ScoringService(spark, registry.path, f"{output}/stream", trail, instant(days[0]))
+    replay_with_restart(requests.where(early), "received_at", service.start)
+    registry.set_alias(registry.newest_version(), at=days[1])
+    serve_requests(requests.where(~early), registry.path, f"{output}/batch", trail, days[2])
+    applicants = table_path(data_dir, "applicants")
+    score_applicants(spark, applicants, registry.path, output, trail, days[3], explain=False)
+    return replayed_trail(read_audit(spark, trail), registry).drop("replayed_probability")
+
+
 def stream_decision_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, rejected requests, denials and mean risk of the scoring stream, hour by hour."""
     monitor = DecisionMonitor(spark, data_dir, new_run_folder(spark, "monitor"))
@@ -78,3 +124,14 @@ def stream_account_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     rescorer = AccountRescorer(spark, data_dir, new_run_folder(spark, "rescoring"), AS_OF)
     replay_with_restart(read_activity(spark, data_dir), "loaded_at", rescorer.start)
     return rescorer.read()
+
+
+def stream_deliveries_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's explained decision, kept current from raw CSV files and their corrections."""
+    output, log_path = new_run_folder(spark, "decision-keeper"), table_path(data_dir, "txn_log")
+    keeper = DecisionKeeper(spark, data_dir, output, log_path)
+    feed = read_table(spark, data_dir, "txn_feed")
+    arrivals = feed.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+    whole_files = feed.drop("delivered_at").join(arrivals, "file_name")
+    replay_with_restart(whole_files, "delivered_at", keeper.start, inbox=CSV_DELIVERIES)
+    return keeper.read()

@@ -1,17 +1,21 @@
 """Splitting, fitting, tuning and validating the forest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from walletscore.jobs.fraud import train_fraud_forest
 from walletscore.jobs.retrain import Retraining
-from walletscore.jobs.score import score_applicants
-from walletscore.jobs.train import train, tune
+from walletscore.jobs.score import score_applicants, score_with_versions
+from walletscore.jobs.train import Design, train, tune
 from walletscore.models.forest import ForestParams
 from walletscore.operators import splitting, validation
+from walletscore.operators.evaluation import exact_auc
 from walletscore.operators.scoring import CONTRIBUTIONS
 from walletscore.operators.training import bundle_accounts, fit_forest
 from walletscore.operators.tuning import Search
 from walletscore.plans.book import AS_OF, CUTOFFS, copy_registry, read_labelled, read_log
 from walletscore.plans.ingest import restored_deliveries
+from walletscore.session import run_concurrently
 from walletscore.sources.registry import Registry
 from walletscore.sources.storage import materialize, new_run_folder, write_table
 from walletscore.sources.tables import read_table, table_path
@@ -26,8 +30,11 @@ def _stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _register_new_forest(spark: SparkSession, data_dir: str) -> tuple[Registry, int]:
-    registry = copy_registry(spark, data_dir, "model_versions", "forest_trees", "model_aliases")
-    fitted = fit_forest(bundle_accounts(read_labelled(spark, data_dir)), SHALLOW_FOREST)
+    steps = [
+        lambda: copy_registry(spark, data_dir, "model_versions", "forest_trees", "model_aliases"),
+        lambda: fit_forest(bundle_accounts(read_labelled(spark, data_dir)), SHALLOW_FOREST),
+    ]
+    registry, fitted = run_concurrently(spark, steps)
     return registry, registry.register(fitted)
 
 
@@ -47,15 +54,34 @@ def tune_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def configured_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 90-day windows and four clusters; score with that and the champion at their widths."""
+    registry, output = copy_registry(spark, data_dir), new_run_folder(spark, "training")
+    log_path, design = table_path(data_dir, "txn_log"), Design(window_days=90, n_clusters=4)
+    trained = train(spark, log_path, registry.path, output, AS_OF, design=design)
+    versions = [registry.newest_version(), registry.resolve().model_version]
+    scores = score_with_versions(spark, log_path, registry.path, versions, AS_OF)
+    labelled = scores.join(trained.select(ACCOUNT, "cluster", LABEL, "split"), ACCOUNT)
+    rows = write_table(labelled, f"{output}/scores")
+    one_per_version = F.broadcast(exact_auc(validation.holdout_rows(rows), ["model_version"]))
+    return rows.join(one_per_version, "model_version", "left").select(*rows.columns, "roc_auc")
+
+
+def txn_fraud_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's fraud risk, learnt from its value, channel and product."""
+    output = new_run_folder(spark, "fraud")
+    return train_fraud_forest(spark, table_path(data_dir, "txn_log"), f"{output}/registry", output)
+
+
 def gated_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain at each month end of the last quarter, promoting only on a higher AUC.
+    """Retrain at each of the year's twelve month ends, promoting only on a higher AUC.
 
-    The job stops after two months. A second run is given all three and resumes with the last.
+    The job stops after half a year. A second run is given all months and resumes with the seventh.
     """
     registry, state = copy_registry(spark, data_dir), new_run_folder(spark, "retraining")
-    log, quarter = read_log(spark, data_dir), CUTOFFS[-3:]
-    Retraining(spark, registry.path, state).run(log, quarter[:-1])
-    return Retraining(spark, registry.path, state).run(log, quarter)
+    log = read_log(spark, data_dir)
+    Retraining(spark, registry.path, state).run(log, CUTOFFS[: len(CUTOFFS) // 2])
+    return Retraining(spark, registry.path, state).run(log, CUTOFFS)
 
 
 def train_register_serve(spark: SparkSession, data_dir: str) -> DataFrame:

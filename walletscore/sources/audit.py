@@ -1,7 +1,11 @@
-"""The audit trail: an append-only folder of headed CSV files with one row per decision."""
+"""The audit trail: an append-only folder of headed CSV files with one row per decision.
+
+Batch jobs and streams add files to the same folder, and log the time at which they decided.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from walletscore.sources.storage import FileSystem
 from walletscore.sources.tables import SCHEMAS
 from walletscore.vocabulary import LABEL, REQUEST_FIELDS
 
@@ -28,6 +32,10 @@ def audit_decisions(served: DataFrame, logged_at: Column, path: str) -> None:
     append_audit(served.select(*audit_columns(logged_at)), path)
 
 
-def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Read the whole trail. The missing fields of a torn row are null."""
-    return spark.read.schema(AUDIT_SCHEMA).options(**AUDIT_CSV_OPTIONS).csv(path)
+def read_audit(spark: SparkSession, path: str, schema: str = AUDIT_SCHEMA) -> DataFrame:
+    """Read the whole trail, and fail if there is none. The missing fields of a torn row are null."""
+    if FileSystem(spark, path).exists(path):
+        trail = spark.read.schema(schema).options(**AUDIT_CSV_OPTIONS).csv(path)
+        if trail.inputFiles():
+            return trail
+    raise FileNotFoundError(f"there is no audit trail in {path}")

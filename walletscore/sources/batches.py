@@ -7,16 +7,14 @@ Each table expects one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.functions.constants import small_frame
 from walletscore.sources.storage import FileSystem
 
-BATCH_NO = "batch_no"
-
 _MARKER = "_COMMITTED"
 _COMMITTED_ATTEMPT = re.compile(rf"(.*/batch-(\d+)/[^/]+)/{_MARKER}")
 
@@ -51,76 +49,44 @@ class BatchTable:
         """Whether the batch was stored completely."""
         return bool(self._folders(batch_no))
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        """Store a batch unless it is stored already."""
-        if self.has(batch_no):
-            return
+    def folder_of(self, batch_no: int) -> str:
+        """Where a stored batch lies."""
+        return self._folders(batch_no)[batch_no]
+
+    def last_batch(self) -> int | None:
+        """The highest stored batch, found without looking into the folders of earlier ones."""
+        begun = (int(path.rpartition("-")[2]) for path in self._files.glob(f"{self.path}/batch-*"))
+        return next(filter(self.has, sorted(begun, reverse=True)), None)
+
+    @contextmanager
+    def attempt(self, batch_no: int) -> Iterator[str]:
+        """A new folder, which becomes the batch if the block ends without an error."""
         folder = f"{self.path}/batch-{batch_no}/attempt-{uuid.uuid4().hex}"
-        rows.write.format(self._format).options(**self._options).save(folder)
+        yield folder
         self._files.touch(f"{folder}/{_MARKER}")
 
+    def write(self, batch_no: int, rows: DataFrame) -> None:
+        """Store a batch unless it is stored already."""
+        if not self.has(batch_no):
+            with self.attempt(batch_no) as folder:
+                rows.write.format(self._format).options(**self._options).save(folder)
+
+    def publish(self, batch_no: int, folder: str) -> None:
+        """Move a stored batch's files, whose names are unique, into a folder that others write too.
+
+        Each file is in one place or the other, so publishing again only finishes the job.
+        """
+        self._files.make_folder(folder)
+        for file in self._files.glob(f"{self.folder_of(batch_no)}/part-*"):
+            self._files.move(file, f"{folder}/{file.rpartition('/')[2]}")
+
     def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         if batch_numbers is None:
             paths = list(self._folders().values())
         else:
-            paths = [self._folders(no)[no] for no in batch_numbers]
+            paths = list(map(self.folder_of, batch_numbers))
         if not paths:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.format(self._format).schema(self.schema)
         return reader.options(**self._options).load(paths)
-
-
-class UpsertTable:
-    """A keyed table in which a batch stores only the rows it changes; the latest row wins.
-
-    The first batch in each span of ``compact_every`` numbers stores the whole table instead, so a
-    read never merges more folders than that. Older folders can then be expired.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, *key: str, compact_every: int = 20
-    ):
-        self._batches = BatchTable(spark, path, f"{schema}, {BATCH_NO} bigint")
-        self._key = list(key)
-        self._compact_every = compact_every
-
-    def has(self, batch_no: int) -> bool:
-        """Whether the batch was applied."""
-        return self._batches.has(batch_no)
-
-    def _span(self, batch_no: int) -> int:
-        return batch_no // self._compact_every
-
-    def _live_batches(self) -> list[int]:
-        stored = self._batches.batch_numbers()
-        return [no for no in stored if self._span(no) == self._span(stored[-1])]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        # A key has at most one row per live batch, so no window partition is large.
-        newest = F.max(BATCH_NO).over(Window.partitionBy(self._key))
-        return versions.withColumn("newest", newest).where(f"{BATCH_NO} = newest").drop("newest")
-
-    def upsert(self, batch_no: int, rows: DataFrame) -> None:
-        """Insert or replace rows, given once per key. A batch that is stored already is skipped."""
-        if self.has(batch_no):
-            return
-        live = self._live_batches()
-        if live and batch_no < live[-1]:
-            raise ValueError(f"batch {batch_no} comes after batch {live[-1]} was applied")
-        changed = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
-        if live and self._span(batch_no) > self._span(live[-1]):
-            changed = self._latest(self._batches.read(live).unionByName(changed))
-        self._batches.write(batch_no, changed)
-
-    def changes(self, batch_no: int) -> DataFrame:
-        """The rows that one stored batch inserted or replaced."""
-        return self._batches.read([batch_no]).where(F.col(BATCH_NO) == batch_no)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of some keys, each with the ``batch_no`` that wrote it."""
-        live = self._live_batches()
-        versions = self._batches.read(live)
-        if keys is not None:
-            versions = versions.join(keys, self._key, "left_semi")
-        return self._latest(versions) if len(live) > 1 else versions

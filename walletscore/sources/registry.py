@@ -3,24 +3,29 @@
 ``model_versions`` and ``forest_trees`` hold the forests, ``model_aliases`` the history of names
 such as ``champion``, ``labelers`` the clusterings behind the proxy label, and ``runs`` the settings
 and holdout AUC of every training and evaluation. A registry expects one writer at a time.
+
+A write that names a ``run_id`` happens once per run, so a job that resumes can simply repeat it.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, replace
+from datetime import datetime
 from functools import partial
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from walletscore.functions.constants import small_frame
+from walletscore.functions.temporal import instant
 from walletscore.models.forest import FittedForest, Forest, collect_nodes
 from walletscore.models.labeler import Labeler
 from walletscore.session import run_concurrently
 from walletscore.sources.storage import FileSystem, append_table, write_table
 from walletscore.sources.tables import SCHEMAS, read_table, table_path
+from walletscore.vocabulary import WINDOW_DAYS
 
 CHAMPION = "champion"
 TABLES = ("model_versions", "forest_trees", "model_aliases", "labelers", "runs")
@@ -60,9 +65,10 @@ class Registry:
     def _append(self, name: str, rows: DataFrame) -> None:
         append_table(rows.to(StructType.fromDDL(SCHEMAS[name])), table_path(self.path, name))
 
-    def _highest(self, name: str, *columns: str) -> list[int]:
-        highest = self.table(name).coalesce(1).agg(*map(F.max, columns)).first()
-        return [value or 0 for value in highest]
+    def _highest(self, name: str, column: str, run_id: str | None = None) -> tuple[int, int | None]:
+        """A column's highest number or 0, and the number that a run has stored, if any."""
+        own = F.max(F.when(F.col("run_id") == run_id, F.col(column))) if run_id else F.lit(None)
+        return self.table(name).coalesce(1).agg(F.zeroifnull(F.max(column)), own).first()
 
     def copy_to(self, path: str, tables: Iterable[str] = TABLES) -> "Registry":
         """Copy the registry, or some of its tables, to a new folder."""
@@ -81,24 +87,27 @@ class Registry:
             raise MissingModelError(f"no forest is registered in {self.path}")
         return max(versions).model_version
 
+    def widths(self) -> dict[int, int]:
+        """The window, in days, that each version was trained on. The usual one if none is stored."""
+        stored = self.table("model_versions").select("model_version", "window_days").dropna()
+        return defaultdict(lambda: WINDOW_DAYS, _entries(stored))
+
     def load_forests(self, versions: Iterable[int] | None = None) -> dict[int, Forest]:
         """The forests of the given versions, or of all stored ones, in ascending order."""
-        trees = self.table("forest_trees").withColumnRenamed("tree_id", "tree_no")
-        if versions is not None:
-            versions = set(versions)
-            trees = trees.where(F.col("model_version").isin(versions))
-        nodes = collect_nodes(trees)
-        stored = sorted(nodes["model_version"].unique().to_pylist())
-        if missing := (versions or set()) - set(stored):
-            raise MissingModelError(f"version {min(missing)} is not stored in {self.path}")
-        return {
-            version: Forest.from_nodes(nodes.filter(pc.equal(nodes["model_version"], version)))
-            for version in stored
-        }
+        if versions is None:
+            stored = self.table("forest_trees").select("model_version").distinct()
+            versions = (version for (version,) in _entries(stored))
+        wanted = sorted(set(versions))
+        loads = [partial(self.load_forest, version) for version in wanted]
+        return dict(zip(wanted, run_concurrently(self.spark, loads), strict=True))
 
     def load_forest(self, version: int) -> Forest:
         """The forest of one version."""
-        return self.load_forests([version])[version]
+        trees = self.table("forest_trees").where(F.col("model_version") == version)
+        nodes = collect_nodes(trees.withColumnRenamed("tree_id", "tree_no"))
+        if not nodes.num_rows:
+            raise MissingModelError(f"version {version} is not stored in {self.path}")
+        return Forest.from_nodes(nodes)
 
     def trees_of(self, version: int) -> DataFrame:
         """A version's stored trees, numbered by ``tree_no`` from 0."""
@@ -111,25 +120,44 @@ class Registry:
         version = self.resolve(CHAMPION).model_version
         return version, self.load_forest(version)
 
-    def register(self, fitted: FittedForest) -> int:
+    def register(
+        self,
+        fitted: FittedForest,
+        window_days: int | None = None,
+        n_clusters: int | None = None,
+        run_id: str | None = None,
+    ) -> int:
         """Store a forest, with its settings and predictor order, as the next version.
 
         The version's row is written last, once the trees have been read back and found to score as
         the fitted ones do. No alias can name trees left without it, and they keep their number.
         """
-        last_tree, last_with_trees = self._highest("forest_trees", "tree_id", "model_version")
-        version = max(last_with_trees, *self._highest("model_versions", "model_version")) + 1
-        ids = {"tree_id": F.expr(f"tree_no + {last_tree + 1}L"), "model_version": F.lit(version)}
-        self._append("forest_trees", fitted.trees.withColumns(ids))
+        lookups = [
+            partial(self._highest, "model_versions", "model_version", run_id),
+            partial(self._highest, "forest_trees", "model_version", run_id),
+            partial(self._highest, "forest_trees", "tree_id"),
+            partial(self.spark.createDataFrame, fitted.trees()),
+        ]
+        (last, registered), (last_begun, begun), (last_tree, _), trees = run_concurrently(
+            self.spark, lookups
+        )
+        if registered:
+            return registered
+        version = begun or max(last, last_begun) + 1
+        if not begun:
+            ids = {"model_version": F.lit(version), "run_id": F.lit(run_id)}
+            ids["tree_id"] = F.expr(f"tree_no + {last_tree + 1}L")
+            self._append("forest_trees", trees.withColumns(ids))
         if not self.load_forest(version).scores_like(fitted.forest):
             raise OSError(f"the trees of version {version} did not survive storage in {self.path}")
-        entry = {"model_version": version} | asdict(fitted.params)
+        entry = asdict(fitted.params) | {"model_version": version, "run_id": run_id}
+        entry |= {"window_days": window_days, "n_clusters": n_clusters}
         self._append_entry("model_versions", entry, "created_at")
         return version
 
-    def _append_entry(self, name: str, entry: dict, time_column: str) -> None:
+    def _append_entry(self, name: str, entry: dict, clock: str, at: datetime | None = None) -> None:
         row = small_frame(self.spark, [entry], SCHEMAS[name])
-        self._append(name, row.withColumn(time_column, F.current_timestamp()))
+        self._append(name, row.withColumn(clock, instant(at) if at else F.current_timestamp()))
 
     def alias_history(self, alias: str = CHAMPION) -> list[Row]:
         """Every assignment of an alias, latest first: ``seq, model_version, set_at_micros``."""
@@ -148,17 +176,17 @@ class Registry:
         """The version that serves decisions, or None before the first promotion."""
         return next((entry.model_version for entry in self.alias_history(CHAMPION)), None)
 
-    def set_alias(self, version: int, alias: str = CHAMPION) -> None:
-        """Point an alias at a registered version, keeping its history."""
+    def set_alias(self, version: int, alias: str = CHAMPION, at: datetime | None = None) -> None:
+        """Point an alias at a registered version, now or as of an instant, keeping its history."""
         if self.table("model_versions").where(F.col("model_version") == version).isEmpty():
             raise MissingModelError(f"version {version} is not registered in {self.path}")
-        (last_seq,) = self._highest("model_aliases", "seq")
+        last_seq, _ = self._highest("model_aliases", "seq")
         entry = {"seq": last_seq + 1, "alias_name": alias, "model_version": version}
-        self._append_entry("model_aliases", entry, "set_at")
+        self._append_entry("model_aliases", entry, "set_at", at)
 
     def labelers(self) -> list[Labeler]:
         """All stored labelers, oldest first."""
-        entries = sorted(_entries(self.table("labelers").drop("fitted_at")))
+        entries = sorted(_entries(self.table("labelers").drop("fitted_at", "run_id")))
         return [Labeler(**entry.asDict()) for entry in entries]
 
     def current_labeler(self) -> Labeler:
@@ -168,18 +196,24 @@ class Registry:
             raise MissingModelError(f"no labeler is stored in {self.path}")
         return labelers[-1]
 
-    def save_labeler(self, labeler: Labeler) -> Labeler:
+    def save_labeler(self, labeler: Labeler, run_id: str | None = None) -> Labeler:
         """Store a labeler as the current one, and return it with its new id."""
-        (last_id,) = self._highest("labelers", "labeler_id")
-        stored = replace(labeler, labeler_id=last_id + 1)
-        self._append_entry("labelers", asdict(stored), "fitted_at")
+        last_id, saved_id = self._highest("labelers", "labeler_id", run_id)
+        stored = replace(labeler, labeler_id=saved_id or last_id + 1)
+        if not saved_id:
+            self._append_entry("labelers", asdict(stored) | {"run_id": run_id}, "fitted_at")
         return stored
 
-    def record_run(self, job: str, records: DataFrame | dict) -> DataFrame:
-        """Append one or more records to ``runs`` under a new run id, and return them as stored."""
+    def records_of(self, run_id: str) -> DataFrame:
+        """The rows that one run added to ``runs``."""
+        return self.table("runs").where(F.col("run_id") == run_id)
+
+    def record_run(self, job: str, records: DataFrame | dict, run_id: str | None = None) -> DataFrame:
+        """Append one or more records to ``runs``, by default as a new run; return them as stored."""
         if isinstance(records, dict):
             records = small_frame(self.spark, [records], SCHEMAS["runs"])
-        run_id = uuid.uuid4().hex
-        stamp = {"run_id": F.lit(run_id), "job": F.lit(job), "recorded_at": F.current_timestamp()}
-        self._append("runs", records.withColumns(stamp))
-        return self.table("runs").where(F.col("run_id") == run_id)
+        if run_id is None or self.records_of(run_id).isEmpty():
+            run_id = run_id or uuid.uuid4().hex
+            stamp = {"run_id": F.lit(run_id), "job": F.lit(job), "recorded_at": F.now()}
+            self._append("runs", records.withColumns(stamp))
+        return self.records_of(run_id)

@@ -7,7 +7,7 @@ removed are in the uniquely named scratch folders that the same application made
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
@@ -36,9 +36,18 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._fs.create(self._path(path), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
     def touch(self, path: str) -> None:
         """Create an empty file, failing if it exists."""
-        self._fs.create(self._path(path), False).close()
+        self.write_text(path, "")
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, failing if the target exists."""
@@ -111,11 +120,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, the result is columnar, so later passes read only what they use.
     """
     return write_table(frame, scratch_path(frame.sparkSession))
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but keeping the frame's partitions and the order of their rows."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()

@@ -46,20 +46,22 @@ SCHEMAS = {
     ),
     "model_versions": (
         "model_version bigint, created_at timestamp, n_estimators int, max_depth int, "
-        "min_samples_leaf int"
+        "min_samples_leaf int, window_days int, n_clusters int, run_id string"
     ),
     "forest_trees": (
-        f"tree_id bigint, model_version bigint, nodes {NODES_TYPE}, predictors array<string>"
+        f"tree_id bigint, model_version bigint, nodes {NODES_TYPE}, predictors array<string>, "
+        "run_id string"
     ),
     "model_aliases": "seq bigint, alias_name string, model_version bigint, set_at timestamp",
     "labelers": (
         "labeler_id bigint, fitted_at timestamp, means array<double>, scales array<double>, "
-        "centroids array<array<double>>, high_risk_cluster int"
+        "centroids array<array<double>>, high_risk_cluster int, run_id string"
     ),
     "runs": (
         "run_id string, job string, recorded_at timestamp, model_version bigint, "
         "labeler_id bigint, n_estimators int, max_depth int, min_samples_leaf int, "
-        "n_rows bigint, positives bigint, roc_auc double"
+        "window_days int, n_clusters int, n_rows bigint, positives bigint, roc_auc double, "
+        "average_precision double"
     ),
 }
 

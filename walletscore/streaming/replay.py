@@ -10,38 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 from walletscore.operators.skew import ROWS_PER_TASK
 from walletscore.session import SHUFFLE_PARTITIONS, overriding
 from walletscore.sources.storage import FileSystem, scratch_path, scratch_scope
+from walletscore.streaming.inboxes import Inbox, parquet_inbox
 
 N_BATCHES = 3
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
 
-def equal_periods(table: DataFrame, time_column: str, count: int) -> Column:
-    """The number of each row's period, when the table's time span is cut into equal periods."""
-    micros = F.unix_micros(time_column)
-    first, last = table.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-    return F.expr(f"(unix_micros({time_column}) - {first}L) DIV {(last - first) // count + 1}L")
-
-
-def _state_partitions(table: DataFrame) -> int:
-    """Enough for the table's size. Spark never merges them, and each costs a commit per batch."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return max(cores, table.count() // ROWS_PER_TASK)
-
-
 class Replay:
-    """A table's rows, unchanged, dealt into batches that arrive on a file stream one at a time."""
+    """A table's rows, unchanged, dealt into batches that arrive in an inbox one at a time."""
 
-    def __init__(self, table: DataFrame, batch_of: Column):
-        spark = table.sparkSession
+    def __init__(
+        self, table: DataFrame, batch_of: Column, inbox: Inbox | None = None, rows: int | None = None
+    ):
+        spark, inbox = table.sparkSession, inbox or parquet_inbox(table.schema)
         self._folder = scratch_path(spark)
         self._files = FileSystem(spark, self._folder)
-        dealt = table.withColumn("batch", batch_of)
-        dealt.write.partitionBy("batch").parquet(f"{self._folder}/held")
+        inbox.write(table.withColumn("batch", batch_of), f"{self._folder}/held")
         self._files.make_folder(f"{self._folder}/inbox")
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self._settings = {SHUFFLE_PARTITIONS: str(_state_partitions(table))}
-        self._stream = reader.parquet(f"{self._folder}/inbox")
+        self._stream = inbox.read(spark.readStream, f"{self._folder}/inbox")
+        # State is sized to the table. Spark never merges its partitions, and each costs a commit.
+        needed = (table.count() if rows is None else rows) // ROWS_PER_TASK
+        self._settings = {SHUFFLE_PARTITIONS: str(max(spark.sparkContext.defaultParallelism, needed))}
 
     @contextmanager
     def running(self, start: StartJob) -> Iterator[Callable[[int], None]]:
@@ -63,10 +53,18 @@ class Replay:
 
 @scratch_scope()
 def replay_with_restart(
-    table: DataFrame, arrival: str, start: StartJob, batches: int = N_BATCHES
+    table: DataFrame,
+    arrival: str,
+    start: StartJob,
+    batches: int = N_BATCHES,
+    inbox: Inbox | None = None,
 ) -> None:
-    """Feed a job the table in order of ``arrival``, restarting it before the last batch."""
-    replay = Replay(table, equal_periods(table, arrival, batches))
+    """Feed a job the table in equal periods of ``arrival``, restarting it before the last."""
+    micros = F.unix_micros(arrival)
+    span = (F.zeroifnull(extreme(micros)) for extreme in (F.min, F.max))
+    first, last, rows = table.agg(*span, F.count("*")).first()
+    period = F.expr(f"(unix_micros({arrival}) - {first}L) DIV {(last - first) // batches + 1}L")
+    replay = Replay(table, period, inbox, rows)
     with replay.running(start) as deliver:
         for batch in range(batches - 1):
             deliver(batch)

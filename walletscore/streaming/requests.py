@@ -4,34 +4,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from walletscore.operators.explanations import RESPONSE_SCHEMA, responses
 from walletscore.operators.monitoring import HOURLY_SCHEMA, hourly_decisions
-from walletscore.operators.scoring import (
-    CONTRIBUTIONS,
-    RESPONSE_SCHEMA,
-    as_served,
-    responses,
-    with_explanation,
-    with_version,
-)
+from walletscore.operators.scoring import CONTRIBUTIONS, as_served, with_explanation, with_version
 from walletscore.session import run_concurrently
-from walletscore.sources.audit import AUDIT_CSV_OPTIONS, AUDIT_SCHEMA, audit_columns
-from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
+from walletscore.sources.audit import AUDIT_CSV_OPTIONS, AUDIT_SCHEMA, read_audit
+from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import Registry
 from walletscore.sources.requests import rejected_requests, validate_bodies
 from walletscore.sources.tables import SCHEMAS
+from walletscore.sources.upserts import BATCH_NO, UpsertTable
 from walletscore.streaming.sinks import start_batches
 from walletscore.vocabulary import LABEL, REQUEST_FIELDS
 
-_AUDIT_SCHEMA = f"{AUDIT_SCHEMA}, request_id bigint, model_version bigint"
+_TRACED_SCHEMA = f"{AUDIT_SCHEMA}, request_id bigint, model_version bigint"
 _REJECTED_SCHEMA = f"{SCHEMAS['score_requests']}, errors string"
 _DECISION_SCHEMA = ", ".join(
     [
         f"{_REJECTED_SCHEMA}, accepted boolean, model_version bigint, {LABEL} int",
+        "outcome string, logged_at timestamp",
         *(f"{name} double" for name in (*REQUEST_FIELDS, "probability", *CONTRIBUTIONS)),
     ]
 )
@@ -42,6 +38,7 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
     Streaming deduplication has no map-side step, so a client that resends one request in a loop
     would flood one task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    Accepted bodies are gone by then, so they reach neither Python nor the shuffle.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,40 +46,53 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
             _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
             yield batch if len(firsts) == batch.num_rows else batch.take(firsts)
 
-    thinned = requests.mapInArrow(drop_nearby_copies, requests.schema)
-    return validate_bodies(thinned.dropDuplicates(["request_id"]))
+    validated = validate_bodies(requests)
+    return validated.mapInArrow(drop_nearby_copies, validated.schema).dropDuplicates(["request_id"])
 
 
 class ScoringService:
-    """Scores, explains and audits requests as they arrive, exactly once each.
+    """Answers every request exactly once, and audits each decision in a trail that jobs may share.
 
     The champion is resolved when the stream starts. A running stream keeps its model, and only a
-    restart picks up a new one, so audit rows also name their request and model version.
+    restart picks up a new one. Audit rows carry ``logged_at``, by default the time of the decision,
+    and if ``traced`` they end with their request and model version. The trail must be on the file
+    system of the output.
     """
 
-    def __init__(self, spark: SparkSession, registry_path: str, output_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        registry_path: str,
+        output_path: str,
+        audit_path: str | None = None,
+        logged_at: Column | None = None,
+        traced: bool = False,
+    ):
         self._spark = spark
         self._registry = Registry(spark, registry_path)
         self._output_path = output_path
+        self._audit_path = audit_path or f"{output_path}/audit"
+        self._logged_at = F.current_timestamp() if logged_at is None else logged_at
         self._decisions = BatchTable(spark, f"{output_path}/decisions", _DECISION_SCHEMA)
-        self.audit = BatchTable(
-            spark, f"{output_path}/audit", _AUDIT_SCHEMA, "csv", AUDIT_CSV_OPTIONS
-        )
+        layout = (_TRACED_SCHEMA if traced else AUDIT_SCHEMA, "csv", AUDIT_CSV_OPTIONS)
+        self._staged = BatchTable(spark, f"{output_path}/staged_audit", *layout)
         self.responses = BatchTable(spark, f"{output_path}/responses", RESPONSE_SCHEMA, "json")
         self.rejected = BatchTable(spark, f"{output_path}/rejected_requests", _REJECTED_SCHEMA)
 
+    def _audit(self, batch_no: int, served: DataFrame) -> None:
+        self._staged.write(batch_no, served.to(StructType.fromDDL(self._staged.schema)))
+        self._staged.publish(batch_no, self._audit_path)
+
     def _write(self, batch_no: int, rows: DataFrame) -> None:
         """Store the decisions, then derive every output from what was stored.
 
         So a reply and its audit row agree even if the champion changes across a crash.
         """
-        self._decisions.write(batch_no, rows)
+        self._decisions.write(batch_no, rows.withColumn("logged_at", self._logged_at))
         stored = self._decisions.read([batch_no])
-        served = stored.where("accepted")
-        trail = served.select(*audit_columns(F.col("received_at")), "request_id", "model_version")
         writes = [
-            lambda: self.audit.write(batch_no, trail),
-            lambda: self.responses.write(batch_no, responses(served)),
+            lambda: self._audit(batch_no, stored.where("accepted")),
+            lambda: self.responses.write(batch_no, responses(stored)),
             lambda: self.rejected.write(batch_no, rejected_requests(stored)),
         ]
         run_concurrently(self._spark, writes)
@@ -95,8 +105,8 @@ class ScoringService:
         return start_batches(decisions, self._write, self._output_path, self._decisions.has)
 
     def read(self) -> DataFrame:
-        """The audit rows so far."""
-        return self.audit.read()
+        """The audit trail so far."""
+        return read_audit(self._spark, self._audit_path, self._staged.schema)
 
 
 class DecisionMonitor:

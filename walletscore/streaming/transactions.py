@@ -13,7 +13,7 @@ from walletscore.operators.labeling import with_labels
 from walletscore.operators.merging import latest_versions
 from walletscore.operators.scoring import as_requests, as_served, probability_of
 from walletscore.session import cached
-from walletscore.sources.batches import BATCH_NO, BatchTable, UpsertTable
+from walletscore.sources.batches import BatchTable
 from walletscore.sources.deliveries import (
     REJECTED_LINE_SCHEMA,
     accepted_lines,
@@ -22,17 +22,16 @@ from walletscore.sources.deliveries import (
 )
 from walletscore.sources.registry import Registry
 from walletscore.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from walletscore.sources.upserts import BATCH_NO, UpsertTable, bucket_of
+from walletscore.streaming.inboxes import with_line_ids
 from walletscore.streaming.sinks import start_batches
-from walletscore.vocabulary import ACCOUNT, LABEL
+from walletscore.vocabulary import ACCOUNT, LABEL, RFM, WINDOW_DAYS
 
 _VERSION_SCHEMA = (
     f"{TRANSACTION_SCHEMA}, file_name string, delivered_at timestamp, line_id bigint, "
     "deliveries bigint"
 )
-_LABEL_SCHEMA = (
-    "account_id bigint, last_txn timestamp, recency_days bigint, txn_count bigint, "
-    "amount_sum double, cluster int, is_high_risk int"
-)
+_RFM_SCHEMA = "account_id bigint, txn_count bigint, amount_total decimal(38,2), last_txn timestamp"
 _SCORE_SCHEMA = (
     "account_id bigint, amount_mean double, avg_momentum double, max_velocity bigint, "
     "probability double, is_high_risk int"
@@ -44,13 +43,14 @@ class DeliveryLoader:
 
     def __init__(self, spark: SparkSession, output_path: str):
         self._output_path = output_path
+        part = bucket_of(spark, output_path, "transaction_id")
         self._table = UpsertTable(
-            spark, f"{output_path}/transactions", _VERSION_SCHEMA, "transaction_id"
+            spark, f"{output_path}/transactions", _VERSION_SCHEMA, "transaction_id", part=part
         )
         self.rejected = BatchTable(spark, f"{output_path}/rejected_lines", REJECTED_LINE_SCHEMA)
 
-    def _load(self, batch_no: int, parsed: DataFrame) -> None:
-        with cached(parsed):
+    def _load(self, batch_no: int, lines: DataFrame) -> None:
+        with cached(parse_lines(with_line_ids(lines))) as parsed:
             self.rejected.write(batch_no, rejected_lines(parsed))
             # New lines compete with the stored version, so an older delivery read later loses.
             new = accepted_lines(parsed).drop("line_no").selectExpr("*", "1L AS deliveries")
@@ -58,8 +58,8 @@ class DeliveryLoader:
             self._table.upsert(batch_no, latest_versions(stored.unionByName(new)))
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        """Start on a stream of delivered lines."""
-        return start_batches(parse_lines(lines), self._load, self._output_path)
+        """Start on a stream of archived lines, or on ``CSV_DELIVERIES``."""
+        return start_batches(lines, self._load, self._output_path)
 
     def read(self) -> DataFrame:
         """Each transaction so far, with the file of its latest line and its number of lines."""
@@ -69,9 +69,9 @@ class DeliveryLoader:
 class WindowTracker:
     """Keeps every transaction's trailing sum and count current, revising them for late rows."""
 
-    def __init__(self, spark: SparkSession, output_path: str):
+    def __init__(self, spark: SparkSession, output_path: str, days: int = WINDOW_DAYS):
         self._output_path = output_path
-        self.store = WindowStore(spark, output_path)
+        self.store = WindowStore(spark, output_path, days)
 
     def start(self, log: DataFrame) -> StreamingQuery:
         """Start on a stream of log rows."""
@@ -85,46 +85,52 @@ class WindowTracker:
 class LabelTracker:
     """Keeps each account's recency, frequency, spend and proxy label current.
 
-    State is three totals per account. The labeler is loaded when the stream starts.
+    Only three totals per account are kept. Recency and label are derived from them on reading, so
+    idle accounts age too, and all refer to one instant and to the labeler loaded at the start.
     """
 
     def __init__(self, spark: SparkSession, registry_path: str, output_path: str, as_of: datetime):
-        self._registry = Registry(spark, registry_path)
+        self._labeler = Registry(spark, registry_path).current_labeler()
         self._output_path = output_path
         self._as_of = as_of
-        self._labels = UpsertTable(spark, f"{output_path}/labels", _LABEL_SCHEMA, ACCOUNT)
+        part = bucket_of(spark, output_path, ACCOUNT)
+        self._totals = UpsertTable(spark, f"{output_path}/totals", _RFM_SCHEMA, ACCOUNT, part=part)
 
     def start(self, log: DataFrame) -> StreamingQuery:
-        """Load the current labeler and start on a stream of log rows."""
+        """Start on a stream of log rows."""
         totals = usable_rows(log).groupBy(ACCOUNT).agg(*totals_of_rows(RFM_TOTALS))
-        accounts = with_rfm(totals, instant(self._as_of))
-        labelled = with_labels(accounts, self._registry.current_labeler())
-        changed = labelled.to(StructType.fromDDL(_LABEL_SCHEMA))
-        return start_batches(changed, self._labels.upsert, self._output_path, self._labels.has)
+        changed = totals.to(StructType.fromDDL(_RFM_SCHEMA))
+        return start_batches(changed, self._totals.upsert, self._output_path, self._totals.has)
 
     def read(self) -> DataFrame:
         """Each account so far. A late row counts in full and never moves ``last_txn`` back."""
-        return self._labels.read().drop(BATCH_NO)
+        labelled = with_labels(with_rfm(self._totals.read(), instant(self._as_of)), self._labeler)
+        return labelled.select(ACCOUNT, "last_txn", *RFM, "cluster", LABEL)
 
 
 class AccountRescorer:
-    """Rescores the accounts that each batch touches, with the champion loaded at the start."""
+    """Rescores the accounts that each batch touches, with the champion loaded at the start.
+
+    Features are kept at that champion's window width. One of another width needs a new folder.
+    """
 
     def __init__(self, spark: SparkSession, registry_path: str, output_path: str, as_of: datetime):
         self._registry = Registry(spark, registry_path)
         self._output_path = output_path
         self._as_of = as_of
-        self._features = FeatureStore(spark, f"{output_path}/features")
-        self._scores = UpsertTable(spark, f"{output_path}/scores", _SCORE_SCHEMA, ACCOUNT)
+        part = bucket_of(spark, output_path, ACCOUNT)
+        self._scores = UpsertTable(spark, f"{output_path}/scores", _SCORE_SCHEMA, ACCOUNT, part=part)
 
     def start(self, log: DataFrame) -> StreamingQuery:
         """Load the champion and start on a stream of log rows."""
-        _, forest = self._registry.load_champion()
-        probability = probability_of(log.sparkSession, {"probability": forest})
+        spark, (version, forest) = log.sparkSession, self._registry.load_champion()
+        probability = probability_of(spark, {"probability": forest})
+        days = self._registry.widths()[version]
+        features = FeatureStore(spark, f"{self._output_path}/features", days)
 
         def rescore(batch_no: int, rows: DataFrame) -> None:
-            self._features.apply_load(batch_no, rows)
-            touched = as_requests(self._features.read(self._as_of, touched_by=batch_no))
+            features.apply_load(batch_no, rows)
+            touched = as_requests(features.read(self._as_of, touched_by=batch_no))
             served = as_served(touched.select("*", probability))
             self._scores.upsert(batch_no, served.select(ACCOUNT, "derived.*", "probability", LABEL))
 
