@@ -1,10 +1,12 @@
 """Reading the corpus tables, and storing intermediate ones in the shared folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.session import overriding
-from walletscore.sources.storage import materialize
+from walletscore.sources.storage import scratch_path, scratch_scope, write_table
 from walletscore.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -30,7 +32,18 @@ def as_id(name: str) -> Column:
     return F.col(name).cast("long").alias(name)
 
 
+def stored_result(build: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
+    """Write what a function builds to the shared folder, and read it back.
+
+    The shuffles behind it, and the tables that the function stored on its way, are released.
+    """
+    path = scratch_path(spark)
+    with scratch_scope():
+        frame = build()
+        with overriding(spark, _SPARING_DISK):
+            return write_table(frame, path)
+
+
 def stored(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and read it back, releasing the shuffles behind it."""
-    with overriding(frame.sparkSession, _SPARING_DISK):
-        return materialize(frame)
+    """Compute a frame once and cut its lineage, in a way that survives the loss of executors."""
+    return stored_result(lambda: frame, frame.sparkSession)

@@ -35,7 +35,7 @@ from walletscore.llm.arrays import (
 )
 from walletscore.llm.blocks import BLOCK_BYTES, Blocks, frequencies_of
 from walletscore.llm.linking import document_classes, link_buckets, with_nodes
-from walletscore.llm.tables import stored
+from walletscore.llm.tables import stored, stored_result
 from walletscore.operators.skew import lookup_join
 
 # Sums of weights are rounded, and a pair exactly at the threshold must not be lost to that.
@@ -167,14 +167,7 @@ def _verify(settings: MinHash, panel: pa.Table) -> pa.Table:
     return pa.table({"node": names[merged != names], "other": merged[merged != names]})
 
 
-def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """Each row's ``doc_id`` and ``class_id``: the least id that near-duplicate links lead to.
-
-    Case and the kind of white space do not matter. A text of fewer words than a shingle is one
-    shingle, so all null, empty and blank texts are one class. Copies are sampled once, and a text of
-    any length is sampled whole. Rows that share an id get the least of their classes, and a row with
-    a null id has no class. Other columns are ignored.
-    """
+def _classes(docs: DataFrame, settings: MinHash) -> DataFrame:
     blocks = Blocks(docs.select("doc_id", "text").dropna(subset="doc_id"), settings.block_bytes)
     words = settings.shingle_words
     frequencies = blocks.document_frequencies(lambda rows: count_shingles(rows, words)[0])
@@ -205,6 +198,17 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> DataFra
     return document_classes(docs, nodes, link_buckets(members, may_link, verified))
 
 
+def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
+    """Each row's ``doc_id`` and ``class_id``: the least id that near-duplicate links lead to.
+
+    Case and the kind of white space do not matter. A text of fewer words than a shingle is one
+    shingle, so all null, empty and blank texts are one class. Copies are sampled once, and a text of
+    any length is sampled whole. Rows that share an id get the least of their classes, and a row with
+    a null id has no class. Other columns are ignored.
+    """
+    return stored_result(partial(_classes, docs, settings), docs.sparkSession)
+
+
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of each class, with the class's least id and all its columns. Null ids stay."""
     tally = classes.dropna().groupBy("doc_id").agg(F.min("class_id").alias("id"), F.count("*").alias("n"))
