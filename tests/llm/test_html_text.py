@@ -25,6 +25,7 @@ TREE = fit_block_tree(labelled_pages())
 TITLE, LEAD, BODY, NOISE = prose(0, 5), prose(1, 45), prose(2, 70), prose(3, 50)
 STORY = f"<h1>{TITLE}</h1><p>{LEAD}<p>{BODY}</p>"
 LINKS = "<ul>" + "<li><a href='/x'>Some section</a>" * 4 + "</ul>"
+SCRAPS = [" ", *'< > </ p a li = " <!-- &# ; x svg script <p> </p>'.split()]
 
 
 @pytest.mark.parametrize(
@@ -40,8 +41,9 @@ LINKS = "<ul>" + "<li><a href='/x'>Some section</a>" * 4 + "</ul>"
         f"<title>{NOISE}</title><script>'</p>{NOISE}'</script><!-- <p>{NOISE} -->{STORY}<style>p",
         f"<ARTICLE><header><h1>{TITLE}</h1></header><p class=ad>{NOISE}<p>{LEAD}<div>{BODY}",
         f"<article>{STORY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<svg><text>{NOISE}",
+        f"<div><div>{NOISE}</div><div class=x1>{STORY}</div><div><p>{NOISE}</div></div>",
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_only_the_story_is_kept(html):
     assert main_text(html, TREE) == f"{TITLE}\n\n{LEAD}\n\n{BODY}"
@@ -71,7 +73,7 @@ def test_pages_left_out_of_training_are_mostly_judged_right():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ p a li = \" <!-- &# ; x svg script <p> </p>".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_markup_gives_trimmed_blocks(parts):
     blocks = main_text("".join(parts) + "&#" + "9" * 5000, TREE).split("\n\n")
     assert all(block == " ".join(block.split()) for block in blocks)

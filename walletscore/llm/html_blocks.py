@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
-# Zones, from least to most promising: page furniture, unmarked beside a marked article, unmarked
-# on a page without one, and the marked article.
+# Zones, from least to most promising: page furniture, text beside the article's container, text on
+# a page without such a container, and text inside it.
 FURNITURE, BESIDE, UNMARKED, ARTICLE = range(4)
 
 # HTML elements that break the flow of text, that have no end tag, and that show no prose.
@@ -15,9 +17,10 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINER_TAGS = frozenset("div section td".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th".split())
 
 # Elements, and words in a class, id or role, that mark page furniture or the article's container.
@@ -47,8 +50,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # Scripts without spaces count one word for so many characters.
 _LONGEST_WORD = 12
-# A marked container is taken for the article if it holds this share of the page's plain words.
-_ARTICLE_SHARE = 0.1
+# The share of a page's prose from which a container is taken for the article: one that is marked
+# as such, or failing that the smallest one around the headline.
+_MARKED_SHARE = 0.1
+_UNMARKED_SHARE = 0.5
 
 
 class Block(NamedTuple):
@@ -71,9 +76,10 @@ class _Context(NamedTuple):
     form: bool = False
     link: bool = False
     unread: bool = False
+    first_block: int = 0
 
 
-def _entered(outer: _Context, tag: str, attribute_text: str) -> _Context:
+def _entered(outer: _Context, tag: str, attribute_text: str, first_block: int) -> _Context:
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = set(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", names)))
@@ -91,6 +97,7 @@ def _entered(outer: _Context, tag: str, attribute_text: str) -> _Context:
         tag == "form" or (outer.form and not mark),
         outer.link or (tag == "a" and "href" in attributes),
         outer.unread or tag in _UNREAD_TAGS or bool(invisible),
+        first_block,
     )
 
 
@@ -98,7 +105,9 @@ class _Flattener:
     """Follows the open elements through a page, forgiving missing and stray end tags."""
 
     def __init__(self):
-        self.blocks: list[tuple[int, Block]] = []
+        self.blocks: list[Block] = []
+        self.contexts: list[_Context] = []
+        self.containers: list[range] = []
         self._open = [_Context()]
         self._depths: Counter[str] = Counter()
         self._runs: list[tuple[str, _Context]] = []
@@ -116,7 +125,7 @@ class _Flattener:
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID_TAGS and not (tag in _UNREAD_TAGS and attribute_text.endswith("/")):
-            self._open.append(_entered(self._open[-1], tag, attribute_text))
+            self._open.append(_entered(self._open[-1], tag, attribute_text, len(self.blocks)))
             self._depths[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -124,7 +133,10 @@ class _Flattener:
             self.close_block()
         depth = self._depths[tag]
         while depth and self._depths[tag] == depth:
-            self._depths[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._depths[closed.tag] -= 1
+            if closed.tag in _CONTAINER_TAGS:
+                self.containers.append(range(closed.first_block, len(self.blocks)))
 
     def close_block(self) -> None:
         runs, self._runs = self._runs, []
@@ -139,24 +151,29 @@ class _Flattener:
             where = max(runs, key=lambda run: len(run[0]))[1]
             count = max(len(words), len(text) // _LONGEST_WORD)
             zone = UNMARKED if is_prose else FURNITURE
-            block = Block(zone, where.block in _HEADINGS, count, linked / len(text), text)
-            self.blocks.append((where.mark, block))
-
-
-def _with_zones(marked: list[tuple[int, Block]]) -> list[Block]:
-    """Find the most clearly marked container that holds enough text, and place blocks by it."""
-    words = [0.0, 0.0, 0.0]
-    for mark, block in marked:
-        words[mark] += (block.zone != FURNITURE) * block.words * (1 - block.link_density)
-    for needed in (2, 1):
-        if sum(words[needed:]) > _ARTICLE_SHARE * sum(words):
-            return [
-                block._replace(zone=ARTICLE if mark >= needed else BESIDE)
-                if block.zone != FURNITURE
-                else block
-                for mark, block in marked
-            ]
-    return [block for _, block in marked]
+            heading = where.block in _HEADINGS
+            self.blocks.append(Block(zone, heading, count, linked / len(text), text))
+            self.contexts.append(where)
+
+    def article(self) -> Container[int] | None:
+        """The blocks of the most clearly marked container that holds enough of the page's prose."""
+        prose = [(x.zone != FURNITURE) * x.words * (1 - x.link_density) for x in self.blocks]
+        so_far = [0.0, *accumulate(prose)]
+
+        def marked(needed: int) -> set[int] | None:
+            inside = {at for at, where in enumerate(self.contexts) if where.mark >= needed}
+            return inside if sum(prose[at] for at in inside) > _MARKED_SHARE * so_far[-1] else None
+
+        headlines = (at for at, where in enumerate(self.contexts) if where.block == "h1")
+        headline = next((at for at in headlines if prose[at]), -1)
+        under_headline = (
+            span
+            for span in self.containers
+            if headline in span
+            and 1 < len(span) < len(prose)
+            and so_far[span.stop] - so_far[span.start] > _UNMARKED_SHARE * so_far[-1]
+        )
+        return marked(2) or marked(1) or next(under_headline, None)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -172,4 +189,10 @@ def text_blocks(html: str) -> list[Block]:
             page.start(tag.lower(), attribute_text.lower())
     page.text(html[position:])
     page.close_block()
-    return _with_zones(page.blocks)
+    if (article := page.article()) is None:
+        return page.blocks
+    zones = (ARTICLE if at in article else BESIDE for at in range(len(page.blocks)))
+    return [
+        block if block.zone == FURNITURE else block._replace(zone=zone)
+        for block, zone in zip(page.blocks, zones, strict=True)
+    ]

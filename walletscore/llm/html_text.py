@@ -94,7 +94,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. Null html,
     and a page without main text, give the empty text. Broken markup is read as far as it goes, and
-    no page is cut short. Repeated rows and null ids or URLs pass through; other columns are ignored.
+    no page is cut short. Repeated rows and null ids or URLs pass through. Other columns are
+    ignored.
     """
     tree = fit_block_tree(labelled_pages()) if tree is None else tree
     rows = pages.select(as_id("page_id"), pages["url"].cast("string"), or_empty("html"))
