@@ -14,7 +14,7 @@ BINS = 256
 PAIR_BINS = 32
 
 # A split must lower the loss by more than noise would, which is also what ends the boosting.
-_MIN_GAIN = 12.0
+_MIN_GAIN = 5.0
 _SHRINKAGE = 1.0
 _TREE_DEPTH = 2
 
