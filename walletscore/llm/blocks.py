@@ -8,7 +8,6 @@ key is, its task gets one entry from each block. Answers come back the same way,
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from walletscore.llm.arrays import runs
+from walletscore.llm.arrays import binary_array, bounds_of, flat_bytes, runs
 from walletscore.llm.tables import as_id
 from walletscore.session import parallelism
 
@@ -28,8 +27,14 @@ BLOCK_BYTES = 8 * 2**20
 
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 100
+# The more parts, the smaller the parcels. Those that average fewer bytes than this go as they are.
+_WORTH_PACKING = 512
+_BLOCKS_PER_TASK = 16
+_MIN_WAVES = 4
+
 _PARCELS = pa.schema(
-    {"part": pa.int32(), "sender": pa.int32(), "topic": pa.string(), "records": pa.binary()}
+    dict.fromkeys(("part", "sender"), pa.int32())
+    | {"topic": pa.string(), "packed": pa.bool_(), "records": pa.binary()}
 )
 PARCELS = from_arrow_schema(_PARCELS)
 
@@ -58,24 +63,28 @@ class Topic:
     def send(self, records: np.ndarray, parts: np.ndarray, sender: int) -> pa.Table:
         """One parcel for each part that has records, which keep their order."""
         order = np.argsort(parts, kind="stable")
-        firsts, _ = runs(parts[order])
+        firsts, sizes = runs(parts[order])
         rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-        compress = zstandard.ZstdCompressor(level=1).compress
-        bounds = pairwise([*firsts, len(order)])
-        packed = [compress(rows[first:stop].tobytes(self._layout)) for first, stop in bounds]
-        columns = [parts[order[firsts]], [sender] * len(packed), [self.name] * len(packed), packed]
-        return pa.table(columns, _PARCELS)
+        if packed := rows.nbytes > _WORTH_PACKING * len(sizes):
+            compress = zstandard.ZstdCompressor(level=1).compress
+            contents = [compress(own.tobytes(self._layout)) for own in np.split(rows, firsts[1:])]
+        else:
+            contents = binary_array(rows.ravel(), bounds_of(sizes) * records.itemsize)
+        labels = (pa.repeat(label, len(sizes)) for label in (np.int32(sender), self.name, packed))
+        return pa.table([parts[order[firsts]], *labels, contents], _PARCELS)
 
     def receive(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The records of this topic in order of their senders, and each one's sender."""
         own = parcels.filter(pc.equal(parcels["topic"], self.name)).sort_by("sender")
+        contents, packed = own["records"].combine_chunks(), own["packed"].combine_chunks()
         decompress, size = zstandard.ZstdDecompressor().decompress, np.dtype(self.fields).itemsize
-        rows = [
-            np.frombuffer(decompress(packed), np.uint8).reshape(-1, size, order=self._layout)
-            for packed in own["records"].to_pylist()
+        unpacked = [
+            np.frombuffer(decompress(one), np.uint8).reshape(-1, size, order=self._layout).tobytes()
+            for one in contents.filter(packed).to_pylist()
         ]
-        records = np.vstack([np.empty((0, size), np.uint8), *rows]).ravel().view(self.fields)
-        return records, np.repeat(own["sender"].to_numpy(), np.array([*map(len, rows)], int))
+        contents = pc.replace_with_mask(contents, packed, pa.array(unpacked, contents.type))
+        data, bounds = flat_bytes(contents)
+        return data.view(self.fields), np.repeat(own["sender"].to_numpy(), np.diff(bounds) // size)
 
 
 _COUNTS = Topic("counts", [("key", "<u8"), ("documents", "<u4")])
@@ -119,8 +128,9 @@ class Blocks:
         )
 
     def by_part(self, frame: DataFrame) -> GroupedData:
-        """Group rows or parcels, with one task for each part."""
-        return frame.repartitionById(self.count, "part").groupBy("part")
+        """Group rows or parcels by part. Where parts are many, a task takes several in turn."""
+        tasks = max(_MIN_WAVES * parallelism(frame.sparkSession), self.count // _BLOCKS_PER_TASK)
+        return frame.repartitionById(min(tasks, self.count), "part").groupBy("part")
 
     def document_frequencies(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Parcels for ``frequencies_of``. ``keys_of`` lists a block's keys, once per document."""
