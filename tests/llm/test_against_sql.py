@@ -10,10 +10,11 @@ from tests.comparing import assert_same_rows, run_sql
 from walletscore.llm import queries, queries_sql
 
 URLS = [
-    *(None, "", "example.org/es/", "://", "http://org", "http://org/", "HTTP://WWW.Example.ORG/es/1"),
-    *("http://example.org/en/1", "http://example.org/en/2", "http://notexample.org/es/", "x://.org/"),
-    *("http://example.org:80/es/", "http://example.org./es/", "http://a.com?/de/", "http://a.com/DE/"),
-    *("http://É.com/de/#x", "http://a.com/fr/?u=http://example.org/es/", "http://a\n.com/de/\n"),
+    *(None, "", "example.org/es/", "://", "http://org", "http://org/", "x://.org/"),
+    *("HTTP://WWW.Example.ORG/es/1", "http://example.org/en/1", "http://example.org/en/2"),
+    *("http://notexample.org/es/", "http://example.org:80/es/", "http://example.org./es/"),
+    *("http://a.com?/de/", "http://a.com/DE/", "http://É.com/de/#x", "http://a\n.com/de/\n"),
+    "http://a.com/fr/?u=http://example.org/es/",
 ]
 VECTORS = [[1.0, 0.5], None, [nan, 1.0], [None, 1.0], [inf, 0.0], [0.0, 0.0], [-0.001, 300.0]]
 SOURCES = ["b", None, "B", "", "é", "\U0001f600", "\uffff"]

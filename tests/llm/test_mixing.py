@@ -26,9 +26,8 @@ def test_sources_come_near_their_targets_however_rows_are_partitioned(spark, as_
     rows += [(id, "rare", "word " * 10) for id in (2000, 2000, None)]
     rows += [(2001, "rare", None), (2002, "unlisted", "word"), (2003, "broken", "word")]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "0 AS size", "0 AS key", "0 AS copies")
-    weights = spark.createDataFrame(
-        [("hot", 1.0), (None, 1.0), (None, 0.5), ("rare", 1.0), ("broken", nan)], ["source", "weight"]
-    )
+    listed = [("hot", 1.0), (None, 1.0), (None, 0.5), ("rare", 1.0), ("broken", nan)]
+    weights = spark.createDataFrame(listed, ["source", "weight"])
     plan = plan_mix(docs, weights)
     taken, targets, copies = Counter(), {}, Counter()
     for row in plan.collect():

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose, with_word_replaced
 from walletscore.llm.components import connected_components
 from walletscore.llm.linking import link_buckets
-from walletscore.llm.weighted_minhash import consistent_samples, duplicate_classes, keep_one_per_class
+from walletscore.llm.weighted_minhash import (
+    consistent_samples,
+    duplicate_classes,
+    keep_one_per_class,
+)
 
 
 def least_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

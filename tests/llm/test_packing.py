@@ -18,7 +18,7 @@ from walletscore.llm.packing import Harmonic, Piece, padded_sequences
 from walletscore.llm.queries import TOKENIZER_FILE, packed_pieces, training_pieces
 from walletscore.llm.tokens import Encoder
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "ΟΣ", "İ", "'s", "<|endoftext|>", "12", "ab"]
+TRICKY = [*" \n\x0b\x1c\u00a0\u0301İ", "ΟΣ", "'s", "<|endoftext|>", "12", "ab"]
 
 
 def load(name: str) -> Tokenizer:

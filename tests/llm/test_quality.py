@@ -56,7 +56,8 @@ def test_unusable_labels_are_ignored_and_rows_are_kept_unchanged(spark):
     docs = documents(spark, [*rows, rows[1], (None, prose(0, 80)), (500, None)], "label features")
     labels = [(id, int(id % 3 > 0)) for id in range(90)]
     labels += [(None, 0), (91, None), (92, 7), (94, 0), (94, 1), (999, 0), (1, 1)]
-    model = fit_quality_model(docs, spark.createDataFrame(labels, ["doc_id", "quality"]), max_rows=70)
+    labels = spark.createDataFrame(labels, ["doc_id", "quality"])
+    model = fit_quality_model(docs, labels, max_rows=70)
     kept = keep_good_documents(docs, model)
     assert kept.columns == docs.columns
     ids = [row.doc_id for row in kept.collect() if row.text]

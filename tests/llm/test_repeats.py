@@ -95,9 +95,10 @@ def test_the_sample_corpus_matches_brute_force(spark, small_book):
 def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     passage, other = prose(0, 200), prose(1, 40)
     size = len(passage.encode())
-    rows = [(1, f"A{passage}B"), (2, f"CC{passage}D{passage}"), (3, passage), (4, other), (5, other)]
+    rows = [(1, f"A{passage}B"), (2, f"CC{passage}D{passage}"), (3, passage)]
+    rows += [(4, other), (5, other), (6, prose(2, 30) * 2)]
     groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, [*rows, (6, prose(2, 30) * 2)])).collect():
+    for row in repeat_groups(documents(spark, rows)).collect():
         groups[row.group_id].append((row.doc_id, row.start, row.length))
     assert sorted(map(sorted, groups.values())) == [
         [(1, 1, size), (2, 2, size), (2, size + 3, size), (3, 0, size)],

@@ -35,8 +35,8 @@ def best_of_all_pairs(vectors: np.ndarray, asked: np.ndarray) -> list:
     st.integers(2, 9),
 )
 def test_ties_copies_and_large_values_match_all_pairs(vectors, scale, page_size):
-    asked = np.arange(len(vectors))
-    assert searched(vectors * scale, asked, page_size)[0] == best_of_all_pairs(vectors * scale, asked)
+    vectors, asked = vectors * scale, np.arange(len(vectors))
+    assert searched(vectors, asked, page_size)[0] == best_of_all_pairs(vectors, asked)
 
 
 def test_bounds_spare_most_products_on_clustered_vectors():
@@ -51,9 +51,9 @@ def test_bounds_spare_most_products_on_clustered_vectors():
 
 
 def test_ragged_and_repeated_rows_over_several_shards_and_blocks(spark):
-    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [1.0, 1.0, 5.0]), (None, [9.0])]
-    embeddings = spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "1 AS vector", "2 AS shard")
-    vectors = quantize(embeddings.coalesce(1), scale=1)
+    rows = [*[(0, [1.0, 2.0])] * 2, (1, [3.0]), (2, []), (3, [1.0, 1.0, 5.0]), (None, [9.0])]
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS).coalesce(1)
+    vectors = quantize(embeddings.selectExpr("*", "1 AS vector", "2 AS shard"), scale=1)
     found = top_inner_products(build_index(vectors), vectors.where("vec_id < 2"), 5, block_rows=2)
     assert sorted(map(tuple, found.collect())) == [
         *[(0, 1, 1, 3), (0, 2, 3, 3), (0, 3, 2, 0)],

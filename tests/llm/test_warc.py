@@ -22,7 +22,7 @@ from walletscore.llm.warc_format import (
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01T00:00:00Z"}
+FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025-01-01T12:00Z"}
 GOOD = encode_record(FIELDS, b"hello")
 DICTIONARY = zstandard.train_dictionary(
     2000, [encode_record(FIELDS, prose(seed, 50).encode()) for seed in range(99)], k=64, d=8
@@ -33,14 +33,15 @@ frame_of = zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True).c
 
 def outcomes(data: bytes) -> list[bytes | str]:
     records = decode_archive(data, 10_000)
-    return [record.error.partition(":")[0] if record.error else record.payload for record in records]
+    return [one.error.partition(":")[0] if one.error else one.payload for one in records]
 
 
 def test_pages_come_back_exactly_with_revisits_resolved(spark, tmp_path, as_if_huge):
     large, small = "é" * 500, "é" * 499 + "x"
     htmls = [None, "", large, large, large, small, small, "a\r\n\r\nWARC/1.1\r\n", prose(0, 90_000)]
     htmls += [prose(seed, 200) for seed in range(60)]
-    rows = [(id, None if id % 2 else "http://é.org/a b\r\nX: 1", html) for id, html in enumerate(htmls)]
+    urls = [None, "http://é.org/a b\r\nX: 1"]
+    rows = [(id, urls[id % 2], html) for id, html in enumerate(htmls)]
     rows += [rows[2], rows[4], (None, "", large)]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS digest", "2 AS payload")
     warc.write_archives(pages, str(tmp_path / "crawl"), NOON, archive_bytes=50_000)
@@ -49,7 +50,8 @@ def test_pages_come_back_exactly_with_revisits_resolved(spark, tmp_path, as_if_h
     assert len(files) > 1 and all(file.read_bytes()[:4] == OPENING[:4] for file in files)
     read = warc.read_archives(spark, str(tmp_path / "crawl"))
     records = warc.with_originals(read, ["payload", "headers"]).collect()
-    assert Counter((r.headers.get("page-id"), (r.original or r).payload) for r in records) == Counter(
+    payloads = Counter((r.headers.get("page-id"), (r.original or r).payload) for r in records)
+    assert payloads == Counter(
         (None if id is None else str(id), (html or "").encode()) for id, _, html in rows
     )
     revisits = [record for record in records if record.record_type == "revisit"]

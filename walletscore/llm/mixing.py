@@ -29,7 +29,8 @@ def _source_key() -> Column:
 def _measures(seed: int) -> list[Column]:
     """A document's source, its words, and its place in the seeded order."""
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
-    return [_source_key(), size.alias("size"), F.xxhash64(F.lit(seed), as_id("doc_id")).alias("draw")]
+    draw = F.xxhash64(F.lit(seed), as_id("doc_id"))
+    return [_source_key(), size.alias("size"), draw.alias("draw")]
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -68,7 +69,7 @@ def _recipe(measured: DataFrame, targets: DataFrame) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     quotas = targets.withColumn("epochs", epochs)
     draws = measured.groupBy("key", "draw").agg(F.sum("size").alias("size"))
-    totals = running_totals(draws.withColumn("so_far", F.col("size")), ["key"], ["draw"], ["so_far"])
+    totals = running_totals(draws.selectExpr("*", "size AS so_far"), ["key"], ["draw"], ["so_far"])
     helps = F.expr("so_far - size / 2 < target - epochs * source_size")
     return (
         lookup_join(totals, quotas, "key", "inner")

@@ -62,7 +62,8 @@ def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> list[Page
         routers = random.choice(len(rows), fanout, replace=False)
         closeness = points[rows] @ points[rows[routers]].T
         # A little noise deals copies of one vector evenly to routers that are copies too.
-        nearest = (closeness + random.random(closeness.shape) * _SLACK * (1 + norms.max())).argmax(1)
+        closeness += random.random(closeness.shape) * _SLACK * (1 + norms.max())
+        nearest = closeness.argmax(axis=1)
         nearest[routers] = np.arange(fanout)
         distances = np.sqrt(squared_norms(points[rows] - points[rows[routers]][nearest]))
         groups = [nearest == router for router in range(fanout)]

@@ -107,6 +107,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    return training_pieces(read_corpus_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return training_pieces(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )

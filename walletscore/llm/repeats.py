@@ -35,6 +35,7 @@ from walletscore.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, Topic, frequenc
 from walletscore.llm.suffix_array import maximal_repeats, padded_spans
 from walletscore.llm.tables import stored
 from walletscore.llm.tiles import cut_tiles, distinct_rows, distinct_tiles, split_tiles, tile_bytes
+from walletscore.operators.skew import lookup_join
 
 _LAST_ID = 2**63 - 1
 _OCCURRENCES = Topic(
@@ -104,7 +105,8 @@ def _send_tiles(
     lengths, slots = block.tiles.windows + block.width - 1, bounds_of(block.tiles.windows)[:-1]
     texts = padded_spans(block.data, block.tiles.starts, lengths, tile_bytes(block.width))
     ids = np.repeat(block.ids, block.window_counts)
-    first, last = (block.per_slot(fold, block.slots, ids)[slots] for fold in (np.minimum, np.maximum))
+    first = block.per_slot(np.minimum, block.slots, ids)[slots]
+    last = block.per_slot(np.maximum, block.slots, ids)[slots]
     records = search.tiles.records(texts, lengths, slots, first, last - first)
     return search.tiles.send(records, part_of(block.tiles.keys, parts), part)
 
@@ -180,31 +182,39 @@ def _remove_later(search: RepeatSearch, _: int, rows: pa.Table, parcels: pa.Tabl
     )
 
 
+def _chains(pieces: DataFrame) -> DataFrame:
+    """The first ``group_id`` and whole ``length`` of each run of groups that occur together."""
+    heads = stored(pieces.groupBy("group_id").agg(F.min(F.struct("doc_id", "start")).alias("head")))
+    layout = F.expr("sum(cast(xxhash64(doc_id, start - head.start) AS decimal(20))) AS layout")
+    along = Window.partitionBy("doc_id", "layout").orderBy("start", "group_id")
+    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    chain = ("min_by(group_id, start) AS group_id", "max(stop) - min(start) AS length")
+    return (
+        lookup_join(pieces, heads, "group_id", "inner")
+        .groupBy("group_id", "length", "head.doc_id", "head.start")
+        .agg(layout)
+        .withColumn("stop", F.col("start") + F.col("length"))
+        .withColumn("apart", F.col("start") > reached)
+        .withColumn("chain", F.count_if("apart").over(along))
+        .groupBy("doc_id", "layout", "chain")
+        .agg(*map(F.expr, chain))
+        .select("group_id", "length")
+    )
+
+
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence of the maximal repeats that two or more documents share.
 
-    Rows are ``group_id``, ``length``, ``doc_id`` and ``start``, in UTF-8 bytes. Repeats found in
+    Rows are ``group_id``, ``doc_id``, ``start`` and ``length``, in UTF-8 bytes. Repeats found in
     successive tiles are joined while they have the same occurrences. Where further documents share
     only a stretch of a passage, the passage may come as overlapping groups, the stretch and its
     flanks; that keeps the result linear in the text. Odd rows count as in ``remove_repeats``.
     """
     blocks = Blocks(docs.select("doc_id", "text"), search.block_bytes)
     schema = "group_id long, length long, doc_id long, start long"
-    pieces = stored(blocks.deliver(_searched(blocks, search), partial(_list_occurrences, search), schema))
-    heads = pieces.groupBy("group_id").agg(F.min(F.struct("doc_id", "start")).alias("head"))
-    layout = F.sum(F.xxhash64("doc_id", F.col("start") - F.col("head.start")).cast("decimal(20)"))
-    groups = pieces.join(heads, "group_id").groupBy("group_id", "length", "head.doc_id", "head.start")
-    along = Window.partitionBy("doc_id", "layout").orderBy("start", "group_id")
-    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (
-        groups.agg(layout.alias("layout"))
-        .withColumn("stop", F.col("start") + F.col("length"))
-        .withColumn("apart", F.col("start") > reached)
-        .withColumn("chain", F.count_if("apart").over(along))
-        .groupBy("doc_id", "layout", "chain")
-        .agg(F.expr("min_by(group_id, start) AS group_id"), F.expr("max(stop) - min(start) AS length"))
-    )
-    return joined.select("group_id", "length").join(pieces.drop("length"), "group_id")
+    found = blocks.deliver(_searched(blocks, search), partial(_list_occurrences, search), schema)
+    pieces = stored(found)
+    return lookup_join(pieces.drop("length"), stored(_chains(pieces)), "group_id", "inner")
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

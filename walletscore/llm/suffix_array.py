@@ -28,7 +28,9 @@ class Repeats(NamedTuple):
     offset: np.ndarray
 
 
-def padded_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+def padded_spans(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
     """The bytes of each span as a row, filled up with zeros."""
     rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
     rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]

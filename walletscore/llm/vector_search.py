@@ -108,9 +108,9 @@ def top_inner_products(
     """Each query's k best matches as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Queries are rows of ``vec_id`` and ``vector``, and never match a row with their own id. Ties go
-    to the smaller id. With fewer than k candidates all are returned, so an empty side gives no rows.
-    Shorter vectors count as filled up with zeros. Repeated indexed rows each count, while of queries
-    with one id only the greatest vector is asked. Other columns are ignored.
+    to the smaller id. With fewer than k candidates all are returned, so an empty side gives no
+    rows. Shorter vectors count as filled up with zeros. Repeated indexed rows each count, while of
+    queries with one id only the greatest vector is asked. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -32,7 +32,9 @@ PAGE_ID_FIELD = "page-id"
 
 # The standard's name for a revisit that found the same payload again.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _DICTIONARY_BYTES = 32 * 2**10
 _DICTIONARY_SAMPLES = 256
@@ -144,7 +146,9 @@ def _dictionary_for(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(samples[0])
 
 
-def _encode_files(date: str, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_files(
+    date: str, size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "payload", size):
         records = [_encode_page(page, date) for page in batch.to_pylist()]
         dictionary = _dictionary_for(records)
