@@ -22,7 +22,7 @@ def trained(spark, folder, log: list[dict]) -> list[dict]:
 def test_fraud_inside_the_tail_is_learnt_and_the_model_can_be_reused(spark, tmp_path):
     channels = ["web", "Web", None, "web "]
     log = [
-        {"value": no // 2, "channel_id": channels[no // 2 % 4], "product_category": f"memo {no // 2}"}
+        {"value": no // 2, "channel_id": channels[no // 2 % 4], "product_category": f"memo {no}"}
         | {"fraud_result": int(no >= 39_800 and no // 2 % 4 == 2)}
         for no in range(40_000)
     ]
@@ -46,5 +46,6 @@ def test_fraud_inside_the_tail_is_learnt_and_the_model_can_be_reused(spark, tmp_
 
 @pytest.mark.parametrize("frauds", [0, 1])
 def test_a_class_of_fewer_than_two_rows_is_refused(spark, tmp_path, frauds):
+    log = [{"value": no, "fraud_result": int(no < frauds)} for no in range(9)]
     with pytest.raises(ValueError, match="class 1 has fewer than two rows"):
-        trained(spark, tmp_path, [{"value": no, "fraud_result": int(no < frauds)} for no in range(9)])
+        trained(spark, tmp_path, log)

@@ -92,12 +92,17 @@ def test_every_request_in_a_json_inbox_gets_one_reply_with_its_reasons(spark, od
 
 def test_one_trail_takes_every_run_and_replays_across_a_promotion(spark, small_book):
     trail = streams.service_audit_trail(spark, small_book)
-    appended = trail.where(F.col("logged_at") >= F.lit(AS_OF))
-    runs = Counter((x["logged_at"].day, x["model_version"], x["finding"]) for x in rows_of(appended))
-    early = Counter(row["logged_at"] < at("2025-06-24") for row in expected_audit(small_book).values())
-    old, new = brute_force.champion_version(small_book), Registry(spark, small_book).newest_version()
-    applicants = read_valid_applicants(spark, small_book).count()
-    assert runs == {(1, old, None): early[True], (3, new, None): early[False], (4, new, None): applicants}
+    appended = rows_of(trail.where(F.col("logged_at") >= F.lit(AS_OF)))
+    assert {row["finding"] for row in appended} == {None}
+    runs = Counter((row["logged_at"].day, row["model_version"]) for row in appended)
+    accepted = expected_audit(small_book).values()
+    early = sum(row["logged_at"] < at("2025-06-24") for row in accepted)
+    newest = Registry(spark, small_book).newest_version()
+    assert runs == {
+        (1, brute_force.champion_version(small_book)): early,
+        (3, newest): len(accepted) - early,
+        (4, newest): read_valid_applicants(spark, small_book).count(),
+    }
     assert trail.count() == runs.total() + read_table(spark, small_book, "audit_log").count()
     assert trail.where("finding IS NOT NULL").count() == run_sql(AUDIT_REPLAY, small_book).num_rows
 
@@ -194,7 +199,8 @@ def test_corrections_leave_sums_and_windows_even_across_a_crash(
         (-no, file, no, at(day), f"{id},{account},,{amount},,2025-06-01T00:00:00Z,,,,,,,")
         for no, (file, day, id, account, amount) in enumerate(lines)
     ] + [(9, "b +%é.csv", 9, at("2025-06-05"), "torn")]
-    replay = Replay(frame(spark, "txn_feed", feed), F.expr("int(file_name NOT LIKE 'b%')"), CSV_DELIVERIES)
+    newest_first = F.expr("int(file_name NOT LIKE 'b%')")
+    replay = Replay(frame(spark, "txn_feed", feed), newest_first, CSV_DELIVERIES)
     keeper = DecisionKeeper(spark, odd_book, str(tmp_path / "out"), log_path)
     run_roughly(keeper, "txn_feed", "log", replay)
 
@@ -202,7 +208,8 @@ def test_corrections_leave_sums_and_windows_even_across_a_crash(
     assert sorted(decided.collect()) == [(1, 1, 20, 1), (4, 0, 40, 1), (5, 1, 2, 1)]
     touched = [by_key(keeper.decisions.changes(no), "account_id").keys() for no in range(3)]
     assert touched == [{1, 2, 3, 4}, {1, 2, 5}, {3}]
-    assert keeper.rejected.read().select("file_name", "reason").collect() == [("b +%é.csv", "shape")]
+    (rejected,) = keeper.rejected.read().collect()
+    assert (rejected.file_name, rejected.reason) == ("b +%é.csv", "shape")
 
 
 def test_windows_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path, run_roughly):
@@ -220,8 +227,8 @@ def test_labels_survive_a_crash_and_any_arrival_order(spark, odd_book, tmp_path,
     run_roughly(tracker, "txn_log", crash_after="totals")
     assert_same_rows(tracker.read().toArrow(), run_sql(streams_sql.STREAM_RISK_LABELS, odd_book))
     restarted = LabelTracker(spark, odd_book, str(tmp_path), AS_OF + timedelta(days=9))
-    aged = restarted.read().selectExpr("account_id", "recency_days - 9")
-    assert dict(aged.collect()) == dict(tracker.read().select("account_id", "recency_days").collect())
+    aged = restarted.read().selectExpr("account_id", "recency_days - 9 AS recency_days")
+    assert_same_rows(aged.toArrow(), tracker.read().select(aged.columns).toArrow())
 
 
 def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, odd_book, tmp_path):

@@ -44,7 +44,7 @@ _STREAMS = {
 }
 
 _OPTIONS = {
-    "log": {"help": "transaction log: Parquet or, except to merge and stream, a path ending in .csv"},
+    "log": {"help": "transaction log: Parquet or, except to merge and stream, a .csv path"},
     "deliveries": {"help": "headed CSV file, or a folder of them"},
     "feed": {"help": "Parquet table of delivered CSV lines"},
     "requests": {"help": "Parquet table of raw JSON scoring requests"},

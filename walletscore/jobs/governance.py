@@ -32,7 +32,8 @@ def contest(holdout_at: Callable[[int], DataFrame], registry: Registry, challeng
     ``holdout_at`` gives the holdout's predictors at a version's window width. Only a strictly
     higher AUC earns promotion, unless there is no champion to beat.
     """
-    champion, widths = run_concurrently(registry.spark, [registry.champion_version, registry.widths])
+    lookups = [registry.champion_version, registry.widths]
+    champion, widths = run_concurrently(registry.spark, lookups)
     forests, metrics = registry.load_forests({champion, challenger} - {None}), {}
     for days in {widths[version] for version in forests}:
         alike = {version: forest for version, forest in forests.items() if widths[version] == days}

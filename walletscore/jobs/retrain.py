@@ -77,7 +77,7 @@ class Retraining:
 
     @scratch_scope()
     def _snapshots(self, log: DataFrame, cutoffs: Sequence[date], days: int) -> DataFrame:
-        """The accounts at some cutoffs and one window width, stored the first time they are needed."""
+        """The accounts at some cutoffs and one window width, stored when first needed."""
         table = SnapshotTable(log.sparkSession, f"{self._state_path}/snapshots-{days}d")
         if unstored := sorted(set(cutoffs) - set(table.cutoffs())):
             table.write(feature_snapshots(log, unstored, days))
@@ -126,8 +126,8 @@ class Retraining:
         }
 
     def _skipped(self, accounts: int) -> dict:
-        champion = self._registry.champion_version()
-        return {"accounts": accounts, "labeler": None, "promote": False, "serving_version": champion}
+        serving = self._registry.champion_version()
+        return {"accounts": accounts, "labeler": None, "promote": False, "serving_version": serving}
 
     def _carry_out(self, entry: dict) -> None:
         """Publish a committed month. A winner that was crowned and then rolled back stays so."""

@@ -30,7 +30,7 @@ class ForestParams:
 
 
 def in_memory(nodes: DataFrame) -> pa.Table:
-    """Collect a forest's nodes in order of tree and position, and refuse more than ``MAX_NODES``."""
+    """Collect a forest's nodes by tree and position, and refuse more than ``MAX_NODES``."""
     table = nodes.limit(MAX_NODES + 1).toArrow()
     if table.num_rows > MAX_NODES:
         raise ValueError(f"cannot load a forest of more than {MAX_NODES} nodes")

@@ -1,8 +1,8 @@
 """Stored features that follow the log load by load, however late its rows arrive.
 
-History is laid out by account bucket and by period, a period being one window wide. A row can change
-or fill windows only in its own period and the two beside it, so a load reads just those parts, for
-just its own accounts. One late row thus costs three parts, and widens the read for no other row.
+History is laid out by account bucket and by period, a period being one window wide. A row can
+change or fill windows only in its own period and the two beside it, so a load reads just those
+parts. One late row thus costs three parts, and widens the read for no other row.
 """
 
 from datetime import datetime
@@ -44,7 +44,8 @@ class LoadHistory:
     def __init__(self, spark: SparkSession, path: str, days: int):
         self._spark = spark
         self._width = f"{days * DAY_MICROS}L"
-        self._period = f"((unix_micros(ts) - pmod(unix_micros(ts), {self._width})) DIV {self._width})"
+        period_start = f"(unix_micros(ts) - pmod(unix_micros(ts), {self._width}))"
+        self._period = f"({period_start} DIV {self._width})"
         self.bucket = bucket_of(spark, path, ACCOUNT)
         self.part = f"{self._period} || '_' || {self.bucket}"
         self._rows = UpsertTable(spark, f"{path}/rows", _HISTORY_SCHEMA, part=self.part)
@@ -67,8 +68,8 @@ class LoadHistory:
 
     def _nearby(self, new: DataFrame, load_no: int) -> DataFrame:
         """The rows of earlier loads that lie within one width of a new row of their account."""
-        shifted = f"timestamp_micros(unix_micros(ts) + shift * {self._width})"
-        reach = new.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").withColumn("ts", F.expr(shifted))
+        shifted = (f"timestamp_micros(unix_micros(ts) + {by} * {self._width})" for by in (-1, 0, 1))
+        reach = new.selectExpr(ACCOUNT, f"explode(array({', '.join(shifted)})) AS ts")
         spans = (
             new.groupBy(ACCOUNT, F.expr(f"{self._period} AS period"))
             .agg(F.expr("struct(min(ts) AS first, max(ts) AS last) AS span"))

@@ -135,7 +135,7 @@ class Summary:
 
     @classmethod
     def of(cls, points: DataFrame, cells_per_axis: int = CELLS_PER_AXIS) -> "Summary":
-        """One fixed grid for standardised points. Its cells widen outwards, the last without end."""
+        """One fixed grid for standardised points. Cells widen outwards, the last without end."""
         place = (f"(0.5D + {x} / (3 + 2 * abs({x})))" for x in points.columns)
         cell = [f"least(floor({x} * {cells_per_axis}), {cells_per_axis - 1})" for x in place]
         cells = points.groupBy(*map(F.expr, cell)).agg(F.count("*"), *map(F.avg, points.columns))

@@ -45,8 +45,9 @@ def _evaluator(spark: SparkSession, forest: Forest, explain: bool) -> Evaluator:
     width = 1 + explain * len(names)
     blocks = list(grids.blocks(forest.leaves))
     small = 8 * width * sum(map(grids.cell_count, blocks)) <= int(spark.conf.get(*MAX_GRID_BYTES))
-    shipped = {"grids": [grids.tabulate(x, explain) for x in blocks]} if small else {"blocks": blocks}
-    shared = spark.sparkContext.broadcast(shipped | {"edges": grids.cell_edges(forest.leaves)})
+    parts = [grids.tabulate(block, explain) for block in blocks] if small else blocks
+    shipped = {"edges": grids.cell_edges(forest.leaves), "grids" if small else "blocks": parts}
+    shared = spark.sparkContext.broadcast(shipped)
 
     def evaluate(columns: Mapping[str, np.ndarray]) -> np.ndarray:
         rows = np.column_stack([columns[name] for name in names])

@@ -50,7 +50,7 @@ _SAVED_NODES = (
 
 @dataclass(frozen=True)
 class Bundling:
-    """How finely a fit tells rows apart. The defaults give three predictors at most 746,496 bundles.
+    """How finely a fit tells rows apart. By default three predictors give up to 746,496 bundles.
 
     A predictor has ``bins`` of equal count, and its top one is cut into ``tail_bins`` more, so that
     trees can split inside a long tail. The bootstrap draws whole bundles. Dealing the rows of one
@@ -105,7 +105,7 @@ def bundle_accounts(
 ) -> TrainingSet:
     """Bin, bundle and class-weight labelled rows, whose predictors must all be finite.
 
-    The ``key`` deals rows to bundles. They are read several times, so store them if they are costly.
+    The ``key`` deals rows to bundles. They are read several times, so store costly ones first.
     """
     refuse_leaks(predictors)
     edges = equal_count_edges(rows, predictors, bundling.bins, bundling.tail_bins)
@@ -191,7 +191,8 @@ def fit_forest(
         return grove_nodes(training, grove, first_tree)
 
     fits = [partial(grow, first_tree) for first_tree in range(0, params.n_estimators, per_grove)]
-    nodes = in_memory(reduce(DataFrame.union, run_concurrently(training.bundles.sparkSession, fits)))
+    grown = run_concurrently(training.bundles.sparkSession, fits)
+    nodes = in_memory(reduce(DataFrame.union, grown))
     # Spark ML's own least leaf size would count bundles, whose size grows with the data.
     nodes = without_small_leaves(nodes, training.rows_in(nodes), params.min_samples_leaf)
     return FittedForest(params, nodes, Forest.from_nodes(nodes))

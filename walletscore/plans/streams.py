@@ -59,7 +59,7 @@ def stream_champion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_inbox_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one reply to each request in an inbox of JSON files: a decision with reasons, or errors."""
+    """The one reply to each request in a JSON inbox: a decision with its reasons, or errors."""
     service = ScoringService(spark, data_dir, new_run_folder(spark, "scoring-service"))
     requests = read_table(spark, data_dir, "score_requests")
     replay_with_restart(requests, "received_at", service.start, inbox=JSON_REQUESTS)

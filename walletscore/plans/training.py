@@ -55,7 +55,7 @@ def tune_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def configured_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on 90-day windows and four clusters; score with that and the champion at their widths."""
+    """Train on 90 days and four clusters, then score with that and the champion at their widths."""
     registry, output = copy_registry(spark, data_dir), new_run_folder(spark, "training")
     log_path, design = table_path(data_dir, "txn_log"), Design(window_days=90, n_clusters=4)
     trained = train(spark, log_path, registry.path, output, AS_OF, design=design)

@@ -33,7 +33,7 @@ def audit_decisions(served: DataFrame, logged_at: Column, path: str) -> None:
 
 
 def read_audit(spark: SparkSession, path: str, schema: str = AUDIT_SCHEMA) -> DataFrame:
-    """Read the whole trail, and fail if there is none. The missing fields of a torn row are null."""
+    """Read the whole trail, and fail if there is none. A torn row's missing fields are null."""
     if FileSystem(spark, path).exists(path):
         trail = spark.read.schema(schema).options(**AUDIT_CSV_OPTIONS).csv(path)
         if trail.inputFiles():

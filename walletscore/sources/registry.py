@@ -88,7 +88,7 @@ class Registry:
         return max(versions).model_version
 
     def widths(self) -> dict[int, int]:
-        """The window, in days, that each version was trained on. The usual one if none is stored."""
+        """The window in days that each version was trained on; the usual one if none is stored."""
         stored = self.table("model_versions").select("model_version", "window_days").dropna()
         return defaultdict(lambda: WINDOW_DAYS, _entries(stored))
 
@@ -208,8 +208,10 @@ class Registry:
         """The rows that one run added to ``runs``."""
         return self.table("runs").where(F.col("run_id") == run_id)
 
-    def record_run(self, job: str, records: DataFrame | dict, run_id: str | None = None) -> DataFrame:
-        """Append one or more records to ``runs``, by default as a new run; return them as stored."""
+    def record_run(
+        self, job: str, records: DataFrame | dict, run_id: str | None = None
+    ) -> DataFrame:
+        """Append records to ``runs``, by default as a new run, and return them as stored."""
         if isinstance(records, dict):
             records = small_frame(self.spark, [records], SCHEMAS["runs"])
         if run_id is None or self.records_of(run_id).isEmpty():

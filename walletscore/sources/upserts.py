@@ -2,11 +2,12 @@
 
 Rows are laid out in parts, such as a period of time or a bucket of keys. A batch adds its changed
 rows to the parts that they fall into, and merges a part only once that part has too many folders.
-Each batch ends with an index of the folders in use, so a read opens those of its parts and no other.
+Each batch ends with an index of the folders in use, so a read opens only those of its parts.
 """
 
 import json
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ _CORES_PER_BUCKET = 2
 
 
 def bucket_of(spark: SparkSession, path: str, key: str) -> str:
-    """SQL for a key's bucket. A store's first run fixes their number, by the size of its cluster."""
+    """SQL for a key's bucket. A store's first run fixes their number, by its cluster's size."""
     files, record = FileSystem(spark, path), f"{path}/_BUCKETS"
     if not files.exists(record):
-        files.write_text(record, str(1 + spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET))
+        buckets = ceil(spark.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
+        files.write_text(record, str(buckets))
     return f"pmod(xxhash64({key}), {int(files.read_text(record))})"
 
 
@@ -62,7 +64,7 @@ class UpsertTable:
             return {}
         index = json.loads(self._files.read_text(f"{self._batches.folder_of(batch_no)}/{_INDEX}"))
         if index["part"] != self._part:
-            raise ValueError(f"{self._batches.path} is laid out by {index['part']}, not {self._part}")
+            raise ValueError(f"{self._batches.path} is laid out by another rule: {index['part']}")
         return index["folders"]
 
     def _load(self, paths: list[str]) -> DataFrame:

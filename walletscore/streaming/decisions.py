@@ -2,8 +2,8 @@
 
 A correction takes a transaction out of sums and windows that have already counted it, and a peak
 cannot be subtracted. So the accounts that a batch touches are worked out again from their own rows.
-The stored log is laid out by account for that, and a narrow table by transaction id tells where each
-id is booked now, and by which line.
+The stored log is laid out by account for that, and a narrow table by transaction id tells where
+each id is booked now, and by which line.
 """
 
 from functools import partial
@@ -87,17 +87,19 @@ class DecisionKeeper:
             rows = materialize(self._log.read(touched)) if batch_no else changes
             accounts = account_predictors(rows.where("withdrawn IS NULL"), days)
             # An emptied account keeps a row without a count, which hides its last decision.
-            decided = account_decisions(touched.join(accounts, ACCOUNT, "left"), explanation, version)
+            accounts = touched.join(accounts, ACCOUNT, "left")
+            decided = account_decisions(accounts, explanation, version)
             self.decisions.upsert(batch_no, decided.to(StructType.fromDDL(_DECISION_SCHEMA)))
 
-        bookings = changes.where("withdrawn IS NULL").select(_ID, ACCOUNT, "rank").dropna(subset=_ID)
-        book = partial(self._bookings.upsert, batch_no, bookings.distinct())
+        bookings = changes.where("withdrawn IS NULL").select(_ID, ACCOUNT, "rank")
+        book = partial(self._bookings.upsert, batch_no, bookings.dropna(subset=_ID).distinct())
         run_concurrently(self._spark, [book] if self.decisions.has(batch_no) else [book, decide])
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Load the champion, decide on the given log once, and start on ``CSV_DELIVERIES``."""
         version, forest = self._registry.load_champion()
-        champion = version, self._registry.widths()[version], explanation_of(self._spark, {"": forest})
+        explanation = explanation_of(self._spark, {"": forest})
+        champion = version, self._registry.widths()[version], explanation
         self._log.upsert(0, read_as(self._spark, "txn_log", self._log_path).drop("loaded_at"))
         self._follow_log(0, *champion)
 

@@ -1,4 +1,4 @@
-"""Folders in which files arrive, read as streams, and how an archived table is put back into one."""
+"""Folders in which files arrive, read as streams, and how an archive is put back into one."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -87,7 +87,8 @@ def _write_deliveries(feed: DataFrame, folder: str) -> None:
     delivered = F.expr("unix_micros(delivered_at) || '_' || url_encode(file_name)")
     files = feed.withColumn("delivered", delivered).repartition("delivered")
     in_order = files.sortWithinPartitions("batch", "delivered", "line_no", "line_id")
-    in_order.select("batch", "delivered", "line").write.partitionBy("batch", "delivered").text(folder)
+    lines = in_order.select("batch", "delivered", "line")
+    lines.write.partitionBy("batch", "delivered").text(folder)
 
 
 JSON_REQUESTS = Inbox(_read_requests, _write_requests)

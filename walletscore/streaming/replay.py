@@ -21,7 +21,11 @@ class Replay:
     """A table's rows, unchanged, dealt into batches that arrive in an inbox one at a time."""
 
     def __init__(
-        self, table: DataFrame, batch_of: Column, inbox: Inbox | None = None, rows: int | None = None
+        self,
+        table: DataFrame,
+        batch_of: Column,
+        inbox: Inbox | None = None,
+        rows: int | None = None,
     ):
         spark, inbox = table.sparkSession, inbox or parquet_inbox(table.schema)
         self._folder = scratch_path(spark)
@@ -31,7 +35,8 @@ class Replay:
         self._stream = inbox.read(spark.readStream, f"{self._folder}/inbox")
         # State is sized to the table. Spark never merges its partitions, and each costs a commit.
         needed = (table.count() if rows is None else rows) // ROWS_PER_TASK
-        self._settings = {SHUFFLE_PARTITIONS: str(max(spark.sparkContext.defaultParallelism, needed))}
+        partitions = max(spark.sparkContext.defaultParallelism, needed)
+        self._settings = {SHUFFLE_PARTITIONS: str(partitions)}
 
     @contextmanager
     def running(self, start: StartJob) -> Iterator[Callable[[int], None]]:

@@ -118,8 +118,8 @@ class AccountRescorer:
         self._registry = Registry(spark, registry_path)
         self._output_path = output_path
         self._as_of = as_of
-        part = bucket_of(spark, output_path, ACCOUNT)
-        self._scores = UpsertTable(spark, f"{output_path}/scores", _SCORE_SCHEMA, ACCOUNT, part=part)
+        path, part = f"{output_path}/scores", bucket_of(spark, output_path, ACCOUNT)
+        self._scores = UpsertTable(spark, path, _SCORE_SCHEMA, ACCOUNT, part=part)
 
     def start(self, log: DataFrame) -> StreamingQuery:
         """Load the champion and start on a stream of log rows."""
