@@ -64,7 +64,8 @@ def configured_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = scores.join(trained.select(ACCOUNT, "cluster", LABEL, "split"), ACCOUNT)
     rows = write_table(labelled, f"{output}/scores")
     one_per_version = F.broadcast(exact_auc(validation.holdout_rows(rows), ["model_version"]))
-    return rows.join(one_per_version, "model_version", "left").select(*rows.columns, "roc_auc")
+    measured = rows.join(one_per_version, "model_version", "left")
+    return measured.select(*rows.drop("probability").columns, "probability", "roc_auc")
 
 
 def txn_fraud_forest(spark: SparkSession, data_dir: str) -> DataFrame:
