@@ -1,35 +1,37 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The links never grow in number, and the steps needed grow only with the logarithm of a component.
-A hub's links are aggregated in two phases, and adaptive execution splits its share of a join.
+A hub's links are aggregated in two phases, and stay where they are in a join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.llm.tables import stored
+from walletscore.operators.skew import lookup_join
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+    return stored(links.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past its parent, at the parent's least neighbour."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").selectExpr("node", "nvl(least, parent) AS parent")
+    joined = lookup_join(links, above, "parent", "left")
+    return joined.selectExpr("node", "nvl(least, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and its other parents, at its least parent."""
-    return links.join(_least_parents(links), "node").selectExpr(
-        "if(parent = least, node, parent) AS node", "least AS parent"
-    )
+    joined = lookup_join(links, _least_parents(links), "node", "inner")
+    return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _are_stars(links: DataFrame) -> bool:
     roles = links.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)").groupBy("node")
-    return roles.agg(F.expr("count(*) > 1 AND max(is_child) = 1 AS inner")).where("`inner`").isEmpty()
+    tangled = F.expr("count(*) > 1 AND max(is_child) = 1 AS tangled")
+    return roles.agg(tangled).where("tangled").isEmpty()
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ first compared with one pivot per bucket, which settles a group of near copies i
 members outside a bucket's largest class become pivots, more of them each turn, and are compared
 with the members of other classes. A pivot leaves its bucket, and a bucket of one class is done.
 
-Comparisons are made in panels: a few hundred members with their pivots, each listed once, so that a
+Comparisons are made in panels: some members with their pivots, each listed once, so that a
 large bucket is spread over tasks. The classes are exactly those that verifying all pairs of every
 bucket would give.
 """
@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from walletscore.llm.components import connected_components, with_component
 from walletscore.llm.tables import stored
+from walletscore.operators.skew import lookup_join
 
 _PIVOT_GROWTH = 64
-_MEMBERS_PER_LANE = 250
 
+# A task holds a whole panel in memory, which is one lane of members and one of pivots.
+_MEMBERS_PER_LANE = 100
 
-def _with_pivots(members: DataFrame, turn: int) -> DataFrame:
-    """The members of buckets that hold several classes, each marked as a ``pivot`` or not."""
+Bound = Callable[[Column, Column], Column]
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of several classes, with their size, ``largest`` class and ``first`` pivot."""
     classes = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"), F.min(F.struct("traits", "node")).alias("first")
     )
@@ -33,10 +38,15 @@ def _with_pivots(members: DataFrame, turn: int) -> DataFrame:
         F.max(F.struct("size", "component")).alias("largest"),
         F.min("first")["node"].alias("first"),
     )
+    return buckets.where("size > largest.size")
+
+
+def _with_pivots(members: DataFrame, buckets: DataFrame, turn: int) -> DataFrame:
+    """The members of the open buckets, each marked as a ``pivot`` or not."""
     outsiders, quota = F.col("size") - F.col("largest.size"), F.lit(float(_PIVOT_GROWTH**turn))
     drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(outsiders / quota)) == 0
     pivot = drawn & F.expr("component != largest.component") if turn else F.expr("node = first")
-    return members.join(buckets.where(outsiders > 0), "bucket").select(
+    return lookup_join(members, buckets, "bucket", "inner").select(
         *("bucket", "node", "traits", "component"),
         pivot.alias("pivot"),
         F.ceil(F.col("size") / _MEMBERS_PER_LANE).alias("lanes"),
@@ -55,11 +65,12 @@ def _first_panels(own: DataFrame, pivots: DataFrame, comparable: Column) -> Data
 def _later_panels(own: DataFrame, pivots: DataFrame, comparable: Column) -> DataFrame:
     """Panels by lane, of the members and pivots that have anyone to be compared with there."""
     members = own.join(pivots, comparable, "semi").selectExpr("panel", "node", "component", "false")
-    seated = pivots.join(own, comparable, "semi").selectExpr("venue", "other.id", "other.class", "true")
-    return members.union(seated).toDF("panel", "node", "component", "pivot")
+    wanted = pivots.join(own, comparable, "semi")
+    seats = members.union(wanted.selectExpr("venue", "other.id", "other.class", "true"))
+    return seats.toDF("panel", "node", "component", "pivot")
 
 
-def _panels(members: DataFrame, may_link: Callable[[Column, Column], Column], turn: int) -> DataFrame:
+def _panels(members: DataFrame, may_link: Bound, turn: int) -> DataFrame:
     """Each lane of a bucket's members meets each lane of its pivots."""
 
     def lane(count: str) -> Column:
@@ -81,9 +92,7 @@ def _panels(members: DataFrame, may_link: Callable[[Column, Column], Column], tu
 
 
 def link_buckets(
-    members: DataFrame,
-    may_link: Callable[[Column, Column], Column],
-    verified: Callable[[DataFrame], DataFrame],
+    members: DataFrame, may_link: Bound, verified: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The ``connected_components`` of the verified pairs among rows of ``bucket`` and ``node``.
 
@@ -93,24 +102,27 @@ def link_buckets(
     returns enough pairs of components to connect all that match.
     """
     components = members.select("node", F.col("node").alias("component")).limit(0)
-    members = stored(members).withColumn("component", F.col("node"))
+    members = members.withColumn("component", F.col("node"))
     for turn in count():
-        members = stored(_with_pivots(members, turn))
-        if members.isEmpty():
+        members = stored(members)
+        buckets = stored(_open_buckets(members))
+        if buckets.isEmpty():
             return components
+        members = stored(_with_pivots(members, buckets, turn))
         links = verified(_panels(members, may_link, turn))
         components = connected_components(links.union(components))
         members = with_component(members.where("NOT pivot"), components)
 
 
 def with_nodes(copies: DataFrame) -> DataFrame:
-    """``doc_id`` and ``node``: the least id among the rows with the same ``digest``."""
-    nodes = copies.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    return copies.select("doc_id", "digest").join(nodes, "digest").select("doc_id", "node")
+    """Each row's ``digest``, ``doc_id`` and ``node``, the least id with the same digest."""
+    nodes = stored(copies.groupBy("digest").agg(F.min("doc_id").alias("node")))
+    return lookup_join(copies.select("doc_id", "digest"), nodes, "digest", "inner")
 
 
 def document_classes(docs: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """One row of ``doc_id`` and ``class_id`` per document, given those that have a ``node``."""
-    classes = with_component(nodes, components).groupBy("doc_id").agg(F.min("component").alias("id"))
+    linked = with_component(nodes, components)
+    classes = linked.groupBy("doc_id").agg(F.min("component").alias("id"))
     ids = docs.select(F.col("doc_id").cast("long"))
     return ids.join(classes, "doc_id", "left").selectExpr("doc_id", "nvl(id, doc_id) AS class_id")

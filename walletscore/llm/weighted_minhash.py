@@ -61,8 +61,8 @@ Vector = tuple[np.ndarray, np.ndarray]
 class MinHash:
     """The defaults miss a pair at the threshold once in 2,800 times, and one at 0.9 hardly ever.
 
-    A shingle weighs ``tf * (1 + ln(N / df) + idf_floor * ln N)``. A large group of near copies makes
-    its own shingles common, and without the floor would be told apart by its few differences.
+    A shingle weighs ``tf * (1 + ln(N / df) + idf_floor * ln N)``. A large group of near copies
+    makes its own shingles common, and without the floor would be told apart by its few differences.
     """
 
     threshold: float = 0.8
@@ -174,12 +174,11 @@ def _classes(docs: DataFrame, settings: MinHash) -> DataFrame:
     weigh = partial(_weigh_block, settings, blocks.documents)
     vectors = stored(blocks.deliver(frequencies, weigh, from_arrow_schema(_VECTORS)))
     nodes = stored(with_nodes(vectors))
-    firsts = vectors.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    distinct = stored(
-        vectors.join(firsts, ["doc_id", "digest"], "semi").selectExpr(
-            "doc_id AS node", "shingles", "weights", "struct(private, shared) AS traits"
-        )
-    )
+
+    def vectors_of(ids: DataFrame) -> DataFrame:
+        """Vectors are wide, so those that are not needed are dropped before any shuffle."""
+        wanted = stored(ids.select("node").distinct())
+        return lookup_join(vectors.withColumnRenamed("doc_id", "node"), wanted, "node", "left_semi")
 
     def may_link(one: Column, other: Column) -> Column:
         common = F.least(one["shared"], other["shared"])
@@ -190,9 +189,11 @@ def _classes(docs: DataFrame, settings: MinHash) -> DataFrame:
         return _verify(settings, panel)
 
     def verified(panels: DataFrame) -> DataFrame:
-        seated = panels.join(distinct.drop("traits"), "node")
+        seats = stored(panels)
+        seated = seats.join(vectors_of(seats).select("node", "shingles", "weights"), "node")
         return seated.groupBy("panel").applyInArrow(verify, "node long, other long")
 
+    distinct = vectors_of(nodes).withColumn("traits", F.struct("private", "shared"))
     schema = distinct.select("node", "traits", F.col("node").alias("bucket")).schema
     members = distinct.mapInArrow(partial(_band, settings), schema)
     return document_classes(docs, nodes, link_buckets(members, may_link, verified))
@@ -202,19 +203,23 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> DataFra
     """Each row's ``doc_id`` and ``class_id``: the least id that near-duplicate links lead to.
 
     Case and the kind of white space do not matter. A text of fewer words than a shingle is one
-    shingle, so all null, empty and blank texts are one class. Copies are sampled once, and a text of
-    any length is sampled whole. Rows that share an id get the least of their classes, and a row with
-    a null id has no class. Other columns are ignored.
+    shingle, so all null, empty and blank texts are one class. Copies are sampled once, and a text
+    of any length is sampled whole. Rows that share an id get the least of their classes, and a row
+    with a null id has no class. Other columns are ignored.
     """
     return stored_result(partial(_classes, docs, settings), docs.sparkSession)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of each class, with the class's least id and all its columns. Null ids stay."""
-    tally = classes.dropna().groupBy("doc_id").agg(F.min("class_id").alias("id"), F.count("*").alias("n"))
-    disputed = stored(tally.where("id != doc_id OR n > 1"))
+    tally = (F.min("class_id").alias("id"), F.count("*").alias("n"))
+    disputed = stored(classes.dropna().groupBy("doc_id").agg(*tally).where("id != doc_id OR n > 1"))
     single = lookup_join(docs, disputed.select("doc_id"), "doc_id", "left_anti")
     repeated_ids = disputed.where("id = doc_id").select("doc_id")
-    repeated = lookup_join(docs, repeated_ids, "doc_id", "left_semi").select(F.struct("*").alias("row"))
-    once = repeated.groupBy("row.doc_id").agg(F.expr("max_by(row, nvl(row.text, '')) AS row"))
+    once = (
+        lookup_join(docs, repeated_ids, "doc_id", "left_semi")
+        .select(F.struct("*").alias("row"))
+        .groupBy("row.doc_id")
+        .agg(F.expr("max_by(row, nvl(row.text, '')) AS row"))
+    )
     return once.select("row.*").unionByName(single)
