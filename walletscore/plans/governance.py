@@ -24,7 +24,8 @@ def run_metrics_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered forest's settings and exact holdout AUC, as recorded in the run table."""
     registry = copy_registry(spark, data_dir, "model_versions", "forest_trees", "runs")
     records = governance.record_evaluations(read_labelled(spark, data_dir), registry)
-    return records.drop("run_id", "job", "recorded_at", "labeler_id")
+    settings = ("n_estimators", "max_depth", "min_samples_leaf")
+    return records.select("model_version", *settings, "n_rows", "positives", "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
