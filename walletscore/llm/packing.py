@@ -28,7 +28,7 @@ from walletscore.llm.tokens import Encoder
 
 ID_BYTES = 4
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 6 * 2**20
 _PIECES_PER_BATCH = 2000
 _NUMBERS = ("sequence_id", "offset", "length", "doc_id", "row_id", "doc_tokens", "start")
 _PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
@@ -138,6 +138,8 @@ def _pack_partition(
     rows = _placed(layout.pack(_documents(encoder, end_id, batches)))
     while some := list(islice(rows, _PIECES_PER_BATCH)):
         yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=_PIECES)
+    # The worker goes on to other tasks, and Arrow would hold on to its buffers all the while.
+    pa.default_memory_pool().release_unused()
 
 
 def pack_documents(

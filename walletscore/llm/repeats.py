@@ -92,6 +92,15 @@ class _Block:
         return windows[edges[:-1]], windows[edges[1:]] + self.width
 
 
+def _widened(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans of UTF-8 bytes grown to whole characters, and still without overlap."""
+    within_character = np.append(data & 0xC0 == 0x80, False)
+    for _ in range(3):
+        starts, stops = starts - within_character[starts], stops + within_character[stops]
+    starts[1:] = np.maximum(starts[1:], stops[:-1])
+    return starts, stops
+
+
 def _anchors(width: int, rows: pa.Table) -> np.ndarray:
     data, bounds = flat_bytes(rows["text"])
     tiles = cut_tiles(data, bounds, width)
@@ -160,7 +169,9 @@ def _list_occurrences(search: RepeatSearch, _: int, rows: pa.Table, parcels: pa.
     )
 
 
-def _remove_later(search: RepeatSearch, _: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+def _remove_later(
+    search: RepeatSearch, whole_characters: bool, _: int, rows: pa.Table, parcels: pa.Table
+) -> pa.Table:
     block = _Block(search, rows, parcels)
     found, _ = _OCCURRENCES.receive(parcels)
     windows = found["length"].astype(int) - block.width + 1
@@ -169,6 +180,8 @@ def _remove_later(search: RepeatSearch, _: int, rows: pa.Table, parcels: pa.Tabl
     later = first_doc[block.slots] < np.repeat(block.ids, block.window_counts)
     starts, stops = block.spans_of(block.positions[later])
     span_bounds = np.searchsorted(starts, block.bounds)
+    if whole_characters:
+        starts, stops = _widened(block.data, starts, stops)
     kept = np.delete(block.data, ranges(starts, stops - starts))
     origins = np.repeat(block.bounds[:-1], np.diff(span_bounds))
     spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
@@ -217,33 +230,32 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     return lookup_join(pieces.drop("length"), stored(_chains(pieces)), "group_id", "inner")
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, search: RepeatSearch = RepeatSearch(), whole_characters: bool = False
+) -> DataFrame:
     """Remove each occurrence of a repeat that also occurs under a smaller ``doc_id``.
 
     Returns per row: its columns other than ``text`` as the struct ``rest``, so that no name can
     clash, the text's ``n_bytes``, the removed ``spans`` of bytes, and the ``kept`` bytes. All is
-    judged on the input, and what repeats only within one document stays.
+    judged on the input, and what repeats only within one document stays. A span may cut through a
+    character, unless ``whole_characters`` widens it.
 
     A null text is empty. Rows that share an id each get their own result and take nothing from each
     other. A null id comes after all others. A text of any length is searched whole, in one task.
     """
     blocks = Blocks(docs, search.block_bytes)
     schema = StructType([blocks.rows.schema["rest"], *StructType.fromDDL(_REMOVAL)])
-    return blocks.deliver(_searched(blocks, search), partial(_remove_later, search), schema)
+    remove = partial(_remove_later, search, whole_characters)
+    return blocks.deliver(_searched(blocks, search), remove, schema)
 
 
 def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The documents with what ``remove_repeats`` keeps as their text, and their other columns.
 
-    The remains of a character that a cut went through are dropped, and so is a document that
-    loses all its text. A null text becomes empty.
+    Characters go whole, and a document that loses all its text is dropped. Null becomes empty.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(texts: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in texts.to_pylist()], pa.string())
-
-    left = remove_repeats(docs, search).where("n_bytes = 0 OR length(kept) > 0")
+    cut = remove_repeats(docs, search, whole_characters=True)
+    left = cut.where("n_bytes = 0 OR length(kept) > 0")
     columns = {name: F.col("rest")[name] for name in docs.columns}
-    columns["text"] = whole_characters("kept")
+    columns["text"] = F.col("kept").cast("string")
     return left.select(*(column.alias(name) for name, column in columns.items()))
