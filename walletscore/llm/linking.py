@@ -5,9 +5,8 @@ first compared with one pivot per bucket, which settles a group of near copies i
 members outside a bucket's largest class become pivots, more of them each turn, and are compared
 with the members of other classes. A pivot leaves its bucket, and a bucket of one class is done.
 
-Comparisons are made in panels: some members with their pivots, each listed once, so that a
-large bucket is spread over tasks. The classes are exactly those that verifying all pairs of every
-bucket would give.
+Comparisons are made in panels: some members with their pivots, each listed once, so that a large
+bucket is spread over tasks. The classes are exactly those that verifying all pairs would give.
 """
 
 from collections.abc import Callable
