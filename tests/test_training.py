@@ -21,7 +21,7 @@ from walletscore.operators import training
 from walletscore.operators.features import FEATURES, feature_snapshots
 from walletscore.operators.labeling import fit_labeler, training_table, with_labels
 from walletscore.operators.scoring import CONTRIBUTIONS, with_probabilities, with_probability
-from walletscore.operators.splitting import with_split
+from walletscore.operators.splitting import CLASSES, class_sizes, with_split
 from walletscore.operators.validation import cross_validate, fit_and_score
 from walletscore.plans import decisions
 from walletscore.plans import training as plans
@@ -311,12 +311,20 @@ def test_tuning_promotes_the_next_version(spark, book, written):
         assert (row["train_rows"], row["test_rows"], row["champion_version"]) == expected
 
 
+def smallest_class(log, cutoff: date) -> int:
+    accounts = materialize(feature_snapshots(log, [cutoff]))
+    sizes = class_sizes(training_table(with_labels(accounts, fit_labeler(accounts))))
+    return min(sizes.get(label, 0) for label in CLASSES)
+
+
 def test_retraining_promotes_only_on_a_higher_auc(spark, small_book, written):
     months = sorted(plans.gated_retraining(spark, small_book).collect())
     assert tuple(month.cutoff for month in months) == CUTOFFS and len(months) == 12
-    ledger = [month for month in months if month.challenger_version]
+    # After its first month, this small book has a class of one account, and cannot be split.
+    assert smallest_class(read_log(spark, small_book), CUTOFFS[0]) < 2
+    ledger = months[1:]
     runs = written("registry-*/runs.parquet").select("model_version", "labeler_id", "roc_auc")
-    assert len(ledger) >= 10 and sorted(runs.collect()) == [
+    assert sorted(runs.collect()) == [
         (month.challenger_version, month.labeler_id, month.challenger_auc) for month in ledger
     ]
     serving = brute_force.champion_version(small_book)
@@ -401,9 +409,7 @@ def test_each_version_scores_at_the_width_stored_with_it(spark, small_book, writ
 
 def test_retraining_skips_a_book_whose_high_risk_class_cannot_be_split(spark, odd_book, tmp_path):
     log, july = read_log(spark, odd_book), date(2025, 7, 1)
-    accounts = materialize(feature_snapshots(log, [july]))
-    rows = training_table(with_labels(accounts, fit_labeler(accounts)))
-    assert rows.where("is_high_risk = 1").count() < 2
+    assert smallest_class(log, july) < 2
     retraining = Retraining(spark, str(tmp_path / "registry"), str(tmp_path / "state"))
     (month,) = retraining.run(log, [july]).collect()
     assert (month.challenger_version, month.promote) == (None, False)

@@ -1,7 +1,7 @@
 """Monthly retraining, in which a new forest serves only if it beats the champion."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -83,12 +83,15 @@ class Retraining:
             table.write(feature_snapshots(log, unstored, days))
         return table.read().where(F.col("cutoff").isin(*cutoffs))
 
-    def _refitted(self, accounts: DataFrame) -> Labeler:
-        """The current labeler moved to these accounts, or a new one if it has other clusters."""
+    def _labelers(self, accounts: DataFrame) -> Iterator[Labeler]:
+        """The labelers to try: the current one moved to these accounts, and then a new one.
+
+        One from another book may not do. In a young book, nobody has been idle for half a year.
+        """
         stored = self._registry.labelers()
         if stored and len(stored[-1].centroids) == self._design.n_clusters:
-            return refit_labeler(accounts, stored[-1])[0]
-        return fit_labeler(accounts, self._design.n_clusters, self._seed)
+            yield refit_labeler(accounts, stored[-1])[0]
+        yield fit_labeler(accounts, self._design.n_clusters, self._seed)
 
     @scratch_scope()
     def _retrain(self, log: DataFrame, cutoff: date, run_id: str) -> dict:
@@ -101,10 +104,12 @@ class Retraining:
         accounts = accounts_at(design.window_days)
         if accounts.isEmpty():
             return self._skipped(0)
-        labeler = self._refitted(accounts)
-        rows = training_table(with_labels(accounts, labeler))
-        sizes = class_sizes(rows)
-        if any(sizes.get(label, 0) < 2 for label in CLASSES):
+        for labeler in self._labelers(accounts):
+            rows = training_table(with_labels(accounts, labeler))
+            sizes = class_sizes(rows)
+            if all(sizes.get(label, 0) >= 2 for label in CLASSES):
+                break
+        else:
             return self._skipped(sum(sizes.values()))
 
         split = materialize(with_split(rows, self._seed))
