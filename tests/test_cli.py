@@ -26,11 +26,11 @@ def test_from_csv_files_alone_to_an_audit_trail_that_replays(spark, book, tmp_pa
         output=tmp_path / "train",
         as_of="2025-07-01",
         window_days=7,
-        clusters=2,
+        clusters=4,
     )
     (record,) = Registry(spark, str(registry)).table("runs").collect()
     assert (record.job, record.model_version, record.labeler_id) == ("train", 1, 1)
-    assert (record.n_estimators, record.window_days, record.n_clusters) == (100, 7, 2)
+    assert (record.n_estimators, record.window_days, record.n_clusters) == (100, 7, 4)
     assert 0 <= record.roc_auc <= 1
     assert not Registry(spark, str(registry)).alias_history()
 

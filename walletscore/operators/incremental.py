@@ -112,9 +112,8 @@ class WindowStore:
         self._window = TrailingWindow(days, f"spending_momentum_{days}d", f"txn_velocity_{days}d")
         results = f"{self._window.momentum} double, {self._window.velocity} bigint"
         self._schema = f"{_HISTORY_SCHEMA}, {results}"
-        self._table = UpsertTable(
-            spark, f"{path}/windows", self._schema, "serial", "load_no", part=self.history.part
-        )
+        key, part = ("serial", "load_no", ACCOUNT, "ts"), self.history.part
+        self._table = UpsertTable(spark, f"{path}/windows", self._schema, *key, part=part)
 
     @scratch_scope()
     def apply_load(self, load_no: int, log_rows: DataFrame) -> None:

@@ -105,7 +105,9 @@ class ScoringService:
         return start_batches(decisions, self._write, self._output_path, self._decisions.has)
 
     def read(self) -> DataFrame:
-        """The audit trail so far."""
+        """The audit trail so far, which is empty until the service has had a batch."""
+        if self._staged.last_batch() is None:
+            return self._staged.read()
         return read_audit(self._spark, self._audit_path, self._staged.schema)
 
 
