@@ -1,7 +1,8 @@
 """Choosing the columns to profile, and building reports that have a row per column."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ CATEGORY_COLUMNS = (
 
 def numeric_columns(frame: DataFrame) -> list[str]:
     """The columns of a numeric type, ids aside."""
-    numeric = (field.name for field in frame.schema if isinstance(field.dataType, NumericType))
+    numeric = (one.name for one in frame.schema if isinstance(one.dataType, NumericType))
     return [name for name in numeric if not name.endswith(("_id", "Id"))]
 
 
@@ -43,18 +44,23 @@ class Report:
     """A small table in two steps, so that several can share one pass over their input.
 
     ``rows`` is an aggregate that gives an array of structs, and ``finish`` goes on from those.
+    ``inputs`` are columns to add first, which an aggregate would work out anew at every use.
     """
 
     rows: Column
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    inputs: Mapping[str, Column] = field(default_factory=dict)
 
     def of(self, frame: DataFrame) -> DataFrame:
-        return self.finish(frame.agg(self.rows.alias("rows")).select(F.inline("rows")))
+        row = frame.withColumns(self.inputs).agg(self.rows.alias("rows"))
+        return self.finish(row.select(F.inline("rows")))
 
 
 def in_one_pass(frame: DataFrame, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
     """The reports by name. The frame is read once, now."""
-    row = materialize(frame.agg(*(report.rows.alias(name) for name, report in reports.items())))
+    aggregates = (report.rows.alias(name) for name, report in reports.items())
+    inputs = dict(ChainMap(*(report.inputs for report in reports.values())))
+    row = materialize(frame.withColumns(inputs).agg(*aggregates))
     return {name: report.finish(row.select(F.inline(name))) for name, report in reports.items()}
 
 

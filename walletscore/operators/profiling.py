@@ -3,8 +3,8 @@
 Statistics skip null, NaN and infinite values, and count repeated rows.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, starmap
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations_with_replacement, product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,11 +62,15 @@ def sample_std(values: Column) -> Column:
     return _zero_if_constant(values, F.stddev_samp(values), 2)
 
 
+def _finite_inputs(names: Iterable[str]) -> dict[str, Column]:
+    return {f"finite {name}": finite(name) for name in names}
+
+
 def describe(quartiles: Mapping[str, Quartiles | None]) -> Report:
     """Count, mean, spread and extremes of each column in ``quartiles``, beside its quartiles."""
 
     def measures(name: str) -> dict[str, Column]:
-        values = finite(name)
+        values = F.col(quoted(f"finite {name}"))
         return {
             "n_values": F.count(values),
             "mean": F.avg(values),
@@ -78,14 +82,15 @@ def describe(quartiles: Mapping[str, Quartiles | None]) -> Report:
 
     columns = ["column_name", "n_values", "mean", "std", "min_value"]
     columns += ["box.q1", "box.median", "box.q3", "max_value"]
-    return Report(per_column(list(quartiles), measures), lambda rows: rows.select(columns))
+    measured = per_column(list(quartiles), measures)
+    return Report(measured, lambda rows: rows.select(columns), _finite_inputs(quartiles))
 
 
 def shape_moments(names: Sequence[str]) -> Report:
     """Sample skewness and excess kurtosis (G1 and G2 of Joanes and Gill), most skewed first."""
 
     def measures(name: str) -> dict[str, Column]:
-        values = finite(name)
+        values = F.col(quoted(f"finite {name}"))
         return {
             "n_values": F.count(values),
             "is_constant": F.min(values) == F.max(values),
@@ -106,7 +111,7 @@ def shape_moments(names: Sequence[str]) -> Report:
         rank = report_rank(F.desc_nulls_last("skewness"), "column_name")
         return moments.withColumn("skew_rank", rank)
 
-    return Report(per_column(names, measures), corrected)
+    return Report(per_column(names, measures), corrected, _finite_inputs(names))
 
 
 def most_frequent(frame: DataFrame, names: Sequence[str], top: int = TOP_K) -> DataFrame:
@@ -133,8 +138,7 @@ def correlations(names: Sequence[str]) -> Report:
     """
 
     def pair(col_a: str, col_b: str) -> Column:
-        a, b = finite(col_a), finite(col_b)
-        a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+        a, b = quoted(f"{col_a} beside {col_b}"), quoted(f"{col_b} beside {col_a}")
         varying = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
         pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
         r = F.when(varying, 1.0 if col_a == col_b else pearson)
@@ -145,7 +149,12 @@ def correlations(names: Sequence[str]) -> Report:
         orders = "array_distinct(array(struct(a AS col_a, b AS col_b), struct(b col_a, a col_b)))"
         return rows.selectExpr(f"inline({orders})", "n_pairs", "if(abs(r) > 1, signum(r), r) AS r")
 
-    return Report(F.array(*starmap(pair, combinations_with_replacement(names, 2))), mirrored)
+    paired = {
+        f"{one} beside {other}": F.when(finite(other).isNotNull(), finite(one))
+        for one, other in product(names, repeat=2)
+    }
+    pairs = starmap(pair, combinations_with_replacement(names, 2))
+    return Report(F.array(*pairs), mirrored, paired)
 
 
 def strongest_correlations(
