@@ -34,10 +34,11 @@ from walletscore.session import run_concurrently
 from walletscore.sources.storage import materialize, scratch_path
 from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL, PREDICTORS
 
-_BUNDLES_PER_TASK = 8_000
+# Every task sends statistics for all open nodes, which only so many bundles make worth its while.
+_BUNDLES_PER_TASK = 20_000
 
 # Spark ML grows a forest's nodes on one thread, so a forest is fitted as groves, side by side.
-GROVES = 3
+GROVES = 4
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -122,7 +123,7 @@ def bundle_accounts(
         for label, weight in balanced_weights(sizes).items()
     }
     # The bootstrap depends on the layout, so the layout depends on nothing but the bundles.
-    tasks = 1 + ceil(sum(n_bundles for _, _, n_bundles in classes) / _BUNDLES_PER_TASK)
+    tasks = ceil(sum(n_bundles for _, _, n_bundles in classes) / _BUNDLES_PER_TASK)
     laid_out = counted.repartition(tasks, *identity).sortWithinPartitions(*identity)
     bundles = with_vectors(laid_out, predictors).select(
         "features",
