@@ -41,17 +41,19 @@ _DIGEST_PARTS = {
 
 
 def _statistics(log: DataFrame) -> dict[str, DataFrame]:
-    """After the quartiles, one pass gives all whole-table aggregates and one the distributions."""
+    """One pass, beside the quartiles, gives all whole-table aggregates; one the distributions."""
     numeric = numeric_columns(log)
-    quartiles = exact_quartiles(log, numeric)
     reports = {"overview": profiling.overview(log.schema)}
     if numeric:
-        reports["summary_statistics"] = profiling.describe(quartiles)
+        reports["summary_statistics"] = profiling.describe(dict.fromkeys(numeric))
         reports["skew_kurtosis"] = profiling.shape_moments(numeric)
         reports["correlations"] = profiling.correlations(numeric)
-    tables = in_one_pass(log, reports)
+    passes = [lambda: in_one_pass(log, reports), lambda: exact_quartiles(log, numeric)]
+    tables, quartiles = run_concurrently(log.sparkSession, passes)
     tables["missing_values"] = profiling.missing_values(tables["overview"])
     if numeric:
+        described = tables["summary_statistics"]
+        tables["summary_statistics"] = profiling.with_quartiles(described, quartiles)
         tables["top_correlations"] = profiling.strongest_correlations(tables["correlations"])
     if money := {name: quartiles[name] for name in MONEY_COLUMNS if name in numeric}:
         extremes = tables["summary_statistics"].select("column_name", "min_value", "max_value")

@@ -81,6 +81,13 @@ def describe(quartiles: Mapping[str, Quartiles | None]) -> Report:
     return Report(per_column(list(quartiles), measures), lambda rows: rows.select(columns))
 
 
+def with_quartiles(described: DataFrame, quartiles: Mapping[str, Quartiles | None]) -> DataFrame:
+    """Fill in the quartiles of a ``describe`` that was taken before they were known."""
+    boxes = F.array(*map(quartiles_literal, quartiles.values()))
+    box = F.map_from_arrays(F.lit(list(quartiles)), boxes)[F.col("column_name")]
+    return described.withColumns({name: box[name] for name in ("q1", "median", "q3")})
+
+
 def shape_moments(names: Sequence[str]) -> Report:
     """Sample skewness and excess kurtosis (G1 and G2 of Joanes and Gill), most skewed first."""
 
