@@ -18,7 +18,7 @@ from walletscore.llm.packing import Harmonic, Piece, padded_sequences
 from walletscore.llm.queries import TOKENIZER_FILE, packed_pieces, training_pieces
 from walletscore.llm.tokens import Encoder
 
-TRICKY = [*" \n\x0b\x1c\u00a0\u0301İ", "ΟΣ", "'s", "<|endoftext|>", "12", "ab"]
+TRICKY = [*"` \n\x0b\x1c\u00a0\u0301İ", "ΟΣ", "'s", "<|endoftext|>", "12", "ab"]
 
 
 def load(name: str) -> Tokenizer:
@@ -50,6 +50,14 @@ def test_remembered_words_give_the_tokenizers_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_many_new_words_keep_their_own_ids_beside_a_separator(encoders):
+    tokenizer, encoder = encoders
+    texts = [prose(7, 1500), "a`b ` \u00a0 ``", prose(8, 1500)]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_a_class_fills_its_sequences_with_a_fixed_count():
     random = Random(0)
     lengths = [1 + int(random.expovariate(1 / 900)) for _ in range(4000)]

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 2_000_000
 
 _TEXTS_PER_CALL = 2000
+_WORDS_PER_LINE = 500
+_SEPARATOR = "`"
 _IDS = pa.list_(pa.uint32())
 _PROBE = " It's 42,\tNaïve  words.\r\nAnd more "
 
@@ -43,6 +45,30 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
+    @cached_property
+    def _separator_ids(self) -> list[int]:
+        return self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+
+    def _tokenise_line(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, which spares the tokenizer's fixed cost for each.
+
+        A separator follows every word. If a word gives its id too, they are encoded one by one.
+        """
+        line = f" {_SEPARATOR} ".join([*words.to_pylist(), ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([line], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        separators = np.flatnonzero(ids == self._separator_ids[0])
+        if len(separators) != len(words):
+            return self._tokenise(words)
+        bounds = np.append(0, separators - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, separators))
+
+    def _tokenise_words(self, words: pa.Array) -> pa.ListArray:
+        if not len(words) or len(self._separator_ids) != 1:
+            return self._tokenise(words)
+        lines = (words.slice(at, _WORDS_PER_LINE) for at in range(0, len(words), _WORDS_PER_LINE))
+        return pa.concat_arrays([*map(self._tokenise_line, lines)])
+
     def _ids_of_distinct(self, words: pa.Array) -> pa.ListArray:
         matches = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
         places = np.full(len(words), -1)
@@ -50,7 +76,7 @@ class Encoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = words.take(unseen)
-        ids = pa.concat_arrays([self._ids, self._tokenise(new_words)])
+        ids = pa.concat_arrays([self._ids, self._tokenise_words(new_words)])
         if len(self._words) < REMEMBERED_WORDS and ids.nbytes < 64 * REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
