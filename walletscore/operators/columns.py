@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from walletscore.functions.constants import constant
 from walletscore.functions.numeric import present_value
+from walletscore.session import overriding
 from walletscore.sources.storage import materialize
 
 # The log's money columns and its categorical columns.
@@ -23,6 +24,9 @@ CATEGORY_COLUMNS = (
     "fraud_result",
 )
 
+# Correlations alone keep 15 numbers per pair. By default Spark compiles no aggregate beyond 100.
+_WIDE_AGGREGATES = {"spark.sql.codegen.maxFields": "1000"}
+
 
 def numeric_columns(frame: DataFrame) -> list[str]:
     """The columns of a numeric type, ids aside."""
@@ -54,7 +58,9 @@ class Report:
 
 def in_one_pass(frame: DataFrame, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
     """The reports by name. The frame is read once, now."""
-    row = materialize(frame.agg(*(report.rows.alias(name) for name, report in reports.items())))
+    aggregates = [report.rows.alias(name) for name, report in reports.items()]
+    with overriding(frame.sparkSession, _WIDE_AGGREGATES):
+        row = materialize(frame.agg(*aggregates))
     return {name: report.finish(row.select(F.inline(name))) for name, report in reports.items()}
 
 
