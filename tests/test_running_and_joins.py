@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows
-from walletscore.operators.running import running_totals, with_row_numbers
+from walletscore.operators.running import running_totals, with_row_numbers, with_slices
 from walletscore.operators.skew import MAX_BROADCAST_ROWS, MIN_HOT_ROWS, find_hot_keys, lookup_join
 
 
@@ -47,6 +47,16 @@ def test_equal_rows_are_spread_over_tasks_and_numbered_without_gaps(spark):
     assert len({row.task for row in numbered if row.x == 4001}) >= 4
 
 
+def test_very_many_slices_are_even_when_several_tasks_sort_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("walletscore.operators.running.MIN_SLICES", 20_000)
+    monkeypatch.setattr("walletscore.operators.running.ROWS_PER_TASK", 200_000)
+    sliced, slices = with_slices(spark.range(2_000_000), ["id"], 2_000_000)
+    assert slices == pytest.approx(20_000, rel=0.01)
+    spans = sorted(sliced.groupBy("_slice").agg(F.min("id"), F.max("id")).collect())
+    assert [low for _, low, _ in spans[1:]] == [high + 1 for _, _, high in spans[:-1]]
+    assert max(high - low for _, low, high in spans) < 300
+
+
 @pytest.fixture
 def skewed(spark, configure):
     configure(MIN_HOT_ROWS, 500)

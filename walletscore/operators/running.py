@@ -17,7 +17,7 @@ from walletscore.session import parallelism
 from walletscore.sources.storage import materialize
 
 MIN_SLICES = 8
-MAX_SLICES = 16_384
+MAX_SLICES = 131_072
 _ROWS_WORTH_A_TASK = 20_000
 _SAMPLED_ROWS_PER_SLICE = 60
 
@@ -47,14 +47,16 @@ def _with_place(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _cut_points(placed: DataFrame, rows: int, slices: int) -> list[str]:
-    """Evenly spaced places in a bounded sample of the rows, as JSON."""
+    """Evenly spaced places in a sample of the rows, as JSON. Only these leave the executors."""
     size = slices * _SAMPLED_ROWS_PER_SLICE
     sample = placed.sample(min(1.0, size / max(rows, 1)), seed=0).select("_place")
     as_json = F.to_json("_place", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"})
-    in_order = sample.repartition(1).sortWithinPartitions("_place")
-    places = [text for (text,) in in_order.select(as_json).take(2 * size)]
-    picks = {len(places) * cut // slices for cut in range(1, slices)} - {0}
-    return [places[pick] for pick in sorted(picks)]
+    ranges = sample.repartitionByRange(ceil(size / ROWS_PER_TASK), "_place")
+    # Each range counts from an offset of its own, so that short ranges get their share of cuts.
+    number = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    numbered = ranges.sortWithinPartitions("_place").withColumn("_number", number)
+    picks = numbered.where(F.col("_number") % max(1, ceil(min(size, rows) / slices)) == 0)
+    return [text for (text,) in picks.select(as_json).take(2 * slices)]
 
 
 def with_slices(frame: DataFrame, order: Sequence[str], rows: int) -> tuple[DataFrame, int]:
@@ -79,7 +81,7 @@ def _carried_totals(
 ) -> DataFrame:
     """What each slice takes over from the earlier slices of its group.
 
-    A cut divides at most one group, so there are fewer than ``MAX_SLICES`` such rows.
+    A cut divides at most one group, so such rows number at most twice ``MAX_SLICES``.
     """
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
