@@ -1,13 +1,15 @@
 """Evaluating registered forests, and deciding which of them serves."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.constants import small_frame
+from walletscore.models.forest import Forest
 from walletscore.operators.evaluation import evaluate_versions
-from walletscore.operators.monitoring import with_findings
+from walletscore.operators.monitoring import version_in_force, with_findings
 from walletscore.operators.scoring import valid_applicants, with_probabilities
 from walletscore.session import run_concurrently
 from walletscore.sources.registry import Registry
@@ -21,7 +23,7 @@ CONTEST_SCHEMA = (
 
 def record_evaluations(holdout: DataFrame, registry: Registry) -> DataFrame:
     """Evaluate every registered forest on labelled rows, and append the results to ``runs``."""
-    metrics = evaluate_versions(holdout, registry.load_forests())
+    metrics = registry.report_on(partial(evaluate_versions, holdout))
     records = registry.table("model_versions").join(metrics, "model_version")
     return registry.record_run("evaluate", records.selectExpr("*", "positives + negatives n_rows"))
 
@@ -83,8 +85,15 @@ def changed_decisions(applicants: DataFrame, registry: Registry) -> DataFrame:
 def replayed_trail(audit: DataFrame, registry: Registry) -> DataFrame:
     """Every audit row, with what the champion of its moment makes of it."""
     history = registry.alias_history()
-    forests = registry.load_forests(entry.model_version for entry in history)
-    return with_findings(audit, history, forests)
+    champions = {entry.model_version for entry in history}
+    # Rows from before the first champion need no forest, and go with the lowest version's.
+    version = F.coalesce(version_in_force(history), F.lit(min(champions, default=0)))
+
+    def replay(forests: dict[int, Forest]) -> DataFrame:
+        own = audit.where(~version.isin(*(champions - forests.keys())))
+        return with_findings(own, history, forests)
+
+    return registry.report_on(replay, champions)
 
 
 def replay_audit(audit: DataFrame, registry: Registry) -> DataFrame:

@@ -68,7 +68,8 @@ def hourly_decisions(validated: DataFrame, forest: Forest) -> DataFrame:
     return decided.groupBy(utc_hour("received_at").alias("hour_start")).agg(*map(F.expr, measures))
 
 
-def _version_in_force(history: Sequence[Row]) -> Column:
+def version_in_force(history: Sequence[Row]) -> Column:
+    """The version that an alias named at each row's ``logged_at``; null before the first."""
     cases = " ".join(
         f"WHEN unix_micros(logged_at) >= {entry.set_at_micros}L THEN {entry.model_version}L"
         for entry in history
@@ -87,7 +88,7 @@ def with_findings(
     logged = (
         _with_completeness(audit)
         .withColumnRenamed("probability", "logged_probability")
-        .withColumn("model_version", _version_in_force(history))
+        .withColumn("model_version", version_in_force(history))
     )
     # Rounding the gap keeps a difference of exactly one last place from counting as more.
     gap = "round(abs(replayed - logged_probability), 12)"

@@ -1,5 +1,7 @@
 """Lending decisions and their explanations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.jobs.score import score_accounts, score_applicants, score_requests
@@ -104,6 +106,6 @@ def shapley_by_feature_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forest's predictor importance, to compare what the versions rely on."""
-    forests = Registry(spark, data_dir).load_forests()
-    importances = explanations.importance_by_version(read_labelled(spark, data_dir), forests)
+    explain = partial(explanations.importance_by_version, read_labelled(spark, data_dir))
+    importances = Registry(spark, data_dir).report_on(explain)
     return importances.withColumnRenamed("mean_abs", "mean_abs_estimate")

@@ -1,5 +1,7 @@
 """Evaluating the registered forests, and watching the one in service."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.jobs import governance
@@ -30,8 +32,8 @@ def run_metrics_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored forest's AUC to within 0.001, without ranking the holdout in full."""
-    forests = Registry(spark, data_dir).load_forests()
-    estimates = evaluation.estimate_versions(read_labelled(spark, data_dir), forests)
+    estimate = partial(evaluation.estimate_versions, read_labelled(spark, data_dir))
+    estimates = Registry(spark, data_dir).report_on(estimate)
     return estimates.withColumnRenamed("roc_auc", "auc_estimate")
 
 

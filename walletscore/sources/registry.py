@@ -9,10 +9,10 @@ A write that names a ``run_id`` happens once per run, so a job that resumes can
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from walletscore.functions.temporal import instant
 from walletscore.models.forest import FittedForest, Forest, collect_nodes
 from walletscore.models.labeler import Labeler
 from walletscore.session import run_concurrently
-from walletscore.sources.storage import FileSystem, append_table, write_table
+from walletscore.sources.storage import FileSystem, append_table, materialize, write_table
 from walletscore.sources.tables import SCHEMAS, read_table, table_path
 from walletscore.vocabulary import WINDOW_DAYS
 
@@ -33,6 +33,9 @@ TABLES = ("model_versions", "forest_trees", "model_aliases", "labelers", "runs")
 # Versions, alias rows and labelers are read whole. They grow by one per training run.
 MAX_ENTRIES = 100_000
 
+# Reports on many versions hold so many forests in memory, and read their input once for each lot.
+FORESTS_AT_ONCE = ("spark.walletscore.maxForestsAtOnce", "8")
+
 
 class MissingModelError(LookupError):
     """The registry holds no model under the requested name or number."""
@@ -92,15 +95,33 @@ class Registry:
         stored = self.table("model_versions").select("model_version", "window_days").dropna()
         return defaultdict(lambda: WINDOW_DAYS, _entries(stored))
 
-    def load_forests(self, versions: Iterable[int] | None = None) -> dict[int, Forest]:
-        """The forests of the given versions, or of all stored ones, in ascending order."""
+    def _ascending(self, versions: Iterable[int] | None) -> list[int]:
         if versions is None:
             stored = self.table("forest_trees").select("model_version").distinct()
             versions = (version for (version,) in _entries(stored))
-        wanted = sorted(set(versions))
+        return sorted(set(versions))
+
+    def load_forests(self, versions: Iterable[int] | None = None) -> dict[int, Forest]:
+        """The forests of the given versions, or of all stored ones, in ascending order."""
+        wanted = self._ascending(versions)
         loads = [partial(self.load_forest, version) for version in wanted]
         return dict(zip(wanted, run_concurrently(self.spark, loads), strict=True))
 
+    def report_on(
+        self,
+        rows_of: Callable[[dict[int, Forest]], DataFrame],
+        versions: Iterable[int] | None = None,
+    ) -> DataFrame:
+        """The rows that a function gives for the forests of ``load_forests``, a few at a time.
+
+        Each lot's rows are stored before the next is loaded, so memory does not grow with the
+        registry. Without any version, the function is called once with no forests.
+        """
+        wanted, size = self._ascending(versions), int(self.spark.conf.get(*FORESTS_AT_ONCE))
+        *earlier, last = [wanted[at : at + size] for at in range(0, len(wanted), size)] or [[]]
+        parts = [materialize(rows_of(self.load_forests(lot))) for lot in earlier]
+        return reduce(DataFrame.union, [*parts, rows_of(self.load_forests(last))])
+
     def load_forest(self, version: int) -> Forest:
         """The forest of one version."""
         trees = self.table("forest_trees").where(F.col("model_version") == version)
