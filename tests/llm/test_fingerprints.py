@@ -62,6 +62,12 @@ def test_columns_treat_null_as_empty_and_equal_texts_alike(spark):
     assert [value for (value,) in found[:3]] == [1, 0, 1] and found[3][0] < 0.2
 
 
+def test_a_missing_fingerprint_counts_as_that_of_the_empty_text(spark):
+    frame = spark.createDataFrame([("", None), ("some text", None)], "text string, missing binary")
+    found = frame.coalesce(1).select(likeness(fingerprint("text"), "missing")).collect()
+    assert found == [(1,), (0,)]
+
+
 def test_lightly_edited_copies_are_linked_and_others_are_not(spark):
     random = Random(0)
     texts = [prose(seed, 150 + 10 * seed) for seed in range(40)]

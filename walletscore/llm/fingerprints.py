@@ -20,7 +20,8 @@ _BATCH_BYTES = 8 * 2**20
 
 
 def _matrix(prints: pa.Array) -> np.ndarray:
-    return flat_bytes(prints)[0].reshape(-1, FINGERPRINT_BYTES)
+    """Fingerprints as rows. A null one counts as that of the empty text, which is all zeros."""
+    return flat_bytes(prints.fill_null(bytes(FINGERPRINT_BYTES)))[0].reshape(-1, FINGERPRINT_BYTES)
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -37,7 +38,10 @@ def fingerprint(text: Column | str, seed: int = 0) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str, seed: int = 0) -> Column:
-    """How alike two fingerprints are, from 0 to 1. Unrelated prose agrees in about 7% by chance."""
+    """How alike two fingerprints are, from 0 to 1. Unrelated prose agrees in about 7% by chance.
+
+    A null fingerprint, as an outer join leaves it, stands for the empty text.
+    """
 
     @F.arrow_udf("double")
     def compare(prints: pa.Array, others: pa.Array) -> pa.Array:
