@@ -42,13 +42,30 @@ SCRAPS = [" ", *'< > </ p a li = " <!-- &# ; x svg script <p> </p>'.split()]
         f"<ARTICLE><header><h1>{TITLE}</h1></header><p class=ad>{NOISE}<p>{LEAD}<div>{BODY}",
         f"<article>{STORY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<svg><text>{NOISE}",
         f"<div><div>{NOISE}</div><div class=x1>{STORY}</div><div><p>{NOISE}</div></div>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{NOISE}",
+        f"<div class='widget Blog'><div class=post>{STORY}</div></div><div class=widget>{NOISE}",
+        f"<article class='post comments-open'>{STORY}<div id=comments>{NOISE}</div></article>",
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_only_the_story_is_kept(html):
     assert main_text(html, TREE) == f"{TITLE}\n\n{LEAD}\n\n{BODY}"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div class=cookie-modal>{STORY}</div><article><p>{NOISE}</article>", NOISE),
+        (f"<div class=masthead><h1>{TITLE}</h1></div><article></article>", ""),
+        (f"<article></article><section class=comments><article>{BODY}</article></section>", ""),
+        (f"<aside>{STORY}</aside>", ""),
+    ],
+    ids=["notice", "masthead", "comments", "aside"],
+)
+def test_furniture_is_not_taken_for_a_wrapper_of_the_page(html, text):
+    assert main_text(html, TREE) == text
+
+
 def test_references_white_space_and_inline_markup():
     html = """<article><p title="a>b"> x &lt;b&gt;\n\t&amp;amp; &#233;<i>t</i>&#xE9;<br>1 < 2
               <span class=ad>buy</span><svg/> <a href=/>end</a></b></article>"""

@@ -1,6 +1,7 @@
 """Flattening a page into text blocks, each with its link share and the zone that it lies in."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Container
 from html import unescape
@@ -54,6 +55,8 @@ _LONGEST_WORD = 12
 # as such, or failing that the smallest one around the headline.
 _MARKED_SHARE = 0.1
 _UNMARKED_SHARE = 0.5
+# With fewer words, furniture around a headline is a masthead and not a wrapper of the whole page.
+_WRAPPER_WORDS = 40
 
 
 class Block(NamedTuple):
@@ -77,9 +80,12 @@ class _Context(NamedTuple):
     link: bool = False
     unread: bool = False
     first_block: int = 0
+    position: int = -1
 
 
-def _entered(outer: _Context, tag: str, attribute_text: str, first_block: int) -> _Context:
+def _entered(
+    outer: _Context, tag: str, attribute_text: str, first_block: int, position: int
+) -> _Context:
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = set(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", names)))
@@ -98,6 +104,7 @@ def _entered(outer: _Context, tag: str, attribute_text: str, first_block: int) -
         outer.link or (tag == "a" and "href" in attributes),
         outer.unread or tag in _UNREAD_TAGS or bool(invisible),
         first_block,
+        position,
     )
 
 
@@ -108,6 +115,7 @@ class _Flattener:
         self.blocks: list[Block] = []
         self.contexts: list[_Context] = []
         self.containers: list[range] = []
+        self._furniture: dict[int, range] = {}
         self._open = [_Context()]
         self._depths: Counter[str] = Counter()
         self._runs: list[tuple[str, _Context]] = []
@@ -117,7 +125,7 @@ class _Flattener:
             decoded = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self._runs.append((decoded, self._open[-1]))
 
-    def start(self, tag: str, attribute_text: str) -> None:
+    def start(self, tag: str, attribute_text: str, position: int) -> None:
         if tag in _BLOCK_TAGS:
             self.end("p")
         if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1].block == tag):
@@ -125,7 +133,8 @@ class _Flattener:
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID_TAGS and not (tag in _UNREAD_TAGS and attribute_text.endswith("/")):
-            self._open.append(_entered(self._open[-1], tag, attribute_text, len(self.blocks)))
+            entered = _entered(self._open[-1], tag, attribute_text, len(self.blocks), position)
+            self._open.append(entered)
             self._depths[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -136,7 +145,12 @@ class _Flattener:
             closed = self._open.pop()
             self._depths[closed.tag] -= 1
             if closed.tag in _CONTAINER_TAGS:
-                self.containers.append(range(closed.first_block, len(self.blocks)))
+                self.containers.append(self._span(closed))
+            if closed.furniture:
+                self._furniture[closed.position] = self._span(closed)
+
+    def _span(self, element: _Context) -> range:
+        return range(element.first_block, len(self.blocks))
 
     def close_block(self) -> None:
         runs, self._runs = self._runs, []
@@ -155,6 +169,26 @@ class _Flattener:
             self.blocks.append(Block(zone, heading, count, linked / len(text), text))
             self.contexts.append(where)
 
+    def wrappers(self) -> set[int]:
+        """Where elements start that pass for furniture, yet hold the headline and most words.
+
+        Layouts name them after what else is inside, as in ``content-sidebar-wrap``. A page that has
+        a headline or marked prose outside its furniture has none.
+        """
+        prose = (where for x, where in zip(self.blocks, self.contexts) if x.zone != FURNITURE)
+        if any(where.mark or where.block == "h1" for where in prose):
+            return set()
+        headlines = [at for at, where in enumerate(self.contexts) if where.block == "h1"]
+        so_far = [0.0, *accumulate(x.words * (1 - x.link_density) for x in self.blocks)]
+        enough = max(_WRAPPER_WORDS, _UNMARKED_SHARE * so_far[-1])
+        unclosed = {one.position: self._span(one) for one in self._open if one.furniture}
+        return {
+            position
+            for position, span in (self._furniture | unclosed).items()
+            if so_far[span.stop] - so_far[span.start] > enough
+            and bisect_left(headlines, span.start) < bisect_left(headlines, span.stop)
+        }
+
     def article(self) -> Container[int] | None:
         """The blocks of the most clearly marked container that holds enough of the page's prose."""
         prose = [(x.zone != FURNITURE) * x.words * (1 - x.link_density) for x in self.blocks]
@@ -176,8 +210,8 @@ class _Flattener:
         return marked(2) or marked(1) or next(under_headline, None)
 
 
-def text_blocks(html: str) -> list[Block]:
-    """A page's visible blocks in order, with references decoded and white space collapsed."""
+def _flattened(html: str, wrappers: Container[int] = ()) -> _Flattener:
+    """Read a page, ignoring the attributes of the elements that start at ``wrappers``."""
     page, position = _Flattener(), 0
     for markup in _MARKUP.finditer(html):
         page.text(html[position : markup.start()])
@@ -186,9 +220,18 @@ def text_blocks(html: str) -> list[Block]:
         if tag and closing:
             page.end(tag.lower())
         elif tag:
-            page.start(tag.lower(), attribute_text.lower())
+            attribute_text = "" if markup.start() in wrappers else attribute_text.lower()
+            page.start(tag.lower(), attribute_text, markup.start())
     page.text(html[position:])
     page.close_block()
+    return page
+
+
+def text_blocks(html: str) -> list[Block]:
+    """A page's visible blocks in order, with references decoded and white space collapsed."""
+    page = _flattened(html)
+    if wrappers := page.wrappers():
+        page = _flattened(html, wrappers)
     if (article := page.article()) is None:
         return page.blocks
     zones = (ARTICLE if at in article else BESIDE for at in range(len(page.blocks)))

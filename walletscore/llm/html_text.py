@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletscore.llm.arrays import by_size
 from walletscore.llm.html_blocks import UNMARKED, Block, text_blocks
@@ -94,9 +95,10 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. Null html,
     and a page without main text, give the empty text. Broken markup is read as far as it goes, and
-    no page is cut short. Repeated rows and null ids or URLs pass through. Other columns are
-    ignored.
+    no page is cut short. Bytes that are not UTF-8 become the replacement character. Repeated rows
+    and null ids or URLs pass through. Other columns are ignored.
     """
     tree = fit_block_tree(labelled_pages()) if tree is None else tree
-    rows = pages.select(as_id("page_id"), pages["url"].cast("string"), or_empty("html"))
+    html = F.make_valid_utf8(or_empty("html")).alias("html")
+    rows = pages.select(as_id("page_id"), pages["url"].cast("string"), html)
     return rows.mapInArrow(partial(_extract, tree), "page_id long, url string, text string")
