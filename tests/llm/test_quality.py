@@ -25,6 +25,16 @@ def test_a_band_and_an_interaction_are_learnt_and_noise_is_not():
     assert accuracy(pairs=0) < 0.7 and accuracy(pairs=2) > 0.96
 
 
+def test_a_few_clear_examples_are_enough_when_labels_are_scarce():
+    features = np.random.default_rng(0).random((24, 3))
+    features[:3, 0] += 10
+    features[3:6, 1] += 10
+    features[6:8, 2] += 10
+    model = fit_additive_model(features, (np.arange(24) >= 8).astype(float))
+    unseen = np.array([[0.5, 0.5, 0.5], [10.5, 0.5, 0.5], [0.5, 10.5, 0.5]])
+    assert (model.probabilities(unseen) >= 0.7).tolist() == [True, False, False]
+
+
 def test_features_describe_each_text_on_its_own():
     texts = [None, "", "A b c\nA b c\nlonger, 12#", "x", prose(0, 50_000)]
     together = text_features(pa.array(texts))

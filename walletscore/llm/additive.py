@@ -13,8 +13,6 @@ import numpy as np
 BINS = 256
 PAIR_BINS = 32
 
-# A split must lower the loss by more than noise would, which is also what ends the boosting.
-_MIN_GAIN = 5.0
 _SHRINKAGE = 1.0
 _TREE_DEPTH = 2
 
@@ -73,21 +71,26 @@ def _worth(sums: np.ndarray) -> np.ndarray:
     return sums[0] * _step(sums)
 
 
+def _min_gain(rows: int) -> float:
+    """What a split must gain to stand out from noise, which has more cuts to try in more rows."""
+    return max(1.0, np.log1p(rows) / 2)
+
+
 def _middle_best(gains: np.ndarray) -> int:
     """Cuts through empty bins tie. The middle one leaves the widest margin."""
     best = np.flatnonzero(gains >= gains.max() - 1e-9)
     return int(best[len(best) // 2])
 
 
-def _line_tree(sums: np.ndarray, depth: int = _TREE_DEPTH) -> tuple[float, np.ndarray]:
+def _line_tree(sums: np.ndarray, min_gain: float, depth: int) -> tuple[float, np.ndarray]:
     """The gain of a shallow tree over one feature's bins, and its value in each bin."""
     total = sums.sum(axis=1, keepdims=True)
     below = sums.cumsum(axis=1)[:, :-1]
     gains = _worth(below) + _worth(total - below) - _worth(total)
-    if not depth or gains.max(initial=0) < _MIN_GAIN:
+    if not depth or gains.max(initial=0) < min_gain:
         return 0.0, np.full(sums.shape[1], _step(total))
     sides = np.split(sums, [_middle_best(gains) + 1], axis=1)
-    return gains.max(), np.concatenate([_line_tree(side, depth - 1)[1] for side in sides])
+    return gains.max(), np.concatenate([_line_tree(side, min_gain, depth - 1)[1] for side in sides])
 
 
 def _quadrant_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
@@ -105,7 +108,7 @@ def _quadrant_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
 class _Booster:
     def __init__(self, model: AdditiveModel, features: np.ndarray, labels: np.ndarray):
         self._tables, self._bins, self._labels = model.tables, model.bins(features), labels
-        self._log_odds = np.zeros(len(labels))
+        self._log_odds, self._min_gain = np.zeros(len(labels)), _min_gain(len(labels))
         self._shift(model.intercept)
 
     def _shift(self, change: np.ndarray | float) -> None:
@@ -114,16 +117,17 @@ class _Booster:
         self._slopes = (self._labels - expected, expected * (1 - expected))
 
     def best_tree(self, term: Term) -> tuple[float, np.ndarray]:
-        grow, size = (_line_tree, BINS) if len(term) == 1 else (_quadrant_tree, PAIR_BINS**2)
-        cells = _cells(self._bins, term)
-        return grow(np.array([np.bincount(cells, slope, size) for slope in self._slopes]))
+        single, cells = len(term) == 1, _cells(self._bins, term)
+        size = BINS if single else PAIR_BINS**2
+        sums = np.array([np.bincount(cells, slope, size) for slope in self._slopes])
+        return _line_tree(sums, self._min_gain, _TREE_DEPTH) if single else _quadrant_tree(sums)
 
     def cycle(self, terms: list[Term], cycles: int, rate: float) -> None:
         for _ in range(cycles):
             improved = False
             for term in terms:
                 gain, tree = self.best_tree(term)
-                if gain >= _MIN_GAIN:
+                if gain >= self._min_gain:
                     self._tables[term] = self._tables.get(term, 0) + rate * tree
                     self._shift(rate * tree[_cells(self._bins, term)])
                     improved = True
