@@ -252,10 +252,13 @@ def remove_repeats(
 def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The documents with what ``remove_repeats`` keeps as their text, and their other columns.
 
-    Characters go whole, and a document that loses all its text is dropped. Null becomes empty.
+    Characters go whole, and a document that loses all its text is dropped. Null becomes empty. A
+    column ``n_chars`` is counted anew.
     """
     cut = remove_repeats(docs, search, whole_characters=True)
     left = cut.where("n_bytes = 0 OR length(kept) > 0")
     columns = {name: F.col("rest")[name] for name in docs.columns}
     columns["text"] = F.col("kept").cast("string")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(columns["text"]).cast("long")
     return left.select(*(column.alias(name) for name, column in columns.items()))
