@@ -5,7 +5,6 @@ quality model learns from. All but the last return the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from walletscore.llm import mixing, quality, queries, repeats, weighted_minhash
 from walletscore.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, stored
@@ -25,8 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a shared passage only in its first document. Documents with nothing else go."""
-    cut = repeats.without_repeats(docs.select(*DOCUMENT_COLUMNS))
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.without_repeats(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
