@@ -19,6 +19,7 @@ from walletscore.operators.running import running_totals, with_row_numbers
 from walletscore.operators.skew import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
+WEIGHT_SCHEMA = "source string, weight double"
 
 
 def _source_key() -> Column:

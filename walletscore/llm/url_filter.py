@@ -35,6 +35,11 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def host_of(url: Column) -> Column:
+    """A URL's host with A-Z lower-cased; empty if it lacks ``://``."""
+    return _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
+
+
 def reversed_host(host: Column) -> Column:
     """The canonical key of a host: ``www.example.org`` gives ``org.example.www.``."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
@@ -108,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     key = reversed_host(F.col("host"))
     urls = pages.select(
         as_id("page_id"),
-        _lower_ascii(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1)).alias("host"),
+        host_of(or_empty("url")).alias("host"),
         F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 2).alias("path"),
     ).withColumns({"key": key, "place": F.concat(key, F.hex(F.xxhash64("page_id", "path")))})
     intervals = (
