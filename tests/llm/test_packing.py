@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 from zlib import crc32
 
@@ -19,6 +20,7 @@ from walletscore.llm.queries import TOKENIZER_FILE, packed_pieces, training_piec
 from walletscore.llm.tokens import Encoder
 
 TRICKY = [*"` \n\x0b\x1c\u00a0\u0301İ", "ΟΣ", "'s", "<|endoftext|>", "12", "ab"]
+TRICKY += [*"J.,)\u030c", "<|ENDOFTEXT|>", "'S"]
 
 
 def load(name: str) -> Tokenizer:
@@ -58,6 +60,13 @@ def test_many_new_words_keep_their_own_ids_beside_a_separator(encoders):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_case_and_punctuation_give_the_tokenizers_ids_in_every_order(encoders):
+    tokenizer, encoder = encoders
+    text = " ".join(map("".join, product(TRICKY, repeat=3)))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_class_fills_its_sequences_with_a_fixed_count():
     random = Random(0)
     lengths = [1 + int(random.expovariate(1 / 900)) for _ in range(4000)]

@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from walletscore.llm.arrays import binary_array, flat_bytes
+
 # Words beyond these are tokenised again whenever a batch holds them.
 REMEMBERED_WORDS = 2_000_000
 
@@ -15,10 +17,28 @@ _WORDS_PER_LINE = 500
 _SEPARATOR = "`"
 _IDS = pa.list_(pa.uint32())
 _PROBE = " It's 42,\tNaïve  words.\r\nAnd more "
+_CLOSING_MARKS = '!"#$%&)*,.:;?]'
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts for each word: its letters with A-Z lower-cased, and the marks that follow them.
+
+    Only letters that end in an ASCII one are parted, since a tokenizer's own normalisation could
+    turn any other into a mark. All other words stay whole, and their second part is empty.
+    """
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    plain = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    data, bounds = flat_bytes(pc.if_else(plain, pc.ascii_lower(words), words))
+    lengths = pc.if_else(plain, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
+    starts = np.column_stack([bounds[:-1], bounds[:-1] + lengths])
+    return binary_array(data, np.append(starts, bounds[-1])).cast(pa.string())
 
 
 class Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
+    """A tokenizer that, if it drops white space, encodes each distinct word only once.
+
+    If it also ignores case and parts letters from punctuation, "Word," and "word" are one word.
+    """
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -37,6 +57,18 @@ class Encoder:
         whole, by_word = (self._tokenise(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
         return whole.flatten().equals(by_word.flatten())
 
+    @cached_property
+    def _reads_stems(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marked = [f"{word}{mark}" for word in ("The", "it.", "NaÏve") for mark in _CLOSING_MARKS]
+        words = pa.array([*added, *marked])
+        whole, parted = map(self._tokenise, (words, _stems_and_marks(words)))
+        return whole.flatten().equals(parted.flatten())
+
+    @cached_property
+    def _separator_ids(self) -> list[int]:
+        return self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+
     def _tokenise(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for first in range(0, len(texts), _TEXTS_PER_CALL):
@@ -45,10 +77,6 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
-    @cached_property
-    def _separator_ids(self) -> list[int]:
-        return self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-
     def _tokenise_line(self, words: pa.Array) -> pa.ListArray:
         """Encode words as one text, which spares the tokenizer's fixed cost for each.
 
@@ -81,6 +109,13 @@ class Encoder:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._reads_stems:
+            return self._ids_of_distinct(words)
+        coded = _stems_and_marks(words).dictionary_encode()
+        ids = self._ids_of_distinct(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets[::2], ids.values)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and the texts' bounds."""
         if not self._drops_white_space:
@@ -88,5 +123,5 @@ class Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
-        ids = self._ids_of_distinct(coded.dictionary).take(coded.indices)
+        ids = self._ids_of_words(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
