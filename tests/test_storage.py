@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tests.building import SIMPLE_TREE, at, frame, write_book
 from walletscore.models.forest import FittedForest, ForestParams, collect_nodes
 from walletscore.models.labeler import Labeler
-from walletscore.session import run_concurrently
+from walletscore.session import run_concurrently, run_overlapping
 from walletscore.sources.audit import read_audit
 from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import MissingModelError, Registry
@@ -69,6 +70,20 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2]
 
 
+def test_overlapping_steps_end_in_order_and_none_ends_after_a_failure(spark):
+    ended = []
+
+    def step(number: int, await_turn) -> None:
+        if number == 5:
+            raise ConnectionError
+        await_turn()
+        ended.append(number)
+
+    with pytest.raises(ConnectionError):
+        run_overlapping(spark, (partial(step, number) for number in range(9)), at_once=3)
+    assert ended == [0, 1, 2, 3, 4]
+
+
 def test_upserts_keep_the_latest_row_and_read_few_folders(spark, tmp_path):
     schema = "key int, text string"
     table = UpsertTable(spark, str(tmp_path), schema, "key", max_folders=3)

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from math import ceil
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.building import at, by_key, frame, money, rows_of, stored_rows, write_book
 from tests.comparing import assert_same_rows, run_sql
+from walletscore.jobs import retrain
 from walletscore.jobs.retrain import Retraining
 from walletscore.jobs.train import Design, train
 from walletscore.models import search_space
@@ -372,6 +374,28 @@ def test_retraining_that_stops_after_every_write_ends_as_an_unbroken_run(
     assert len(versions) == len(labelers) == len(runs) == 2
 
 
+def test_months_are_fitted_side_by_side_and_end_as_if_fitted_in_turn(
+    spark, small_book, tmp_path, monkeypatch, configure
+):
+    def ledger(name: str) -> list:
+        folder = tmp_path / name
+        job = Retraining(spark, f"{folder}/registry", f"{folder}/state", ForestParams(3, 3))
+        return sorted(job.run(read_log(spark, small_book), CUTOFFS[-2:]).collect())
+
+    both_months = Barrier(2, timeout=90)
+
+    def fit_together(*args):
+        both_months.wait()
+        return training.fit_forest(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(retrain, "fit_forest", fit_together)
+        together = ledger("together")
+    assert [month.challenger_version for month in together] == [1, 2]
+    configure(retrain.MONTHS_AT_ONCE, 1)
+    assert together == ledger("in-turn")
+
+
 def test_a_champion_defends_itself_at_its_own_window_width(spark, small_book, tmp_path):
     def champion_auc(days: int) -> float:
         registry = Registry(spark, small_book).copy_to(str(tmp_path / f"registry-{days}"))

@@ -1,7 +1,7 @@
 """Monthly retraining, in which a new forest serves only if it beats the champion."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -19,12 +19,16 @@ from walletscore.operators.labeling import fit_labeler, refit_labeler, training_
 from walletscore.operators.splitting import CLASSES, class_sizes, with_split
 from walletscore.operators.training import bundle_accounts, fit_forest
 from walletscore.operators.validation import holdout_rows, train_rows
+from walletscore.session import AwaitTurn, run_overlapping
 from walletscore.sources.batches import BatchTable
 from walletscore.sources.registry import Registry
 from walletscore.sources.snapshots import SnapshotTable
 from walletscore.sources.storage import materialize, scratch_scope
 from walletscore.vocabulary import ACCOUNT, DEFAULT_SEED, LABEL
 
+# A session setting. Each month under way holds a forest in memory and a split in scratch.
+MONTHS_AT_ONCE = ("spark.walletscore.maxMonthsAtOnce", "4")
+
 _LEDGER_SCHEMA = (
     f"cutoff date, accounts bigint, {CONTEST_SCHEMA}, serving_version bigint, run_id string, "
     f"labeler struct<{LABELER_SCHEMA}>"
@@ -41,6 +45,9 @@ class Retraining:
     A month's ledger row is its commit. Until then other jobs see at most a version that nothing
     serves. The labeler, the run record and any promotion follow the commit. All are written under
     the month's run id, so a job that is stopped anywhere and resumed ends as an unbroken one does.
+
+    A fit is a long chain of small jobs that leave most cores idle, and of the month before it needs
+    only the labeler. So several months are fitted side by side, but compete and commit in turn.
     """
 
     def __init__(
@@ -66,12 +73,8 @@ class Retraining:
         if last_done:
             self._carry_out(self._ledger.read([last_done]).first().asDict(recursive=True))
         self._snapshots(log, pending, self._design.window_days)
-        for cutoff in pending:
-            run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._state_path}/{cutoff}").hex
-            entry = {"cutoff": cutoff, "run_id": run_id} | self._retrain(log, cutoff, run_id)
-            row = small_frame(log.sparkSession, [entry], _LEDGER_SCHEMA)
-            self._ledger.write(_ledger_number(cutoff), row)
-            self._carry_out(entry)
+        spark = log.sparkSession
+        run_overlapping(spark, self._months(log, pending), int(spark.conf.get(*MONTHS_AT_ONCE)))
         labelers = self._registry.table("labelers").select("run_id", "labeler_id")
         return self._ledger.read().join(labelers, "run_id", "left").drop("run_id", "labeler")
 
@@ -83,38 +86,59 @@ class Retraining:
             table.write(feature_snapshots(log, unstored, days))
         return table.read().where(F.col("cutoff").isin(*cutoffs))
 
-    def _labelers(self, accounts: DataFrame) -> Iterator[Labeler]:
+    def _labelers(self, accounts: DataFrame, current: Labeler | None) -> Iterator[Labeler]:
         """The labelers to try: the current one moved to these accounts, and then a new one.
 
         One from another book may not do. In a young book, nobody has been idle for half a year.
         """
-        stored = self._registry.labelers()
-        if stored and len(stored[-1].centroids) == self._design.n_clusters:
-            yield refit_labeler(accounts, stored[-1])[0]
+        if current and len(current.centroids) == self._design.n_clusters:
+            yield refit_labeler(accounts, current)[0]
         yield fit_labeler(accounts, self._design.n_clusters, self._seed)
 
+    def _label(self, accounts: DataFrame, current: Labeler | None) -> tuple[Labeler | None, int]:
+        """A month's labeler, or None if the book is too thin to split, and its usable accounts."""
+        if accounts.isEmpty():
+            return None, 0
+        for labeler in self._labelers(accounts, current):
+            sizes = class_sizes(training_table(with_labels(accounts, labeler)))
+            if all(sizes.get(label, 0) >= 2 for label in CLASSES):
+                return labeler, sum(sizes.values())
+        return None, sum(sizes.values())
+
+    def _months(self, log: DataFrame, cutoffs: Sequence[date]) -> Iterator[Callable]:
+        """Move the labeler from cutoff to cutoff, and give the rest of each month's work."""
+        current = next(reversed(self._registry.labelers()), None)
+        for cutoff in cutoffs:
+            accounts = self._snapshots(log, [cutoff], self._design.window_days)
+            labeler, usable = self._label(accounts, current)
+            run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._state_path}/{cutoff}").hex
+            entry = {"cutoff": cutoff, "run_id": run_id, "accounts": usable}
+            if labeler is None:
+                yield partial(self._skip, entry)
+            else:
+                current = labeler
+                yield partial(self._retrain, log, accounts, labeler, entry)
+
     @scratch_scope()
-    def _retrain(self, log: DataFrame, cutoff: date, run_id: str) -> dict:
-        """Refit both models and hold the contest. A book too thin to split changes nothing.
+    def _retrain(
+        self,
+        log: DataFrame,
+        accounts: DataFrame,
+        labeler: Labeler,
+        entry: dict,
+        await_turn: AwaitTurn,
+    ) -> None:
+        """Refit the forest and, once the month before is committed, hold the contest.
 
         The split hashes account ids under one seed, so the holdout is nearly the same accounts
         every month, and earlier winners were not trained on it either.
         """
-        design, accounts_at = self._design, partial(self._snapshots, log, [cutoff])
-        accounts = accounts_at(design.window_days)
-        if accounts.isEmpty():
-            return self._skipped(0)
-        for labeler in self._labelers(accounts):
-            rows = training_table(with_labels(accounts, labeler))
-            sizes = class_sizes(rows)
-            if all(sizes.get(label, 0) >= 2 for label in CLASSES):
-                break
-        else:
-            return self._skipped(sum(sizes.values()))
-
-        split = materialize(with_split(rows, self._seed))
+        design, run_id = self._design, entry["run_id"]
+        accounts_at = partial(self._snapshots, log, [entry["cutoff"]])
+        split = materialize(with_split(training_table(with_labels(accounts, labeler)), self._seed))
         training = bundle_accounts(train_rows(split), bundling=design.bundling)
         fitted = fit_forest(training, self._params, self._seed)
+        await_turn()
         version = self._registry.register(fitted, design.window_days, design.n_clusters, run_id)
 
         def holdout_at(days: int) -> DataFrame:
@@ -124,15 +148,18 @@ class Retraining:
 
         result = contest(holdout_at, self._registry, version)
         winner = "challenger_version" if result["promote"] else "champion_version"
-        return result | {
-            "accounts": sum(sizes.values()),
-            "labeler": asdict(labeler),
-            "serving_version": result[winner],
-        }
+        outcome = {"labeler": asdict(labeler), "serving_version": result[winner]}
+        self._commit(entry | result | outcome)
 
-    def _skipped(self, accounts: int) -> dict:
+    def _skip(self, entry: dict, await_turn: AwaitTurn) -> None:
+        await_turn()
         serving = self._registry.champion_version()
-        return {"accounts": accounts, "labeler": None, "promote": False, "serving_version": serving}
+        self._commit(entry | {"labeler": None, "promote": False, "serving_version": serving})
+
+    def _commit(self, entry: dict) -> None:
+        row = small_frame(self._registry.spark, [entry], _LEDGER_SCHEMA)
+        self._ledger.write(_ledger_number(entry["cutoff"]), row)
+        self._carry_out(entry)
 
     def _carry_out(self, entry: dict) -> None:
         """Publish a committed month. A winner that was crowned and then rolled back stays so."""

@@ -1,5 +1,6 @@
 """Building a Spark session, and small helpers for running work in one."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
+AwaitTurn = Callable[[], None]
 
 MAX_CONCURRENT_JOBS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,6 +48,24 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
         return [future.result() for future in futures]
 
 
+def run_overlapping(
+    spark: SparkSession, steps: Iterable[Callable[[AwaitTurn], None]], at_once: int
+) -> None:
+    """Run up to ``at_once`` steps side by side, of which only the ends must come in order.
+
+    Each step is given a function that waits for the step before it, and raises if that one failed.
+    """
+    running = deque()
+    with ThreadPoolExecutor(at_once) as pool:
+        for step in map(inheritable_thread_target(spark), steps):
+            await_turn = running[-1].result if running else lambda: None
+            while running and (len(running) == at_once or running[0].done()):
+                running.popleft().result()
+            running.append(pool.submit(copy_context().run, step, await_turn))
+        for future in running:
+            future.result()
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block. A stream started within it keeps them."""
