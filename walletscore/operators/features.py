@@ -2,12 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
+from math import ceil
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletscore.functions import window_totals
 from walletscore.functions.constants import constant
-from walletscore.functions.temporal import as_utc, elapsed_days, instant, period_number, utc_date
+from walletscore.functions.temporal import (
+    DAY_MICROS,
+    as_utc,
+    elapsed_days,
+    instant,
+    period_number,
+    utc_date,
+)
 from walletscore.operators.running import running_totals
 from walletscore.operators.skew import find_hot_keys
 from walletscore.operators.windows import (
@@ -17,9 +28,16 @@ from walletscore.operators.windows import (
     windows_per_task,
     with_trailing_windows,
 )
+from walletscore.session import run_concurrently
 from walletscore.sources.storage import materialize
 from walletscore.vocabulary import ACCOUNT, PREDICTORS, RFM, WINDOW_DAYS
 
+# The code travels with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(window_totals)
+
+# About as many rows as a task holds in memory to total its accounts.
+_ROWS_PER_LOT = 250_000
+
 ACTIVITY_COLUMNS = ("transaction_id", ACCOUNT, "ts", "amount")
 ACTIVITY_SCHEMA = "transaction_id bigint, account_id bigint, ts timestamp, amount decimal(18,2)"
 FEATURES = ("txn_count", "amount_sum", *PREDICTORS, "recency_days")
@@ -117,9 +135,53 @@ def account_feature_rows(log: DataFrame, as_of: datetime, days: int = WINDOW_DAY
     return with_features(_account_totals(log, days), instant(as_of)).select(ACCOUNT, *FEATURES)
 
 
-def account_predictors(log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Each account's count and predictors, which need no reference instant."""
-    return _with_means(_account_totals(log, days)).select(ACCOUNT, "txn_count", *PREDICTORS)
+def _totals_in_lots(rows: DataFrame, window: TrailingWindow, row_count: int) -> DataFrame:
+    """Totals of accounts that each fit a task. One shuffle serves revisions and windows alike."""
+    lots = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(row_count / _ROWS_PER_LOT))
+    width, scale = window.days * DAY_MICROS, rows.schema["amount"].dataType.scale
+    money = f"decimal(38,{scale})"
+    schema = (
+        f"{ACCOUNT} bigint, txn_count bigint, amount_total {money}, amount_count bigint, "
+        f"momentum_total {money}, momentum_count bigint, max_velocity bigint"
+    )
+    in_units = rows.withColumn("amount", F.expr(f"bigint(amount * {10**scale})"))
+    dealt = in_units.withColumn("lot", F.expr(f"int(pmod(hash({ACCOUNT}), {lots}))"))
+    by_lot = dealt.repartitionById(lots, "lot").groupBy("lot")
+    return by_lot.applyInArrow(lambda lot: window_totals.account_totals(lot, width, scale), schema)
+
+
+def _revised_totals(log: DataFrame, days: int, revision: str) -> DataFrame:
+    """The totals behind the predictors, over the rows that no later revision replaces."""
+    spark, window = log.sparkSession, TrailingWindow(days)
+    owned = log.dropna(subset=ACCOUNT).select(*ACTIVITY_COLUMNS, F.col(revision).alias("revision"))
+    rows = in_micros(owned)
+    hot, row_count = run_concurrently(spark, [partial(find_hot_keys, rows, ACCOUNT), rows.count])
+    if not hot.values:
+        return _totals_in_lots(rows, window, row_count)
+
+    def across_tasks() -> DataFrame:
+        newest = F.max("revision").over(Window.partitionBy("transaction_id", ACCOUNT))
+        ranked = rows.where(hot.matches).withColumn("newest", newest)
+        in_force = ranked.where("transaction_id IS NULL OR revision = newest")
+        timed = in_force.dropna(subset="micros").drop("revision", "newest")
+        accounts = windows_across_tasks(timed, [window], hot).groupBy(ACCOUNT)
+        return materialize(accounts.agg(*totals_of_rows([x for x in _TOTALS if x != "last_txn"])))
+
+    ordinary = _totals_in_lots(rows.where(~hot.matches), window, row_count)
+    parts = run_concurrently(spark, [across_tasks, partial(materialize, ordinary)])
+    return parts[0].unionByName(parts[1])
+
+
+def account_predictors(
+    log: DataFrame, days: int = WINDOW_DAYS, revision: str | None = None
+) -> DataFrame:
+    """Each account's count and predictors, which need no reference instant.
+
+    A log of ``ACTIVITY_SCHEMA`` may still hold replaced rows, if a ``revision`` column tells them:
+    of the rows that share an account and an id, only those with the highest count.
+    """
+    totals = _revised_totals(log, days, revision) if revision else _account_totals(log, days)
+    return _with_means(totals).select(ACCOUNT, "txn_count", *PREDICTORS)
 
 
 def features_by_width(log: DataFrame, widths: Sequence[int]) -> DataFrame:

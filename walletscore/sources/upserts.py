@@ -23,13 +23,18 @@ _INDEX = "_INDEX"
 _CORES_PER_BUCKET = 2
 
 
-def bucket_of(spark: SparkSession, path: str, key: str) -> str:
-    """SQL for a key's bucket. A store's first run fixes their number, by its cluster's size."""
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of a store's buckets. Its first run fixes that, by its cluster's size."""
     files, record = FileSystem(spark, path), f"{path}/_BUCKETS"
     if not files.exists(record):
         buckets = ceil(spark.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
         files.write_text(record, str(buckets))
-    return f"pmod(xxhash64({key}), {int(files.read_text(record))})"
+    return int(files.read_text(record))
+
+
+def bucket_of(spark: SparkSession, path: str, key: str) -> str:
+    """SQL for a key's bucket in a store."""
+    return f"pmod(xxhash64({key}), {bucket_count(spark, path)})"
 
 
 class UpsertTable:
@@ -73,25 +78,35 @@ class UpsertTable:
             return small_frame(spark, [], schema)
         return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _current(self, parts: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
+    def _stored(self, parts: list[list[str]], keys: DataFrame | None) -> DataFrame:
         rows = self._load([f"{self._batches.path}/{folder}" for own in parts for folder in own])
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        return rows
+
+    def _current(self, parts: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._stored(parts, keys)
         if not self._key or all(len(folders) < 2 for folders in parts):
             return rows
         newest = F.max(BATCH_NO).over(Window.partitionBy(self._key))
         return rows.withColumn("newest", newest).where(f"{BATCH_NO} = newest").drop("newest")
 
-    def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        # Rebalancing gathers a part's rows in few files, yet splits a part too large for one task.
-        parted = rows.withColumn("part", F.expr(self._part)).hint("rebalance", "part")
+    def _write_parts(self, rows: DataFrame, folder: str, gather: bool = True) -> dict[str, str]:
+        parted = rows.withColumn("part", F.expr(self._part))
+        if gather:
+            # Rebalancing gathers a part's rows in few files, yet splits one too large for a task.
+            parted = parted.hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(folder)
         relative = folder.removeprefix(f"{self._batches.path}/")
         parts = (path.rpartition("=")[2] for path in self._files.glob(f"{folder}/part=*"))
         return {part: f"{relative}/part={part}" for part in parts}
 
-    def upsert(self, batch_no: int, rows: DataFrame) -> None:
-        """Insert or replace rows. A batch that is stored already is skipped."""
+    def upsert(self, batch_no: int, rows: DataFrame, gather: bool = True) -> None:
+        """Insert or replace rows. A batch that is stored already is skipped.
+
+        Without ``gather`` nothing is shuffled, and each task writes a file to every part. That
+        suits a bulk load into few parts.
+        """
         if self.has(batch_no):
             return
         last = self._batches.last_batch()
@@ -100,7 +115,7 @@ class UpsertTable:
         index = self._index(last)
         with self._batches.attempt(batch_no) as folder:
             changed = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
-            for part, added in self._write_parts(changed, f"{folder}/changes").items():
+            for part, added in self._write_parts(changed, f"{folder}/changes", gather).items():
                 index.setdefault(part, []).append(added)
             if crowded := [own for own in index.values() if len(own) > self._max_folders]:
                 merged = self._write_parts(self._current(crowded), f"{folder}/merged")
@@ -116,6 +131,11 @@ class UpsertTable:
         """The parts that some rows fall into. The layout bounds their number."""
         return [part for (part,) in rows.selectExpr(self._part).distinct().collect()]
 
+    def versions(self, keys: DataFrame) -> DataFrame:
+        """Like ``read``, but replaced rows may be among them, for the caller to tell by batch."""
+        index = self._index(self._batches.last_batch())
+        return self._stored([index[part] for part in self.parts_of(keys) if part in index], keys)
+
     def read(self, keys: DataFrame | None = None, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, each with the ``batch_no`` that wrote it: all, or only some.
 

@@ -7,6 +7,7 @@ each id is booked now, and by which line.
 """
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from walletscore.operators.features import account_predictors
 from walletscore.operators.scoring import CONTRIBUTIONS, account_decisions, explanation_of
-from walletscore.session import run_concurrently
+from walletscore.operators.skew import ROWS_PER_TASK
+from walletscore.session import SHUFFLE_PARTITIONS, overriding, parallelism, run_concurrently
 from walletscore.sources.batches import BatchTable
 from walletscore.sources.deliveries import (
     REJECTED_LINE_SCHEMA,
@@ -26,13 +28,17 @@ from walletscore.sources.deliveries import (
 from walletscore.sources.registry import Registry
 from walletscore.sources.storage import materialize, scratch_scope
 from walletscore.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, read_as
-from walletscore.sources.upserts import BATCH_NO, UpsertTable, bucket_of
+from walletscore.sources.upserts import BATCH_NO, UpsertTable, bucket_count, bucket_of
 from walletscore.streaming.inboxes import with_line_ids
 from walletscore.streaming.sinks import start_batches
 from walletscore.vocabulary import ACCOUNT
 
 _ID = "transaction_id"
 
+# Up to so many buckets, a task that copies the given log keeps a file open for each of them.
+_MAX_OPEN_FILES = 16
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES + 1)}
+
 # Of two lines for one id, that with the greater rank wins. Rows of the original log have none.
 _RANK = "rank struct<delivered_at timestamp, file_name string, line_id bigint>"
 _LOG_SCHEMA = f"{TRANSACTION_SCHEMA}, {_RANK}, withdrawn boolean"
@@ -55,6 +61,7 @@ class DecisionKeeper:
         self._output_path = output_path
         self._log_path = log_path
         by_account, by_id = (bucket_of(spark, output_path, key) for key in (ACCOUNT, _ID))
+        self._many_buckets = bucket_count(spark, output_path) > _MAX_OPEN_FILES
 
         def table(name: str, schema: str, *key: str, part: str) -> UpsertTable:
             return UpsertTable(spark, f"{output_path}/{name}", schema, *key, part=part)
@@ -70,7 +77,7 @@ class DecisionKeeper:
         latest = F.max_by(F.struct(*TRANSACTION_COLUMNS, rank), rank).alias("latest")
         offered = materialize(lines.groupBy(_ID).agg(latest).select("latest.*"))
         booked = self._bookings.read(offered.select(_ID))
-        held = booked.selectExpr(_ID, f"struct({ACCOUNT}, rank) AS held")
+        held = booked.selectExpr(_ID, f"struct({ACCOUNT}, rank) AS held").distinct()
         winning = offered.join(held, _ID, "left").where("held.rank IS NULL OR rank >= held.rank")
         moved = winning.where(f"held IS NOT NULL AND NOT held.{ACCOUNT} <=> {ACCOUNT}")
         withdrawals = moved.selectExpr(_ID, f"held.{ACCOUNT}", "true AS withdrawn")
@@ -83,25 +90,36 @@ class DecisionKeeper:
         changes = self._log.changes(batch_no)
 
         def decide() -> None:
-            touched = changes.select(ACCOUNT).dropna().distinct()
-            rows = materialize(self._log.read(touched)) if batch_no else changes
-            accounts = account_predictors(rows.where("withdrawn IS NULL"), days)
+            touched = materialize(changes.select(ACCOUNT).dropna().distinct())
+            rows = self._log.versions(touched) if batch_no else changes
+            # A withdrawal has no time, so it replaces rows without counting itself.
+            accounts = account_predictors(rows, days, revision=BATCH_NO)
             # An emptied account keeps a row without a count, which hides its last decision.
             accounts = touched.join(accounts, ACCOUNT, "left")
             decided = account_decisions(accounts, explanation, version)
             self.decisions.upsert(batch_no, decided.to(StructType.fromDDL(_DECISION_SCHEMA)))
 
         bookings = changes.where("withdrawn IS NULL").select(_ID, ACCOUNT, "rank")
-        book = partial(self._bookings.upsert, batch_no, bookings.dropna(subset=_ID).distinct())
+        gather = batch_no > 0 or self._many_buckets
+        book = partial(self._bookings.upsert, batch_no, bookings.dropna(subset=_ID), gather)
         run_concurrently(self._spark, [book] if self.decisions.has(batch_no) else [book, decide])
 
+    def _tasks_for(self, rows: int) -> dict[str, str]:
+        """Settings that spread scans and shuffles by the log's size, in whole waves of tasks."""
+        wave = parallelism(self._spark)
+        tasks = str(wave * max(1, ceil(rows / ROWS_PER_TASK / wave)))
+        return {SHUFFLE_PARTITIONS: tasks, "spark.sql.files.minPartitionNum": tasks}
+
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Load the champion, decide on the given log once, and start on ``CSV_DELIVERIES``."""
         version, forest = self._registry.load_champion()
         explanation = explanation_of(self._spark, {"": forest})
         champion = version, self._registry.widths()[version], explanation
-        self._log.upsert(0, read_as(self._spark, "txn_log", self._log_path).drop("loaded_at"))
-        self._follow_log(0, *champion)
+        log = read_as(self._spark, "txn_log", self._log_path).drop("loaded_at")
+        sized = self._tasks_for(log.count())
+        with overriding(self._spark, sized | _WRITE_UNSORTED):
+            self._log.upsert(0, log, gather=self._many_buckets)
+            self._follow_log(0, *champion)
 
         @scratch_scope()
         def merge(delivery_no: int, rows: DataFrame) -> None:
@@ -112,7 +130,8 @@ class DecisionKeeper:
                 self._log.upsert(batch_no, self._changes(accepted_lines(parsed)))
             self._follow_log(batch_no, *champion)
 
-        return start_batches(lines, merge, self._output_path)
+        with overriding(self._spark, sized):
+            return start_batches(lines, merge, self._output_path)
 
     def read(self) -> DataFrame:
         """Each account that has a timed transaction, with its explained decision."""

@@ -12,7 +12,7 @@ from walletscore.sources.requests import UNLIMITED_JSON
 from walletscore.sources.tables import SCHEMAS
 
 _JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_DELIVERY_FOLDER = r"/delivered=(-?\d+)_([^/]*)/[^/]+\z"
+_DELIVERY_FOLDER = r"\Adelivered=(-?\d+)_([^/]*)/[^/]+\z"
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,10 @@ def _read_deliveries(reader: DataStreamReader, folder: str) -> DataFrame:
     ``delivered=MICROSECONDS_NAME``, which then gives both its time and its name.
     """
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    named = f"file_path RLIKE r'{_DELIVERY_FOLDER}'"
-    micros, name = (f"regexp_extract(file_path, r'{_DELIVERY_FOLDER}', {no})" for no in (1, 2))
+    # The pattern is tried for every line, so it is shown only the end of the path.
+    end = "substring_index(file_path, '/', -2)"
+    named = f"{end} RLIKE r'{_DELIVERY_FOLDER}'"
+    micros, name = (f"regexp_extract({end}, r'{_DELIVERY_FOLDER}', {no})" for no in (1, 2))
     # That name was escaped by its writer, then as a folder's name, and then as part of a URI.
     folder_name = f"url_decode(url_decode(url_decode({name})))"
     return lines.select("value", "_metadata.*").selectExpr(
